@@ -1,0 +1,54 @@
+"""Finds unbroken runs of periods in a series without sorting the whole series in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridmart.functions.periods import epoch_minute
+
+
+def find_runs(
+    rows: DataFrame,
+    series: Sequence[str],
+    *,
+    continues: Callable[[Column], Column] = F.isnotnull,
+    same: Sequence[str] = (),
+    totals: Sequence[str] = (),
+    peaks: Sequence[str] = (),
+) -> DataFrame:
+    """One row per longest run of neighbouring rows, with ``first_minute``, ``last_minute`` and ``periods``.
+
+    ``rows`` has one row per series and ``period_from``. Two neighbours belong to one run if they agree in
+    the ``same`` columns, null equalling null, and ``continues`` holds for the minutes between them. The
+    ``totals`` are added up over a run, and of the ``peaks`` the greatest is kept.
+
+    Runs are first found within each day, which spreads a long series over many tasks. The same step then
+    joins those pieces across midnight, so a series' task sees pieces instead of readings.
+    """
+
+    def join_neighbours(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("first_minute")
+        goes_on = continues(F.col("first_minute") - F.lag("last_minute").over(in_time))
+        for name in same:
+            goes_on &= F.col(name).eqNullSafe(F.lag(name).over(in_time))
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            pieces.withColumn("starts_run", ~goes_on.eqNullSafe(True))
+            .withColumn("run_no", F.count_if("starts_run").over(so_far))
+            .groupBy(*keys, "run_no", *same)
+            .agg(
+                F.min("first_minute").alias("first_minute"),
+                *(F.max(name).alias(name) for name in ("last_minute", *peaks)),
+                *(F.sum(name).alias(name) for name in ("periods", *totals)),
+            )
+            .drop("run_no")
+        )
+
+    minute = epoch_minute("period_from")
+    single_periods = rows.withColumns(
+        {"first_minute": minute, "last_minute": minute, "periods": F.lit(1), "day": F.to_date("period_from")}
+    )
+    return join_neighbours(join_neighbours(single_periods, [*series, "day"]), series)
