@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmart.domain import PERIOD_MINUTES
+from gridmart.domain import MINUTES_PER_DAY, PERIOD_MINUTES
 from gridmart.functions import ColumnOrName, as_column
 
 _DAY_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d"
@@ -40,9 +40,14 @@ def period_at(minute: ColumnOrName) -> Column:
     return F.expr(_EPOCH) + as_column(minute) * F.expr("INTERVAL 1 MINUTE")
 
 
+def minute_of_day(period: ColumnOrName) -> Column:
+    """Minutes since midnight."""
+    return F.pmod(epoch_minute(period), MINUTES_PER_DAY)
+
+
 def half_hour_slot(period: ColumnOrName) -> Column:
     """The half hour of the day, from 0 to 47."""
-    return ((F.hour(period) * 60 + F.minute(period)) / PERIOD_MINUTES).cast("int")
+    return (minute_of_day(period) / PERIOD_MINUTES).cast("int")
 
 
 def is_weekend(day: ColumnOrName) -> Column:

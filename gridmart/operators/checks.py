@@ -132,9 +132,14 @@ def orphan_counts(views: Mapping[Dataset, DataFrame], calendar: DateRange = CALE
     )
 
 
+def is_complete_mix() -> Column:
+    """Whether the shares of a row of `period_mixes` add up to about 100."""
+    return F.col("total_tenths").between(*_COMPLETE_TENTHS)
+
+
 def incomplete_mixes(mixes: DataFrame) -> DataFrame:
     """The `period_mixes` whose shares do not add up to about 100."""
-    return mixes.where(~F.col("total_tenths").between(*_COMPLETE_TENTHS)).select(
+    return mixes.where(~is_complete_mix()).select(
         *SERIES,
         "period_from",
         (F.col("total_tenths") / 10).alias("total_percentage"),

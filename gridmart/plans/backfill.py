@@ -14,7 +14,7 @@ from gridmart.operators.backfill import window_of
 from gridmart.operators.landing import parse_day_files
 from gridmart.plans import intake
 from gridmart.plans.load import load_staged_zone
-from gridmart.plans.runs import Store
+from gridmart.plans.store import Store
 
 logger = logging.getLogger(__name__)
 

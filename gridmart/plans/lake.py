@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.domain import INTENSITY, Dataset
+from gridmart.domain import DATASETS, INTENSITY, Dataset
 from gridmart.operators.compare import compare_intensity_marts, equivalence_by_grid
 from gridmart.operators.conform import conform, readable
+from gridmart.operators.frames import union_all
+from gridmart.operators.loading import under_raw_names, value_sums
 from gridmart.operators.marts import daily_intensity, national_daily_intensity, staged_readings
 from gridmart.session import run_together
 from gridmart.sources import schemas
@@ -57,6 +59,22 @@ def publish(lake: Lake, staged: Mapping[Dataset, DataFrame]) -> None:
     run_together(lake.spark, [partial(lake.raw(dataset).replace_days, rows) for dataset, rows in staged.items()])
 
 
+def inventory(lake: Lake) -> DataFrame:
+    """One row per published file, with its rows, its first and last time text and control totals."""
+    file = ("dataset", "grid_id", "file_date")
+    rows = union_all(
+        under_raw_names(lake.raw(dataset).read()).withColumn("dataset", F.lit(dataset.name)) for dataset in DATASETS
+    )
+    periods = rows.groupBy(*file, "from_date").agg(F.count("*").alias("rows"), *value_sums(rows, "forecast", "perc"))
+    return periods.groupBy(*file).agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("period_texts"),
+        F.min("from_date").alias("first_from"),
+        F.max("from_date").alias("last_from"),
+        *(F.sum(name).alias(name) for name in ("forecast_sum", "perc_sum")),
+    )
+
+
 def curate_daily_intensity(lake: Lake) -> int:
     """Rebuild the curated mart from all published national readings, and return the rows written."""
     published = lake.raw(INTENSITY)

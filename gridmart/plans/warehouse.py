@@ -140,6 +140,20 @@ def candidate_models(raw: Mapping[Dataset, DataFrame], scratch: Scratch, calenda
     return models
 
 
+def audit(
+    warehouse: Warehouse,
+    raw: Mapping[Dataset, DataFrame],
+    *,
+    calendar: DateRange = CALENDAR,
+    tests: Sequence[DataTest] = WAREHOUSE_TESTS,
+) -> None:
+    """Test the models that the raw tables would give and write the reports, without publishing any."""
+    with Scratch(warehouse.spark) as scratch:
+        failures = count_failures(tests, candidate_models(raw, scratch, calendar))
+        warehouse.test_failures.overwrite(failures, clustered=True)
+    warehouse.test_report.overwrite(summarise_failures(tests, warehouse.test_failures.read()), clustered=True)
+
+
 def build(
     warehouse: Warehouse,
     raw: Mapping[Dataset, DataFrame],

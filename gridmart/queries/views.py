@@ -1,0 +1,29 @@
+"""The staging views over a folder of input tables, which most queries start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridmart.domain import GENERATION, INTENSITY, REGIONAL, Dataset
+from gridmart.operators.conform import conform, conform_all
+from gridmart.sources.inputs import read_raw_tables, read_table
+
+
+def national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of national readings."""
+    return conform(read_table(spark, data_dir, INTENSITY.raw_table), INTENSITY)
+
+
+def generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of the national mix."""
+    return conform(read_table(spark, data_dir, GENERATION.raw_table), GENERATION)
+
+
+def regional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of regional intensity and mix."""
+    return conform(read_table(spark, data_dir, REGIONAL.raw_table), REGIONAL)
+
+
+def by_dataset(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
+    """All three views."""
+    return conform_all(read_raw_tables(spark, data_dir))

@@ -40,7 +40,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "gridmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     # Recording the Python call site of every column expression makes building a plan several times slower.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())

@@ -37,16 +37,13 @@ def read_staged_tables(
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of fetched day files.
+    """The table of fetched day files."""
+    return _spread_if_small(read_table(spark, data_dir, "landed_files"), data_dir)
 
-    JSON compresses so well that a table of a few splits is a lot of parsing, so a small table is spread
-    over all cores. A large one has enough splits, and its bodies are never shuffled.
-    """
-    landed = read_table(spark, data_dir, "landed_files")
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, f"{data_dir}/landed_files.parquet") < cores * _BYTES_PER_CORE:
-        return landed.repartition(cores, "file_id")
-    return landed
+
+def stream_landed_files(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """The table of fetched day files as a stream."""
+    return _spread_if_small(stream_table(spark, data_dir, "landed_files", batch_bytes), data_dir)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
@@ -89,3 +86,14 @@ def read_day_files(
         F.col("value").alias("body"),
     ).where(F.col("file_date").isNotNull() & days.covers("file_date"))
     return landed.select(F.xxhash64("grid_id", "dataset", "file_date").alias("file_id"), "*")
+
+
+def _spread_if_small(landed: DataFrame, data_dir: str) -> DataFrame:
+    """JSON compresses so well that a few splits are a lot of parsing, so they are dealt out to all cores.
+
+    A large table has enough splits, and its bodies are never shuffled.
+    """
+    spark = landed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(spark, f"{data_dir}/landed_files.parquet") < cores * _BYTES_PER_CORE
+    return landed.repartition(cores, "file_id") if is_small else landed

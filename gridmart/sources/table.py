@@ -43,16 +43,17 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def partitions(self, days: Container[date]) -> list[str]:
-        """The folders that hold some days."""
+    def partitions(self, days: Container[date], **levels: object) -> list[str]:
+        """The folders that hold some days, and have the given values on their other levels."""
         if not days:
             return []
-        folders = files.find(self.spark, self.path, "/".join(f"{name}=*" for name in self.partition_by))
+        pattern = "/".join(f"{name}={levels.get(name, '*')}" for name in self.partition_by)
+        folders = files.find(self.spark, self.path, pattern)
         return [folder for folder in folders if (day := self._day_of(folder)) and day in days]
 
-    def days(self) -> set[date]:
-        """The days that have a folder."""
-        return {self._day_of(folder) for folder in self.partitions(ALL_DAYS)}
+    def days(self, **levels: object) -> set[date]:
+        """The days that have such a folder."""
+        return {self._day_of(folder) for folder in self.partitions(ALL_DAYS, **levels)}
 
     def read(self, days: Container[date] = ALL_DAYS) -> DataFrame:
         """The rows of some days. Files of other days are not even listed; days without files are skipped."""
