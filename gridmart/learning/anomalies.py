@@ -12,7 +12,7 @@ from gridmart.domain import PERIOD_MINUTES, PERIODS_PER_DAY
 from gridmart.functions.numbers import if_plausible
 from gridmart.functions.periods import epoch_minute
 from gridmart.operators.checks import is_complete_mix
-from gridmart.operators.frames import join_on_grid
+from gridmart.operators.frames import join_lookup
 from gridmart.operators.readings import READING, SERIES_DAY, add_present
 from gridmart.sources.scratch import Scratch
 
@@ -72,7 +72,7 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
 
     score = F.coalesce("worst.score", F.lit(0.0))
     return (
-        join_on_grid(days, own, "left", own.count())
+        join_lookup(days, own, ["grid_id"], "left", own.count())
         .withColumn("worst", F.greatest(*(finding(name, signal) for name, signal in SIGNALS.items())))
         .select(
             *SERIES_DAY,

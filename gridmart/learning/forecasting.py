@@ -12,7 +12,7 @@ from gridmart.domain import MAX_INTENSITY, MIN_INTENSITY, MINUTES_PER_DAY
 from gridmart.functions.numbers import clamp, if_plausible, is_plausible
 from gridmart.functions.periods import is_weekend, minute_of_day
 from gridmart.learning.regression import LinearModel
-from gridmart.operators.frames import join_on_grid
+from gridmart.operators.frames import join_lookup
 from gridmart.sources.scratch import Scratch
 
 # How many readings' worth of weight the model of all grids has in a grid's own.
@@ -46,7 +46,7 @@ def correct_forecasts(readings: DataFrame, cutoff: date) -> DataFrame:
     own = sums.select("grid_id", model.fit_each(pooled).alias("weights"))
 
     prediction = forecast + model.predict(F.coalesce("weights", F.lit(pooled)))
-    return join_on_grid(rows.where(~_is_before(cutoff)), own, "left", sums.count()).select(
+    return join_lookup(rows.where(~_is_before(cutoff)), own, ["grid_id"], "left", sums.count()).select(
         "grid_id", "period_from", forecast, actual, _as_intensity(prediction)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart.domain import INDEX_LABELS, MAX_INTENSITY
 from gridmart.functions.numbers import if_plausible
-from gridmart.operators.frames import join_on_grid
+from gridmart.operators.frames import join_lookup
 from gridmart.sources.scratch import Scratch
 
 _STEPS = range(len(INDEX_LABELS) - 1)
@@ -46,7 +46,7 @@ def predict_labels(readings: DataFrame, cutoff: date) -> DataFrame:
 
     passed = [F.col("value") >= F.coalesce(F.col("thresholds")[step], shared[step]) for step in _STEPS]
     label = F.lit(list(INDEX_LABELS))[sum(is_passed.cast("int") for is_passed in passed)]
-    return join_on_grid(rows.where(~is_training), own, "left", own.count()).select(
+    return join_lookup(rows.where(~is_training), own, ["grid_id"], "left", own.count()).select(
         "grid_id", "period_from", F.col("intensity_index").alias("given_index"), label.alias("predicted_index")
     )
 

@@ -19,12 +19,12 @@ from gridmart.domain import (
 )
 from gridmart.functions import keys
 from gridmart.functions.numbers import nan_as_null
-from gridmart.operators.conform import VIEW_NAMES, readable, stack_by_table, stack_readable
+from gridmart.operators.conform import VIEW_NAMES, readable, stack_by_table, stack_readable, staging_view
 from gridmart.operators.data_tests import repeated
 from gridmart.operators.dimensions import region_dimension
 from gridmart.operators.facts import intensity_rows
 from gridmart.operators.frames import union_all
-from gridmart.operators.readings import READING, SERIES, mix_rows
+from gridmart.operators.readings import READING, SERIES, UNPARSED_READING, mix_rows
 
 _REQUIRED_COLUMNS = ("period_from", "period_to", "region_id", "fuel_type")
 
@@ -32,10 +32,11 @@ _REQUIRED_COLUMNS = ("period_from", "period_to", "region_id", "fuel_type")
 _COMPLETE_TENTHS = (990, 1010)
 
 
-def null_counts(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def null_counts(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The nulls in every column of the staging views but the ids, from one scan of each."""
     counts = []
-    for dataset, view in views.items():
+    for dataset, rows in conformed.items():
+        view = staging_view(rows, dataset)
         names = [name for name in view.columns if name not in ("id", "grid_id")]
         totals = view.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in names))
         per_column = totals.unpivot("row_count", names, "column_name", "value_count")
@@ -52,12 +53,12 @@ def null_counts(views: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def repeated_keys(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def repeated_keys(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The surrogate keys that repeat in the region dimension and the facts.
 
     Rows are counted by the natural columns behind each key, so only the repeats are ever hashed.
     """
-    national, generation, regional = views[INTENSITY], views[GENERATION], views[REGIONAL]
+    national, generation, regional = conformed[INTENSITY], conformed[GENERATION], conformed[REGIONAL]
     models = {
         "dim_region": (region_dimension(national, generation, regional), SERIES),
         "fct_half_hourly_intensity": (intensity_rows(national, regional), keys.INTENSITY_GRAIN),
@@ -96,7 +97,7 @@ def unknown_labels(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def orphan_counts(views: Mapping[Dataset, DataFrame], calendar: DateRange = CALENDAR) -> DataFrame:
+def orphan_counts(conformed: Mapping[Dataset, DataFrame], calendar: DateRange = CALENDAR) -> DataFrame:
     """Per grid and day, the fact rows dated outside the calendar and the mix rows without a reading.
 
     Children and parents are counted side by side per period, which needs no join and lets no repeated
@@ -109,7 +110,7 @@ def orphan_counts(views: Mapping[Dataset, DataFrame], calendar: DateRange = CALE
 
     is_undated = ~calendar.covers("period_date")
     periods = (
-        stack_readable(views)
+        stack_readable(conformed)
         .where(is_undated | (F.col("region_id") == NATIONAL_REGION_ID))
         .groupBy(*READING, "period_date")
         .agg(
@@ -150,7 +151,7 @@ def incomplete_mixes(mixes: DataFrame) -> DataFrame:
 
 def inconsistent_regional_periods(regional: DataFrame) -> DataFrame:
     """The half hours of a region whose fuel rows disagree on the forecast or label, null being a value."""
-    variants = readable(regional).groupBy(*READING, "forecast_intensity", "intensity_index").count()
+    variants = readable(regional.groupBy(*UNPARSED_READING, "forecast_intensity", "intensity_index").count())
     reading = Window.partitionBy(*READING)
     disputed = variants.withColumn("variants", F.count("*").over(reading)).where(F.col("variants") > 1)
     numbered = disputed.withColumns(

@@ -1,4 +1,8 @@
-"""The staging views: raw rows with parsed times, warehouse column names and clean fuel names."""
+"""Brings raw rows into the warehouse's terms: its column names, clean fuel names and parsed times.
+
+Parsing times is a step of its own because it is the dearest one. A minute has only one readable spelling, so
+an operator may group by ``from_text`` first and then parse once per group instead of once per fuel row.
+"""
 
 from __future__ import annotations
 
@@ -14,40 +18,68 @@ from gridmart.operators.frames import evaluate_once, union_all
 
 VIEW_NAMES = {INTENSITY: "stg_national_intensity", GENERATION: "stg_generation", REGIONAL: "stg_regional"}
 
+# The columns that are particular to each dataset, and the raw columns that they come from.
+_SHARE = {"fuel_type": "fuel", "fuel_percentage": "perc"}
+_MEASURES = {
+    INTENSITY: {"forecast_intensity": "forecast", "actual_intensity": "actual", "intensity_index": "intensity_index"},
+    GENERATION: _SHARE,
+    REGIONAL: {
+        "region_id": "regionid",
+        "dno_region": "dnoregion",
+        "region_shortname": "shortname",
+        "forecast_intensity": "forecast",
+        "intensity_index": "intensity_index",
+        **_SHARE,
+    },
+}
+
 
 def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per raw row. A time that cannot be read becomes null; nothing is dropped or repaired."""
-    period_from = parse_period("from_date")
-    return raw.select(
+    """One *conformed* row per raw row: renamed, with a clean fuel type, region 0 if national, times as text."""
+
+    def measure(name: str, source: str) -> Column:
+        return (fuel_type(source) if name == "fuel_type" else F.col(source)).alias(name)
+
+    measures = [measure(name, source) for name, source in _MEASURES[dataset].items()]
+    if dataset != REGIONAL:
+        measures.append(F.lit(NATIONAL_REGION_ID).cast("bigint").alias("region_id"))
+    times = [F.col("from_date").alias("from_text"), F.col("to_date").alias("to_text")]
+    return raw.select("id", "grid_id", *times, *measures, "loaded_at")
+
+
+def conform_all(raw: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
+    """The conformed rows of each raw table."""
+    return {dataset: conform(rows, dataset) for dataset, rows in raw.items()}
+
+
+def staging_view(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """All conformed rows with their times parsed. One that cannot be read becomes null; no row is dropped."""
+    period_from = parse_period("from_text")
+    return rows.select(
         "id",
         "grid_id",
         period_from.alias("period_from"),
-        parse_period("to_date").alias("period_to"),
-        *(value.alias(name) for name, value in _measures(dataset).items()),
+        parse_period("to_text").alias("period_to"),
+        *_MEASURES[dataset],
         period_from.cast("date").alias("period_date"),
         "loaded_at",
     )
 
 
-def conform_all(raw: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
-    """The staging view of each raw table."""
-    return {dataset: conform(rows, dataset) for dataset, rows in raw.items()}
-
-
-def expose_views(views: Mapping[Dataset, DataFrame]) -> None:
-    """Make staging views available to SQL under their model names."""
-    for dataset, view in views.items():
-        view.createOrReplaceTempView(VIEW_NAMES[dataset])
+def expose_views(conformed: Mapping[Dataset, DataFrame]) -> None:
+    """Make the staging views available to SQL under their model names."""
+    for dataset, rows in conformed.items():
+        staging_view(rows, dataset).createOrReplaceTempView(VIEW_NAMES[dataset])
 
 
-def readable(view: DataFrame) -> DataFrame:
-    """The rows of a staging view that have a period. Those of a national view get region 0."""
+def readable(rows: DataFrame) -> DataFrame:
+    """The rows whose ``from_text`` names a minute, with ``period_from``, ``period_date`` and any ``period_to``."""
     period = F.col("period_from")
-    rows = evaluate_once(view, period_from=period).where(period.isNotNull())
     added = {"period_date": period.cast("date")}
-    if "region_id" not in view.columns:
-        added["region_id"] = F.lit(NATIONAL_REGION_ID).cast("bigint")
-    return rows.withColumns(added)
+    if "to_text" in rows.columns:
+        added["period_to"] = parse_period("to_text")
+    parsed = evaluate_once(rows, period_from=parse_period("from_text"))
+    return parsed.where(period.isNotNull()).withColumns(added).drop("from_text", "to_text")
 
 
 def stack_by_table(rows: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -55,9 +87,9 @@ def stack_by_table(rows: Mapping[Dataset, DataFrame]) -> DataFrame:
     return union_all(part.withColumn("raw_table", F.lit(dataset.raw_table)) for dataset, part in rows.items())
 
 
-def stack_readable(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def stack_readable(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """`stack_by_table` over the rows that have a period."""
-    return stack_by_table({dataset: readable(view) for dataset, view in views.items()})
+    return readable(stack_by_table(conformed))
 
 
 def unreadable_rows(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -69,23 +101,3 @@ def unreadable_rows(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
         for dataset, rows in raw.items()
     }
     return stack_by_table(offenders).select("raw_table", "id", "grid_id", "from_date", "payload")
-
-
-def _measures(dataset: Dataset) -> dict[str, Column]:
-    if dataset == INTENSITY:
-        return {
-            "forecast_intensity": F.col("forecast"),
-            "actual_intensity": F.col("actual"),
-            "intensity_index": F.col("intensity_index"),
-        }
-    share = {"fuel_type": fuel_type("fuel"), "fuel_percentage": F.col("perc")}
-    if dataset == GENERATION:
-        return share
-    return {
-        "region_id": F.col("regionid"),
-        "dno_region": F.col("dnoregion"),
-        "region_shortname": F.col("shortname"),
-        "forecast_intensity": F.col("forecast"),
-        "intensity_index": F.col("intensity_index"),
-        **share,
-    }

@@ -7,6 +7,7 @@ only `NotNull`. In a model that has a ``grid_id``, every offence is put down to
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -39,7 +40,7 @@ class DataTest(ABC):
 
     @abstractmethod
     def failing(self, models: Models) -> DataFrame:
-        """One row per offence."""
+        """One row per offence, for looking into a failure."""
 
 
 class RowTest(DataTest):
@@ -78,26 +79,49 @@ class InRange(RowTest):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(DataTest):
-    """The column holds only the listed values. Each other value is one offence."""
+class ValueTest(DataTest):
+    """A rule about the distinct values of a column and how often each occurs."""
 
     column: str
+
+    def concerns(self) -> Column:
+        """True for a row whose value has to be counted."""
+        return F.col(self.column).isNotNull()
+
+
+@dataclass(frozen=True)
+class AcceptedValues(ValueTest):
+    """The column holds only the listed values. Each other value is one offence."""
+
     values: tuple[str, ...]
     kind = "accepted_values"
 
+    def concerns(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
     def failing(self, models: Models) -> DataFrame:
-        return _count_values(models[self.model].where(~F.col(self.column).isin(*self.values)), [self.column])
+        return _count_values(models[self.model].where(self.concerns()), [self.column])
 
 
 @dataclass(frozen=True)
-class Unique(DataTest):
+class Unique(ValueTest):
     """No value of the column occurs twice in a grid. Each repeated value is one offence."""
 
-    column: str
     kind = "unique"
 
     def failing(self, models: Models) -> DataFrame:
-        return repeated(models[self.model].where(F.col(self.column).isNotNull()), [self.column])
+        return repeated(models[self.model].where(self.concerns()), [self.column])
+
+
+@dataclass(frozen=True)
+class Relationship(ValueTest):
+    """Every value of the column occurs in the parent's column of that name. Each orphan is one offence."""
+
+    parent: str
+    kind = "relationships"
+
+    def failing(self, models: Models) -> DataFrame:
+        return models[self.model].where(self.concerns()).join(models[self.parent], self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -112,16 +136,14 @@ class UniqueCombination(DataTest):
 
 
 @dataclass(frozen=True)
-class Relationship(DataTest):
-    """Every value of the column occurs in the parent's column of that name. Each orphan is one offence."""
+class UniqueKey(UniqueCombination):
+    """`Unique` for a key ``column`` that hashes the ``columns``, and so repeats when they do.
 
-    column: str
-    parent: str
-    kind = "relationships"
+    Counting those instead spares a fact the shuffle of its keys, which do not compress.
+    """
 
-    def failing(self, models: Models) -> DataFrame:
-        children = models[self.model].where(F.col(self.column).isNotNull())
-        return children.join(models[self.parent], self.column, "left_anti")
+    column: str
+    kind = "unique"
 
 
 def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -132,67 +154,87 @@ def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_failures(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per failed test and grid with its number of ``failures``, as a single Spark plan.
 
-    All row tests and relationships of a model share one scan. ``grid_id`` is null for a model without one.
+    A model is scanned once for each combination of columns that must be unique, and once for all of its
+    other tests together. ``grid_id`` is null for a model without one.
     """
-    counts = []
-    for model in dict.fromkeys(test.model for test in tests):
-        own = [test for test in tests if test.model == model]
-        row_tests = [test for test in own if isinstance(test, RowTest)]
-        relationships = [test for test in own if isinstance(test, Relationship)]
-        if row_tests or relationships:
-            counts.append(_count_in_one_scan(models[model], row_tests, relationships, models))
-        for test in own:
-            if not isinstance(test, RowTest | Relationship):
-                counts.append(_as_counts(test.failing(models), {test: F.lit(1)}))
-    offences = union_all(counts).where(F.col("failures") > 0)
-    return offences.groupBy(*TEST_COLUMNS, "grid_id").agg(F.sum("failures").alias("failures"))
+    combinations: dict[tuple[str, tuple[str, ...]], list[int]] = defaultdict(list)
+    others: dict[str, dict[int, DataTest]] = defaultdict(dict)
+    for number, test in enumerate(tests):
+        if isinstance(test, UniqueCombination):
+            combinations[test.model, test.columns].append(number)
+        else:
+            others[test.model][number] = test
+
+    offences = [
+        repeated(models[model], columns).select(
+            _grid_of(models[model]), F.explode(F.lit(numbers)).alias("test_no"), F.lit(1).alias("failures")
+        )
+        for (model, columns), numbers in combinations.items()
+    ]
+    if others:
+        notes = union_all(_notes(models[model], own) for model, own in others.items())
+        offences.append(_judge(notes, tests, models))
+    return (
+        union_all(offences)
+        .where(F.col("failures") > 0)
+        .groupBy("test_no", "grid_id")
+        .agg(F.sum("failures").alias("failures"))
+        .select(*(_label(tests, name).alias(name) for name in TEST_COLUMNS), "grid_id", "failures")
+    )
 
 
 def summarise_failures(tests: Sequence[DataTest], failures: DataFrame) -> DataFrame:
     """One row per test, passed or not, with its failures over all grids."""
     declared = failures.sparkSession.createDataFrame(pa.Table.from_pylist([test.label for test in tests]))
     total = F.coalesce(F.sum("failures"), F.lit(0))
-    return union_all([declared, failures]).groupBy(*TEST_COLUMNS).agg(
-        total.alias("failures"), (total == 0).alias("passed")
-    )
+    per_test = union_all([declared, failures]).groupBy(*TEST_COLUMNS)
+    return per_test.agg(total.alias("failures"), (total == 0).alias("passed"))
+
+
+def _notes(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
+    """What each test has to know of a model: a ``value`` for a `ValueTest`, an empty one for a failed row."""
+    conditions, values = [], {}
+    for number, test in tests.items():
+        condition, value = (test.offends(), "") if isinstance(test, RowTest) else (test.concerns(), F.col(test.column))
+        conditions.append(condition)
+        values[str(number)] = F.when(condition, value).cast("string")
+    # As a filter, the tests let the scan skip row groups whose statistics show no offence.
+    noted = rows.where(reduce(or_, conditions)).select(_grid_of(rows), *(values[name].alias(name) for name in values))
+    if any(isinstance(test, Relationship) for test in tests.values()):
+        # The keys of its dimensions are the same for many rows of a fact, so these collapse first.
+        noted = noted.groupBy(noted.columns).count()
+    else:
+        noted = noted.withColumn("count", F.lit(1).cast("bigint"))
+    return noted.unpivot(["grid_id", "count"], list(values), "test_no", "value").where(F.col("value").isNotNull())
+
+
+def _judge(notes: DataFrame, tests: Sequence[DataTest], models: Models) -> DataFrame:
+    """Count the `_notes` per test, grid and value, and give each count its number of ``failures``."""
+    test_no = F.col("test_no").cast("int").alias("test_no")
+    counted = notes.groupBy(test_no, "grid_id", "value").agg(F.sum("count").alias("rows"))
+    parents = [
+        models[test.parent].select(F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("value"))
+        for number, test in enumerate(tests)
+        if isinstance(test, Relationship)
+    ]
+    if parents:
+        counted = counted.join(union_all(parents), ["test_no", "value"], "left_anti")
+    kind, rows = _label(tests, "test"), F.col("rows")
+    failures = F.when(kind == Unique.kind, (rows > 1).cast("int")).when(kind == AcceptedValues.kind, 1).otherwise(rows)
+    return counted.select("grid_id", "test_no", failures.alias("failures"))
 
 
-def _with_grid(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(["grid_id", *columns] if "grid_id" in rows.columns else columns))
+def _label(tests: Sequence[DataTest], part: str) -> Column:
+    return F.lit([test.label[part] for test in tests])[F.col("test_no")]
+
+
+def _grid_of(rows: DataFrame) -> Column:
+    return F.col("grid_id") if "grid_id" in rows.columns else F.lit(None).cast("bigint").alias("grid_id")
 
 
 def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*_with_grid(rows, columns)).agg(F.count("*").alias("n_records"))
-
-
-def _count_in_one_scan(
-    rows: DataFrame, row_tests: Sequence[RowTest], relationships: Sequence[Relationship], models: Models
-) -> DataFrame:
-    """Parents are joined to the distinct combinations of keys, of which there are far fewer than rows."""
-    offences = [test.offends() for test in row_tests]
-    if not relationships:
-        # As a filter, the tests let the scan skip row groups whose statistics show no offence.
-        rows = rows.where(reduce(or_, offences))
-    groups = rows.groupBy(*_with_grid(rows, [test.column for test in relationships])).agg(
-        F.count("*").alias("n_records"),
-        *(F.count_if(offends).alias(f"offences_{number}") for number, offends in enumerate(offences)),
-    )
-    failures: dict[DataTest, Column] = {test: F.col(f"offences_{number}") for number, test in enumerate(row_tests)}
-    for number, test in enumerate(relationships):
-        key, parent_key = F.col(test.column), f"parent_{number}"
-        parents = models[test.parent].select(key.alias(parent_key)).distinct()
-        groups = groups.join(parents, key == F.col(parent_key), "left")
-        failures[test] = F.when(key.isNotNull() & F.col(parent_key).isNull(), F.col("n_records"))
-    return _as_counts(groups, failures)
-
-
-def _as_counts(rows: DataFrame, failures: Mapping[DataTest, Column]) -> DataFrame:
-    grid = F.col("grid_id") if "grid_id" in rows.columns else F.lit(None).cast("bigint").alias("grid_id")
-    entries = [
-        F.struct(*(F.lit(text).alias(name) for name, text in test.label.items()), count.alias("failures"))
-        for test, count in failures.items()
-    ]
-    return rows.select(grid, F.inline(F.array(*entries)))
+    keys = dict.fromkeys(["grid_id", *columns] if "grid_id" in rows.columns else columns)
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_records"))
 
 
 def _required(model: str, *columns: str) -> list[DataTest]:
@@ -220,13 +262,13 @@ WAREHOUSE_TESTS: tuple[DataTest, ...] = (
     *_identifying("dim_fuel", "fuel_key", "fuel_type"),
     AcceptedValues("dim_fuel", "fuel_category", FUEL_CATEGORIES),
     *_identifying("dim_region", "region_key", "region_id"),
-    *_identifying("fct_half_hourly_intensity", "intensity_key"),
+    UniqueKey("fct_half_hourly_intensity", INTENSITY_GRAIN, "intensity_key"),
     *_referring("fct_half_hourly_intensity", date_key="dim_date", region_key="dim_region"),
-    *_required("fct_half_hourly_intensity", "period_from", "region_id"),
+    *_required("fct_half_hourly_intensity", "intensity_key", "period_from", "region_id"),
     UniqueCombination("fct_half_hourly_intensity", INTENSITY_GRAIN),
-    *_identifying("fct_half_hourly_generation", "generation_key"),
+    UniqueKey("fct_half_hourly_generation", GENERATION_GRAIN, "generation_key"),
     *_referring("fct_half_hourly_generation", date_key="dim_date", region_key="dim_region", fuel_key="dim_fuel"),
-    *_required("fct_half_hourly_generation", "period_from", "fuel_type"),
+    *_required("fct_half_hourly_generation", "generation_key", "period_from", "fuel_type"),
     UniqueCombination("fct_half_hourly_generation", GENERATION_GRAIN),
     *_identifying("mart_daily_intensity", "daily_intensity_key"),
     *_required("mart_daily_intensity", "period_date", "region_id"),

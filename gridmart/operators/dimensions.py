@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,20 +42,20 @@ def fuel_dimension(*fuel_rows: DataFrame) -> DataFrame:
     )
 
 
-def grids_of(frames: Iterable[DataFrame]) -> DataFrame:
-    """Every ``grid_id`` that occurs in any of the frames."""
-    return union_all(rows.select("grid_id") for rows in frames).distinct()
-
-
 def region_dimension(national: DataFrame, generation: DataFrame, regional: DataFrame) -> DataFrame:
     """Every region under every pair of names it has had, and a national row for each grid.
 
     A renamed region keeps all of its rows under one key. The uniqueness tests are there to report it.
     """
     columns = ("grid_id", "region_id", "dno_region", "region_shortname")
-    name = F.lit(NATIONAL_REGION_NAME)
-    whole_grids = grids_of([national, generation, regional]).withColumns(
-        {"region_id": F.lit(NATIONAL_REGION_ID).cast("bigint"), "dno_region": name, "region_shortname": name}
+    regions = regional.select(*columns, F.lit(True).alias("is_regional"))
+    seen = union_all([regions, national.select("grid_id"), generation.select("grid_id")]).distinct()
+    itself = F.when(F.col("is_regional"), F.struct(*columns, "is_regional"))
+    its_grid = F.struct(
+        "grid_id",
+        F.lit(NATIONAL_REGION_ID).cast("bigint").alias("region_id"),
+        *(F.lit(NATIONAL_REGION_NAME).alias(name) for name in columns[2:]),
+        F.lit(False).alias("is_regional"),
     )
-    regions = regional.select(*columns).distinct().unionByName(whole_grids)
-    return regions.select(keys.region_key().alias("region_key"), *columns)
+    rows = seen.select(F.inline(F.array_compact(F.array(itself, its_grid)))).distinct()
+    return rows.select(keys.region_key().alias("region_key"), *columns)

@@ -53,4 +53,4 @@ def generation_fact(rows: DataFrame, calendar: DateRange = CALENDAR) -> DataFram
 def _with_date_key(rows: DataFrame, calendar: DateRange) -> DataFrame:
     """Rows outside the calendar stay, with a null key. The broadcast has one row per calendar day."""
     days = date_dimension(rows.sparkSession, calendar).select("date_key", F.col("full_date").alias("period_date"))
-    return rows.join(F.broadcast(days), "period_date", "left")
+    return rows.drop("date_key").join(F.broadcast(days), "period_date", "left")

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table of this many narrow rows is a broadcast of a few tens of megabytes.
-MAX_BROADCAST_GRIDS = 1_000_000
+# A table of this many narrow rows is a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 _SALTS = 64
 
 
@@ -46,14 +46,14 @@ def days_in(rows: DataFrame, column: str) -> set[date]:
     return {day for (day,) in rows.select(column).distinct().collect() if day is not None}
 
 
-def join_on_grid(rows: DataFrame, per_grid: DataFrame, how: str, grid_count: int) -> DataFrame:
-    """Join rows to a narrow table of at most ``grid_count`` rows without sending a grid to one task.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, lookup_rows: int) -> DataFrame:
+    """Join rows to a narrow table of at most ``lookup_rows`` rows without sending a hot key to one task.
 
-    Up to `MAX_BROADCAST_GRIDS` the table is broadcast. Beyond that it is repeated once per salt, and the
-    rows of each grid are dealt over the salts. ``how`` is inner, left, left_semi or left_anti.
+    Up to `MAX_BROADCAST_ROWS` the table is broadcast. Beyond that it is repeated once per salt, and the
+    rows of each key are dealt over the salts. ``how`` is inner, left, left_semi or left_anti.
     """
-    if grid_count <= MAX_BROADCAST_GRIDS:
-        return rows.join(F.broadcast(per_grid), "grid_id", how)
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-    repeated = per_grid.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, ["grid_id", "salt"], how).drop("salt")
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

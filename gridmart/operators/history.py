@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.domain import INTENSITY
-from gridmart.functions.periods import parse_period, period_at
+from gridmart.functions.periods import period_at
 from gridmart.operators.conform import readable
 from gridmart.operators.loading import fits_raw_table
-from gridmart.operators.readings import READING, SERIES, latest
+from gridmart.operators.readings import SERIES, UNPARSED_READING, latest
 from gridmart.operators.runs import find_runs
 
 
@@ -20,7 +20,7 @@ def region_name_versions(regional: DataFrame) -> DataFrame:
     come back start a new one.
     """
     names = ("dno_region", "region_shortname")
-    versions = find_runs(latest(readable(regional), READING, *names), SERIES, same=names)
+    versions = find_runs(readable(latest(regional, UNPARSED_READING, *names)), SERIES, same=names)
     in_time = Window.partitionBy(*SERIES).orderBy("first_minute")
     replaced_at = F.lead("first_minute").over(in_time)
     return versions.select(
@@ -48,8 +48,7 @@ def merge_actuals(national: DataFrame, refetched: DataFrame) -> DataFrame:
         F.col("intensity_actual").cast("int").alias("actual"),
         F.col("intensity_forecast").cast("int").alias("forecast"),
     )
-    loadable = refetched.where(fits_raw_table(INTENSITY)).withColumn("period_from", parse_period("from_text"))
-    offers = readable(loadable).groupBy(*key).agg(F.max(offer).alias("offer"))
+    offers = readable(refetched.where(fits_raw_table(INTENSITY))).groupBy(*key).agg(F.max(offer).alias("offer"))
 
     is_new = F.col("id").isNull()
     actual = F.coalesce("offer.actual", "actual_intensity")

@@ -59,34 +59,20 @@ def payload() -> Column:
 def keep_requested_day(day_files: DataFrame) -> DataFrame:
     """Each file with its fetch status and only the records whose ``from`` starts with its date.
 
-    The source answers with a 24-hour window that reaches into the neighbouring days.
+    The source answers with a 24-hour window that reaches into the neighbouring days, whose records are
+    dropped. Elements without a ``from`` text belong to no other file either, so they are set aside as
+    ``undated``, for validation to quarantine.
     """
     fetched = F.array_size("records")
     return day_files.select(
         *FILE_COLUMNS,
         F.when(fetched.isNull(), "failed").when(fetched == 0, "empty").otherwise("ok").alias("status"),
         F.coalesce(fetched, F.lit(0)).cast("bigint").alias("records_fetched"),
-        F.filter("records", _is_of_the_day).alias("records"),
-    )
-
-
-def dropped_on_landing(day_files: DataFrame) -> DataFrame:
-    """What `keep_requested_day` leaves out, with the reason."""
-    others = day_files.withColumn("records", F.filter("records", lambda item: ~_is_of_the_day(item)))
-    record = F.col("record")
-    reason = (
-        F.when(~F.col("is_readable"), "unreadable_file")
-        .when(F.col("record_pos").isNull(), None)
-        .when(record.try_cast("struct<from variant>").isNull(), "not_object")
-        .when(_from_text(record).isNull(), "bad_period")
-        .otherwise("stray")
+        F.filter("records", lambda item: ~is_stray(_from_text(item["record"]))).alias("records"),
+        F.filter("records", lambda item: _from_text(item["record"]).isNull()).alias("undated"),
+        "unreadable_body",
     )
-    return rejects(explode_records(others).withColumns({"reason": reason, "payload": payload()}))
 
 
 def _from_text(record: Column) -> Column:
     return as_string(F.try_variant_get(record, "$.from", "variant"))
-
-
-def _is_of_the_day(item: Column) -> Column:
-    return F.coalesce(~is_stray(_from_text(item["record"])), F.lit(False))

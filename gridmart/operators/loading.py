@@ -16,6 +16,7 @@ from gridmart.domain import GENERATION, INTENSITY, REGIONAL, Dataset
 from gridmart.functions.periods import is_stray, leading_day
 from gridmart.operators.conform import stack_by_table
 from gridmart.operators.frames import union_all
+from gridmart.sources.schemas import POSITIONS
 
 COMMITTED, ROLLED_BACK = "committed", "rolled_back"
 
@@ -54,6 +55,19 @@ def rows_to_insert(staged: DataFrame) -> DataFrame:
     return _in_raw_types(under_raw_names(staged.where(~is_stray()))).withColumnRenamed("file_date", "day")
 
 
+def numbered_by_day(rows: DataFrame, dataset: Dataset, first_id: int) -> DataFrame:
+    """Give `rows_to_insert` ids from ``first_id`` on, and cluster them by day, splitting a day of any size.
+
+    Each task numbers its rows by itself, so ids have holes. They ascend in document order if the rows know
+    their place in the document, and else in the order of the files that the rows are read from.
+    """
+    new_id = F.monotonically_increasing_id() + first_id
+    if not set(POSITIONS[dataset]) <= set(rows.columns):
+        return rows.withColumn("id", new_id).hint("rebalance", "day")
+    order = ["day", "grid_id", *POSITIONS[dataset]]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", new_id)
+
+
 def with_day(raw: DataFrame) -> DataFrame:
     """Raw rows with the ``day`` under which a load replaces them: the date that ``from_date`` starts with."""
     return raw if "day" in raw.columns else raw.withColumn("day", leading_day("from_date"))
@@ -104,12 +118,6 @@ def plan_load(
     )
 
 
-def committed_days(log: DataFrame, dataset: Dataset) -> DataFrame:
-    """The ``grid_id`` and ``day`` of each file that a load commits to one raw table."""
-    own = log.where((F.col("raw_table") == dataset.raw_table) & (F.col("status") == COMMITTED))
-    return own.select("grid_id", F.col("file_date").alias("day"))
-
-
 def day_outcomes(log: DataFrame) -> DataFrame:
     """A load's log by unit of commit: one row per grid and day, over all datasets."""
     return log.groupBy("grid_id", "file_date", "status").agg(

@@ -51,9 +51,9 @@ def file_coverage(landed: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def freshness(views: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
+def freshness(conformed: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
     """For every grid and raw table, whether it has rows of the target day or later, and how far it lags."""
-    rows = evaluate_once(stack_by_table(views), period_from=F.col("period_from"))
+    rows = evaluate_once(stack_by_table(conformed), period_from=parse_period("from_text"))
 
     def figures(dataset: Dataset) -> Column:
         period = F.when(F.col("raw_table") == dataset.raw_table, F.col("period_from"))
@@ -63,7 +63,7 @@ def freshness(views: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
             F.max(period).alias("latest_period"),
         )
 
-    grids = rows.groupBy("grid_id").agg(F.array(*map(figures, views)).alias("tables"))
+    grids = rows.groupBy("grid_id").agg(F.array(*map(figures, conformed)).alias("tables"))
     is_fresh = F.col("fresh_rows") > 0
     behind = F.date_diff(F.lit(target), F.col("latest_period").cast("date"))
     return grids.select("grid_id", F.inline("tables")).select(
@@ -76,9 +76,9 @@ def freshness(views: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
     )
 
 
-def require_fresh(views: Mapping[Dataset, DataFrame], target: date, grid_id: int | None = None) -> None:
+def require_fresh(conformed: Mapping[Dataset, DataFrame], target: date, grid_id: int | None = None) -> None:
     """Raise `StaleDataError` unless one grid, or else every grid, has fresh national rows."""
-    grids = freshness(views, target).where(F.col("raw_table") == INTENSITY.raw_table)
+    grids = freshness(conformed, target).where(F.col("raw_table") == INTENSITY.raw_table)
     if grid_id is not None:
         grids = grids.where(F.col("grid_id") == grid_id)
     stale = F.when(~F.col("is_fresh"), F.col("grid_id"))
@@ -89,10 +89,10 @@ def require_fresh(views: Mapping[Dataset, DataFrame], target: date, grid_id: int
         raise StaleDataError(f"No national readings for {target} in {stale_count} grid(s), such as {example}")
 
 
-def series_gaps(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def series_gaps(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The holes between the first and last period of every series in the raw tables."""
     series = ("raw_table", *SERIES)
-    periods = stack_readable(views).select(*series, "period_from").distinct()
+    periods = readable(stack_by_table(conformed).select(*series, "from_text").distinct())
     stretches = find_runs(periods, series, continues=lambda minutes: minutes <= PERIOD_MINUTES)
     in_time = Window.partitionBy(*series).orderBy("first_minute")
     starts, ends = F.col("last_minute") + PERIOD_MINUTES, F.col("next_minute")
@@ -108,10 +108,10 @@ def series_gaps(views: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def lateness(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def lateness(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Per raw table and grid, how many days were first loaded after the following day, or loaded again."""
     days = (
-        stack_readable(views)
+        stack_readable(conformed)
         .where(F.col("loaded_at").isNotNull())
         .groupBy("raw_table", "grid_id", "period_date")
         .agg(
@@ -128,7 +128,7 @@ def lateness(views: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def distinct_profile(views: Mapping[Dataset, DataFrame]) -> DataFrame:
+def distinct_profile(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Rows and estimated distinct series and readings per raw table, by day and over ``all`` days.
 
     Only sketches of a fixed size are shuffled, and the overall figure merges the daily ones. A merged
@@ -136,7 +136,7 @@ def distinct_profile(views: Mapping[Dataset, DataFrame]) -> DataFrame:
     """
     identities = {"series": SERIES, "readings": (*SERIES, "period_from", "fuel_type")}
     days = (
-        stack_readable(views)
+        stack_readable(conformed)
         .groupBy("raw_table", "period_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,4 +1,4 @@
-"""Reduces staging views to one row per reading.
+"""Reduces conformed rows to one row per reading.
 
 Raw tables hold a half hour again each time it is loaded again. The row that counts is picked with an
 aggregate, not a window: copies collapse in the task that scans them, so however often a reading is
@@ -23,6 +23,8 @@ SERIES = ("grid_id", "region_id")
 SERIES_DAY = (*SERIES, "period_date")
 # The period leads because sorting compares the first column fastest, and it has the most distinct values.
 READING = ("period_from", *SERIES)
+# The same key before its time is parsed, in the order that rows are loaded in, which is quick to sort.
+UNPARSED_READING = ("grid_id", "from_text", "region_id")
 
 NAMED_FUELS = RENEWABLE_FUELS + FOSSIL_FUELS
 
@@ -50,10 +52,10 @@ def regional_readings(regional: DataFrame) -> DataFrame:
 
     It is taken from the first row by fuel type, and of several such rows from the one loaded last.
     """
-    rows = readable(regional).withColumn("place", F.struct("fuel_type", F.bitwise_not("id")))
-    values = ("period_to", "forecast_intensity", "intensity_index")
-    first = rows.groupBy(*READING).agg(*(F.min_by(name, "place").alias(name) for name in values))
-    return with_period_date(first).withColumn("actual_intensity", F.lit(None).cast("int"))
+    rows = regional.withColumn("place", F.struct("fuel_type", F.bitwise_not("id")))
+    values = ("to_text", "forecast_intensity", "intensity_index")
+    first = rows.groupBy(*UNPARSED_READING).agg(*(F.min_by(name, "place").alias(name) for name in values))
+    return readable(first).withColumn("actual_intensity", F.lit(None).cast("int"))
 
 
 def true_regions(regional: DataFrame) -> DataFrame:
@@ -67,10 +69,10 @@ def all_readings(national: DataFrame, regional: DataFrame) -> DataFrame:
     return national_readings(national).unionByName(regions)
 
 
-def mix_rows(*views: DataFrame) -> DataFrame:
+def mix_rows(*fuel_rows: DataFrame) -> DataFrame:
     """Every fuel row that has a period, national and regional alike, repeats included."""
     columns = ("id", *READING, "period_to", "period_date", "fuel_type", "fuel_percentage")
-    return union_all(readable(view).select(*columns) for view in views)
+    return union_all(readable(rows).select(*columns) for rows in fuel_rows)
 
 
 def period_mixes(generation: DataFrame, regional: DataFrame | None = None) -> DataFrame:
@@ -82,28 +84,31 @@ def period_mixes(generation: DataFrame, regional: DataFrame | None = None) -> Da
     The common fuels become columns before the shuffle, so a period crosses it as one row, not nine.
     Any other fuel stays a row of its own until the second aggregate.
     """
-    common = NAMED_FUELS + COMMON_OTHER_FUELS
-    rows = mix_rows(generation) if regional is None else mix_rows(generation, true_regions(regional))
-    fuel = F.col("fuel_type")
-    ids = {name: F.when(fuel == name, F.col("id")) for name in common}
-    ids["local"] = F.when(F.col("local_fuel").isNotNull(), F.col("id"))
-    pivoted = (
-        rows.withColumns({"local_fuel": F.when(~fuel.isin(*common), fuel), "share": nan_as_null("fuel_percentage")})
-        .groupBy(*READING, "local_fuel")
-        .agg(
-            *(F.max_by("share", own_id).alias(name) for name, own_id in ids.items()),
-            count_present(F.max(own_id) for own_id in ids.values()).alias("fuel_count"),
-        )
+    # A fuel's number is its place here, with 0 for all that are not listed.
+    columns = ("local", *NAMED_FUELS, *COMMON_OTHER_FUELS)
+    number = F.col("fuel_no")
+    rows = union_all([generation] if regional is None else [generation, true_regions(regional)]).withColumns(
+        {
+            "fuel_no": F.array_position(F.lit(list(columns[1:])), F.col("fuel_type")).cast("int"),
+            "share": nan_as_null("fuel_percentage"),
+        }
+    )
+    pivoted = rows.groupBy(*UNPARSED_READING, F.when(number == 0, F.col("fuel_type")).alias("local_fuel")).agg(
+        *(F.max_by("share", F.when(number == place, F.col("id"))).alias(name) for place, name in enumerate(columns)),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, fuel_no)"))).alias("fuel_count"),
     )
     others = (*COMMON_OTHER_FUELS, "local")
-    mixes = pivoted.groupBy(*READING).agg(
-        *(F.max(name).cast("double").alias(f"{name}_pct") for name in NAMED_FUELS),
-        F.sum(F.when(F.coalesce(*others).isNotNull(), add_present(map(F.col, others)))).alias("other_pct"),
-        F.sum(add_present(map(tenths, ids))).alias("total_tenths"),
-        F.sum("fuel_count").alias("fuel_count"),
-        F.sum(count_present(map(F.col, ids))).alias("value_count"),
+    return with_period_date(
+        readable(pivoted)
+        .groupBy(*READING)
+        .agg(
+            *(F.max(name).cast("double").alias(f"{name}_pct") for name in NAMED_FUELS),
+            F.sum(F.when(F.coalesce(*others).isNotNull(), add_present(map(F.col, others)))).alias("other_pct"),
+            F.sum(add_present(map(tenths, columns))).alias("total_tenths"),
+            F.sum("fuel_count").alias("fuel_count"),
+            F.sum(count_present(map(F.col, columns))).alias("value_count"),
+        )
     )
-    return with_period_date(mixes)
 
 
 def add_present(values: Iterable[Column]) -> Column:

@@ -28,14 +28,11 @@ def backfill(
     """Validate, stage and load every window of the range; report per raw table, grid and window.
 
     Windows bound the size of a pass and the work that a stop can lose. Sparse ones share a pass, since each
-    has a fixed cost. A pass is loaded under a name made of its days and a digest of its files, so a second
+    has a fixed cost. A pass is committed with a token of its days and a digest of its files, so a second
     run skips the passes that are done, and repeats one only if a file of it has been fetched since.
     """
     days = DateRange(days.first or DEFAULT_BACKFILL.first, days.last or DEFAULT_BACKFILL.last)
     zones, raw_tables = store.zones, store.raw_tables
-    raw_tables.finish_pending()
-    done = {load.name: load for load in raw_tables.loads()}
-
     windows = (
         landed.where(days.covers("file_date"))
         .groupBy(*_window_bounds(days))
@@ -46,13 +43,14 @@ def backfill(
     for together in _passes(sorted(windows), files_per_pass):
         span = DateRange(together[0].window_start, together[-1].window_end)
         digest = sha256(repr([window.digest for window in together]).encode()).hexdigest()[:16]
-        name = f"backfill-{span.first}-{span.last}-{digest}"
-        logger.info("Backfill of %s: %s", span, "already loaded" if name in done else "starting")
-        if name not in done:
+        token = (f"backfill of {span}", digest)
+        load = raw_tables.find(token)
+        logger.info("Backfill of %s: %s", span, "already loaded" if load else "starting")
+        if not load:
             intake.validate(zones, parse_day_files(landed), span)
             intake.stage(zones, span, keep_strays=False)
-            done[name] = load_staged_zone(zones, raw_tables, span, name)
-        loads.append(done[name])
+            load = load_staged_zone(zones, raw_tables, span, token)
+        loads.append(load)
 
     return (
         raw_tables.log(*loads)

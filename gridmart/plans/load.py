@@ -1,111 +1,112 @@
-"""Loads staged files into the three raw tables, all or nothing per grid and day.
+"""Loads staged files into the three raw tables, all or nothing.
 
-Parquet has no transactions, and a day's folder also holds rows of other grids that exist nowhere else. So
-a load has two halves. It first *prepares* the new contents of every day it changes, beside the tables, and
-records that it has. Only then does it *apply* them, by overwriting partitions, which can be repeated. A
-load that stops before its record has changed nothing. One that stops later is finished by the next use of
-the tables. One job may write to the tables at a time.
+Parquet has no transactions, and a day's folder also holds rows of other grids that exist nowhere else. So a
+load never changes a file. It writes the days that it changes into folders of its own, and then commits by
+creating one small record that says which folders now make up each day of the three tables. A load that
+stops before that has changed nothing, and readers never see part of one.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridmart.domain import ALL_DAYS, DATASETS, Dataset, DateRange
-from gridmart.operators.frames import days_in, union_all
-from gridmart.operators.loading import ROLLED_BACK, committed_days, plan_load, rows_to_insert, with_day
+from gridmart.operators.frames import days_in, join_lookup, union_all
+from gridmart.operators.loading import ROLLED_BACK, numbered_by_day, plan_load, rows_to_insert, with_day
 from gridmart.session import run_together
 from gridmart.sources import files, schemas
-from gridmart.sources.scratch import Scratch
-from gridmart.sources.table import Table, no_rows
+from gridmart.sources.table import Table, day_of_folder
 from gridmart.sources.zones import Zones
 
 logger = logging.getLogger(__name__)
 
-_LOG_SCHEMA = (
-    "raw_table string, grid_id bigint, file_date date, status string, strays_skipped bigint, "
-    "rows_deleted bigint, rows_inserted bigint, forecast_sum bigint, perc_sum double"
-)
-_PREPARED, _APPLIED = "prepared.json", "applied"
+# What a load is for, and which version of it: a backfill window and its files, or a stream and its batch.
+Token = tuple[str, str]
 
 
 @dataclass(frozen=True)
 class Load:
-    """A load that has been prepared, and so will take effect. Its rows carry its ``number``."""
+    """The record of a load. The rows that it inserted carry its ``number`` as ``load_no``.
 
-    number: int
-    name: str
+    ``folders`` lists everything that each raw table consists of afterwards. ``tokens`` holds the last
+    version that was loaded for each purpose so far, with the number of that load.
+    """
+
+    number: int = 0
+    attempt: str = ""
+    last_id: int = 0
+    rolled_back_files: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    tokens: dict[str, tuple[str, int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Change:
-    """The days of one table that a load changes.
-
-    A ``rewritten`` day is written anew as part 0. A stored day that loses no rows is only ``extended`` by a
-    part with the load's number, so one late file does not rewrite the rows of every other grid.
-    """
+    """What a load does to one table. Only the days that lose rows are ``rewritten``; others just gain files."""
 
     rewritten: set[date]
-    extended: set[date]
+    replacing_files: int
+    rolled_back_files: int
+    rows_inserted: int
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables below one root folder, by day, and the record of their loads."""
+    """The raw tables below one root folder, by day, and the records of their loads. One job writes at a time."""
 
     spark: SparkSession
     root: str
 
-    def table(self, dataset: Dataset) -> Table:
-        """One raw table. Rows whose ``from_date`` starts with no date lie in the partition of day null."""
-        schema = f"{schemas.RAW[dataset]}, load_no int, day date, part int"
-        return Table(self.spark, f"{self.root}/{dataset.raw_table}", schema, ("day", "part"))
+    def read(
+        self, datasets: Iterable[Dataset] = DATASETS, days: Container[date] = ALL_DAYS
+    ) -> dict[Dataset, DataFrame]:
+        """The tables, or some days of them, as the last load left them."""
+        last = self.last_load()
+        return {dataset: self._read(dataset, last, days) for dataset in datasets}
 
-    def read(self, datasets: Iterable[Dataset] = DATASETS) -> dict[Dataset, DataFrame]:
-        """The tables as the last load leaves them."""
-        self.finish_pending()
-        return {dataset: self.table(dataset).read().drop("part") for dataset in datasets}
+    def last_load(self) -> Load:
+        """The latest record, or that of empty tables."""
+        records = files.find(self.spark, f"{self.root}/loads", "*.json", last=1)
+        return Load(**json.loads(files.read_text(self.spark, records[0]))) if records else Load()
 
-    def loads(self) -> list[Load]:
-        """All loads so far, oldest first."""
-        folders = (path.split("/")[-2] for path in files.find(self.spark, f"{self.root}/loads", f"*/{_PREPARED}"))
-        return [Load(int(number), name) for number, name in (folder.split("-", 1) for folder in folders)]
+    def find(self, token: Token) -> Load | None:
+        """The load that was committed with a token, unless another version has been loaded since."""
+        version, number = self.last_load().tokens.get(token[0], (None, 0))
+        return Load(**json.loads(files.read_text(self.spark, self._record(number)))) if version == token[1] else None
 
     def log(self, *loads: Load) -> DataFrame:
         """What some loads did with each staged file."""
-        if not loads:
-            return no_rows(self.spark, StructType.fromDDL(_LOG_SCHEMA))
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(*(f"{self._folder(load)}/log" for load in loads))
-
-    def rolled_back(self, load: Load) -> int:
-        """The number of staged files that a load refused."""
-        return self._record(load)["rolled_back"]
-
-    def adopt(self, existing: Mapping[Dataset, DataFrame]) -> None:
+        logs = Table(self.spark, f"{self.root}/logs", schemas.LOAD_LOG)
+        return logs.read_folders([f"{logs.path}/{load.attempt}" for load in loads])
+
+    def unused_folders(self) -> list[str]:
+        """Superseded days and the leftovers of stopped loads. They may be removed once no job is running."""
+        last = self.last_load()
+        return [
+            f"{self._table(dataset).path}/{folder}"
+            for dataset in DATASETS
+            for folder in sorted(set(self._stored_folders(dataset, "*")) - set(last.folders.get(dataset.raw_table, ())))
+        ]
+
+    def adopt(self, existing: Mapping[Dataset, DataFrame]) -> Load:
         """Start the tables from raw rows that were loaded elsewhere, keeping their ids."""
-        if self.loads():
+        if self.last_load().number:
             raise FileExistsError(f"The raw tables in {self.root} are already in use")
-
-        def copy(dataset: Dataset) -> int:
-            ids = Observation()
-            rows = with_day(existing[dataset]).withColumns({"load_no": F.lit(0), "part": F.lit(0)})
-            by_day = rows.hint("rebalance", "day").observe(ids, F.max("id").alias("last"))
-            self.table(dataset).overwrite(by_day, clustered=True)
-            return ids.get["last"] or 0
-
-        last_ids = run_together(self.spark, [partial(copy, dataset) for dataset in existing])
-        load = Load(0, "adopted")
-        self._write_record(load, {"last_id": max(last_ids), "rolled_back": 0, "rows": None, "rewritten": {}})
-        self._apply(load)
+        load = self._begin()
+        contents = {
+            dataset: with_day(rows).withColumn("load_no", F.lit(load.number)).hint("rebalance", "day")
+            for dataset, rows in existing.items()
+        }
+        return self._commit(load, contents, rewritten={})
 
     def load(
         self,
@@ -113,150 +114,125 @@ class RawTables:
         days: DateRange = ALL_DAYS,
         *,
         listed_files: DataFrame | None = None,
-        name: str = "load",
+        token: Token | None = None,
     ) -> Load:
         """Let each staged file of the range replace its grid's day. Loading twice gives the same readings.
 
-        ``listed_files`` names staged files by dataset, grid and date, so that one without rows also counts.
+        ``listed_files`` names all staged files by dataset, grid and date, so that one without rows also
+        counts. A ``token`` is committed with the rows, so that a job that is restarted can `find` the load.
         """
-        self.finish_pending()
-        earlier = self.loads()
-        load = Load(earlier[-1].number + 1 if earlier else 1, name)
-        last_id = self._record(earlier[-1])["last_id"] if earlier else 0
-
+        load = self._begin()
         in_range = days.covers("file_date")
         staged = {dataset: rows.where(in_range) for dataset, rows in staged.items()}
         log = self._write_log(load, staged, None if listed_files is None else listed_files.where(in_range))
-        changes, rolled_back = self._changes_in(log)
+        changes = _changes_in(log)
+
+        stamps = {
+            "loaded_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
+            "load_no": F.lit(load.number),
+        }
+        contents = {}
+        for dataset, change in changes.items():
+            if change.rewritten or change.rows_inserted:
+                own = log.where(F.col("raw_table") == dataset.raw_table)
+                offered, stored = rows_to_insert(staged[dataset]), self._read(dataset, load, change.rewritten)
+                inserted = _without(offered, own.where(F.col("status") == ROLLED_BACK), change.rolled_back_files)
+                survivors = _without(stored, own.where(F.col("rows_deleted") > 0), change.replacing_files)
+                new_rows = numbered_by_day(inserted, dataset, load.last_id + 1).withColumns(stamps)
+                contents[dataset] = survivors.unionByName(new_rows.select(survivors.columns))
+
+        tokens = load.tokens | ({token[0]: (token[1], load.number)} if token else {})
+        load = replace(load, tokens=tokens, rolled_back_files=sum(one.rolled_back_files for one in changes.values()))
+        return self._commit(load, contents, {dataset: change.rewritten for dataset, change in changes.items()})
+
+    def _begin(self) -> Load:
+        last = self.last_load()
+        number = last.number + 1
+        return replace(last, number=number, attempt=f"load={number:06d}-{uuid4().hex[:12]}", rolled_back_files=0)
 
-        pending = Scratch(self.spark, parent=self._folder(load))
-        stamp = datetime.now(UTC).replace(tzinfo=None)
+    def _write_log(self, load: Load, staged: Mapping[Dataset, DataFrame], listed: DataFrame | None) -> DataFrame:
+        dated = union_all(rows.select("file_date") for rows in staged.values()) if listed is None else listed
+        staged_days = days_in(dated, "file_date") if load.folders else ()
+        stored = {dataset: self._read(dataset, load, staged_days) for dataset in staged}
+        plan_load(staged, stored, listed).write.parquet(f"{self.root}/logs/{load.attempt}")
+        return self.log(load)
+
+    def _commit(
+        self, load: Load, contents: Mapping[Dataset, DataFrame], rewritten: Mapping[Dataset, set[date]]
+    ) -> Load:
+        """Write rows that are clustered by day, then the record that adds them and retires the rewritten days."""
 
-        def prepare(dataset: Dataset) -> int:
+        def write(dataset: Dataset) -> int:
             ids = Observation()
-            rows = self._new_contents(dataset, staged[dataset], log, changes[dataset], load, last_id, stamp)
-            rows = rows.observe(ids, F.max("id").alias("last"))
-            self._pending(dataset, pending.folder).overwrite(rows, clustered=True)
-            return ids.get["last"] or 0
-
-        last_ids = run_together(self.spark, [partial(prepare, dataset) for dataset in changes])
-        rewritten = {dataset.raw_table: sorted(map(str, change.rewritten)) for dataset, change in changes.items()}
-        self._write_record(
-            load,
-            {
-                "last_id": max([last_id, *last_ids]),
-                "rolled_back": rolled_back,
-                "rows": pending.folder.rsplit("/", 1)[1],
-                "rewritten": rewritten,
-            },
-        )
-        self._apply(load)
-        pending.discard()
+            own = replace(self._table(dataset), path=f"{self._table(dataset).path}/{load.attempt}")
+            own.overwrite(contents[dataset].observe(ids, F.max("id").alias("last")), clustered=True)
+            return ids.get.get("last") or 0
+
+        last_ids = run_together(self.spark, [partial(write, dataset) for dataset in contents])
+        folders = dict(load.folders)
+        for dataset in contents:
+            earlier, retired = folders.get(dataset.raw_table, ()), rewritten.get(dataset, ())
+            kept = [folder for folder in earlier if day_of_folder(folder) not in retired]
+            folders[dataset.raw_table] = kept + self._stored_folders(dataset, load.attempt)
+        load = replace(load, last_id=max([load.last_id, *last_ids]), folders=folders)
+        files.create_text(self.spark, self._record(load.number), json.dumps(asdict(load), indent=1))
         return load
 
-    def finish_pending(self) -> None:
-        """Apply the last load if it was prepared and then stopped. Earlier ones were finished before it."""
-        for load in self.loads()[-1:]:
-            if not files.exists(self.spark, f"{self._folder(load)}/{_APPLIED}"):
-                logger.warning("Finishing load %d, which was interrupted", load.number)
-                self._apply(load)
+    def _read(self, dataset: Dataset, load: Load, days: Container[date]) -> DataFrame:
+        """Rows whose ``from_date`` starts with no date lie in the folder of day null, which only all days include."""
+        table, folders = self._table(dataset), load.folders.get(dataset.raw_table, ())
+        if days != ALL_DAYS:
+            folders = [folder for folder in folders if (day := day_of_folder(folder)) and day in days]
+        return table.read_folders([f"{table.path}/{folder}" for folder in folders])
 
-    def _write_log(self, load: Load, staged: Mapping[Dataset, DataFrame], listed: DataFrame | None) -> DataFrame:
-        offered = [*staged.values(), *([] if listed is None else [listed])]
-        staged_days = days_in(union_all(rows.select("file_date") for rows in offered), "file_date")
-        stored = {dataset: self.table(dataset).read(staged_days) for dataset in staged}
-        log = Table(self.spark, f"{self._folder(load)}/log", _LOG_SCHEMA)
-        log.overwrite(plan_load(staged, stored, listed), clustered=True)
-        return log.read()
-
-    def _changes_in(self, log: DataFrame) -> tuple[dict[Dataset, _Change], int]:
-        """The changed days of each table, and the number of refused files. One row per table and day is read."""
-        totals = (
-            log.groupBy("raw_table", "file_date")
-            .agg(
-                F.sum("rows_deleted").alias("deleted"),
-                F.sum("rows_inserted").alias("inserted"),
-                F.count_if(F.col("status") == ROLLED_BACK).alias("refused"),
-            )
-            .collect()
-        )
-        for total in sorted(total for total in totals if total.refused):
-            logger.error("%s %s: rolled back for %d grid(s)", total.raw_table, total.file_date, total.refused)
-        changes = {}
-        for dataset in DATASETS:
-            own = [total for total in totals if total.raw_table == dataset.raw_table]
-            if changed := {total.file_date for total in own if total.deleted or total.inserted}:
-                losing_rows = {total.file_date for total in own if total.deleted}
-                extended = (changed - losing_rows) & self.table(dataset).days()
-                changes[dataset] = _Change(changed - extended, extended)
-        return changes, sum(total.refused for total in totals)
-
-    def _new_contents(
-        self,
-        dataset: Dataset,
-        staged: DataFrame,
-        log: DataFrame,
-        change: _Change,
-        load: Load,
-        last_id: int,
-        stamp: datetime,
-    ) -> DataFrame:
-        """The inserted rows and the survivors of the rewritten days, in order of day.
-
-        One range shuffle lays the rows out for writing, splits a day or file of any size between tasks, and
-        lets each task number its new rows by itself: ids have holes, but ascend in document order.
-        """
-        key = ["grid_id", "day"]
-        committed = committed_days(log, dataset)
-        inserted = rows_to_insert(staged)
-        order = [name for name in schemas.POSITIONS[dataset] if name in staged.columns]
-        if not order:
-            inserted, order = inserted.withColumn("stored_pos", F.monotonically_increasing_id()), ["stored_pos"]
-        survivors = self.table(dataset).read(change.rewritten).join(committed, key, "left_anti")
-        rows = union_all([survivors, inserted.join(committed, key, "left_semi").drop("file_id")])
-
-        layout = ["day", "grid_id", "id", *order]
-        is_new = F.col("id").isNull()
-        new_values = {
-            "id": F.monotonically_increasing_id() + (last_id + 1),
-            "loaded_at": F.lit(stamp.isoformat()).cast("timestamp_ntz"),
-            "load_no": F.lit(load.number),
-        }
-        return (
-            rows.repartitionByRange(*layout)
-            .sortWithinPartitions(*layout)
-            .withColumns({name: F.when(is_new, new).otherwise(F.col(name)) for name, new in new_values.items()})
-            .withColumn("part", F.when(F.col("day").isin(change.extended), load.number).otherwise(0))
-        )
+    def _table(self, dataset: Dataset) -> Table:
+        schema = f"{schemas.RAW[dataset]}, load_no int, day date"
+        return Table(self.spark, f"{self.root}/{dataset.raw_table}", schema, ("day",))
 
-    def _apply(self, load: Load) -> None:
-        record = self._record(load)
+    def _stored_folders(self, dataset: Dataset, attempt: str) -> list[str]:
+        paths = files.find(self.spark, self._table(dataset).path, f"{attempt}/day=*")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
 
-        def publish(dataset: Dataset) -> None:
-            pending = self._pending(dataset, f"{self._folder(load)}/{record['rows']}")
-            if not pending.exists():
-                raise FileNotFoundError(f"The prepared rows of load {load.number} are gone: {pending.path}")
-            rewritten = {date.fromisoformat(day) for day in record["rewritten"][dataset.raw_table]}
-            self.table(dataset).replace_days(pending.read(), rewritten, clustered=True)
+    def _record(self, number: int) -> str:
+        return f"{self.root}/loads/{number:09d}.json"
 
-        changed = [dataset for dataset in DATASETS if dataset.raw_table in record["rewritten"]]
-        run_together(self.spark, [partial(publish, dataset) for dataset in changed])
-        files.create_text(self.spark, f"{self._folder(load)}/{_APPLIED}", "")
 
-    def _pending(self, dataset: Dataset, folder: str) -> Table:
-        return Table(self.spark, f"{folder}/{dataset.raw_table}", self.table(dataset).schema)
-
-    def _folder(self, load: Load) -> str:
-        return f"{self.root}/loads/{load.number:09d}-{load.name}"
+def load_staged_zone(
+    zones: Zones, raw_tables: RawTables, days: DateRange = ALL_DAYS, token: Token | None = None
+) -> Load:
+    """Load a range of days from the staged zone."""
+    staged = {dataset: zones.staged(dataset).read(days) for dataset in DATASETS}
+    return raw_tables.load(staged, days, listed_files=zones.staged_files.read(days), token=token)
 
-    def _record(self, load: Load) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self._folder(load)}/{_PREPARED}"))
 
-    def _write_record(self, load: Load, record: dict) -> None:
-        files.create_text(self.spark, f"{self._folder(load)}/{_PREPARED}", json.dumps(record))
+def _changes_in(log: DataFrame) -> dict[Dataset, _Change]:
+    """Sum up a load's log, which takes one row per table and day, and report what was rolled back."""
+    totals = (
+        log.groupBy("raw_table", "file_date")
+        .agg(
+            F.count_if(F.col("rows_deleted") > 0).alias("replacing"),
+            F.count_if(F.col("status") == ROLLED_BACK).alias("refused"),
+            F.sum("rows_inserted").alias("inserted"),
+        )
+        .collect()
+    )
+    for day in sorted(day for day in totals if day.refused):
+        logger.error("%s %s: rolled back for %d grid(s)", day.raw_table, day.file_date, day.refused)
+    changes = {}
+    for dataset in DATASETS:
+        days = [day for day in totals if day.raw_table == dataset.raw_table]
+        changes[dataset] = _Change(
+            rewritten={day.file_date for day in days if day.replacing},
+            replacing_files=sum(day.replacing for day in days),
+            rolled_back_files=sum(day.refused for day in days),
+            rows_inserted=sum(day.inserted for day in days),
+        )
+    return changes
 
 
-def load_staged_zone(zones: Zones, raw_tables: RawTables, days: DateRange = ALL_DAYS, name: str = "load") -> Load:
-    """Load a range of days from the staged zone."""
-    staged = {dataset: zones.staged(dataset).read(days) for dataset in DATASETS}
-    return raw_tables.load(staged, days, listed_files=zones.staged_files.read(days), name=name)
+def _without(rows: DataFrame, logged_files: DataFrame, file_count: int) -> DataFrame:
+    """The rows whose grid and day are not those of any of so many files."""
+    if not file_count:
+        return rows
+    grid_days = logged_files.select("grid_id", F.col("file_date").alias("day"))
+    return join_lookup(rows, grid_days, ["grid_id", "day"], "left_anti", file_count)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from gridmart.domain import CALENDAR, GENERATION, INTENSITY, REGIONAL, Dataset, DateRange
 from gridmart.operators import dimensions, facts, marts
-from gridmart.operators.conform import VIEW_NAMES, conform_all, expose_views, unreadable_rows
+from gridmart.operators.conform import VIEW_NAMES, conform_all, expose_views, staging_view, unreadable_rows
 from gridmart.operators.data_tests import WAREHOUSE_TESTS, DataTest, Models, count_failures, summarise_failures
-from gridmart.operators.frames import join_on_grid, union_all
+from gridmart.operators.frames import join_lookup, union_all
 from gridmart.operators.readings import mix_rows
 from gridmart.session import run_together
 from gridmart.sources import schemas
@@ -28,7 +28,7 @@ from gridmart.sources.table import Table
 logger = logging.getLogger(__name__)
 
 DIMENSIONS = ("dim_date", "dim_fuel", "dim_region")
-FACTS = ("fct_half_hourly_intensity", "fct_half_hourly_generation")
+FACTS = {"fct_half_hourly_intensity": facts.intensity_fact, "fct_half_hourly_generation": facts.generation_fact}
 MARTS = ("mart_daily_intensity", "mart_forecast_accuracy", "mart_daily_generation_mix")
 
 # The models whose values each model is made from.
@@ -91,6 +91,14 @@ class Warehouse:
         schema = "raw_table string, id bigint, grid_id bigint, from_date string, payload string"
         return Table(self.spark, f"{self.root}/audit/unreadable_rows", schema)
 
+    def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR) -> None:
+        """Replace a model's table. A fact gets its keys once it is in order: they are most of its bytes."""
+        if model in FACTS:
+            by_day = rows.hint("rebalance", "period_date").sortWithinPartitions("period_date")
+            self.table(model).overwrite(FACTS[model](by_day, calendar), clustered=True)
+        else:
+            self.table(model).overwrite(rows)
+
     def expose(self) -> None:
         """Make the published models available to SQL under their names."""
         for model in schemas.MODELS:
@@ -109,8 +117,8 @@ def candidate_models(raw: Mapping[Dataset, DataFrame], scratch: Scratch, calenda
     generation fact is not: it is as large as the raw data and only a projection of it.
     """
     spark = raw[INTENSITY].sparkSession
-    views = conform_all(raw)
-    national, generation, regional = views[INTENSITY], views[GENERATION], views[REGIONAL]
+    conformed = conform_all(raw)
+    national, generation, regional = conformed[INTENSITY], conformed[GENERATION], conformed[REGIONAL]
     shares = mix_rows(generation, regional)
 
     def intensity_models() -> Models:
@@ -124,7 +132,7 @@ def candidate_models(raw: Mapping[Dataset, DataFrame], scratch: Scratch, calenda
         }
 
     models = {dataset.raw_table: rows for dataset, rows in raw.items()}
-    models |= {VIEW_NAMES[dataset]: view for dataset, view in views.items()}
+    models |= {VIEW_NAMES[dataset]: staging_view(rows, dataset) for dataset, rows in conformed.items()}
     for built in run_together(
         spark,
         [
@@ -146,12 +154,13 @@ def audit(
     *,
     calendar: DateRange = CALENDAR,
     tests: Sequence[DataTest] = WAREHOUSE_TESTS,
-) -> None:
-    """Test the models that the raw tables would give and write the reports, without publishing any."""
+) -> DataFrame:
+    """Test the models that the raw tables would give, without publishing any; write and return the report."""
     with Scratch(warehouse.spark) as scratch:
         failures = count_failures(tests, candidate_models(raw, scratch, calendar))
         warehouse.test_failures.overwrite(failures, clustered=True)
     warehouse.test_report.overwrite(summarise_failures(tests, warehouse.test_failures.read()), clustered=True)
+    return warehouse.test_report.read()
 
 
 def build(
@@ -170,7 +179,7 @@ def build(
     spark = warehouse.spark
     with Scratch(spark) as scratch:
         models = candidate_models(raw, scratch, calendar)
-        expose_views({dataset: models[name] for dataset, name in VIEW_NAMES.items()})
+        expose_views(conform_all(raw))
         run_together(
             spark,
             [
@@ -179,13 +188,16 @@ def build(
             ],
         )
         failures = warehouse.test_failures.read()
-        verdict = _Verdict.of(failures, dimensions.grids_of([models["dim_region"]]), scratch)
+        verdict = _Verdict.of(failures, models["dim_region"].select("grid_id"), scratch)
 
         def publish(model: str) -> None:
             table = warehouse.table(model)
-            rows = verdict.release(model, models[model], table.read() if keep_previous and table.exists() else None)
-            # Spark clears a table without partitions before writing it, so its own rows are copied out first.
-            table.overwrite(scratch.keep(rows) if keep_previous and model in DIMENSIONS and table.exists() else rows)
+            previous = table.read() if keep_previous and table.exists() else None
+            rows = verdict.release(model, models[model], previous)
+            if previous is not None and model in DIMENSIONS:
+                # Spark clears a table without partitions before writing it, so its rows are copied out first.
+                rows = scratch.keep(rows)
+            warehouse.publish(model, rows, calendar)
 
         def report() -> None:
             warehouse.test_report.overwrite(summarise_failures(tests, failures), clustered=True)
@@ -229,8 +241,8 @@ class _Verdict:
             kept = [] if previous is None else [previous.join(candidate, own_key, "left_anti")]
             return union_all([candidate, *kept])
         released = self.grids.where(~_is_held(model)).select("grid_id")
-        kept = [] if previous is None else [join_on_grid(previous, released, "left_anti", self.grid_count)]
-        return union_all([join_on_grid(candidate, released, "left_semi", self.grid_count), *kept])
+        kept = [] if previous is None else [join_lookup(previous, released, ["grid_id"], "left_anti", self.grid_count)]
+        return union_all([join_lookup(candidate, released, ["grid_id"], "left_semi", self.grid_count), *kept])
 
     def mart_status(self, models: Models) -> DataFrame:
         entries = [F.struct(F.lit(mart).alias("mart"), _is_held(mart).alias("is_held")) for mart in MARTS]

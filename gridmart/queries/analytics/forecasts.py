@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.analytics import errors, filling, smoothing
 from gridmart.operators.readings import national_readings
-from gridmart.queries import views
+from gridmart.queries import conformed
 
 
 def rolling_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias, mean absolute error and root mean square error over the trailing seven days."""
-    return errors.rolling_accuracy(national_readings(views.national(spark, data_dir)))
+    return errors.rolling_accuracy(national_readings(conformed.national(spark, data_dir)))
 
 
 def clipped_error_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's normal band of forecast error, found by removing outliers until none is left."""
-    return errors.normal_error_bands(national_readings(views.national(spark, data_dir)))
+    return errors.normal_error_bands(national_readings(conformed.national(spark, data_dir)))
 
 
 def smoothed_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast corrected by the exponentially smoothed error of the grid's earlier half hours."""
-    return smoothing.corrected_forecasts(national_readings(views.national(spark, data_dir)))
+    return smoothing.corrected_forecasts(national_readings(conformed.national(spark, data_dir)))
 
 
 def fill_missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best value for every national half hour: measured, interpolated or forecast."""
-    return filling.best_values(national_readings(views.national(spark, data_dir)))
+    return filling.best_values(national_readings(conformed.national(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.analytics import calendar, regions, spells
 from gridmart.operators.readings import all_readings, national_readings, regional_readings, true_regions
-from gridmart.queries import views
+from gridmart.queries import conformed
 
 
 def calendar_intensity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +21,13 @@ def half_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid's regions from cleanest to dirtiest on each day, with their move since the day before."""
-    return regions.daily_ranking(regional_readings(views.regional(spark, data_dir)))
+    return regions.daily_ranking(regional_readings(conformed.regional(spark, data_dir)))
 
 
 def regional_gap_to_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each region's forecast lies from its grid's, and how closely the two move together."""
-    regional = regional_readings(true_regions(views.regional(spark, data_dir)))
-    return regions.gap_to_national(regional, national_readings(views.national(spark, data_dir)))
+    regional = regional_readings(true_regions(conformed.regional(spark, data_dir)))
+    return regions.gap_to_national(regional, national_readings(conformed.national(spark, data_dir)))
 
 
 def greenest_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ def high_intensity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_readings(views.national(spark, data_dir), views.regional(spark, data_dir))
+    return all_readings(conformed.national(spark, data_dir), conformed.regional(spark, data_dir))

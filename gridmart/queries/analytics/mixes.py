@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.analytics import mixes
 from gridmart.operators.readings import all_readings, national_readings, period_mixes
-from gridmart.queries import views
+from gridmart.queries import conformed
 
 
 def daily_fuel_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewable, fossil and other share of generation of every region and day."""
-    return mixes.category_shares(period_mixes(views.generation(spark, data_dir), views.regional(spark, data_dir)))
+    generation, regional = conformed.generation(spark, data_dir), conformed.regional(spark, data_dir)
+    return mixes.category_shares(period_mixes(generation, regional))
 
 
 def intensity_with_mix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per region and half hour with its intensity and a column for each main fuel."""
-    national, generation, regional = views.by_dataset(spark, data_dir).values()
+    national, generation, regional = conformed.by_dataset(spark, data_dir).values()
     return mixes.readings_with_mix(all_readings(national, regional), period_mixes(generation, regional))
 
 
 def intensity_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's measured intensity by ten-point band of renewable share."""
-    readings = national_readings(views.national(spark, data_dir))
-    return mixes.intensity_by_renewables(readings, period_mixes(views.generation(spark, data_dir)))
+    readings = national_readings(conformed.national(spark, data_dir))
+    return mixes.intensity_by_renewables(readings, period_mixes(conformed.generation(spark, data_dir)))
 
 
 def approx_mix_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate low, middle and high share of each fuel over a grid's history and regions."""
-    return mixes.share_quantiles(views.generation(spark, data_dir), views.regional(spark, data_dir))
+    return mixes.share_quantiles(conformed.generation(spark, data_dir), conformed.regional(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The staging views over a folder of input tables, which most queries start from."""
+"""The conformed rows of the raw tables in a folder, which most queries start from."""
 
 from __future__ import annotations
 
@@ -10,20 +10,20 @@ from gridmart.sources.inputs import read_raw_tables, read_table
 
 
 def national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of national readings."""
+    """The rows of national intensity."""
     return conform(read_table(spark, data_dir, INTENSITY.raw_table), INTENSITY)
 
 
 def generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the national mix."""
+    """The rows of the national mix."""
     return conform(read_table(spark, data_dir, GENERATION.raw_table), GENERATION)
 
 
 def regional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of regional intensity and mix."""
+    """The rows of regional intensity and mix."""
     return conform(read_table(spark, data_dir, REGIONAL.raw_table), REGIONAL)
 
 
 def by_dataset(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
-    """All three views."""
+    """The rows of all three, in that order."""
     return conform_all(read_raw_tables(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.learning import anomalies, clusters, emission_factors, forecasting, labels
 from gridmart.operators.readings import all_readings, national_readings, period_mixes
-from gridmart.queries import views
+from gridmart.queries import conformed
 from gridmart.queries.analytics.mixes import daily_fuel_category_share
 
 # By default, models are trained on the days before this one and applied from it on.
@@ -22,26 +22,26 @@ def cluster_daily_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's emission factor per fuel, learned from its measured intensity and mix."""
-    readings = national_readings(views.national(spark, data_dir))
-    return emission_factors.fit_factors(readings, views.generation(spark, data_dir))
+    readings = national_readings(conformed.national(spark, data_dir))
+    return emission_factors.fit_factors(readings, conformed.generation(spark, data_dir))
 
 
 def learn_forecast_correction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The national forecasts from the cutoff on, improved by what each grid's past errors teach."""
-    return forecasting.correct_forecasts(national_readings(views.national(spark, data_dir)), cutoff)
+    return forecasting.correct_forecasts(national_readings(conformed.national(spark, data_dir)), cutoff)
 
 
 def learn_day_ahead_intensity(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """A day-ahead prediction from measurements alone, as a fallback for the published forecast."""
-    return forecasting.predict_day_ahead(national_readings(views.national(spark, data_dir)), cutoff)
+    return forecasting.predict_day_ahead(national_readings(conformed.national(spark, data_dir)), cutoff)
 
 
 def learn_index_labels(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The index label that each new reading should have, to repair missing and misspelt ones."""
-    return labels.predict_labels(national_readings(views.national(spark, data_dir)), cutoff)
+    return labels.predict_labels(national_readings(conformed.national(spark, data_dir)), cutoff)
 
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how implausible each region's day looks, with the main symptom."""
-    national, generation, regional = views.by_dataset(spark, data_dir).values()
+    national, generation, regional = conformed.by_dataset(spark, data_dir).values()
     return anomalies.score_days(all_readings(national, regional), period_mixes(generation, regional))

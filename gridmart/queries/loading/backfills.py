@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmart.domain import DEFAULT_BACKFILL, DateRange
 from gridmart.operators.backfill import outstanding_days, request_windows
 from gridmart.plans.backfill import backfill
-from gridmart.queries import views
-from gridmart.queries.loading.loads import store_with_raw_tables
+from gridmart.queries import conformed
+from gridmart.queries.stores import store_with_raw_tables
 from gridmart.sources.inputs import read_landed_files, read_table
 
 
@@ -24,4 +24,4 @@ def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_outstanding_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that a grid's requests ask for and that are not yet fully loaded."""
-    return outstanding_days(read_table(spark, data_dir, "backfill_requests"), views.national(spark, data_dir))
+    return outstanding_days(read_table(spark, data_dir, "backfill_requests"), conformed.national(spark, data_dir))

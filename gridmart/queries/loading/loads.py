@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.domain import DATASETS, FIRST_RUN_DATE, GENERATION, INTENSITY, REGIONAL, Dataset
+from gridmart.domain import FIRST_RUN_DATE, GENERATION, INTENSITY, REGIONAL
 from gridmart.operators.history import merge_actuals
 from gridmart.operators.loading import day_outcomes, day_totals, plan_load
 from gridmart.plans import refresh
 from gridmart.plans.runs import nightly_load
 from gridmart.plans.store import Store
-from gridmart.queries import views
+from gridmart.queries import conformed
+from gridmart.queries.stores import store_with_raw_tables
 from gridmart.sources.inputs import read_landed_files, read_raw_tables, read_staged_tables, read_table
 
 
-def store_with_raw_tables(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS) -> Store:
-    """A new store whose raw tables start as the given ones."""
-    store = Store.in_scratch(spark)
-    store.raw_tables.adopt(read_raw_tables(spark, data_dir, datasets))
-    return store
-
-
 def load_staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged files, all or nothing per grid and day; report control totals of the raw tables."""
     raw_tables = store_with_raw_tables(spark, data_dir).raw_tables
@@ -63,5 +56,5 @@ def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National readings after refetched ones have filled in or corrected actuals and added half hours."""
-    merged = merge_actuals(views.national(spark, data_dir), read_table(spark, data_dir, INTENSITY.staged_table))
+    merged = merge_actuals(conformed.national(spark, data_dir), read_table(spark, data_dir, INTENSITY.staged_table))
     return Store.in_scratch(spark).save("national_readings", merged)

@@ -1,7 +1,8 @@
 -- uses: raw_rows, readable_times
 WITH loaded AS (
     SELECT grid_id, period_date, fuel_type, share, false AS refreshed
-    FROM raw_rows ANTI JOIN (SELECT grid_id, file_date AS period_date FROM staged_generation) USING (grid_id, period_date)
+    FROM raw_rows
+    ANTI JOIN (SELECT grid_id, file_date AS period_date FROM staged_generation) USING (grid_id, period_date)
     WHERE raw_table = 'raw_generation' AND period_from IS NOT NULL
     UNION ALL
     SELECT grid_id, file_date, lower(trim(fuel, ' ')), if(isnan(perc), NULL, perc)::FLOAT, true

@@ -6,34 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.domain import INTENSITY, REGIONAL
 from gridmart.operators import checks
+from gridmart.operators.conform import staging_view
 from gridmart.operators.data_tests import INTENSITY_IN_RANGE
 from gridmart.operators.readings import period_mixes
 from gridmart.plans.store import Store
 from gridmart.plans.warehouse import audit
-from gridmart.queries import views
+from gridmart.queries import conformed
 from gridmart.sources.inputs import read_raw_tables
 
 
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared test of the sources, dimensions, facts and marts, with its number of failures."""
-    warehouse = Store.in_scratch(spark).warehouse
-    audit(warehouse, read_raw_tables(spark, data_dir))
-    return warehouse.test_report.read()
+    return audit(Store.in_scratch(spark).warehouse, read_raw_tables(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the staging views, and whether a required column has any."""
-    return checks.null_counts(views.by_dataset(spark, data_dir))
+    return checks.null_counts(conformed.by_dataset(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate keys that occur more than once in the region dimension or a fact."""
-    return checks.repeated_keys(views.by_dataset(spark, data_dir))
+    return checks.repeated_keys(conformed.by_dataset(spark, data_dir))
 
 
 def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period, region and fuel with several rows, and whether these are copies or in conflict."""
-    return checks.repeated_shares(views.generation(spark, data_dir), views.regional(spark, data_dir))
+    return checks.repeated_shares(conformed.generation(spark, data_dir), conformed.regional(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +42,21 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a parent: dates outside the calendar, and mixes without an intensity reading."""
-    return checks.orphan_counts(views.by_dataset(spark, data_dir))
+    return checks.orphan_counts(conformed.by_dataset(spark, data_dir))
 
 
 def check_intensity_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national rows whose forecast or actual is not a plausible intensity."""
-    offenders = views.national(spark, data_dir).where(INTENSITY_IN_RANGE.offends())
+    offenders = staging_view(conformed.national(spark, data_dir), INTENSITY).where(INTENSITY_IN_RANGE.offends())
     return offenders.select("id", "grid_id", "period_from", "forecast_intensity", "actual_intensity")
 
 
 def check_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours whose fuel shares do not add up to about 100."""
-    mixes = period_mixes(views.generation(spark, data_dir), views.regional(spark, data_dir))
+    mixes = period_mixes(conformed.generation(spark, data_dir), conformed.regional(spark, data_dir))
     return checks.incomplete_mixes(mixes)
 
 
 def check_regional_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours of a region whose fuel rows disagree on its intensity."""
-    return checks.inconsistent_regional_periods(views.regional(spark, data_dir))
+    return checks.inconsistent_regional_periods(conformed.regional(spark, data_dir))

@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.domain import FIRST_RUN_DATE, target_day
 from gridmart.operators import monitoring
-from gridmart.queries import views
+from gridmart.queries import conformed
 
 
 def freshness_gate(spark: SparkSession, data_dir: str, target: date = target_day(FIRST_RUN_DATE)) -> DataFrame:
     """Per grid and raw table, whether the target day has been loaded and how far the table lags."""
-    return monitoring.freshness(views.by_dataset(spark, data_dir), target)
+    return monitoring.freshness(conformed.by_dataset(spark, data_dir), target)
 
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in every half-hourly series of the raw tables."""
-    return monitoring.series_gaps(views.by_dataset(spark, data_dir))
+    return monitoring.series_gaps(conformed.by_dataset(spark, data_dir))
 
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid and raw table, how many days were loaded late or more than once."""
-    return monitoring.lateness(views.by_dataset(spark, data_dir))
+    return monitoring.lateness(conformed.by_dataset(spark, data_dir))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct series and readings of each raw table, by day and overall."""
-    return monitoring.distinct_profile(views.by_dataset(spark, data_dir))
+    return monitoring.distinct_profile(conformed.by_dataset(spark, data_dir))
 
 
 def dim_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with how many grids reported on each of its days and how many of them in full."""
-    return monitoring.calendar_activity(views.national(spark, data_dir))
+    return monitoring.calendar_activity(conformed.national(spark, data_dir))

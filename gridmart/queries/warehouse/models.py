@@ -7,53 +7,53 @@ from pyspark.sql import functions as F
 
 from gridmart.domain import GENERATION, INTENSITY, REGIONAL, Dataset
 from gridmart.operators import dimensions, facts, marts
-from gridmart.operators.conform import VIEW_NAMES, expose_views, readable
+from gridmart.operators.conform import expose_views, readable, staging_view
 from gridmart.operators.history import region_name_versions
 from gridmart.operators.readings import mix_rows
 from gridmart.plans.store import Store
-from gridmart.queries import views
+from gridmart.queries import conformed
 
 
 def stg_national_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of national readings with parsed times."""
-    return _exposed(INTENSITY, views.national(spark, data_dir))
+    return _exposed(INTENSITY, conformed.national(spark, data_dir))
 
 
 def stg_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of the national mix with parsed times and clean fuel names."""
-    return _exposed(GENERATION, views.generation(spark, data_dir))
+    return _exposed(GENERATION, conformed.generation(spark, data_dir))
 
 
 def stg_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of regional rows with parsed times and clean fuel names."""
-    return _exposed(REGIONAL, views.regional(spark, data_dir))
+    return _exposed(REGIONAL, conformed.regional(spark, data_dir))
 
 
 def dim_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel dimension: every fuel seen nationally or regionally, with its category."""
-    fuels = dimensions.fuel_dimension(views.generation(spark, data_dir), views.regional(spark, data_dir))
+    fuels = dimensions.fuel_dimension(conformed.generation(spark, data_dir), conformed.regional(spark, data_dir))
     return _stored("dim_fuel", fuels)
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension: every region with its names, and a national row for each grid."""
-    return _stored("dim_region", dimensions.region_dimension(*views.by_dataset(spark, data_dir).values()))
+    return _stored("dim_region", dimensions.region_dimension(*conformed.by_dataset(spark, data_dir).values()))
 
 
 def region_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's names as dated versions, so that a renamed region has exactly one current row."""
-    versions = region_name_versions(views.regional(spark, data_dir))
+    versions = region_name_versions(conformed.regional(spark, data_dir))
     return Store.in_scratch(spark).save("region_name_history", versions)
 
 
 def fct_half_hourly_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intensity fact by period and region, with the keys of its dimensions."""
-    return _stored("fct_half_hourly_intensity", facts.intensity_fact(_intensity_rows(spark, data_dir)))
+    return _stored("fct_half_hourly_intensity", _intensity_rows(spark, data_dir))
 
 
 def fct_half_hourly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generation fact by period, region and fuel, with the keys of its dimensions."""
-    return _stored("fct_half_hourly_generation", facts.generation_fact(_mix_rows(spark, data_dir)))
+    return _stored("fct_half_hourly_generation", _mix_rows(spark, data_dir))
 
 
 def mart_daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,12 @@ def mart_daily_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forecast bias, percentage error and shares of accurate and badly missed half hours."""
-    return _stored("mart_forecast_accuracy", marts.forecast_accuracy(readable(views.national(spark, data_dir))))
+    return _stored("mart_forecast_accuracy", marts.forecast_accuracy(readable(conformed.national(spark, data_dir))))
 
 
 def forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the accuracy mart: error, percentage error and band of every measured half hour."""
-    return marts.forecast_errors(readable(views.national(spark, data_dir))).select(
+    return marts.forecast_errors(readable(conformed.national(spark, data_dir))).select(
         "id",
         "grid_id",
         "period_from",
@@ -86,19 +86,19 @@ def forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _intensity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.intensity_rows(views.national(spark, data_dir), views.regional(spark, data_dir))
+    return facts.intensity_rows(conformed.national(spark, data_dir), conformed.regional(spark, data_dir))
 
 
 def _mix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mix_rows(views.generation(spark, data_dir), views.regional(spark, data_dir))
+    return mix_rows(conformed.generation(spark, data_dir), conformed.regional(spark, data_dir))
 
 
-def _exposed(dataset: Dataset, view: DataFrame) -> DataFrame:
-    expose_views({dataset: view})
-    return view.sparkSession.table(VIEW_NAMES[dataset])
+def _exposed(dataset: Dataset, rows: DataFrame) -> DataFrame:
+    expose_views({dataset: rows})
+    return staging_view(rows, dataset)
 
 
 def _stored(model: str, rows: DataFrame) -> DataFrame:
-    table = Store.in_scratch(rows.sparkSession).warehouse.table(model)
-    table.overwrite(rows)
-    return table.read()
+    warehouse = Store.in_scratch(rows.sparkSession).warehouse
+    warehouse.publish(model, rows)
+    return warehouse.table(model).read()

@@ -16,11 +16,23 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Opening and listing files is cheap on one machine, and inputs are small enough to leave cores idle.
 LOCAL_DEFAULTS = {
+    # Opening and listing files is cheap on one machine, and inputs are small enough to leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Stages are over before the JVM has compiled their generated code, so less of it is faster.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These can only be chosen when a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One warehouse build generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -40,10 +52,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "gridmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    # Recording the Python call site of every column expression makes building a plan several times slower.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -31,17 +31,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below a folder that match a glob pattern."""
+def find(spark: SparkSession, folder: str, pattern: str, last: int | None = None) -> list[str]:
+    """The paths below a folder that match a glob pattern, in order; all of them or the ``last`` so many."""
     system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
-
-
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """One of the data files that Spark wrote into a folder."""
-    system, location = resolve(spark, f"{escape_glob(folder)}/part-*")
-    found = system.globStatus(location)
-    return found[0].getPath().toString() if found else None
+    found = system.globStatus(location) or ()
+    return [found[position].getPath().toString() for position in range(len(found))[-(last or 0) :]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,8 +12,9 @@ BACKFILL_REQUESTS = (
     "request_id bigint, grid_id bigint, from_date date, to_date date, requested_at timestamp_ntz"
 )
 
+_ELEMENTS = "array<struct<record_pos int, record variant>>"
 RAW_ZONE = (
-    f"{FILE}, status string, records_fetched bigint, records array<struct<record_pos int, record variant>>"
+    f"{FILE}, status string, records_fetched bigint, records {_ELEMENTS}, undated {_ELEMENTS}, unreadable_body string"
 )
 REJECTS = (
     "file_id bigint, record_pos int, grid_id bigint, dataset string, file_date date, "
@@ -68,6 +69,11 @@ RAW = {
     ),
 }
 
+LOAD_LOG = (
+    "raw_table string, grid_id bigint, file_date date, status string, strays_skipped bigint, "
+    "rows_deleted bigint, rows_inserted bigint, forecast_sum bigint, perc_sum double"
+)
+
 INPUT_TABLES = {
     "landed_files": LANDED_FILES,
     "backfill_requests": BACKFILL_REQUESTS,

@@ -24,6 +24,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def day_of_folder(folder: str) -> date | None:
+    """The date in a folder name such as ``file_date=2026-03-31``."""
+    match = _DAY_FOLDER.search(folder)
+    return date.fromisoformat(match[1]) if match else None
+
+
 @dataclass(frozen=True)
 class Table:
     """Reads and writes one table.
@@ -58,9 +64,11 @@ class Table:
     def read(self, days: Container[date] = ALL_DAYS) -> DataFrame:
         """The rows of some days. Files of other days are not even listed; days without files are skipped."""
         if days == ALL_DAYS:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = self.partitions(days)
+            return self.read_folders([self.path] if self.exists() else [])
+        return self.read_folders(self.partitions(days))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return no_rows(self.spark, self._columns)
         reader = self.spark.read.format(self.format).schema(self._file_columns)
@@ -80,9 +88,10 @@ class Table:
         Spark leaves a partition alone if it gets no rows. That would keep outdated rows of the days that
         the caller is ``covering``, so these partitions are replaced by empty ones.
         """
-        witnesses = {folder: files.any_data_file(self.spark, folder) for folder in self.partitions(covering)}
+        # Every write names its files anew, so a folder has been replaced if one of its old files is gone.
+        witnesses = {folder: files.find(self.spark, folder, "part-*", last=1) for folder in self.partitions(covering)}
         self._writer(rows, clustered).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
-        outdated = [folder for folder, old in witnesses.items() if old and files.exists(self.spark, old)]
+        outdated = [folder for folder, old in witnesses.items() if old and files.exists(self.spark, old[0])]
         run_together(self.spark, [partial(self._write_empty, folder) for folder in outdated])
 
     @cached_property
@@ -107,10 +116,8 @@ class Table:
         return rows.selectExpr(*declared).write.format(self.format).partitionBy(*self.partition_by)
 
     def _day_of(self, folder: str) -> date | None:
-        for level in folder.split("/")[-len(self.partition_by) :]:
-            if match := _DAY_FOLDER.search(level):
-                return date.fromisoformat(match[1])
-        return None
+        levels = folder.split("/")[-len(self.partition_by) :]
+        return next(filter(None, map(day_of_folder, levels)), None)
 
     def _write_empty(self, folder: str) -> None:
         nothing = no_rows(self.spark, self._file_columns).drop(*self.partition_by)

@@ -26,11 +26,6 @@ class Zones:
         """One JSON line per fetched file, with the records of its own day as the source wrote them."""
         return Table(self.spark, f"{self.root}/raw", schemas.RAW_ZONE, _BY_DATASET_AND_DAY, format="json")
 
-    @property
-    def dropped(self) -> Table:
-        """What never reached the raw zone: bodies of failed fetches, and elements not of the day."""
-        return Table(self.spark, f"{self.root}/dropped", schemas.REJECTS, _BY_DAY)
-
     def validated(self, dataset: Dataset) -> Table:
         """Typed nested records."""
         return Table(self.spark, f"{self.root}/validated/{dataset.name}", schemas.VALIDATED[dataset], _BY_DAY)

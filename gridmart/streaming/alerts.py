@@ -63,7 +63,8 @@ class MissAlertStream:
                     break
                 reach *= 2
             affected = _days_around(days, reach)
-            self.table.replace_days(self._alerts(episodes).where(F.col("episode_date").isin(affected)), affected)
+            begins_in_reach = F.col("episode_date").isin(*map(str, affected))
+            self.table.replace_days(self._alerts(episodes).where(begins_in_reach), covering=affected)
 
     def _episodes(self, misses: DataFrame) -> DataFrame:
         return find_runs(

@@ -15,7 +15,7 @@ from gridmart.operators.frames import union_all
 from gridmart.operators.landing import parse_day_files, rejects
 from gridmart.operators.loading import value_sums
 from gridmart.operators.validation import file_totals, judge_records, valid_records
-from gridmart.plans.load import RawTables
+from gridmart.plans.load import RawTables, Token
 from gridmart.session import run_together
 from gridmart.sources import schemas
 from gridmart.sources.scratch import Scratch
@@ -29,7 +29,7 @@ _BY_DAY_AND_BATCH = ("file_date", "batch")
 class LandingStream:
     """Loads each arriving file into the raw tables exactly once, by the same rules as the nightly load.
 
-    A batch is one load, named after the stream and the batch's number, so a repeated batch finds it done.
+    A batch is one load, committed with the stream's id and the batch's number, so a repeated batch finds it done.
     A file that is fetched again later replaces its day.
     """
 
@@ -53,10 +53,7 @@ class LandingStream:
 
     def handle_batch(self, judged: DataFrame, batch: int) -> None:
         spark = self.raw_tables.spark
-        name = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch}"
-        self.raw_tables.finish_pending()
-        is_loaded = any(load.name == name for load in self.raw_tables.loads())
-
+        token = (f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", str(batch))
         with Scratch(spark) as scratch:
             judged = scratch.keep(judged)
             number = {"batch": F.lit(batch)}
@@ -70,7 +67,7 @@ class LandingStream:
                 [
                     lambda: self.quarantine.replace_days(rejects(judged).withColumns(number)),
                     lambda: self.files.replace_days(files.withColumns(number)),
-                    lambda: is_loaded or self._load(judged.where(F.col("is_valid") & ~is_stray()), name),
+                    lambda: self._load_once(judged.where(F.col("is_valid") & ~is_stray()), token),
                 ],
             )
 
@@ -86,6 +83,7 @@ class LandingStream:
         loaded = rows.groupBy(*key).agg(F.count("*").alias("rows_loaded"), *value_sums(rows, "forecast", "perc"))
         return files.join(loaded, key, "left").fillna(0, ["rows_loaded"])
 
-    def _load(self, kept: DataFrame, name: str) -> None:
-        staged = {dataset: flatten(valid_records(kept, dataset), dataset) for dataset in DATASETS}
-        self.raw_tables.load(staged, listed_files=kept.select(*schemas.FILE_COLUMNS), name=name)
+    def _load_once(self, kept: DataFrame, token: Token) -> None:
+        if not self.raw_tables.find(token):
+            staged = {dataset: flatten(valid_records(kept, dataset), dataset) for dataset in DATASETS}
+            self.raw_tables.load(staged, listed_files=kept.select(*schemas.FILE_COLUMNS), token=token)
