@@ -26,10 +26,10 @@ def array_elements(text: ColumnOrName) -> Column:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def unseal(pair: Column) -> Column:
-        is_intact = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal)
-        return F.when(is_intact, F.get(pair, 0).try_cast("array<variant>"))
+        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "array<variant>"))
 
-    return F.transform(F.array(sealed.try_cast("array<variant>")), unseal)[0]
+    return F.transform(F.array(sealed), unseal)[0]
 
 
 def json_type(value: Column) -> Column:

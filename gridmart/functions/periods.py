@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from gridmart.domain import MINUTES_PER_DAY, PERIOD_MINUTES
 from gridmart.functions import ColumnOrName, as_column
 
-_DAY_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d"
-_PERIOD_PATTERN = _DAY_PATTERN + r"T\d\d:\d\dZ\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_period(text: ColumnOrName) -> Column:
-    """The timestamp of a text that is exactly ``yyyy-MM-ddTHH:mmZ`` and a real minute, else null."""
+    """The timestamp of a text that is exactly ``yyyy-MM-ddTHH:mmZ`` and a real minute, else null.
+
+    The cast checks digits and ranges but allows fields of other widths. Fixing the length and two separators
+    rules those out, and is cheaper than a regular expression.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_PERIOD_PATTERN), text.substr(1, 16).try_cast("timestamp_ntz"))
+    has_shape = (F.octet_length(text) == 17) & _starts_with_year(text) & (text.substr(11, 1) == "T")
+    with_seconds = F.concat(text.substr(1, 16), F.lit(":00"))
+    return F.when(has_shape & text.endswith("Z"), with_seconds.try_cast("timestamp_ntz"))
 
 
 def leading_day(text: ColumnOrName) -> Column:
-    """The date that a text starts with, whatever follows it; null if there is none."""
+    """The date that a text starts with as ``yyyy-MM-dd``, whatever follows it; null if there is none."""
     text = as_column(text)
-    return F.when(text.rlike(_DAY_PATTERN), text.substr(1, 10).try_cast("date"))
+    midnight = F.concat(text.substr(1, 10), F.lit("T00")).try_cast("timestamp_ntz")
+    return F.when((F.octet_length(text) >= 10) & _starts_with_year(text), midnight.cast("date"))
 
 
 def is_stray(from_text: ColumnOrName = "from_text", file_date: ColumnOrName = "file_date") -> Column:
@@ -53,3 +58,7 @@ def half_hour_slot(period: ColumnOrName) -> Column:
 def is_weekend(day: ColumnOrName) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5
+
+
+def _starts_with_year(text: Column) -> Column:
+    return (text >= "0001") & (text.substr(5, 1) == "-")

@@ -47,7 +47,10 @@ def cluster_days(shares: DataFrame, centres: Centres = STARTING_CENTRES, max_ite
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = F.array(
-        *(sum((F.col(name) - value) ** 2 for name, value in zip(CATEGORY_SHARES, centre)) for centre in centres)
-    )
+    """The centres are one array value, so every iteration runs the same generated code."""
+
+    def distance(centre: Column) -> Column:
+        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(CATEGORY_SHARES))
+
+    distances = F.transform(F.lit([list(centre) for centre in centres]), distance)
     return F.array_position(distances, F.array_min(distances)).cast("int")

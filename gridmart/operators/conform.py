@@ -54,14 +54,13 @@ def conform_all(raw: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
 
 def staging_view(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """All conformed rows with their times parsed. One that cannot be read becomes null; no row is dropped."""
-    period_from = parse_period("from_text")
-    return rows.select(
+    return rows.withColumn("period_from", parse_period("from_text")).select(
         "id",
         "grid_id",
-        period_from.alias("period_from"),
+        "period_from",
         parse_period("to_text").alias("period_to"),
         *_MEASURES[dataset],
-        period_from.cast("date").alias("period_date"),
+        F.col("period_from").cast("date").alias("period_date"),
         "loaded_at",
     )
 

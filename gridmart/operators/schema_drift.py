@@ -19,16 +19,19 @@ _FILE = ("file_id", "dataset", "file_date")
 # The declared schemas nest five levels below the record, so one pass finishes all but exotic files.
 _LEVELS_PER_PASS = 6
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NAME_OR_STRING_OR_NUMBER = rf'("{_REST_OF_STRING}:)|("){_REST_OF_STRING}|[-\d][-+.\dEe]*+'
+
 
 def member_paths(day_files: DataFrame) -> DataFrame:
     """Per dataset, path and JSON type: how many values and files have it, and from when to when.
 
-    Records are opened level by level in the task that parsed them, and values are counted per file before
-    the shuffle. Whatever lies deeper than one pass reaches is carried into another, so depth is unlimited.
+    Most records of a file differ only in their values, so one of each shape is opened, level by level, and
+    stands for the others. Whatever lies deeper than one pass reaches is carried into another, without limit.
     """
     scratch = Scratch(day_files.sparkSession)
-    records = day_files.select(*_FILE, F.explode("records.record").alias("record"))
-    values = records.select(*_FILE, F.lit(1).alias("copies"), F.inline(F.array(_value(F.lit("$"), F.col("record")))))
+    top = F.array(_value(F.lit("$"), F.col("record")))
+    values = _one_record_per_shape(day_files).select(*_FILE, "copies", F.inline(top))
     passes = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
@@ -54,6 +57,16 @@ def member_paths(day_files: DataFrame) -> DataFrame:
     return paths.withColumn("is_declared", _is_declared())
 
 
+def _one_record_per_shape(day_files: DataFrame) -> DataFrame:
+    """A shape is a record's JSON with each string value and each number replaced by a mark of its type."""
+    records = day_files.select(*_FILE, F.inline("records")).withColumn("text", F.to_json("record"))
+    shape = F.sha2(F.regexp_replace("text", _NAME_OR_STRING_OR_NUMBER, "$1$2#"), 256)
+    # A number too large for a double is written as a string, so such a record can only stand for itself.
+    exception = F.when(F.col("text").contains('Infinity"'), F.col("record_pos"))
+    alike = records.groupBy(*_FILE, shape, exception)
+    return alike.agg(F.first("record").alias("record"), F.count("*").alias("copies"))
+
+
 def _value(path: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), json_type(value).alias("json_type"), value.alias("unopened"))
 

@@ -17,7 +17,9 @@ DEFAULTS = {
 }
 
 LOCAL_DEFAULTS = {
-    # Opening and listing files is cheap on one machine, and inputs are small enough to leave cores idle.
+    # Tasks and files are cheap on one machine, and a hot day or key is too small for a cluster's thresholds.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -37,9 +39,8 @@ _AT_START = {
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process's own JVM."""
-    master = spark.conf.get("spark.master", "")
-    return master == "local" or master.startswith("local[")
+    """Whether all tasks run on this machine."""
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

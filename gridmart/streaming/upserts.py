@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,8 @@ from gridmart.operators.readings import READING, latest, with_period_date
 from gridmart.sources.table import Table
 from gridmart.streaming.journal import Journal, start
 
+_MIX_KEY = "grid_id bigint, region_id bigint, period_from timestamp_ntz, fuel_type string"
+
 
 @dataclass(frozen=True)
 class DailyIntensityStream:
@@ -54,29 +56,20 @@ class RegionalMixStream:
     spark: SparkSession
     root: str
 
-    _SCHEMA = (
-        "grid_id bigint, region_id bigint, period_from timestamp_ntz, fuel_type string, "
-        "source_id bigint, fuel_percentage float, version_count bigint"
-    )
-
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.root}/regional_mix", f"{self._SCHEMA}, period_date date", ("period_date",))
+        schema = f"{_MIX_KEY}, source_id bigint, fuel_percentage float, version_count bigint, period_date date"
+        return Table(self.spark, f"{self.root}/regional_mix", schema, ("period_date",))
 
     def start(self, raw_regional: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start(readable(conform(raw_regional, REGIONAL)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
-        journal = Journal(self.spark, f"{self.root}/journal", self._SCHEMA)
-        days = journal.record(self._merge(rows, "id", F.count("*")), batch)
-        self.table.replace_days(self._merge(journal.read(days), "source_id", F.sum("version_count")))
-
-    @staticmethod
-    def _merge(rows: DataFrame, id_column: str, versions: Column) -> DataFrame:
-        return with_period_date(
-            rows.groupBy(*READING, "fuel_type").agg(
-                F.max(id_column).alias("source_id"),
-                F.max_by("fuel_percentage", id_column).alias("fuel_percentage"),
-                versions.alias("version_count"),
-            )
+        journal = Journal(self.spark, f"{self.root}/journal", f"{_MIX_KEY}, id bigint, fuel_percentage float")
+        versions = journal.read(journal.record(rows, batch))
+        merged = versions.groupBy(*READING, "fuel_type").agg(
+            F.max("id").alias("source_id"),
+            F.max_by("fuel_percentage", "id").alias("fuel_percentage"),
+            F.count("*").alias("version_count"),
         )
+        self.table.replace_days(with_period_date(merged))

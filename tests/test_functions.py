@@ -39,7 +39,12 @@ def test_only_exact_time_texts_are_readable(evaluate):
         for text in ("2024-02-29T23:59Z", "2026-03-08T02:30Z")
         for position, character, removed in product(range(18), ["", *"0146-:TZz +\n٣"], (0, 1))
     ]
+    fields = [("2026", "02026", "0000", "+2026"), ("-3", "-03"), ("-1", "-01", ""), ("T1", "T01", " 01", "")]
+    endings = ("", ":2", ":02", ":2:3", ":2:3+1", ":2:3.4", "+01", ":2 ")
+    texts += ["".join(parts) for parts in product(*fields, endings, ("Z", ""))]
     assert evaluate(periods.parse_period("text"), text=texts) == [by_python(text) for text in texts]
+    midnights = [by_python(f"{text[:10]}T00:00Z") for text in texts]
+    assert evaluate(periods.leading_day("text"), text=texts) == [day and day.date() for day in midnights]
 
 
 def test_arithmetic_on_periods(evaluate):

@@ -9,6 +9,7 @@ import pytest
 from gridmart.domain import GENERATION, INTENSITY, REGIONAL
 from gridmart.operators.flatten import flatten
 from gridmart.operators.landing import parse_day_files
+from gridmart.operators.schema_drift import member_paths
 from gridmart.operators.validation import judge_records, valid_records
 from gridmart.queries.definitions import definition
 from gridmart.queries.intake.zones import quarantine_rejected_records
@@ -85,3 +86,15 @@ def test_the_quarantine_holds_every_reject_as_it_was_sent(spark, odd_dir):
     expected = by_record(run_sql(definition("rejected_records"), odd_dir))
     assert len({row["reason"] for row in expected}) == 6
     assert by_record(quarantine_rejected_records(spark, odd_dir).toArrow()) == expected
+
+
+def test_schema_drift_tells_records_apart_by_names_and_types_only(spark):
+    long_text = json.dumps('"\n' * 50_000)
+    items = [r'"x\\"', r'"b\": 2"', long_text, '"Infinity"', "1e999", "-1.5e-9", "7", "true", "null", ""]
+    records = [rf'{{"a {number}\":": [{item}]}}' for number in (1, 2) for item in items]
+    paths = member_paths(parse_day_files(frame("landed_files", [landed(INTENSITY, f"[{','.join(records)}]")])))
+    assert values(paths.where("path like '%[]'"), "path", "json_type", "value_count") == [
+        (f'$.a {number}":[]', *count)
+        for number in (1, 2)
+        for count in [("boolean", 1), ("null", 1), ("number", 3), ("string", 4)]
+    ]
