@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.domain import CALENDAR, DateRange
+from gridmart.functions.numbers import mean_of_parts, parts_of_means
 from gridmart.functions.periods import half_hour_slot, is_weekend
 from gridmart.operators.readings import SERIES, SERIES_DAY
 
@@ -18,25 +19,19 @@ def monthly_rollup(readings: DataFrame, calendar: DateRange = CALENDAR) -> DataF
     Days are summed up first, so the four groupings multiply days instead of readings, and counting
     distinct dates is counting rows.
     """
-    measures = ("forecast_intensity", "actual_intensity")
     days = (
         readings.where(calendar.covers("period_date"))
         .groupBy(*SERIES_DAY)
         .agg(
             F.count("*").alias("periods"),
             F.max("forecast_intensity").alias("peak"),
-            *(F.sum(name).alias(f"{name}_sum") for name in measures),
-            *(F.count(name).alias(f"{name}_count") for name in measures),
+            *parts_of_means("forecast_intensity", "actual_intensity"),
         )
     )
     labels = {
         "month_label": F.col("period_date").cast("string").substr(1, 7),
         "day_type": F.when(is_weekend("period_date"), "weekend").otherwise("weekday"),
     }
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
-
     groupings = [[*SERIES, *kept] for kept in (labels, ["month_label"], ["day_type"], [])]
     return (
         days.withColumns(labels)
@@ -44,9 +39,9 @@ def monthly_rollup(readings: DataFrame, calendar: DateRange = CALENDAR) -> DataF
         .agg(
             F.sum("periods").alias("periods_count"),
             F.count("*").alias("days_count"),
-            mean("forecast_intensity").alias("avg_forecast"),
+            mean_of_parts("forecast_intensity").alias("avg_forecast"),
             F.max("peak").alias("max_forecast"),
-            mean("actual_intensity").alias("avg_actual"),
+            mean_of_parts("actual_intensity").alias("avg_actual"),
         )
         .fillna("all", list(labels))
     )
@@ -55,13 +50,17 @@ def monthly_rollup(readings: DataFrame, calendar: DateRange = CALENDAR) -> DataF
 def typical_days(readings: DataFrame) -> DataFrame:
     """Mean and exact quantiles of each series' forecast by half hour, for weekdays and weekends.
 
-    A group gains about one reading a day, whatever the size of its grid.
+    A group gains about one reading a day, whatever the size of its grid. Its readings lie in different
+    tasks, so they are shuffled as they are: a partial result for each would be larger than the reading.
     """
     forecast = F.col("forecast_intensity")
+    time_of_week = {"is_weekend": is_weekend("period_date"), "slot": half_hour_slot("period_from")}
     quantiles = F.percentile(forecast, list(_QUANTILES.values()))
     return (
         readings.where(forecast.isNotNull())
-        .groupBy(*SERIES, is_weekend("period_date").alias("is_weekend"), half_hour_slot("period_from").alias("slot"))
+        .withColumns(time_of_week)
+        .repartition(*SERIES, *time_of_week)
+        .groupBy(*SERIES, *time_of_week)
         .agg(
             F.count("*").alias("periods_count"),
             F.avg(forecast).alias("avg_forecast"),

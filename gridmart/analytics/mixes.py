@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmart.domain import FOSSIL_FUELS, RENEWABLE_FUELS
 from gridmart.functions.numbers import clamp, is_plausible, nan_as_null, tenths
 from gridmart.operators.frames import union_all
-from gridmart.operators.readings import NAMED_FUELS, READING, SERIES, SERIES_DAY, add_present
+from gridmart.operators.readings import NAMED_FUELS, NATIONAL_READING, READING, SERIES, SERIES_DAY, add_present
 
 # The columns of `period_mixes` that make up each category's share.
 CATEGORY_SHARES = {
@@ -42,17 +42,17 @@ def readings_with_mix(readings: DataFrame, mixes: DataFrame) -> DataFrame:
 
 
 def intensity_by_renewables(readings: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Plausible actuals per grid and ten-point band of renewable share.
+    """Plausible national actuals per grid and ten-point band of renewable share.
 
     Shares are added in whole tenths, so that one on the edge of a band always falls on the same side.
     """
     actual = F.col("actual_intensity")
     renewable_tenths = add_present(map(tenths, CATEGORY_SHARES["renewable_pct"]))
-    shares = mixes.select(*READING, renewable_tenths.alias("tenths"))
+    shares = mixes.select(*NATIONAL_READING, renewable_tenths.alias("tenths"))
     band = F.floor(clamp("tenths", 0, 900) / 100) * 10
     return (
         readings.where(is_plausible(actual))
-        .join(shares, list(READING))
+        .join(shares, list(NATIONAL_READING))
         .groupBy("grid_id", band.cast("int").alias("band_from"))
         .agg(
             F.count("*").alias("periods_count"),

@@ -35,6 +35,8 @@ def corrected_forecasts(readings: DataFrame) -> DataFrame:
     weighted = (1 - KEEP) * F.col("error") / _decay(position)
     rows = (
         plausible_errors(readings)
+        # The join below would add this filter to one side only, and then the two could not share their shuffles.
+        .where(F.col("period_date").isNotNull())
         .withColumn("position", F.row_number().over(in_day))
         .withColumns({"bias": weighted, "spread": F.abs(weighted)})
     )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from gridmart.domain import CALENDAR, DATASETS, GENERATION, INTENSITY, REGIONAL, Dataset, DateRange, target_day
 from gridmart.operators.conform import conform_all
+from gridmart.operators.landing import parse_day_files
 from gridmart.operators.monitoring import StaleDataError, require_fresh
 from gridmart.plans import backfill, intake, lake, load, runs, warehouse
 from gridmart.plans.store import Store
 from gridmart.queries.catalog import all_queries
 from gridmart.session import build_session
 from gridmart.sources import inputs
+from gridmart.sources.staged_files import read_staged_files
 from gridmart.streaming.alerts import MissAlertStream
 from gridmart.streaming.landing import LandingStream
 from gridmart.streaming.pairs import IntensityMixStream
@@ -30,6 +32,7 @@ _OPTIONS = {
     "--store": dict(required=True, help="folder on shared storage that holds zones, raw tables, warehouse and lake"),
     "--inputs": dict(help="folder of input tables, <name>.parquet"),
     "--day-files": dict(help="folder of JSON files, <grid id>/<dataset>/<day>.json, instead of --inputs"),
+    "--staged-files": dict(help="folder of <dataset>/file_date=<day>/ that another tool wrote, instead of --inputs"),
     "--grid-id": dict(type=int, help="the only grid; --day-files then has no level for it"),
     "--from-date": dict(type=date.fromisoformat, help="first day"),
     "--to-date": dict(type=date.fromisoformat, help="last day, included"),
@@ -106,11 +109,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     intake.land(Store(spark, args.store).zones, _landed(spark, args, _days(args)), _days(args))
 
 
-@_command("validate", *_DAYS)
+@_command("validate", *_DAYS, *_LANDED)
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Split the raw zone's records between the validated zone and the quarantine."""
-    zones = Store(spark, args.store).zones
-    intake.validate(zones, intake.raw_day_files(zones, _days(args)), _days(args))
+    """Split the records of the raw zone, or of the given files, between the validated zone and the quarantine."""
+    zones, days = Store(spark, args.store).zones, _days(args)
+    if args.inputs or args.day_files:
+        intake.validate(zones, parse_day_files(_landed(spark, args, days)), days)
+    else:
+        intake.validate(zones, intake.raw_day_files(zones, days), days)
 
 
 @_command("stage", *_DAYS)
@@ -119,13 +125,13 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     intake.stage(Store(spark, args.store).zones, _days(args))
 
 
-@_command("load", *_DAYS, "--inputs")
+@_command("load", *_DAYS, "--inputs", "--staged-files")
 def _load(spark: SparkSession, args: Namespace) -> bool:
-    """Load the staged zone, or the staged tables in --inputs, into the raw tables."""
-    store = Store(spark, args.store)
-    if args.inputs:
-        return not store.raw_tables.load(inputs.read_staged_tables(spark, args.inputs), _days(args)).rolled_back_files
-    return not load.load_staged_zone(store.zones, store.raw_tables, _days(args)).rolled_back_files
+    """Load the staged zone, or the given staged data, into the raw tables."""
+    store, days = Store(spark, args.store), _days(args)
+    given = _given_staged(spark, args, DATASETS)
+    done = store.raw_tables.load(given, days) if given else load.load_staged_zone(store.zones, store.raw_tables, days)
+    return not done.rolled_back_files
 
 
 @_command("adopt", "--store", "--inputs")
@@ -175,16 +181,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.backfill(Store(spark, args.store), _landed(spark, args, _days(args)), _days(args))
 
 
-@_command("publish", *_DAYS, "--dataset", "--inputs")
+@_command("publish", *_DAYS, "--dataset", "--inputs", "--staged-files")
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Copy the staged zone, or the staged tables in --inputs, to the lake."""
-    store, days = Store(spark, args.store), _days(args)
+    """Copy the staged zone, or the given staged data, to the lake."""
+    store = Store(spark, args.store)
     chosen = [dataset for dataset in DATASETS if args.dataset in ("all", dataset.name)]
-    if args.inputs:
-        staged = inputs.read_staged_tables(spark, args.inputs, chosen)
-    else:
-        staged = {dataset: store.zones.staged(dataset).read(days) for dataset in chosen}
-    lake.publish(store.lake, {dataset: rows.where(days.covers("file_date")) for dataset, rows in staged.items()})
+    given = _given_staged(spark, args, chosen)
+    lake.publish(store.lake, given or {dataset: store.zones.staged(dataset).read(_days(args)) for dataset in chosen})
 
 
 @_command("curate", "--store")
@@ -261,6 +264,13 @@ def _landed(spark: SparkSession, args: Namespace, days: DateRange) -> DataFrame:
     return inputs.read_landed_files(spark, _inputs(args))
 
 
+def _given_staged(spark: SparkSession, args: Namespace, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+    if folder := args.staged_files:
+        return {one: read_staged_files(spark, f"{folder}/{one.name}", one, _days(args)) for one in datasets}
+    tables = inputs.read_staged_tables(spark, args.inputs, datasets) if args.inputs else {}
+    return {dataset: rows.where(_days(args).covers("file_date")) for dataset, rows in tables.items()}
+
+
 def _raw(spark: SparkSession, args: Namespace) -> dict[Dataset, DataFrame]:
     return inputs.read_raw_tables(spark, args.inputs) if args.inputs else Store(spark, args.store).raw_tables.read()
 

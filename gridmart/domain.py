@@ -31,6 +31,11 @@ class DateRange:
     first: date | None = None
     last: date | None = None
 
+    @staticmethod
+    def before(day: date) -> DateRange:
+        """All days earlier than one."""
+        return DateRange(last=day - timedelta(days=1))
+
     def __contains__(self, day: date) -> bool:
         return (self.first or date.min) <= day <= (self.last or date.max)
 
@@ -42,6 +47,11 @@ class DateRange:
         started = F.lit(True) if self.first is None else F.col(column) >= self.first
         return started if self.last is None else started & (F.col(column) <= self.last)
 
+    def covers_text(self, column: str) -> Column:
+        """The same for a column of time texts. The readable ones sort like the times that they name."""
+        started = F.col(column) >= str(self.first or "")
+        return started if self.last is None else started & (F.col(column) <= f"{self.last}T23:59Z")
+
     def days(self) -> list[date]:
         """Every day of a closed range, in order; none if it runs backwards."""
         if self.first is None or self.last is None:

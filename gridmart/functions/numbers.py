@@ -1,4 +1,4 @@
-"""Exact rounding and the rules for values that cannot be used."""
+"""Exact rounding, means in two steps, and the rules for values that cannot be used."""
 
 from __future__ import annotations
 
@@ -32,6 +32,16 @@ def tenths(percentage: ColumnOrName) -> Column:
     return F.when(is_half, scaled + F.signum(scaled) * 0.5).otherwise(F.rint(scaled))
 
 
+def parts_of_means(*names: str) -> list[Column]:
+    """The sum and count of some columns, for a later `mean_of_parts` over several groups."""
+    return [part for name in names for part in (F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count"))]
+
+
+def mean_of_parts(name: str) -> Column:
+    """The mean of all values behind some `parts_of_means`; null if there are none."""
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+
 def nan_as_null(value: ColumnOrName) -> Column:
     """The value with NaN turned into null, so that aggregates skip it."""
     return F.when(~F.isnan(value), as_column(value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.numbers import is_plausible, nan_as_null
 from gridmart.learning.solvers import non_negative_ridge
-from gridmart.operators.readings import latest, mix_rows
+from gridmart.operators.readings import NATIONAL_READING, latest, mix_rows
 
 # A mix is trusted if its shares add up to between these percentages.
 _COMPLETE_MIX = (98.95, 101.05)
@@ -68,7 +68,7 @@ def fit_factors(readings: DataFrame, generation: DataFrame, penalty: float = 0.0
 
 def _observations(readings: DataFrame, generation: DataFrame) -> DataFrame:
     """The half hours that have a plausible actual and a complete ``mix``. A missing share counts as 0."""
-    period = ["period_from", "grid_id"]
+    period = list(NATIONAL_READING)
     share = F.coalesce(nan_as_null("fuel_percentage").cast("double"), F.lit(0.0))
     mixes = (
         latest(mix_rows(generation).withColumn("share", share), [*period, "fuel_type"], "share")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.domain import MAX_INTENSITY, MIN_INTENSITY, MINUTES_PER_DAY
+from gridmart.domain import MAX_INTENSITY, MIN_INTENSITY, MINUTES_PER_DAY, DateRange
 from gridmart.functions.numbers import clamp, if_plausible, is_plausible
 from gridmart.functions.periods import is_weekend, minute_of_day
 from gridmart.learning.regression import LinearModel
 from gridmart.operators.frames import join_lookup
+from gridmart.operators.readings import national_readings
 from gridmart.sources.scratch import Scratch
 
 # How many readings' worth of weight the model of all grids has in a grid's own.
@@ -21,8 +22,11 @@ _POOLED_WEIGHT = 20.0
 # The usual intensity of a time of day is its mean over this many days.
 _HISTORY_DAYS = 84
 
+# A day's half hours share their weather, so it takes weeks of them to move far from the starting point.
+_STARTING_POINT_WEIGHT = 1000.0
 
-def correct_forecasts(readings: DataFrame, cutoff: date) -> DataFrame:
+
+def correct_forecasts(national: DataFrame, cutoff: date) -> DataFrame:
     """Learn each grid's forecast error before ``cutoff``, and predict the actuals from then on.
 
     The error is modelled from the forecast's level, the time of day and the kind of day. A grid without
@@ -38,66 +42,66 @@ def correct_forecasts(readings: DataFrame, cutoff: date) -> DataFrame:
         **{f"{wave.__name__}_{cycles}": wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)},
     }
     model = LinearModel(list(features), "error", _POOLED_WEIGHT)
-    rows = readings.where(is_plausible(forecast)).withColumns(features)
+    past, new = (
+        national_readings(national, days).where(is_plausible(forecast)).withColumns(features)
+        for days in (DateRange.before(cutoff), DateRange(cutoff))
+    )
 
-    training = rows.where(_is_before(cutoff) & (if_plausible(actual) > 0)).withColumn("error", actual - forecast)
-    sums = Scratch(readings.sparkSession).keep(model.sums(training, "grid_id"))
+    training = past.where(if_plausible(actual) > 0).withColumn("error", actual - forecast)
+    sums = Scratch(national.sparkSession).keep(model.sums(training, "grid_id"))
     pooled = model.fit_pooled(sums)
     own = sums.select("grid_id", model.fit_each(pooled).alias("weights"))
 
     prediction = forecast + model.predict(F.coalesce("weights", F.lit(pooled)))
-    return join_lookup(rows.where(~_is_before(cutoff)), own, ["grid_id"], "left", sums.count()).select(
+    return join_lookup(new, own, ["grid_id"], "left", sums.count()).select(
         "grid_id", "period_from", forecast, actual, _as_intensity(prediction)
     )
 
 
-def predict_day_ahead(readings: DataFrame, cutoff: date) -> DataFrame:
+def predict_day_ahead(national: DataFrame, cutoff: date) -> DataFrame:
     """Predict the actuals from ``cutoff`` on from measurements that are at least 24 hours old.
 
     The starting point lies halfway between yesterday's actual and the usual one for that time of day. What
     is learned, from all grids together, is how much of yesterday's departure lasts and what a weekend
     changes. Weights per grid did worse on held-out days. Readings without an actual a day before get no row.
     """
-    measured, weekend = F.col("measured"), is_weekend("period_date").cast("int")
-    same_time = Window.partitionBy("grid_id", "minute").orderBy("day_no")
-    history = same_time.rangeBetween(-_HISTORY_DAYS, -1)
-    is_next_day = F.col("day_no") - F.lag("day_no").over(same_time) == 1
-    rows = (
-        readings.withColumns(
-            {
-                "measured": if_plausible("actual_intensity"),
-                "minute": minute_of_day("period_from"),
-                "day_no": F.unix_date("period_date"),
-            }
-        )
-        .withColumns(
-            {
-                "previous_actual": F.when(is_next_day, F.lag(measured).over(same_time)),
-                "usual": F.avg(measured).over(history),
-                "usual_weekend": F.avg(F.when(measured.isNotNull(), weekend)).over(history),
-            }
-        )
-        .where(F.col("previous_actual").isNotNull())
-    )
+    previous, usual = F.col("previous_actual"), F.col("usual")
+
+    def weekend_effect(day: Column) -> Column:
+        return (is_weekend(day).cast("int") - F.col("usual_weekend")) * usual / 100
 
-    previous, usual, usual_weekend = F.col("previous_actual"), F.col("usual"), F.col("usual_weekend")
     start = (previous + usual) / 2
     features = {
         "departure": (previous - usual) / 100,
-        "weekend": (weekend - usual_weekend) * usual / 100,
-        "after_weekend": (is_weekend(F.date_sub("period_date", 1)).cast("int") - usual_weekend) * usual / 100,
+        "weekend": weekend_effect(F.col("period_date")),
+        "after_weekend": weekend_effect(F.date_sub("period_date", 1)),
     }
-    model = LinearModel(list(features), "miss", penalty=1000.0)
-    rows = rows.withColumns({**features, "miss": measured - start})
-    weights = model.fit_pooled(model.sums(rows.where(_is_before(cutoff) & measured.isNotNull())))
-    prediction = start + model.predict(F.lit(weights))
-    return rows.where(~_is_before(cutoff)).select(
+    model = LinearModel(list(features), "miss", _STARTING_POINT_WEIGHT)
+    past, recent = (
+        _with_earlier_days(national_readings(national, days)).withColumns(features)
+        for days in (DateRange.before(cutoff), DateRange(cutoff - timedelta(days=_HISTORY_DAYS)))
+    )
+
+    training = past.where(is_plausible("actual_intensity")).withColumn("miss", F.col("actual_intensity") - start)
+    prediction = start + model.predict(F.lit(model.fit_pooled(model.sums(training))))
+    return recent.where(F.col("period_date") >= cutoff).select(
         "grid_id", "period_from", previous, "actual_intensity", _as_intensity(prediction)
     )
 
 
-def _is_before(cutoff: date) -> Column:
-    return F.col("period_date") < cutoff
+def _with_earlier_days(readings: DataFrame) -> DataFrame:
+    """The readings that have a ``previous_actual``, with the ``usual`` one and the share of weekends in it."""
+    measured = if_plausible("actual_intensity")
+    same_time = Window.partitionBy("grid_id", "minute").orderBy("day_no")
+    history = same_time.rangeBetween(-_HISTORY_DAYS, -1)
+    is_next_day = F.col("day_no") - F.lag("day_no").over(same_time) == 1
+    earlier = {
+        "previous_actual": F.when(is_next_day, F.lag(measured).over(same_time)),
+        "usual": F.avg(measured).over(history),
+        "usual_weekend": F.avg(F.when(measured.isNotNull(), is_weekend("period_date").cast("int"))).over(history),
+    }
+    placed = readings.withColumns({"minute": minute_of_day("period_from"), "day_no": F.unix_date("period_date")})
+    return placed.withColumns(earlier).where(F.col("previous_actual").isNotNull())
 
 
 def _as_intensity(prediction: Column) -> Column:

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.domain import INDEX_LABELS, MAX_INTENSITY
+from gridmart.domain import INDEX_LABELS, MAX_INTENSITY, DateRange
 from gridmart.functions.numbers import if_plausible
 from gridmart.operators.frames import join_lookup
+from gridmart.operators.readings import national_readings
 from gridmart.sources.scratch import Scratch
 
 _STEPS = range(len(INDEX_LABELS) - 1)
@@ -19,7 +20,7 @@ _NEVER = MAX_INTENSITY + 1.0
 _MIN_EVIDENCE = 5
 
 
-def predict_labels(readings: DataFrame, cutoff: date) -> DataFrame:
+def predict_labels(national: DataFrame, cutoff: date) -> DataFrame:
     """Learn four thresholds from the well-spelled labels before ``cutoff``, and label all later readings.
 
     A label follows the actual, or else the forecast. Each threshold is the one that puts the most training
@@ -27,11 +28,13 @@ def predict_labels(readings: DataFrame, cutoff: date) -> DataFrame:
     Training needs only a count per grid, label and plausible intensity.
     """
     value = F.coalesce(if_plausible("actual_intensity"), if_plausible("forecast_intensity"))
-    rows = readings.withColumn("value", value).where(F.col("value").isNotNull())
-    is_training = F.col("period_date") < cutoff
+    past, new = (
+        national_readings(national, days).withColumn("value", value).where(value.isNotNull())
+        for days in (DateRange.before(cutoff), DateRange(cutoff))
+    )
 
-    scratch = Scratch(readings.sparkSession)
-    votes = scratch.keep(_votes(rows.where(is_training)))
+    scratch = Scratch(national.sparkSession)
+    votes = scratch.keep(_votes(past))
     all_grids = votes.groupBy("step", "value").agg(F.sum("votes").alias("votes"))
     learned = {row.step: row.threshold for row in _best_thresholds(all_grids, ["step"]).collect()}
     shared = F.lit([learned.get(step, _NEVER) for step in _STEPS])
@@ -46,7 +49,7 @@ def predict_labels(readings: DataFrame, cutoff: date) -> DataFrame:
 
     passed = [F.col("value") >= F.coalesce(F.col("thresholds")[step], shared[step]) for step in _STEPS]
     label = F.lit(list(INDEX_LABELS))[sum(is_passed.cast("int") for is_passed in passed)]
-    return join_lookup(rows.where(~is_training), own, ["grid_id"], "left", own.count()).select(
+    return join_lookup(new, own, ["grid_id"], "left", own.count()).select(
         "grid_id", "period_from", F.col("intensity_index").alias("given_index"), label.alias("predicted_index")
     )
 

@@ -19,7 +19,7 @@ from gridmart.domain import (
 )
 from gridmart.functions import keys
 from gridmart.functions.numbers import nan_as_null
-from gridmart.operators.conform import VIEW_NAMES, readable, stack_by_table, stack_readable, staging_view
+from gridmart.operators.conform import VIEW_NAMES, readable, stack_by_table, staging_view
 from gridmart.operators.data_tests import repeated
 from gridmart.operators.dimensions import region_dimension
 from gridmart.operators.facts import intensity_rows
@@ -109,9 +109,9 @@ def orphan_counts(conformed: Mapping[Dataset, DataFrame], calendar: DateRange =
         return F.count_if(F.col("raw_table").isin([dataset.raw_table for dataset in datasets]))
 
     is_undated = ~calendar.covers("period_date")
+    matters = ~calendar.covers_text("from_text") | (F.col("region_id") == NATIONAL_REGION_ID)
     periods = (
-        stack_readable(conformed)
-        .where(is_undated | (F.col("region_id") == NATIONAL_REGION_ID))
+        readable(stack_by_table(conformed).where(matters))
         .groupBy(*READING, "period_date")
         .agg(
             (rows_of(INTENSITY) + F.least(rows_of(REGIONAL), F.lit(1))).alias("intensity_rows"),

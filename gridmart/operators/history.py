@@ -9,7 +9,7 @@ from gridmart.domain import INTENSITY
 from gridmart.functions.periods import period_at
 from gridmart.operators.conform import readable
 from gridmart.operators.loading import fits_raw_table
-from gridmart.operators.readings import SERIES, UNPARSED_READING, latest
+from gridmart.operators.readings import NATIONAL_READING, SERIES, UNPARSED_READING, latest
 from gridmart.operators.runs import find_runs
 
 
@@ -34,15 +34,15 @@ def region_name_versions(regional: DataFrame) -> DataFrame:
     )
 
 
-def merge_actuals(national: DataFrame, refetched: DataFrame) -> DataFrame:
-    """Upsert refetched staged readings into the loaded ones, and say what happened to each half hour.
+def merge_actuals(readings: DataFrame, refetched: DataFrame) -> DataFrame:
+    """Upsert refetched staged readings into `national_readings` or an earlier merge, and say what happened to each.
 
     A new half hour is ``inserted``. A known one is ``updated`` if it now has another actual; it keeps its
     forecast, which was made beforehand, and a null never erases an actual. Of several staged rows the one
     from the latest file counts, then the one with the greatest actual and forecast.
     """
-    key = ["period_from", "grid_id"]
-    loaded = latest(readable(national), key, "forecast_intensity", "actual_intensity")
+    key = list(NATIONAL_READING)
+    loaded = readings.withColumn("is_known", F.lit(True))
     offer = F.struct(
         "file_date",
         F.col("intensity_actual").cast("int").alias("actual"),
@@ -50,7 +50,7 @@ def merge_actuals(national: DataFrame, refetched: DataFrame) -> DataFrame:
     )
     offers = readable(refetched.where(fits_raw_table(INTENSITY))).groupBy(*key).agg(F.max(offer).alias("offer"))
 
-    is_new = F.col("id").isNull()
+    is_new = F.col("is_known").isNull()
     actual = F.coalesce("offer.actual", "actual_intensity")
     is_same = actual.eqNullSafe(F.col("actual_intensity"))
     return loaded.join(offers, key, "full").select(

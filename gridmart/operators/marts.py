@@ -2,8 +2,8 @@
 
 They take facts, or the rows that facts are made from: they group by natural columns and hash the keys
 once per result row, so no 32-character key is read or shuffled. A group is one day of one region, which
-splits even the largest grid finely, and every aggregate is combined before the shuffle. The mode and the
-median keep a count per distinct value, so repeated rows do not make them grow.
+splits even the largest grid finely, and every aggregate is combined before the shuffle. The median keeps a
+count per distinct value, so repeated rows do not make it grow.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from gridmart.domain import (
 )
 from gridmart.functions import keys
 from gridmart.functions.fuels import fuel_category
-from gridmart.functions.numbers import nan_as_null, nearest_quotient, rounded_ratio
+from gridmart.functions.numbers import mean_of_parts, nan_as_null, nearest_quotient, parts_of_means, rounded_ratio
 from gridmart.functions.periods import parse_period
 from gridmart.operators.frames import evaluate_once
 
@@ -29,15 +29,14 @@ _REGION_DAY = ("grid_id", "period_date", "region_id")
 
 
 def intensity_figures() -> list[Column]:
-    """The aggregates of a day's readings that every version of the intensity mart has."""
-    measured = F.count("actual_intensity")
+    """The aggregates of a day's readings for the versions of the intensity mart that have no label."""
     return [
         F.count("*").alias("periods_count"),
         F.avg("forecast_intensity").alias("avg_forecast_intensity"),
         F.avg("actual_intensity").alias("avg_actual_intensity"),
         F.min("actual_intensity").alias("min_actual_intensity"),
         F.max("actual_intensity").alias("max_actual_intensity"),
-        rounded_ratio(measured * 100, F.lit(PERIODS_PER_DAY), 1).alias("actual_completeness_pct"),
+        _completeness(F.count("actual_intensity")),
     ]
 
 
@@ -54,9 +53,25 @@ def share_figures() -> list[Column]:
 
 
 def daily_intensity(fact: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
-    """Intensity per region and day, with the commonest label; a tie goes to the first by code point."""
-    days = fact.groupBy(*_REGION_DAY).agg(
-        *intensity_figures(), F.mode("intensity_index", deterministic=True).alias("dominant_index")
+    """Intensity per region and day, with the commonest label; a tie goes to the first by code point.
+
+    Readings are first summed up by label, so finding the commonest takes a handful of rows per day.
+    """
+    labels = fact.groupBy(*_REGION_DAY, "intensity_index").agg(
+        F.count("*").alias("periods"),
+        F.min("actual_intensity").alias("lowest"),
+        F.max("actual_intensity").alias("highest"),
+        *parts_of_means("forecast_intensity", "actual_intensity"),
+    )
+    label = F.col("intensity_index")
+    days = labels.groupBy(*_REGION_DAY).agg(
+        F.sum("periods").alias("periods_count"),
+        mean_of_parts("forecast_intensity").alias("avg_forecast_intensity"),
+        mean_of_parts("actual_intensity").alias("avg_actual_intensity"),
+        F.min("lowest").alias("min_actual_intensity"),
+        F.max("highest").alias("max_actual_intensity"),
+        _completeness(F.sum("actual_intensity_count")),
+        F.min_by(label, F.when(label.isNotNull(), F.struct(-F.col("periods"), label))).alias("dominant_index"),
     )
     return days.select(keys.surrogate_key(*_REGION_DAY).alias("daily_intensity_key"), *_day_keys(calendar), "*")
 
@@ -143,6 +158,10 @@ def national_daily_intensity(readings: DataFrame) -> DataFrame:
     return days.withColumn("sk_daily_intensity", keys.lake_key(*_REGION_DAY))
 
 
+def _completeness(actuals: Column) -> Column:
+    return rounded_ratio(actuals * 100, F.lit(PERIODS_PER_DAY), 1).alias("actual_completeness_pct")
+
+
 def _day_keys(calendar: DateRange) -> list[Column]:
     date_key = F.when(calendar.covers("period_date"), keys.date_key("period_date"))
     return [date_key.alias("date_key"), keys.region_key().alias("region_key")]

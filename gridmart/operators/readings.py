@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.domain import COMMON_OTHER_FUELS, FOSSIL_FUELS, NATIONAL_REGION_ID, RENEWABLE_FUELS
+from gridmart.domain import ALL_DAYS, COMMON_OTHER_FUELS, FOSSIL_FUELS, NATIONAL_REGION_ID, RENEWABLE_FUELS, DateRange
 from gridmart.functions.numbers import nan_as_null, tenths
 from gridmart.operators.conform import readable
 from gridmart.operators.frames import union_all
@@ -23,7 +23,8 @@ SERIES = ("grid_id", "region_id")
 SERIES_DAY = (*SERIES, "period_date")
 # The period leads because sorting compares the first column fastest, and it has the most distinct values.
 READING = ("period_from", *SERIES)
-# The same key before its time is parsed, in the order that rows are loaded in, which is quick to sort.
+NATIONAL_READING = ("period_from", "grid_id")
+# A reading before its time is parsed, in the order that rows are loaded in, which is quick to sort.
 UNPARSED_READING = ("grid_id", "from_text", "region_id")
 
 NAMED_FUELS = RENEWABLE_FUELS + FOSSIL_FUELS
@@ -41,10 +42,12 @@ def with_period_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period_date", F.col("period_from").cast("date"))
 
 
-def national_readings(national: DataFrame) -> DataFrame:
-    """The reading of each grid and period that was loaded last."""
+def national_readings(national: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
+    """The reading of each grid and period that was loaded last, for all days or some."""
+    rows = national if days == ALL_DAYS else national.where(days.covers_text("from_text"))
     values = ("forecast_intensity", "actual_intensity", "intensity_index")
-    return with_period_date(latest(readable(national), READING, *values).drop("id"))
+    readings = latest(readable(rows), NATIONAL_READING, *values).drop("id")
+    return with_period_date(readings).withColumn("region_id", F.lit(NATIONAL_REGION_ID).cast("bigint"))
 
 
 def regional_readings(regional: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def period_mixes(generation: DataFrame, regional: DataFrame | None = None) -> Da
 
     It has ``<fuel>_pct`` for the `NAMED_FUELS` and ``other_pct`` for the rest, null without a value;
     ``total_tenths``, the exact sum of all shares in tenths; and the numbers of fuels and of values.
+    Without ``regional`` rows there is no column for the region.
 
     The common fuels become columns before the shuffle, so a period crosses it as one row, not nine.
     Any other fuel stays a row of its own until the second aggregate.
@@ -100,7 +104,7 @@ def period_mixes(generation: DataFrame, regional: DataFrame | None = None) -> Da
     others = (*COMMON_OTHER_FUELS, "local")
     return with_period_date(
         readable(pivoted)
-        .groupBy(*READING)
+        .groupBy(*(NATIONAL_READING if regional is None else READING))
         .agg(
             *(F.max(name).cast("double").alias(f"{name}_pct") for name in NAMED_FUELS),
             F.sum(F.when(F.coalesce(*others).isNotNull(), add_present(map(F.col, others)))).alias("other_pct"),

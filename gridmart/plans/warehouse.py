@@ -91,13 +91,11 @@ class Warehouse:
         schema = "raw_table string, id bigint, grid_id bigint, from_date string, payload string"
         return Table(self.spark, f"{self.root}/audit/unreadable_rows", schema)
 
-    def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR) -> None:
-        """Replace a model's table. A fact gets its keys once it is in order: they are most of its bytes."""
+    def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR, *, clustered: bool = False) -> None:
+        """Replace a model's table. A fact gets its keys after any shuffle by day: they are most of its bytes."""
         if model in FACTS:
-            by_day = rows.hint("rebalance", "period_date").sortWithinPartitions("period_date")
-            self.table(model).overwrite(FACTS[model](by_day, calendar), clustered=True)
-        else:
-            self.table(model).overwrite(rows)
+            rows = FACTS[model](rows if clustered else rows.hint("rebalance", "period_date"), calendar)
+        self.table(model).overwrite(rows, clustered=model in FACTS)
 
     def expose(self) -> None:
         """Make the published models available to SQL under their names."""
@@ -197,7 +195,9 @@ def build(
             if previous is not None and model in DIMENSIONS:
                 # Spark clears a table without partitions before writing it, so its rows are copied out first.
                 rows = scratch.keep(rows)
-            warehouse.publish(model, rows, calendar)
+            # The generation fact is a projection, so from raw tables that lie by day it needs no shuffle.
+            clustered = model == "fct_half_hourly_generation" and "day" in raw[REGIONAL].columns
+            warehouse.publish(model, rows, calendar, clustered=clustered)
 
         def report() -> None:
             warehouse.test_report.overwrite(summarise_failures(tests, failures), clustered=True)

@@ -1,9 +1,10 @@
-"""The steps that take all landed files through the zones, each with its report per file."""
+"""The steps that take the landed files of a date range through the zones, each with its report per file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmart.domain import ALL_DAYS, DateRange
 from gridmart.operators.landing import parse_day_files, rejects
 from gridmart.operators.validation import judge_records
 from gridmart.plans import intake
@@ -11,25 +12,25 @@ from gridmart.plans.store import Store
 from gridmart.sources.inputs import read_landed_files
 
 
-def ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_day_files(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """Land each fetched file's records of its own day in the raw zone; report kept and dropped."""
     zones = Store.in_scratch(spark).zones
-    intake.land(zones, read_landed_files(spark, data_dir))
+    intake.land(zones, read_landed_files(spark, data_dir), days)
     return intake.landing_report(zones)
 
 
-def validate_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_date_range(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """Split all records between the validated zone and the quarantine; report kept and rejected."""
     zones = Store.in_scratch(spark).zones
-    intake.validate(zones, parse_day_files(read_landed_files(spark, data_dir)))
+    intake.validate(zones, parse_day_files(read_landed_files(spark, data_dir)), days)
     return intake.validation_report(zones)
 
 
-def stage_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_date_range(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """Validate all files and flatten them into staged Parquet; report rows and control totals."""
     zones = Store.in_scratch(spark).zones
-    intake.validate(zones, parse_day_files(read_landed_files(spark, data_dir)))
-    intake.stage(zones)
+    intake.validate(zones, parse_day_files(read_landed_files(spark, data_dir)), days)
+    intake.stage(zones, days)
     return intake.staging_report(zones)
 
 

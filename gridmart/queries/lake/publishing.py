@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmart.domain import INTENSITY
+from gridmart.domain import DATASETS, INTENSITY, Dataset
 from gridmart.plans.lake import compare_versions, curate_daily_intensity, inventory, publish, verify_equivalence
 from gridmart.plans.store import Store
 from gridmart.sources.inputs import read_staged_tables, read_table
 
 
-def publish_staged_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all staged tables to the lake; list the files that arrived, with control totals."""
+def publish_staged_to_lake(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS) -> DataFrame:
+    """Publish some or all staged tables to the lake; list the files that arrived, with control totals."""
     lake = Store.in_scratch(spark).lake
-    publish(lake, read_staged_tables(spark, data_dir))
+    publish(lake, read_staged_tables(spark, data_dir, datasets))
     return inventory(lake)
 
 

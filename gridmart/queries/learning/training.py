@@ -28,17 +28,17 @@ def fit_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_forecast_correction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The national forecasts from the cutoff on, improved by what each grid's past errors teach."""
-    return forecasting.correct_forecasts(national_readings(conformed.national(spark, data_dir)), cutoff)
+    return forecasting.correct_forecasts(conformed.national(spark, data_dir), cutoff)
 
 
 def learn_day_ahead_intensity(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """A day-ahead prediction from measurements alone, as a fallback for the published forecast."""
-    return forecasting.predict_day_ahead(national_readings(conformed.national(spark, data_dir)), cutoff)
+    return forecasting.predict_day_ahead(conformed.national(spark, data_dir), cutoff)
 
 
 def learn_index_labels(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The index label that each new reading should have, to repair missing and misspelt ones."""
-    return labels.predict_labels(national_readings(conformed.national(spark, data_dir)), cutoff)
+    return labels.predict_labels(conformed.national(spark, data_dir), cutoff)
 
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

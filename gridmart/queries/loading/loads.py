@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.domain import FIRST_RUN_DATE, GENERATION, INTENSITY, REGIONAL
+from gridmart.domain import ALL_DAYS, FIRST_RUN_DATE, GENERATION, INTENSITY, REGIONAL, DateRange
 from gridmart.operators.history import merge_actuals
 from gridmart.operators.loading import day_outcomes, day_totals, plan_load
+from gridmart.operators.readings import national_readings
 from gridmart.plans import refresh
 from gridmart.plans.runs import nightly_load
 from gridmart.plans.store import Store
@@ -18,10 +19,10 @@ from gridmart.queries.stores import store_with_raw_tables
 from gridmart.sources.inputs import read_landed_files, read_raw_tables, read_staged_tables, read_table
 
 
-def load_staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all staged files, all or nothing per grid and day; report control totals of the raw tables."""
+def load_staged_days(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Load the staged files, all or nothing per grid and day; report control totals of the raw tables."""
     raw_tables = store_with_raw_tables(spark, data_dir).raw_tables
-    load = raw_tables.load(read_staged_tables(spark, data_dir))
+    load = raw_tables.load(read_staged_tables(spark, data_dir), days)
     return day_totals(raw_tables.read(), load.number)
 
 
@@ -56,5 +57,6 @@ def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National readings after refetched ones have filled in or corrected actuals and added half hours."""
-    merged = merge_actuals(conformed.national(spark, data_dir), read_table(spark, data_dir, INTENSITY.staged_table))
+    readings = national_readings(conformed.national(spark, data_dir))
+    merged = merge_actuals(readings, read_table(spark, data_dir, INTENSITY.staged_table))
     return Store.in_scratch(spark).save("national_readings", merged)

@@ -14,6 +14,8 @@ T = TypeVar("T")
 DEFAULTS = {
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to a few days only, which needs no sort if it may keep their files open.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 LOCAL_DEFAULTS = {

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Mapping
+from collections.abc import Container, Mapping, Set
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gridmart.domain import ALL_DAYS
 from gridmart.session import run_together
@@ -53,6 +53,9 @@ class Table:
         """The folders that hold some days, and have the given values on their other levels."""
         if not days:
             return []
+        if isinstance(days, Set):
+            day_level = next(name for name in self.partition_by if self._columns[name].dataType == DateType())
+            levels[day_level] = f"{{{','.join(map(str, days))}}}"
         pattern = "/".join(f"{name}={levels.get(name, '*')}" for name in self.partition_by)
         folders = files.find(self.spark, self.path, pattern)
         return [folder for folder in folders if (day := self._day_of(folder)) and day in days]

@@ -13,7 +13,7 @@ from gridmart.analytics.errors import plausible_errors
 from gridmart.domain import CLOSE_ERROR, INTENSITY, MINUTES_PER_DAY, PERIOD_MINUTES
 from gridmart.functions.periods import period_at
 from gridmart.operators.conform import conform, readable
-from gridmart.operators.readings import with_period_date
+from gridmart.operators.readings import NATIONAL_READING, with_period_date
 from gridmart.operators.runs import find_runs
 from gridmart.sources.scratch import Scratch
 from gridmart.sources.table import Table
@@ -86,7 +86,7 @@ class MissAlertStream:
 
 
 def _worst_per_period(misses: DataFrame) -> DataFrame:
-    return with_period_date(misses.groupBy("period_from", "grid_id").agg(F.max("worst_error").alias("worst_error")))
+    return with_period_date(misses.groupBy(*NATIONAL_READING).agg(F.max("worst_error").alias("worst_error")))
 
 
 def _days_around(days: set[date], reach: int) -> set[date]:

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.domain import ALL_DAYS, GENERATION, INTENSITY, Dataset
 from gridmart.operators.conform import conform_all, stack_readable
+from gridmart.operators.frames import union_all
 from gridmart.streaming.journal import Journal, start
 
+_PERIOD = ["period_from", "grid_id", "period_date"]
 _VALUES = (
     "grid_id bigint, period_from timestamp_ntz, forecast_intensity int, actual_intensity int, "
     "fuel_type string, fuel_percentage float"
@@ -42,21 +44,19 @@ class IntensityMixStream:
         schema = f"raw_table string, id bigint, loaded_at timestamp_ntz, {_VALUES}"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
         seen = journal.read(journal.record(rows, batch))
-        period = ["period_from", "grid_id", "period_date"]
-        max_gap = F.make_dt_interval(hours=F.lit(self.max_hours_apart))
-
-        def feed(dataset: Dataset, side: str, *values: str) -> DataFrame:
-            own = [F.col(name).alias(f"{side}_{name}") for name in ("id", "loaded_at", "batch")]
-            return seen.where(F.col("raw_table") == dataset.raw_table).select(*period, *own, *values)
-
-        pairs = (
-            feed(INTENSITY, "intensity", "forecast_intensity", "actual_intensity")
-            .join(feed(GENERATION, "generation", "fuel_type", "fuel_percentage"), period)
-            .where(F.abs(F.col("intensity_loaded_at") - F.col("generation_loaded_at")) <= max_gap)
-            .where(F.greatest("intensity_batch", "generation_batch") == batch)
-        )
-        self._pairs.record(pairs, batch)
+        readings = _feed(seen, INTENSITY, "intensity", "forecast_intensity", "actual_intensity")
+        shares = _feed(seen, GENERATION, "generation", "fuel_type", "fuel_percentage")
+        is_new = F.col("batch") == batch
+        sides = [(readings.where(is_new), shares), (readings.where(~is_new), shares.where(is_new))]
+        pairs = union_all(left.drop("batch").join(right.drop("batch"), _PERIOD) for left, right in sides)
+        apart = F.abs(F.col("intensity_loaded_at") - F.col("generation_loaded_at"))
+        self._pairs.record(pairs.where(apart <= F.make_dt_interval(hours=F.lit(self.max_hours_apart))), batch)
 
     @property
     def _pairs(self) -> Journal:
         return Journal(self.spark, f"{self.root}/pairs", f"intensity_id bigint, generation_id bigint, {_VALUES}")
+
+
+def _feed(rows: DataFrame, dataset: Dataset, side: str, *values: str) -> DataFrame:
+    own = [F.col(name).alias(f"{side}_{name}") for name in ("id", "loaded_at")]
+    return rows.where(F.col("raw_table") == dataset.raw_table).select(*_PERIOD, "batch", *own, *values)

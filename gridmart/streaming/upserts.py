@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart.domain import INTENSITY, REGIONAL
 from gridmart.operators.conform import conform, readable
 from gridmart.operators.marts import intensity_figures
-from gridmart.operators.readings import READING, latest, with_period_date
+from gridmart.operators.readings import NATIONAL_READING, READING, latest, with_period_date
 from gridmart.sources.table import Table
 from gridmart.streaming.journal import Journal, start
 
@@ -46,7 +46,7 @@ class DailyIntensityStream:
 
     @staticmethod
     def _last_revisions(rows: DataFrame) -> DataFrame:
-        return with_period_date(latest(rows, ("period_from", "grid_id"), "forecast_intensity", "actual_intensity"))
+        return with_period_date(latest(rows, NATIONAL_READING, "forecast_intensity", "actual_intensity"))
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,7 @@ def test_a_run_goes_as_far_as_its_flags_allow(run, store, day_files):
     assert values(mart, "grid_id", "region_id", "avg_forecast_intensity") == [(9, 0, 120.0), (9, 1, 40.0)]
 
 
-def test_single_steps_lead_to_a_lake_that_agrees_with_the_raw_tables(run, day_files, tmp_path):
+def test_single_steps_lead_to_a_lake_that_agrees_with_the_raw_tables(run, store, day_files, tmp_path):
     assert run("publish") == 1
     assert run("ingest", *day_files) == 0
     assert [run(step) for step in ("validate", "stage", "load", "publish", "curate", "verify")] == [0] * 6
@@ -50,6 +50,8 @@ def test_single_steps_lead_to_a_lake_that_agrees_with_the_raw_tables(run, day_fi
     revised = write_tables(tmp_path, staged_intensity=[staged(at(0), grid_id=9)])
     assert run("publish", "--dataset", INTENSITY.name, "--inputs", revised) == 0
     assert run("verify") == 1
+    assert run("load", "--staged-files", f"{store.lake.root}/raw") == 0
+    assert run("verify") == 0
 
 
 def test_held_marts_and_rolled_back_days_are_failures(run, tmp_path):

@@ -17,7 +17,7 @@ from gridmart.learning.forecasting import correct_forecasts, predict_day_ahead
 from gridmart.learning.labels import predict_labels
 from gridmart.learning.solvers import non_negative_ridge
 from gridmart.operators.conform import conform_all
-from gridmart.operators.readings import all_readings, national_readings, period_mixes
+from gridmart.operators.readings import all_readings, period_mixes
 from gridmart.queries import conformed
 from gridmart.queries.definitions import definition, with_used_definitions
 from gridmart.queries.learning import training
@@ -42,10 +42,6 @@ def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else shared_tables("sf0.1")
 
 
-def readings_of(rows):
-    return national_readings(conform_all(raw_tables(rows))[INTENSITY])
-
-
 def error_ratio(predictions, baseline):
     scored = predictions[predictions.actual_intensity.between(0, 1000)]
     errors = [(scored[name] - scored.actual_intensity).abs().mean() for name in ("predicted_actual", baseline)]
@@ -88,8 +84,8 @@ def test_every_eligible_reading_gets_a_plausible_prediction(spark, odd_dir):
     ],
 )
 def test_predictions_do_not_depend_on_what_was_not_known(spark, predict, hidden_from):
-    readings = national_readings(conformed.national(spark, shared_tables("sf0.01")))
-    blanked = {name: F.when(F.col("period_date") < day, F.col(name)) for name, day in hidden_from.items()}
+    readings = conformed.national(spark, shared_tables("sf0.01"))
+    blanked = {name: F.when(F.col("from_text") < str(day), F.col(name)) for name, day in hidden_from.items()}
 
     def predictions(rows):
         result = predict(rows, TRAINING_CUTOFF).where(F.col("period_from").cast("date") <= DAY)
@@ -105,7 +101,7 @@ def test_a_grid_with_its_own_thresholds_gets_them_and_a_new_grid_gets_the_shared
         for value in range(0, 500, 5)
     ]
     new = [national(at(0), 170, None, intensity_index="hgih", grid_id=grid) for grid in (1, 3, 4)]
-    labels = predict_labels(readings_of(history + new), TRAINING_CUTOFF)
+    labels = predict_labels(conform_all(raw_tables(history + new))[INTENSITY], TRAINING_CUTOFF)
     assert values(labels, "grid_id", "predicted_index") == [(1, "low"), (3, "high"), (4, "low")]
 
 
