@@ -11,9 +11,10 @@ from gridmart.analytics.mixes import CATEGORY_SHARES
 from gridmart.domain import PERIOD_MINUTES, PERIODS_PER_DAY
 from gridmart.functions.numbers import if_plausible
 from gridmart.functions.periods import epoch_minute
+from gridmart.learning.regression import LinearModel
 from gridmart.operators.checks import is_complete_mix
 from gridmart.operators.frames import join_lookup
-from gridmart.operators.readings import READING, SERIES_DAY, add_present
+from gridmart.operators.readings import READING, SERIES, SERIES_DAY, add_present
 from gridmart.sources.scratch import Scratch
 
 
@@ -30,8 +31,10 @@ class Signal:
 
 
 SIGNALS = {
-    "level_too_high": Signal("log_level", 1, 0.2),
-    "level_too_low": Signal("log_level", -1, 0.2),
+    "far_above_usual": Signal("against_history", 1, 0.2),
+    "far_below_usual": Signal("against_history", -1, 0.2),
+    "too_high_for_mix": Signal("against_mix", 1, 0.15),
+    "too_low_for_mix": Signal("against_mix", -1, 0.15),
     "stuck_intensity": Signal("unchanged_share", 1, 0.05),
     "intensity_jump": Signal("log_largest_step", 1, 0.25),
     "frozen_mix": Signal("frozen_share", 1, 0.05),
@@ -42,7 +45,12 @@ REVIEW_SCORE = 5.0
 
 _FEATURES = list(dict.fromkeys(signal.feature for signal in SIGNALS.values()))
 _MIN_PERIODS = PERIODS_PER_DAY // 4
+_MIN_HISTORY_DAYS = 5
 _MIN_BASELINE_DAYS = 20
+# Below this intensity, whole grams are too coarse for ratios or for steps between half hours to mean much.
+_LOW_INTENSITY = 40
+# A day's mix explains its level if the two are within a factor of about 1.5.
+_EXPLAINED_LOG_RATIO = 0.4
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
@@ -55,7 +63,7 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
     days do not shift them while they are a minority. A day with too few readings to judge scores 0.
     """
     scratch = Scratch(readings.sparkSession)
-    days = scratch.keep(_daily_features(readings, mixes))
+    days = _with_levels_compared(scratch.keep(_daily_features(readings, mixes)))
     quartiles = {name: F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in _FEATURES}
     shared = days.agg(*(values.alias(name) for name, values in quartiles.items())).first()
     own = scratch.keep(
@@ -84,6 +92,27 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
     )
 
 
+def _with_levels_compared(days: DataFrame) -> DataFrame:
+    """Add the log ratios of a day's level to its series' median, and to what its mix gives in all grids.
+
+    Faulty days pull that model towards themselves, so it is fitted again on the days that it explains.
+    """
+    level = F.col("level")
+
+    def against(expected: Column) -> Column:
+        return F.log(level + _LOW_INTENSITY) - F.log(expected + _LOW_INTENSITY)
+
+    model = LinearModel(list(CATEGORY_SHARES), "level", penalty=10.0)
+    is_trusted = level.isNotNull()
+    for _ in range(3):
+        against_mix = against(model.predict(F.lit(model.fit_pooled(model.sums(days.where(is_trusted))))))
+        is_trusted = F.abs(against_mix) < _EXPLAINED_LOG_RATIO
+
+    series = Window.partitionBy(*SERIES)
+    usual = F.when(F.count(level).over(series) >= _MIN_HISTORY_DAYS, F.median(level).over(series))
+    return days.withColumns({"against_history": against(usual), "against_mix": against_mix})
+
+
 def _daily_features(readings: DataFrame, mixes: DataFrame) -> DataFrame:
     """Implausible forecasts and incomplete mixes are left out, because other checks report them."""
     forecasts = readings.select(*READING, if_plausible("forecast_intensity").alias("forecast"))
@@ -106,9 +135,11 @@ def _daily_features(readings: DataFrame, mixes: DataFrame) -> DataFrame:
 
     spreads = F.sqrt(F.regr_sxx(forecast, fossil) * F.regr_syy(forecast, fossil))
     has_steps = F.count("step") >= _MIN_PERIODS
+    should_move = (F.avg(forecast) >= _LOW_INTENSITY) | (F.max("step") == 0)
     features = {
-        "log_level": F.when(has_steps, F.log1p(F.avg(forecast))),
-        "unchanged_share": F.when(has_steps, F.avg((F.col("step") == 0).cast("int"))),
+        "level": F.when(has_steps, F.avg(forecast)),
+        **{name: F.avg(F.when(forecast.isNotNull(), mix[name])) for name in CATEGORY_SHARES},
+        "unchanged_share": F.when(has_steps & should_move, F.avg((F.col("step") == 0).cast("int"))),
         "log_largest_step": F.when(has_steps, F.log1p(F.max("step"))),
         "frozen_share": F.when(F.count("is_frozen") >= _MIN_PERIODS, F.avg(F.col("is_frozen").cast("int"))),
         # Only a nearly whole day is sure to include its night.

@@ -12,7 +12,7 @@ from gridmart.domain import CALENDAR, DATASETS, INTENSITY, PERIOD_MINUTES, PERIO
 from gridmart.functions.periods import parse_period, period_at
 from gridmart.operators.conform import readable, stack_by_table, stack_readable
 from gridmart.operators.dimensions import date_dimension
-from gridmart.operators.frames import evaluate_once
+from gridmart.operators.frames import evaluate_once, union_all
 from gridmart.operators.readings import SERIES
 from gridmart.operators.runs import find_runs
 from gridmart.operators.validation import file_totals
@@ -76,12 +76,19 @@ def freshness(conformed: Mapping[Dataset, DataFrame], target: date) -> DataFrame
     )
 
 
+def fresh_national_rows(conformed: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
+    """For every grid of any raw table, its ``fresh_rows``: national readings of the target day or later."""
+    fresh = readable(conformed[INTENSITY].where(DateRange(target).covers_text("from_text")))
+    rows = union_all([fresh.select("grid_id", "period_from"), *(part.select("grid_id") for part in conformed.values())])
+    return rows.groupBy("grid_id").agg(F.count("period_from").alias("fresh_rows"))
+
+
 def require_fresh(conformed: Mapping[Dataset, DataFrame], target: date, grid_id: int | None = None) -> None:
     """Raise `StaleDataError` unless one grid, or else every grid, has fresh national rows."""
-    grids = freshness(conformed, target).where(F.col("raw_table") == INTENSITY.raw_table)
+    grids = fresh_national_rows(conformed, target)
     if grid_id is not None:
         grids = grids.where(F.col("grid_id") == grid_id)
-    stale = F.when(~F.col("is_fresh"), F.col("grid_id"))
+    stale = F.when(F.col("fresh_rows") == 0, F.col("grid_id"))
     known, stale_count, example = grids.agg(F.count("*"), F.count(stale), F.min(stale)).first()
     if not known:
         raise StaleDataError(f"No readings at all, so none for {target}")

@@ -18,7 +18,7 @@ from gridmart.domain import CALENDAR, GENERATION, INTENSITY, REGIONAL, Dataset,
 from gridmart.operators import dimensions, facts, marts
 from gridmart.operators.conform import VIEW_NAMES, conform_all, expose_views, staging_view, unreadable_rows
 from gridmart.operators.data_tests import WAREHOUSE_TESTS, DataTest, Models, count_failures, summarise_failures
-from gridmart.operators.frames import join_lookup, union_all
+from gridmart.operators.frames import MAX_BROADCAST_ROWS, join_lookup, union_all
 from gridmart.operators.readings import mix_rows
 from gridmart.session import run_together
 from gridmart.sources import schemas
@@ -119,30 +119,28 @@ def candidate_models(raw: Mapping[Dataset, DataFrame], scratch: Scratch, calenda
     national, generation, regional = conformed[INTENSITY], conformed[GENERATION], conformed[REGIONAL]
     shares = mix_rows(generation, regional)
 
+    def keep_all(models: Models) -> Models:
+        return dict(zip(models, run_together(spark, [partial(scratch.keep, rows) for rows in models.values()])))
+
     def intensity_models() -> Models:
         rows = scratch.keep(facts.intensity_rows(national, regional))
-        daily = [marts.daily_intensity(rows, calendar), marts.forecast_accuracy(rows, calendar)]
-        intensity, accuracy = run_together(spark, [partial(scratch.keep, mart) for mart in daily])
-        return {
-            "fct_half_hourly_intensity": facts.intensity_fact(rows, calendar),
-            "mart_daily_intensity": intensity,
-            "mart_forecast_accuracy": accuracy,
+        daily = {
+            "mart_daily_intensity": marts.daily_intensity(rows, calendar),
+            "mart_forecast_accuracy": marts.forecast_accuracy(rows, calendar),
         }
+        return {"fct_half_hourly_intensity": facts.intensity_fact(rows, calendar), **keep_all(daily)}
 
     models = {dataset.raw_table: rows for dataset, rows in raw.items()}
     models |= {VIEW_NAMES[dataset]: staging_view(rows, dataset) for dataset, rows in conformed.items()}
-    for built in run_together(
-        spark,
-        [
-            intensity_models,
-            lambda: {"mart_daily_generation_mix": scratch.keep(marts.daily_generation_mix(shares, calendar))},
-            lambda: {"dim_fuel": scratch.keep(dimensions.fuel_dimension(generation, regional))},
-            lambda: {"dim_region": scratch.keep(dimensions.region_dimension(national, generation, regional))},
-            lambda: {"dim_date": dimensions.date_dimension(spark, calendar)},
-            lambda: {"fct_half_hourly_generation": facts.generation_fact(shares, calendar)},
-        ],
-    ):
-        models |= built
+    models["dim_date"] = dimensions.date_dimension(spark, calendar)
+    models["fct_half_hourly_generation"] = facts.generation_fact(shares, calendar)
+    others = {
+        "mart_daily_generation_mix": marts.daily_generation_mix(shares, calendar),
+        "dim_fuel": dimensions.fuel_dimension(generation, regional),
+        "dim_region": dimensions.region_dimension(national, generation, regional),
+    }
+    for kept in run_together(spark, [intensity_models, partial(keep_all, others)]):
+        models |= kept
     return models
 
 
@@ -187,6 +185,8 @@ def build(
         )
         failures = warehouse.test_failures.read()
         verdict = _Verdict.of(failures, models["dim_region"].select("grid_id"), scratch)
+        # The generation fact is a projection. From raw tables stored by day it needs no shuffle, unless a join has one.
+        lies_by_day = "day" in raw[REGIONAL].columns and verdict.grid_count <= MAX_BROADCAST_ROWS
 
         def publish(model: str) -> None:
             table = warehouse.table(model)
@@ -195,9 +195,7 @@ def build(
             if previous is not None and model in DIMENSIONS:
                 # Spark clears a table without partitions before writing it, so its rows are copied out first.
                 rows = scratch.keep(rows)
-            # The generation fact is a projection, so from raw tables that lie by day it needs no shuffle.
-            clustered = model == "fct_half_hourly_generation" and "day" in raw[REGIONAL].columns
-            warehouse.publish(model, rows, calendar, clustered=clustered)
+            warehouse.publish(model, rows, calendar, clustered=lies_by_day and model == "fct_half_hourly_generation")
 
         def report() -> None:
             warehouse.test_report.overwrite(summarise_failures(tests, failures), clustered=True)

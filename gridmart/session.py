@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to a few days only, which needs no sort if it may keep their files open.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A fetched file is one value of up to megabytes, and the usual 4,096 of them may not fit into one buffer.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 LOCAL_DEFAULTS = {

@@ -136,27 +136,32 @@ def test_emission_factors_are_the_constrained_optimum(spark, data_dir):
 
 def test_faulty_days_are_flagged_with_their_symptom_and_sound_ones_are_not(spark):
     faults = {
-        "level_too_high": lambda slot, period: {"forecast": period["forecast"] + 750},
-        "level_too_low": lambda slot, period: {"forecast": period["forecast"] / 6},
-        "stuck_intensity": lambda slot, period: {"forecast": 150},
-        "intensity_jump": lambda slot, period: {"forecast": 900} if slot == 20 else {},
-        "frozen_mix": lambda slot, period: {"gas": 30.0, "solar": 0.0},
-        "solar_all_night": lambda slot, period: {"solar": period["solar"] + 5},
-        "intensity_against_fossil": lambda slot, period: {"forecast": 300 - period["forecast"]},
+        "far_above_usual": lambda slot, gas: {"gas": gas + 55, "forecast": 9 * (gas + 55)},
+        "far_below_usual": lambda slot, gas: {"gas": gas / 8, "forecast": 9 * gas / 8},
+        "too_high_for_mix": lambda slot, gas: {"gas": gas / 20},
+        "too_low_for_mix": lambda slot, gas: {"gas": gas + 55},
+        "stuck_intensity": lambda slot, gas: {"forecast": 180},
+        "intensity_jump": lambda slot, gas: {"forecast": 900} if slot == 20 else {},
+        "frozen_mix": lambda slot, gas: {"gas": 20.0, "solar": 0.0},
+        "solar_all_night": lambda slot, gas: {"solar": 5.0},
+        "intensity_against_fossil": lambda slot, gas: {"forecast": 9 * (40 - gas)},
     }
+    planted = {(region, 0): name for region, name in enumerate(faults, start=1)}
     random, rows = Random(0), []
-    for number, slot in product(range(40), range(48)):
-        gas = 30 + 15 * sin(slot / 4 + number) + random.gauss(0, 0.5)
-        period = {"forecast": 5 * gas, "gas": gas, "solar": max(0.0, 10 * sin((slot - 12) * pi / 24))}
-        period |= list(faults.values())[number](slot, period) if number < len(faults) else {}
+    for region, day, slot in product(range(1, 16), range(5), range(48)):
+        # Regions 10 to 15 are sound, from very clean to very dirty.
+        gas = (20 if region < 10 else 11 * region - 108) * (1 + 0.4 * sin(slot / 4 + day)) + random.gauss(0, 0.1)
+        period = {"forecast": 9 * gas, "gas": gas, "solar": max(0.0, 10 * sin((slot - 12) * pi / 24))}
+        period |= faults[planted[region, day]](slot, gas) if (region, day) in planted else {}
         shares = {"gas": period["gas"], "solar": period["solar"], "wind": 100 - period["gas"] - period["solar"]}
-        own = {"regionid": number + 1, "forecast": round(period["forecast"])}
-        rows += [regional(at(slot), fuel, share, **own) for fuel, share in shares.items()]
+        own = {"regionid": region, "forecast": round(period["forecast"])}
+        rows += [regional(at(48 * day + slot), fuel, share, **own) for fuel, share in shares.items()]
 
     tables = conform_all(raw_tables([], [], rows))
     readings = all_readings(tables[INTENSITY], tables[REGIONAL])
     scores = score_days(readings, period_mixes(tables[GENERATION], tables[REGIONAL]))
-    assert values(scores.where("needs_review"), "region_id", "main_signal") == list(enumerate(faults, start=1))
+    flagged = values(scores.where("needs_review"), "region_id", "period_date", "main_signal")
+    assert flagged == [(region, DAY, name) for (region, _), name in planted.items()]
 
 
 def test_every_day_gets_one_finite_anomaly_score(spark, data_dir):
