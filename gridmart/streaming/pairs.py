@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmart.domain import ALL_DAYS, GENERATION, INTENSITY, Dataset
+from gridmart.domain import ALL_DAYS, GENERATION, INTENSITY
 from gridmart.operators.conform import conform_all, stack_readable
-from gridmart.operators.frames import union_all
+from gridmart.operators.frames import join_lookup, union_all
+from gridmart.sources.scratch import Scratch
 from gridmart.streaming.journal import Journal, start
 
+_FEEDS = {"intensity": INTENSITY.raw_table, "generation": GENERATION.raw_table}
 _PERIOD = ["period_from", "grid_id", "period_date"]
+_BLOCK = [*_PERIOD, *(f"{feed}_block" for feed in _FEEDS)]
 _VALUES = (
     "grid_id bigint, period_from timestamp_ntz, forecast_intensity int, actual_intensity int, "
     "fuel_type string, fuel_percentage float"
@@ -26,11 +29,15 @@ class IntensityMixStream:
 
     Spark's own stream join would either keep both feeds in its state for ever or lose the pairs of a file
     that arrives out of order. Here a pair is written by the batch that brings the later of its two rows.
+
+    Repeated rows each form their own pairs. If a feed has more than ``block_rows`` for one half hour, they
+    are dealt into blocks, which meet the other feed's rows in different tasks.
     """
 
     spark: SparkSession
     root: str
     max_hours_apart: int = 48
+    block_rows: int = 2000
 
     def read(self) -> DataFrame:
         """All pairs so far."""
@@ -43,20 +50,42 @@ class IntensityMixStream:
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
         schema = f"raw_table string, id bigint, loaded_at timestamp_ntz, {_VALUES}"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
-        seen = journal.read(journal.record(rows, batch))
-        readings = _feed(seen, INTENSITY, "intensity", "forecast_intensity", "actual_intensity")
-        shares = _feed(seen, GENERATION, "generation", "fuel_type", "fuel_percentage")
-        is_new = F.col("batch") == batch
-        sides = [(readings.where(is_new), shares), (readings.where(~is_new), shares.where(is_new))]
-        pairs = union_all(left.drop("batch").join(right.drop("batch"), _PERIOD) for left, right in sides)
-        apart = F.abs(F.col("intensity_loaded_at") - F.col("generation_loaded_at"))
-        self._pairs.record(pairs.where(apart <= F.make_dt_interval(hours=F.lit(self.max_hours_apart))), batch)
+        days = journal.record(rows, batch)
+        with Scratch(self.spark) as scratch:
+            seen = self._with_block_counts(journal.read(days), scratch)
+            readings = _in_blocks(seen, "intensity", "forecast_intensity", "actual_intensity")
+            shares = _in_blocks(seen, "generation", "fuel_type", "fuel_percentage")
+            is_new = F.col("batch") == batch
+            sides = [(readings.where(is_new), shares)]
+            if batch > 0:
+                sides.append((readings.where(~is_new), shares.where(is_new)))
+            pairs = union_all(left.drop("batch").join(right.drop("batch"), _BLOCK) for left, right in sides)
+            apart = F.abs(F.col("intensity_loaded_at") - F.col("generation_loaded_at"))
+            self._pairs.record(pairs.where(apart <= F.make_dt_interval(hours=F.lit(self.max_hours_apart))), batch)
 
     @property
     def _pairs(self) -> Journal:
         return Journal(self.spark, f"{self.root}/pairs", f"intensity_id bigint, generation_id bigint, {_VALUES}")
 
+    def _with_block_counts(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the number of the last block of each feed in the row's half hour, which is 0 unless it is hot."""
+        last = {
+            f"last_{feed}_block": F.floor(F.count_if(F.col("raw_table") == table) / self.block_rows)
+            for feed, table in _FEEDS.items()
+        }
+        periods = rows.groupBy(*_PERIOD).agg(*(number.alias(name) for name, number in last.items()))
+        hot = scratch.keep(periods.where(F.greatest(*last) > 0))
+        return join_lookup(rows, hot, _PERIOD, "left", hot.count()).fillna(0, list(last))
+
 
-def _feed(rows: DataFrame, dataset: Dataset, side: str, *values: str) -> DataFrame:
-    own = [F.col(name).alias(f"{side}_{name}") for name in ("id", "loaded_at")]
-    return rows.where(F.col("raw_table") == dataset.raw_table).select(*_PERIOD, "batch", *own, *values)
+def _in_blocks(rows: DataFrame, feed: str, *values: str) -> DataFrame:
+    """One feed's rows, each in one block of its own feed and once for every block of the other."""
+    (other,) = _FEEDS.keys() - {feed}
+    return rows.where(F.col("raw_table") == _FEEDS[feed]).select(
+        *_PERIOD,
+        F.pmod(F.xxhash64("id"), F.col(f"last_{feed}_block") + 1).alias(f"{feed}_block"),
+        F.explode(F.sequence(F.lit(0), f"last_{other}_block")).alias(f"{other}_block"),
+        *(F.col(name).alias(f"{feed}_{name}") for name in ("id", "loaded_at")),
+        *values,
+        "batch",
+    )

@@ -27,12 +27,16 @@ def landing_stream(spark, root):
     return LandingStream(RawTables(spark, f"{root}/raw_tables"), root)
 
 
+def join_in_tiny_blocks(spark, root):
+    return IntensityMixStream(spark, root, block_rows=2)
+
+
 # For each definition: the job, the tables that it streams, and how to read its result.
 JOBS = {
     "stream_landed_to_raw": (landing_stream, ["landed_files"], LandingStream.report),
     "stream_daily_intensity": (DailyIntensityStream, [NATIONAL], lambda job: job.table.read()),
     "stream_upsert_regional_mix": (RegionalMixStream, ["raw_regional"], lambda job: job.table.read()),
-    "stream_intensity_mix_join": (IntensityMixStream, [NATIONAL, "raw_generation"], IntensityMixStream.read),
+    "stream_intensity_mix_join": (join_in_tiny_blocks, [NATIONAL, "raw_generation"], IntensityMixStream.read),
     "stream_forecast_miss_alerts": (MissAlertStream, [NATIONAL], lambda job: job.table.read()),
 }
 
