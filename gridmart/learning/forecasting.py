@@ -93,12 +93,19 @@ def _with_earlier_days(readings: DataFrame) -> DataFrame:
     """The readings that have a ``previous_actual``, with the ``usual`` one and the share of weekends in it."""
     measured = if_plausible("actual_intensity")
     same_time = Window.partitionBy("grid_id", "minute").orderBy("day_no")
-    history = same_time.rangeBetween(-_HISTORY_DAYS, -1)
+    to_yesterday, too_old = (same_time.rangeBetween(Window.unboundedPreceding, -1 - age) for age in (0, _HISTORY_DAYS))
+
+    def recent_mean(value: Column) -> Column:
+        """A difference of running totals, since a sliding frame is added up anew for every row."""
+        parts = (F.sum(value), F.count(value))
+        total, count = (part.over(to_yesterday) - F.coalesce(part.over(too_old), F.lit(0)) for part in parts)
+        return F.try_divide(total, count)
+
     is_next_day = F.col("day_no") - F.lag("day_no").over(same_time) == 1
     earlier = {
         "previous_actual": F.when(is_next_day, F.lag(measured).over(same_time)),
-        "usual": F.avg(measured).over(history),
-        "usual_weekend": F.avg(F.when(measured.isNotNull(), is_weekend("period_date").cast("int"))).over(history),
+        "usual": recent_mean(measured),
+        "usual_weekend": recent_mean(F.when(measured.isNotNull(), is_weekend("period_date").cast("int"))),
     }
     placed = readings.withColumns({"minute": minute_of_day("period_from"), "day_no": F.unix_date("period_date")})
     return placed.withColumns(earlier).where(F.col("previous_actual").isNotNull())

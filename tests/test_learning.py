@@ -94,6 +94,29 @@ def test_predictions_do_not_depend_on_what_was_not_known(spark, predict, hidden_
     assert_same_rows(predictions(readings.withColumns(blanked)), predictions(readings))
 
 
+def test_each_grid_has_its_own_bias_corrected_whatever_junk_it_has_reported(spark):
+    def error(grid, slot):
+        return 20 * grid + round(10 * sin(slot * pi / 24))
+
+    rows = [
+        national(at(slot), 200 + slot % 7, 200 + slot % 7 + error(grid, slot), grid_id=grid)
+        for grid, slot in product((-1, 2), range(-1000, 48))
+    ]
+    junk = [(200, 0), (9999, 200), (200, -1), (None, 5)]
+    rows += [national(at(-100 - slot), *reading) for slot, reading in enumerate(junk)]
+    result = correct_forecasts(conform_all(raw_tables(rows))[INTENSITY], DAY).toPandas()
+    assert len(result) == 96 and (result.predicted_actual - result.actual_intensity).abs().max() < 1.5
+
+
+def test_a_day_ahead_the_usual_value_is_that_of_recent_weeks(spark):
+    history = [national(at(-48 * age), actual=900 if age > 84 else 100) for age in range(2, 120)]
+    odd = [national(at(-48 * 3), actual=9999), national(at(-48 * 4), actual=None), national(at(-48.5), actual=0)]
+    rows = [*history, *odd, national(at(-48), actual=182), national(at(0), actual=None)]
+    result = predict_day_ahead(conform_all(raw_tables(rows))[INTENSITY], LONG_AGO).where("actual_intensity is null")
+    usual = (81 * 100 + 182) / 82
+    assert values(result, "previous_actual", "predicted_actual")[-1] == (182, (182 + usual) / 2)
+
+
 def test_a_grid_with_its_own_thresholds_gets_them_and_a_new_grid_gets_the_shared_ones(spark):
     history = [
         national(at(-200 - value), actual=value, intensity_index=INDEX_LABELS[min(value // step, 4)], grid_id=grid)
