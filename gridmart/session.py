@@ -24,7 +24,7 @@ LOCAL_DEFAULTS = {
     # Tasks and files are cheap on one machine, and a hot day or key is too small for a cluster's thresholds.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Stages are over before the JVM has compiled their generated code, so less of it is faster.
