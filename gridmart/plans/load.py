@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
@@ -32,6 +33,9 @@ logger = logging.getLogger(__name__)
 # What a load is for, and which version of it: a backfill window and its files, or a stream and its batch.
 Token = tuple[str, str]
 
+# A day that many small loads have added to is written anew as one folder.
+MAX_FOLDERS_PER_DAY = 16
+
 
 @dataclass(frozen=True)
 class Load:
@@ -51,7 +55,7 @@ class Load:
 
 @dataclass(frozen=True)
 class _Change:
-    """What a load does to one table. Only the days that lose rows are ``rewritten``; others just gain files."""
+    """What a load does to one table. Days that lose rows or are crowded are ``rewritten``; others gain a folder."""
 
     rewritten: set[date]
     replacing_files: int
@@ -125,7 +129,7 @@ class RawTables:
         in_range = days.covers("file_date")
         staged = {dataset: rows.where(in_range) for dataset, rows in staged.items()}
         log = self._write_log(load, staged, None if listed_files is None else listed_files.where(in_range))
-        changes = _changes_in(log)
+        changes = _changes_in(log, load)
 
         stamps = {
             "loaded_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
@@ -205,7 +209,7 @@ def load_staged_zone(
     return raw_tables.load(staged, days, listed_files=zones.staged_files.read(days), token=token)
 
 
-def _changes_in(log: DataFrame) -> dict[Dataset, _Change]:
+def _changes_in(log: DataFrame, load: Load) -> dict[Dataset, _Change]:
     """Sum up a load's log, which takes one row per table and day, and report what was rolled back."""
     totals = (
         log.groupBy("raw_table", "file_date")
@@ -221,8 +225,9 @@ def _changes_in(log: DataFrame) -> dict[Dataset, _Change]:
     changes = {}
     for dataset in DATASETS:
         days = [day for day in totals if day.raw_table == dataset.raw_table]
+        folders = Counter(map(day_of_folder, load.folders.get(dataset.raw_table, ())))
         changes[dataset] = _Change(
-            rewritten={day.file_date for day in days if day.replacing},
+            rewritten={day.file_date for day in days if day.replacing or folders[day.file_date] >= MAX_FOLDERS_PER_DAY},
             replacing_files=sum(day.replacing for day in days),
             rolled_back_files=sum(day.refused for day in days),
             rows_inserted=sum(day.inserted for day in days),

@@ -18,7 +18,7 @@ def shared_tables(scale: str) -> str:
 def start_session(folder: Path) -> SparkSession:
     """A local session tuned for many tiny jobs. Its time zone is not UTC, which no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "America/New_York",

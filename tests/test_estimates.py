@@ -10,17 +10,12 @@ from gridmart.domain import INTENSITY
 from gridmart.operators.conform import conform_all
 from gridmart.operators.monitoring import distinct_profile
 from gridmart.queries.analytics.mixes import approx_mix_quantiles
-from gridmart.queries.definitions import definition, with_used_definitions
+from gridmart.queries.definitions import definition
 from gridmart.queries.quality.monitoring import approx_raw_profile
 from tests.support.compare import run_sql
 from tests.support.rows import at, national, raw_tables, values
 from tests.support.session import shared_tables
 
-ALL_SHARES = with_used_definitions("""
--- uses: raw_rows
-SELECT grid_id, fuel_type, list(share) AS shares FROM raw_rows WHERE share IS NOT NULL GROUP BY ALL ORDER BY ALL
-""")
-
 
 @pytest.fixture(params=["shared", "odd"])
 def data_dir(request, odd_dir):
@@ -30,7 +25,8 @@ def data_dir(request, odd_dir):
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     quantiles = approx_mix_quantiles(spark, data_dir)
     estimates = values(quantiles, *quantiles.columns)
-    for (*key, count, p05, p50, p95), exact in zip(estimates, run_sql(ALL_SHARES, data_dir).to_pylist(), strict=True):
+    groups = run_sql(definition("shares_by_fuel"), data_dir).to_pylist()
+    for (*key, count, p05, p50, p95), exact in zip(estimates, groups, strict=True):
         shares = np.array(exact["shares"])
         assert (*key, count) == (exact["grid_id"], exact["fuel_type"], len(shares))
         assert shares.min() <= p05 <= p50 <= p95 <= shares.max()

@@ -19,7 +19,7 @@ from gridmart.learning.solvers import non_negative_ridge
 from gridmart.operators.conform import conform_all
 from gridmart.operators.readings import all_readings, period_mixes
 from gridmart.queries import conformed
-from gridmart.queries.definitions import definition, with_used_definitions
+from gridmart.queries.definitions import definition
 from gridmart.queries.learning import training
 from gridmart.queries.learning.training import TRAINING_CUTOFF
 from tests.support.compare import assert_same_rows, run_sql
@@ -28,14 +28,6 @@ from tests.support.session import shared_tables
 
 LONG_AGO = date(2000, 1, 1)
 
-OBSERVATIONS = with_used_definitions("""
--- uses: national_readings, latest_shares
-SELECT grid_id, period_from, reading.actual, mix.fuel_type, coalesce(mix.share, 0)::DOUBLE AS percent
-FROM national_readings AS reading JOIN latest_shares AS mix USING (grid_id, region_id, period_from)
-WHERE reading.actual BETWEEN 0 AND 1000
-QUALIFY sum(percent) OVER (PARTITION BY grid_id, period_from) BETWEEN 98.95 AND 101.05
-""")
-
 
 @pytest.fixture(params=["shared", "odd"])
 def data_dir(request, odd_dir):
@@ -145,7 +137,7 @@ def test_the_non_negative_solver_finds_the_best_of_all_active_sets(seed):
 
 def test_emission_factors_are_the_constrained_optimum(spark, data_dir):
     fitted = training.fit_emission_factors(spark, data_dir).toPandas().set_index(["grid_id", "fuel_type"]).sort_index()
-    observations = run_sql(OBSERVATIONS, data_dir).to_pandas()
+    observations = run_sql(definition("mix_observations"), data_dir).to_pandas()
     assert list(fitted.index) == sorted(set(zip(observations.grid_id, observations.fuel_type)))
     for grid, rows in observations.groupby("grid_id"):
         shares = rows.pivot(index=["period_from", "actual"], columns="fuel_type", values="percent").fillna(0) / 100

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from gridmart.domain import GENERATION, INTENSITY, REGIONAL, DateRange
 from gridmart.plans.backfill import backfill
@@ -73,6 +74,29 @@ def test_a_late_grid_does_not_rewrite_the_day_of_the_others(raw_tables):
     assert raw_tables.unused_folders() == []
 
 
+def test_a_day_that_keeps_gaining_folders_is_compacted(raw_tables, monkeypatch):
+    monkeypatch.setattr("gridmart.plans.load.MAX_FOLDERS_PER_DAY", 2)
+    folders = []
+    for grid in (3, 4):
+        load = raw_tables.load(staged_tables([staged(at(0), grid_id=grid)]))
+        folders.append(sum(folder.endswith(str(DAY)) for folder in load.folders[INTENSITY.raw_table]))
+    assert folders == [2, 1]
+    assert forecasts(raw_tables) == [*BEFORE, (3, at(0), 200), (4, at(0), 200)]
+
+
+def test_tasks_that_fail_halfway_lose_and_double_nothing(spark, raw_tables):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    incoming = frame(INTENSITY.staged_table, [staged(at(slot), grid_id=3) for slot in range(40)])
+    raw_tables.load({INTENSITY: incoming.coalesce(2).mapInArrow(fail_once, incoming.schema)})
+    assert forecasts(raw_tables) == [*BEFORE, *((3, at(slot), 200) for slot in range(40))]
+    assert len(set(values(raw_tables.read()[INTENSITY], "id"))) == 44
+
+
 def test_only_the_days_of_the_range_are_loaded(raw_tables):
     raw_tables.load(staged_tables([staged(at(1)), staged(at(49), NEXT_DAY)]), DateRange(NEXT_DAY))
     assert forecasts(raw_tables) == [BEFORE[0], (1, at(49), 200), *BEFORE[2:]]
