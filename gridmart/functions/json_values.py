@@ -38,7 +38,7 @@ def json_type(value: Column) -> Column:
         F.when(is_missing(value), "null")
         .when(value.try_cast("struct<>").isNotNull(), "object")
         .when(value.try_cast("array<struct<>>").isNotNull(), "array")
-        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(as_string(value).isNotNull(), "string")
         .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
         .otherwise("number")
     )
@@ -50,13 +50,13 @@ def is_missing(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string. Numbers are not strings."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string. Any value could be cast to a string, but only a string can be cast to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, a boolean (1 or 0) or a string in plain decimal notation, as a double."""
-    is_eligible = (F.schema_of_variant(value) != "STRING") | value.try_cast("string").rlike(_PLAIN_DECIMAL)
+    is_eligible = F.coalesce(as_string(value).rlike(_PLAIN_DECIMAL), F.lit(True))
     return F.when(is_eligible, value.try_cast("double"))
 
 

@@ -23,7 +23,7 @@ _POOLED_WEIGHT = 20.0
 _HISTORY_DAYS = 84
 
 # A day's half hours share their weather, so it takes weeks of them to move far from the starting point.
-_STARTING_POINT_WEIGHT = 1000.0
+_STARTING_POINT_WEIGHT = 10_000.0
 
 
 def correct_forecasts(national: DataFrame, cutoff: date) -> DataFrame:

@@ -1,9 +1,9 @@
 """Judges JSON records against the schema of their dataset and sanitises the valid ones.
 
 A record is all or nothing: one bad fuel entry or region rejects the whole half hour, and no other
-record. Judging takes three steps within the row. The record is cast to its dataset's shape with untyped
-leaves, which drops unknown members; each leaf is coerced, to null if it does not fit; and the reason for
-rejection is read off the nulls.
+record. Judging takes three steps within the row. The record is cast to its dataset's shape, which drops
+unknown members; each leaf is coerced, to null if it does not fit; and the reason for rejection is read off
+the nulls.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from gridmart.operators.frames import evaluate_once
 from gridmart.operators.landing import explode_records, payload
 from gridmart.sources.schemas import FILE_COLUMNS
 
-_INTENSITY_SHAPE = "struct<forecast variant, actual variant, index variant>"
-_MIX_SHAPE = "array<struct<fuel variant, perc variant>>"
+# Strings are taken as binary straight away, as `as_string` would. Numbers stay variants until they are coerced.
+_INTENSITY_SHAPE = "struct<forecast variant, actual variant, index binary>"
+_MIX_SHAPE = "array<struct<fuel binary, perc variant>>"
 _REGIONS_SHAPE = (
-    "array<struct<regionid variant, dnoregion variant, shortname variant, "
+    "array<struct<regionid variant, dnoregion binary, shortname binary, "
     f"intensity {_INTENSITY_SHAPE}, generationmix {_MIX_SHAPE}>>"
 )
 
@@ -32,9 +33,9 @@ _CONTENT_SHAPE = {INTENSITY: _INTENSITY_SHAPE, GENERATION: _MIX_SHAPE, REGIONAL:
 
 
 def record_shape(*datasets: Dataset) -> str:
-    """The declared members of the datasets' records, as a type with untyped leaves."""
+    """The declared members of the datasets' records, as a type that a variant can be cast to."""
     content = ", ".join(f"{CONTENT_MEMBER[dataset]} {_CONTENT_SHAPE[dataset]}" for dataset in datasets)
-    return f"struct<from variant, to variant, {content}>"
+    return f"struct<from binary, to binary, {content}>"
 
 
 def judge_records(day_files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
