@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from gridmart.domain import CALENDAR, GENERATION, INTENSITY, REGIONAL, Dataset, DateRange
 from gridmart.operators import dimensions, facts, marts
 from gridmart.operators.conform import VIEW_NAMES, conform_all, expose_views, staging_view, unreadable_rows
-from gridmart.operators.data_tests import WAREHOUSE_TESTS, DataTest, Models, count_failures, summarise_failures
+from gridmart.operators.data_tests import (
+    TEST_COLUMNS,
+    WAREHOUSE_TESTS,
+    DataTest,
+    Models,
+    count_failures,
+    summarise_failures,
+)
 from gridmart.operators.frames import MAX_BROADCAST_ROWS, join_lookup, union_all
 from gridmart.operators.readings import mix_rows
 from gridmart.session import run_together
@@ -91,6 +98,11 @@ class Warehouse:
         schema = "raw_table string, id bigint, grid_id bigint, from_date string, payload string"
         return Table(self.spark, f"{self.root}/audit/unreadable_rows", schema)
 
+    def hold_reasons(self) -> DataFrame:
+        """Each failed test of the last build or audit, once for every mart that it holds for its grid."""
+        held = F.array_compact(F.array(*(F.when(F.col("model").isin(_blockers(mart)), mart) for mart in MARTS)))
+        return self.test_failures.read().select("grid_id", F.explode(held).alias("mart"), *TEST_COLUMNS, "failures")
+
     def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR, *, clustered: bool = False) -> None:
         """Replace a model's table. A fact gets its keys after any shuffle by day: they are most of its bytes."""
         if model in FACTS:
@@ -257,6 +269,10 @@ class _Verdict:
         )
 
 
+def _blockers(*models: str) -> list[str]:
+    """The models in which a failed test holds back any of the given ones."""
+    return sorted({blocker for model in models for blocker in upstream_of(model)} | (set(models) & set(MARTS)))
+
+
 def _is_held(*models: str) -> Column:
-    blockers = {blocker for model in models for blocker in upstream_of(model)} | (set(models) & set(MARTS))
-    return F.arrays_overlap("failed", F.lit(sorted(blockers)))
+    return F.arrays_overlap("failed", F.lit(_blockers(*models)))

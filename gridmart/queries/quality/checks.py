@@ -20,6 +20,13 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(Store.in_scratch(spark).warehouse, read_raw_tables(spark, data_dir))
 
 
+def mart_hold_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each grid and mart that a build would hold, the failed tests that must be put right first."""
+    warehouse = Store.in_scratch(spark).warehouse
+    audit(warehouse, read_raw_tables(spark, data_dir))
+    return warehouse.hold_reasons()
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the staging views, and whether a required column has any."""
     return checks.null_counts(conformed.by_dataset(spark, data_dir))

@@ -12,10 +12,11 @@ from gridmart.queries.catalog import all_queries
 from tests.support.rows import values
 from tests.support.session import shared_tables
 
+# The queries whose whole work is in the plan that they return.
 REPORTS = sorted(
     name
     for name, query in all_queries().items()
-    if re.search(r"\.(analytics|quality)\.", query.__module__) and name != "data_test_report"
+    if re.search(r"\.(analytics|quality)\.", query.__module__) and name not in ("data_test_report", "mart_hold_reasons")
 )
 
 
