@@ -25,7 +25,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Stages are over before the JVM has compiled their generated code, so less of it is faster.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
