@@ -9,7 +9,7 @@ from gridmart.domain import PERIOD_MINUTES
 from gridmart.functions.numbers import is_plausible
 from gridmart.functions.periods import epoch_minute, period_at
 from gridmart.operators.readings import SERIES, SERIES_DAY
-from gridmart.operators.runs import find_runs
+from gridmart.operators.sequences import find_runs
 
 _TWO_HOURS = 4
 

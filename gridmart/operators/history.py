@@ -10,7 +10,7 @@ from gridmart.functions.periods import period_at
 from gridmart.operators.conform import readable
 from gridmart.operators.loading import fits_raw_table
 from gridmart.operators.readings import NATIONAL_READING, SERIES, UNPARSED_READING, latest
-from gridmart.operators.runs import find_runs
+from gridmart.operators.sequences import find_runs
 
 
 def region_name_versions(regional: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gridmart.operators.conform import readable, stack_by_table, stack_readable
 from gridmart.operators.dimensions import date_dimension
 from gridmart.operators.frames import evaluate_once, union_all
 from gridmart.operators.readings import SERIES
-from gridmart.operators.runs import find_runs
+from gridmart.operators.sequences import find_runs
 from gridmart.operators.validation import file_totals
 
 # Sketches keep 2^14 hashes: exact up to that many values, and a standard error of 0.8% beyond.

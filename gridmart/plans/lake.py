@@ -35,16 +35,19 @@ class Lake:
     root: str
 
     def raw(self, dataset: Dataset) -> Table:
+        """A dataset's staged rows, unchanged."""
         path = f"{self.root}/raw/{dataset.name}"
         return Table(self.spark, path, schemas.STAGED[dataset], ("file_date",), file_names=schemas.STAGED_FILE_NAMES)
 
     @property
     def daily_intensity(self) -> Table:
+        """The curated national mart."""
         path = f"{self.root}/curated/mart_daily_intensity"
         return Table(self.spark, path, schemas.LAKE_DAILY_INTENSITY, ("period_date",))
 
     @property
     def equivalence(self) -> Table:
+        """The last comparison with the warehouse."""
         return Table(self.spark, f"{self.root}/reports/mart_equivalence", schemas.MART_EQUIVALENCE)
 
 

@@ -28,13 +28,9 @@ class Scratch:
     DataFrame that is handed back to the caller needs.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = f"{parent}/scratch-{uuid4().hex}" if parent else new_folder(spark, "scratch")
-
-    @property
-    def folder(self) -> str:
-        return self._folder
+        self._folder = new_folder(spark, "scratch")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back: lineage is cut, and the planner knows their true size."""

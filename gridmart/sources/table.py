@@ -47,6 +47,7 @@ class Table:
     file_names: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
+        """Whether the table has ever been written."""
         return files.exists(self.spark, self.path)
 
     def partitions(self, days: Container[date], **levels: object) -> list[str]:

@@ -14,7 +14,7 @@ from gridmart.domain import CLOSE_ERROR, INTENSITY, MINUTES_PER_DAY, PERIOD_MINU
 from gridmart.functions.periods import period_at
 from gridmart.operators.conform import conform, readable
 from gridmart.operators.readings import NATIONAL_READING, with_period_date
-from gridmart.operators.runs import find_runs
+from gridmart.operators.sequences import find_runs
 from gridmart.sources.scratch import Scratch
 from gridmart.sources.table import Table
 from gridmart.streaming.journal import Journal, start
@@ -43,6 +43,7 @@ class MissAlertStream:
         return Table(self.spark, f"{self.root}/alerts", schema, ("episode_date",))
 
     def start(self, raw_national: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of raw national rows, from where the job last stopped."""
         errors = plausible_errors(readable(conform(raw_national, INTENSITY))).withColumn("worst_error", F.abs("error"))
         return start(errors.where(F.col("worst_error") > CLOSE_ERROR), self.root, self.handle_batch, interval)
 

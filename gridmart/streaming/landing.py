@@ -49,9 +49,11 @@ class LandingStream:
         return Table(self.raw_tables.spark, f"{self.root}/files", schema, _BY_DAY_AND_BATCH)
 
     def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of fetched files, from where the job last stopped."""
         return start(judge_records(parse_day_files(landed)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, judged: DataFrame, batch: int) -> None:
+        """Judge the batch's files once, then quarantine, list and load them side by side."""
         spark = self.raw_tables.spark
         token = (f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", str(batch))
         with Scratch(spark) as scratch:

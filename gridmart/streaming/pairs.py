@@ -44,10 +44,12 @@ class IntensityMixStream:
         return self._pairs.read(ALL_DAYS).drop("period_date", "batch")
 
     def start(self, raw_national: DataFrame, raw_generation: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on the streams of both raw tables, from where the job last stopped."""
         rows = stack_readable(conform_all({INTENSITY: raw_national, GENERATION: raw_generation}))
         return start(rows.where(F.col("loaded_at").isNotNull()), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
+        """Pair the new readings with all mix rows of their days, and the new mix rows with the earlier readings."""
         schema = f"raw_table string, id bigint, loaded_at timestamp_ntz, {_VALUES}"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
         days = journal.record(rows, batch)

@@ -27,6 +27,7 @@ class DailyIntensityStream:
 
     @property
     def table(self) -> Table:
+        """One row per grid and day."""
         schema = (
             "grid_id bigint, period_date date, periods_count bigint, avg_forecast_intensity double, "
             "avg_actual_intensity double, min_actual_intensity int, max_actual_intensity int, "
@@ -35,9 +36,11 @@ class DailyIntensityStream:
         return Table(self.spark, f"{self.root}/daily_intensity", schema, ("period_date",))
 
     def start(self, raw_national: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of raw national rows, from where the job last stopped."""
         return start(readable(conform(raw_national, INTENSITY)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
+        """Remember the batch's readings and recompute their days."""
         schema = "id bigint, grid_id bigint, period_from timestamp_ntz, forecast_intensity int, actual_intensity int"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
         days = journal.record(self._last_revisions(rows), batch)
@@ -58,13 +61,16 @@ class RegionalMixStream:
 
     @property
     def table(self) -> Table:
+        """The upserted rows, by day."""
         schema = f"{_MIX_KEY}, source_id bigint, fuel_percentage float, version_count bigint, period_date date"
         return Table(self.spark, f"{self.root}/regional_mix", schema, ("period_date",))
 
     def start(self, raw_regional: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of raw regional rows, from where the job last stopped."""
         return start(readable(conform(raw_regional, REGIONAL)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
+        """Remember the batch's rows and merge all versions of their days."""
         journal = Journal(self.spark, f"{self.root}/journal", f"{_MIX_KEY}, id bigint, fuel_percentage float")
         versions = journal.read(journal.record(rows, batch))
         merged = versions.groupBy(*READING, "fuel_type").agg(

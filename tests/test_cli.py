@@ -65,6 +65,17 @@ def test_held_marts_and_rolled_back_days_are_failures(run, tmp_path):
     assert run("run", "--inputs", inputs) == 1
 
 
+def test_the_nightly_load_a_backfill_and_the_stream_all_replace_the_same_day(run, store, tmp_path, capsys):
+    inputs = ["--inputs", write_tables(tmp_path, landed_files=[rows.landed(INTENSITY, [rows.intensity_record()])])]
+    assert run("nightly-load", "--run-date", "2026-03-31", *inputs) == 0
+    assert run("backfill", *inputs) == 0
+    assert run("stream", "landing", *inputs) == 0
+    assert values(store.raw_tables.read()[INTENSITY], "from_date", "load_no") == [(at(0), 3)]
+
+    assert run("unused") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
 def test_a_query_can_be_run_by_name(spark, odd_dir, tmp_path):
     assert main(["query", "backfill_windows", "--inputs", odd_dir, "--output", str(tmp_path / "result")]) == 0
     assert "window_start" in spark.read.parquet(str(tmp_path / "result")).columns
