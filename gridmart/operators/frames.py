@@ -56,4 +56,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, l
         return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    # The planner does not see that repeating makes a table larger, and might broadcast it after all.
+    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")

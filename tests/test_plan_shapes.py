@@ -76,9 +76,9 @@ def test_a_body_is_parsed_once(plan_of):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_that_is_too_large_to_broadcast_is_salted(as_if_large, plan_of, how):
-    rows = as_if_large.range(0, 60, numPartitions=6).withColumn("grid_id", F.col("id") % 3)
-    lookup = as_if_large.range(1, 5).toDF("grid_id")
+def test_a_lookup_that_is_too_large_to_broadcast_is_salted(spark, plan_of, how):
+    rows = spark.range(0, 60, numPartitions=6).withColumn("grid_id", F.col("id") % 3)
+    lookup = spark.range(1, 5).toDF("grid_id")
     salted = join_lookup(rows, lookup, ["grid_id"], how, MAX_BROADCAST_ROWS + 1)
     assert "Broadcast" not in plan_of(salted)
     assert values(salted, *salted.columns) == values(rows.join(lookup, "grid_id", how), "grid_id", "id")
