@@ -22,7 +22,7 @@ def publish_staged_to_lake(spark: SparkSession, data_dir: str, datasets: Iterabl
 def lake_daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national daily intensity mart, built from the lake's staged files without the warehouse."""
     lake = Store.in_scratch(spark).lake
-    publish(lake, read_staged_tables(spark, data_dir, [INTENSITY]))
+    lake.raw(INTENSITY).overwrite(read_table(spark, data_dir, INTENSITY.staged_table))
     curate_daily_intensity(lake)
     return lake.daily_intensity.read()
 
