@@ -80,7 +80,7 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
 
     score = F.coalesce("worst.score", F.lit(0.0))
     return (
-        join_lookup(days, own, ["grid_id"], "left", own.count())
+        join_lookup(days, own, ["grid_id"], "left")
         .withColumn("worst", F.greatest(*(finding(name, signal) for name, signal in SIGNALS.items())))
         .select(
             *SERIES_DAY,

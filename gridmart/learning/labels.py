@@ -49,7 +49,7 @@ def predict_labels(national: DataFrame, cutoff: date) -> DataFrame:
 
     passed = [F.col("value") >= F.coalesce(F.col("thresholds")[step], shared[step]) for step in _STEPS]
     label = F.lit(list(INDEX_LABELS))[sum(is_passed.cast("int") for is_passed in passed)]
-    return join_lookup(new, own, ["grid_id"], "left", own.count()).select(
+    return join_lookup(new, own, ["grid_id"], "left").select(
         "grid_id", "period_from", F.col("intensity_index").alias("given_index"), label.alias("predicted_index")
     )
 

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 # A table of this many narrow rows is a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
-_SALTS = 64
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A key with more rows than this is hot: too much for one task.
+HOT_KEY_ROWS = 1_000_000
+# Any key beyond so many hot ones holds less than a thousandth of all rows.
+_MOST_HOT_KEYS = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,15 +50,38 @@ def days_in(rows: DataFrame, column: str) -> set[date]:
     return {day for (day,) in rows.select(column).distinct().collect() if day is not None}
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, lookup_rows: int) -> DataFrame:
-    """Join rows to a narrow table of at most ``lookup_rows`` rows without sending a hot key to one task.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, lookup_rows: int | None = None
+) -> DataFrame:
+    """Join rows to a lookup table without sending a hot key to one task.
 
-    Up to `MAX_BROADCAST_ROWS` the table is broadcast. Beyond that it is repeated once per salt, and the
-    rows of each key are dealt over the salts. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is broadcast if its rows and bytes are few enough. Both are measured, unless the caller has counted
+    the ``lookup_rows`` of a table of bare keys. Otherwise the keys of ``rows`` are counted, and only the hot ones are
+    salted, with a hash of the row, so filters still reach the scan. ``how`` is inner, left, left_semi or left_anti.
     """
-    if lookup_rows <= MAX_BROADCAST_ROWS:
+    if _fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    # The planner does not see that repeating makes a table larger, and might broadcast it after all.
+    salts = _salts_of_hot_keys(rows, keys)
+    if salts is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(salts), keys, "left").fillna(1, ["salts"])
+
+    salted = with_salts(rows).withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.col("salts"))).drop("salts")
+    repeated = with_salts(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def _fits_broadcast(lookup: DataFrame, counted: int | None) -> bool:
+    if counted is not None:
+        return counted <= MAX_BROADCAST_ROWS
+    count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hot keys, each with the number of ``salts`` that it needs; None if there are none."""
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("salts"))
+    hot = counted.where("salts > 1").orderBy(F.desc("salts")).limit(_MOST_HOT_KEYS).toArrow()
+    return rows.sparkSession.createDataFrame(hot, counted.schema) if hot.num_rows else None

@@ -77,7 +77,7 @@ class IntensityMixStream:
         }
         periods = rows.groupBy(*_PERIOD).agg(*(number.alias(name) for name, number in last.items()))
         hot = scratch.keep(periods.where(F.greatest(*last) > 0))
-        return join_lookup(rows, hot, _PERIOD, "left", hot.count()).fillna(0, list(last))
+        return join_lookup(rows, hot, _PERIOD, "left").fillna(0, list(last))
 
 
 def _in_blocks(rows: DataFrame, feed: str, *values: str) -> DataFrame:
