@@ -4,10 +4,15 @@ WITH split AS MATERIALIZED (
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
+), placed AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM split
+), shingled AS (
+    SELECT row_no, start, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later
+                               || ' ' || lead(word, 3) OVER later || ' ' || lead(word, 4) OVER later AS shingle
+    FROM placed
+    WINDOW later AS (PARTITION BY row_no ORDER BY start)
 ), windows AS (
-    SELECT row_no, start, words[start + 1:start + 5] AS shingle
-    FROM (SELECT row_no, words, unnest(range(len(words) - 4)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY row_no, shingle) > 1
+    SELECT row_no, start FROM shingled WHERE shingle IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, shingle) > 1
 ), repeated AS (
     SELECT row_no, count(DISTINCT start + step) AS n FROM windows, range(5) AS steps(step) GROUP BY row_no
 )
