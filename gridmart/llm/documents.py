@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY_TYPE = "struct<doc_id long, text_hash long>"
 
 
 def whole_text() -> Column:
@@ -18,7 +19,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart where ids are null or used twice. Structs with null fields do match in a join."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def fold_of(folds: int) -> Column:
@@ -26,6 +27,14 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def may_be_sampled(draw: Column, most: int, population: Column) -> Column:
+    """Whether a 64-bit hash may be among the ``most`` smallest of a population. About twice as many pass.
+
+    This goes before a top-k, in which every task would else hand in k rows.
+    """
+    return (draw / 2.0**64 + 0.5) * population <= 2 * most
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. Spark would compute it anew for each element in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,16 +5,26 @@ Intermediate tables go to the checkpoint folder and stay there, because the resu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.llm.documents import fold_of
 from gridmart.llm.exact_dedup import group_copies
+from gridmart.llm.html_extraction import extract_main_text, fit_content_model, label_by_landmarks, sample_pages
+from gridmart.llm.language_id import fit_language_model, identify_languages
 from gridmart.llm.licenses import scan_licenses
 from gridmart.llm.mixing import allocate_copies, cycled_weights
+from gridmart.llm.near_dedup import NearDuplicates
+from gridmart.llm.packing import cut_pieces, place_pieces
+from gridmart.llm.quality_classifier import fit_classifier, quality_score
 from gridmart.llm.quality_rules import apply_rules
+from gridmart.llm.repeats import Repeats
 from gridmart.sources.scratch import Scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PAGES_TO_LABEL = 600
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +32,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licences that it mentions, and where it names the MIT, Apache or GPL licence."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents")).drop("matches")
@@ -33,6 +48,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(docs, labels, Scratch(spark))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component under links of at least 80% similarity on 4-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return NearDuplicates(shingle_words=4).components(docs, Scratch(spark))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its main language. A quarter of the documents is held out from learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), fold_of(4).eqNullSafe(2)
+    labelled = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays and how many there are. White space does not count."""
     groups = group_copies(read_corpus_table(spark, data_dir, "documents"), Scratch(spark))
@@ -45,3 +73,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     allocated = allocate_copies(docs, cycled_weights(SOURCE_WEIGHTS), Scratch(spark))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allocated.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies", "probability")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text. The model learns from a sample of those pages whose markup names their content."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    with Scratch(spark) as scratch:
+        labelled = scratch.keep(label_by_landmarks(sample_pages(pages.select("html"), PAGES_TO_LABEL)))
+        weights = fit_content_model(labelled)
+    extracted = extract_main_text(pages, weights)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 200-byte strings that occur more than once, and a digest of the rest."""
+    removed = Repeats().remove(read_corpus_table(spark, data_dir, "documents"), Scratch(spark))
+    return removed.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a tokenised document, its place in a training sequence of at most 2,048 tokens."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(), with_ids=False)
+    return place_pieces(pieces, Scratch(spark))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality. A third of the labels is held out from learning."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold_of(3).eqNullSafe(1)
+    score = quality_score(fit_classifier(docs, labels.where(~held_out)), F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
