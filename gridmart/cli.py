@@ -15,10 +15,10 @@ from gridmart.domain import CALENDAR, DATASETS, GENERATION, INTENSITY, REGIONAL,
 from gridmart.operators.conform import conform_all
 from gridmart.operators.landing import parse_day_files
 from gridmart.operators.monitoring import StaleDataError, require_fresh
-from gridmart.plans import backfill, intake, lake, load, runs, warehouse
+from gridmart.plans import backfill, catalog, importing, intake, lake, load, replay, runs, warehouse
 from gridmart.plans.store import Store
 from gridmart.queries.catalog import all_queries
-from gridmart.session import build_session
+from gridmart.session import LANDED_FILE_SETTINGS, build_session
 from gridmart.sources import inputs
 from gridmart.sources.staged_files import read_staged_files
 from gridmart.streaming.alerts import MissAlertStream
@@ -32,8 +32,10 @@ _OPTIONS = {
     "--store": dict(required=True, help="folder on shared storage that holds zones, raw tables, warehouse and lake"),
     "--inputs": dict(help="folder of input tables, <name>.parquet"),
     "--day-files": dict(help="folder of JSON files, <grid id>/<dataset>/<day>.json, instead of --inputs"),
-    "--staged-files": dict(help="folder of <dataset>/file_date=<day>/ that another tool wrote, instead of --inputs"),
-    "--grid-id": dict(type=int, help="the only grid; --day-files then has no level for it"),
+    "--staged-files": dict(help="folder of <dataset>/<day>.parquet or <dataset>/file_date=<day>/, instead of --inputs"),
+    "--grid-folders": dict(required=True, help="folder of staged files, <grid id>/<dataset>/<day>.parquet"),
+    "--grid-id": dict(type=int, help="the only grid; a folder of files then has no level for it"),
+    "--schema": dict(help="register the models under this name in the session's catalog"),
     "--from-date": dict(type=date.fromisoformat, help="first day"),
     "--to-date": dict(type=date.fromisoformat, help="last day, included"),
     "--run-date": dict(type=date.fromisoformat, help="the day before this one is handled; by default today in UTC"),
@@ -72,8 +74,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridmart").setLevel(logging.INFO)
+    reads_landed_table = "day_files" in args and args.inputs or getattr(args, "job", None) == "landing"
+    spark = build_session(settings=LANDED_FILE_SETTINGS if reads_landed_table else None)
     try:
-        return 1 if args.command(build_session(), args) is False else 0
+        return 1 if args.command(spark, args) is False else 0
     except UsageError as error:
         parser.error(str(error))
     except (StaleDataError, lake.NothingStagedError) as error:
@@ -89,10 +93,10 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("run", *_DAYS, *_LANDED, "--skip-ingest", "--skip-load", "--skip-transform", "--calendar-end")
+@_command("run", *_DAYS, *_LANDED, "--skip-ingest", "--skip-load", "--skip-transform", "--calendar-end", "--schema")
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Land, validate, stage and load a range of days, then build, test and publish the warehouse."""
-    return runs.run_date_range(
+    result = runs.run_date_range(
         Store(spark, args.store),
         None if args.skip_ingest else _landed(spark, args, _days(args)),
         _days(args),
@@ -100,7 +104,10 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
         skip_load=args.skip_load,
         skip_transform=args.skip_transform,
         calendar=_calendar(args),
-    ).succeeded
+    )
+    if not args.skip_load and not args.skip_transform:
+        _register(spark, args, data_dir=None)
+    return result.succeeded
 
 
 @_command("ingest", *_DAYS, *_LANDED)
@@ -125,7 +132,20 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     intake.stage(Store(spark, args.store).zones, _days(args))
 
 
-@_command("load", *_DAYS, "--inputs", "--staged-files")
+@_command("import", *_DAYS, "--grid-folders", "--grid-id")
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Take grids' own folders of staged day files into the staged zone."""
+    importing.import_folders(Store(spark, args.store).zones, args.grid_folders, _days(args), args.grid_id)
+
+
+@_command("replay", *_DAYS)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw tables again from the raw zone alone."""
+    store = Store(spark, args.store)
+    replay.replay(store.zones, store.raw_tables, _days(args))
+
+
+@_command("load", *_DAYS, "--inputs", "--staged-files", "--grid-id")
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Load the staged zone, or the given staged data, into the raw tables."""
     store, days = Store(spark, args.store), _days(args)
@@ -140,10 +160,12 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).raw_tables.adopt(inputs.read_raw_tables(spark, _inputs(args)))
 
 
-@_command("build", "--store", "--inputs", "--calendar-end")
+@_command("build", "--store", "--inputs", "--calendar-end", "--schema")
 def _build(spark: SparkSession, args: Namespace) -> bool:
     """Build, test and publish the warehouse from the store's raw tables, or those in --inputs."""
-    return not warehouse.build(Store(spark, args.store).warehouse, _raw(spark, args), calendar=_calendar(args))
+    held_grids = warehouse.build(Store(spark, args.store).warehouse, _raw(spark, args), calendar=_calendar(args))
+    _register(spark, args, args.inputs)
+    return not held_grids
 
 
 @_command("audit", "--store", "--inputs", "--calendar-end")
@@ -161,11 +183,12 @@ def _nightly_load(spark: SparkSession, args: Namespace) -> bool:
     return runs.nightly_load(Store(spark, args.store), landed, _run_date(args)).succeeded
 
 
-@_command("nightly-transform", "--store", "--run-date", "--inputs", "--calendar-end")
+@_command("nightly-transform", "--store", "--run-date", "--inputs", "--calendar-end", "--schema")
 def _nightly_transform(spark: SparkSession, args: Namespace) -> bool:
     """Build, test and publish the warehouse for the grids that have yesterday's data."""
     target = Store(spark, args.store).warehouse
     report = runs.nightly_transform(target, _raw(spark, args), _run_date(args), _calendar(args))
+    _register(spark, args, args.inputs)
     return _is_clear(report.where(F.col("status") != "ok"))
 
 
@@ -181,7 +204,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.backfill(Store(spark, args.store), _landed(spark, args, _days(args)), _days(args))
 
 
-@_command("publish", *_DAYS, "--dataset", "--inputs", "--staged-files")
+@_command("publish", *_DAYS, "--dataset", "--inputs", "--staged-files", "--grid-id")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the staged zone, or the given staged data, to the lake."""
     store = Store(spark, args.store)
@@ -192,8 +215,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 @_command("curate", "--store")
 def _curate(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the lake's national daily intensity mart."""
+    """Rebuild the lake's national daily intensity mart, and its three marts for all regions."""
     lake.curate_daily_intensity(Store(spark, args.store).lake)
+    lake.curate_marts(Store(spark, args.store).lake)
 
 
 @_command("verify", "--store")
@@ -225,8 +249,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 @_command("unused", "--store")
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of the raw tables that later loads have superseded."""
-    for folder in Store(spark, args.store).raw_tables.unused_folders():
+    """List the folders that later loads and builds have superseded."""
+    store = Store(spark, args.store)
+    for folder in store.raw_tables.unused_folders() + store.warehouse.unused_folders():
         print(folder)
 
 
@@ -261,20 +286,35 @@ def _inputs(args: Namespace) -> str:
 def _landed(spark: SparkSession, args: Namespace, days: DateRange) -> DataFrame:
     if args.day_files:
         return inputs.read_day_files(spark, args.day_files, days, args.grid_id)
-    return inputs.read_landed_files(spark, _inputs(args))
+    return _of_grid(inputs.read_landed_files(spark, _inputs(args)), args)
+
+
+def _of_grid(rows: DataFrame, args: Namespace) -> DataFrame:
+    return rows if args.grid_id is None else rows.where(F.col("grid_id") == args.grid_id)
 
 
 def _given_staged(spark: SparkSession, args: Namespace, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+    days = _days(args)
     if folder := args.staged_files:
-        return {one: read_staged_files(spark, f"{folder}/{one.name}", one, _days(args)) for one in datasets}
+        return {one: read_staged_files(spark, f"{folder}/{one.name}", one, days, args.grid_id) for one in datasets}
+    if args.grid_id is not None and not args.inputs:
+        raise UsageError("--grid-id needs --inputs or --staged-files")
     tables = inputs.read_staged_tables(spark, args.inputs, datasets) if args.inputs else {}
-    return {dataset: rows.where(_days(args).covers("file_date")) for dataset, rows in tables.items()}
+    return {dataset: _of_grid(rows.where(days.covers("file_date")), args) for dataset, rows in tables.items()}
 
 
 def _raw(spark: SparkSession, args: Namespace) -> dict[Dataset, DataFrame]:
     return inputs.read_raw_tables(spark, args.inputs) if args.inputs else Store(spark, args.store).raw_tables.read()
 
 
+def _register(spark: SparkSession, args: Namespace, data_dir: str | None) -> None:
+    """Register the warehouse if asked to, with views on the raw tables in a folder or else on those of the store."""
+    if args.schema:
+        store = Store(spark, args.store)
+        locations = inputs.raw_locations(data_dir) if data_dir else store.raw_tables.locations()
+        catalog.register(store.warehouse, locations, args.schema)
+
+
 def _is_clear(problems: DataFrame) -> bool:
     """Whether there are no problems. If there are, the first are shown."""
     if problems.isEmpty():

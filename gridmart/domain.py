@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -58,6 +59,13 @@ class DateRange:
             raise ValueError(f"Cannot list the days from {self}")
         return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
 
+    def lacking(self, present: Set[date], seen: Set[date] = frozenset()) -> str:
+        """Names the days that are not ``present``, if any. An open range ends with what is present or was ``seen``."""
+        first, last = self.first or min(present | seen, default=None), self.last or max(present | seen, default=None)
+        if first is None or last is None:
+            return str(self)
+        return ", ".join(str(day) for day in DateRange(first, last).days() if day not in present)
+
 
 ALL_DAYS = DateRange()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridmart.functions import ColumnOrName, as_column
 
 _PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_FRACTION = r"\.0*+[1-9]\d*+\z"
 
 
 def array_elements(text: ColumnOrName) -> Column:
@@ -61,6 +62,9 @@ def as_number(value: Column) -> Column:
 
 
 def as_integer(value: Column) -> Column:
-    """Such a number if it is whole and fits 32 bits: ``195.0`` and ``"195"``, but not ``195.5``."""
+    """Such a number if it is whole and fits 32 bits: ``195.0`` and ``"195"``, but not ``195.5``.
+
+    A double may round a fraction away, so the digits are looked at as well.
+    """
     whole = F.filter(F.array(as_number(value)), lambda number: number == F.rint(number))
-    return F.get(whole, 0).try_cast("int")
+    return F.when(~value.try_cast("string").rlike(_FRACTION), F.get(whole, 0).try_cast("int"))

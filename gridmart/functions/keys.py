@@ -48,3 +48,8 @@ def intensity_key() -> Column:
 def generation_key() -> Column:
     """The key of the generation fact."""
     return surrogate_key(*GENERATION_GRAIN)
+
+
+def grid_bucket(buckets: Column) -> Column:
+    """The number, from 0, of the bucket in which a grid's rows are stored."""
+    return F.pmod(F.xxhash64(F.col("grid_id").cast("bigint")), buckets).cast("int")

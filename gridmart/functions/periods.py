@@ -23,6 +23,12 @@ def parse_period(text: ColumnOrName) -> Column:
     return F.when(has_shape & text.endswith("Z"), with_seconds.try_cast("timestamp_ntz"))
 
 
+def parse_period_sql(column: str) -> str:
+    """`parse_period` as SQL text, for views that outlive a session."""
+    has_shape = rf"{column} RLIKE r'^\d\d\d\d-\d\d-\d\dT\d\d:\d\dZ\z'"
+    return f"CASE WHEN {has_shape} THEN try_cast(left({column}, 16) || ':00' AS TIMESTAMP_NTZ) END"
+
+
 def leading_day(text: ColumnOrName) -> Column:
     """The date that a text starts with as ``yyyy-MM-dd``, whatever follows it; null if there is none."""
     text = as_column(text)

@@ -42,6 +42,7 @@ SIGNALS = {
     "intensity_against_fossil": Signal("fossil_correlation", -1, 0.2),
 }
 REVIEW_SCORE = 5.0
+UNJUDGED = "too_few_readings"
 
 _FEATURES = list(dict.fromkeys(signal.feature for signal in SIGNALS.values()))
 _MIN_PERIODS = PERIODS_PER_DAY // 4
@@ -55,14 +56,14 @@ _EXPLAINED_LOG_RATIO = 0.4
 _QUARTILE_SPAN = 1.349
 
 
-def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
+def score_days(readings: DataFrame, mixes: DataFrame, scratch: Scratch) -> DataFrame:
     """Per series and day, an ``anomaly_score``, the `SIGNALS` entry behind it, and whether to review it.
 
     The score is the most that any feature lies from its median in the suspicious direction, in robust
     standard deviations. Quartiles are learned per grid, or from all grids for one with few days, and faulty
-    days do not shift them while they are a minority. A day with too few readings to judge scores 0.
+    days do not shift them while they are a minority. A day with too few readings for any feature has no score,
+    and the signal `UNJUDGED`.
     """
-    scratch = Scratch(readings.sparkSession)
     days = _with_levels_compared(scratch.keep(_daily_features(readings, mixes)))
     quartiles = {name: F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in _FEATURES}
     shared = days.agg(*(values.alias(name) for name, values in quartiles.items())).first()
@@ -78,7 +79,8 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
         score = (F.col(signal.feature) - usual[1]) * signal.direction / spread
         return F.when(score > 0, F.struct(score.alias("score"), F.lit(name).alias("signal")))
 
-    score = F.coalesce("worst.score", F.lit(0.0))
+    is_judged = F.coalesce(*_FEATURES).isNotNull()
+    score = F.when(is_judged, F.coalesce("worst.score", F.lit(0.0)))
     return (
         join_lookup(days, own, ["grid_id"], "left")
         .withColumn("worst", F.greatest(*(finding(name, signal) for name, signal in SIGNALS.items())))
@@ -86,7 +88,7 @@ def score_days(readings: DataFrame, mixes: DataFrame) -> DataFrame:
             *SERIES_DAY,
             "periods_count",
             score.alias("anomaly_score"),
-            F.col("worst.signal").alias("main_signal"),
+            F.when(is_judged, F.col("worst.signal")).otherwise(UNJUDGED).alias("main_signal"),
             (score >= REVIEW_SCORE).alias("needs_review"),
         )
     )

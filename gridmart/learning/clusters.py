@@ -18,14 +18,16 @@ Centres = Sequence[Sequence[float]]
 STARTING_CENTRES = ((80.0, 10.0, 10.0), (10.0, 80.0, 10.0), (10.0, 10.0, 80.0), (40.0, 40.0, 20.0))
 
 
-def cluster_days(shares: DataFrame, centres: Centres = STARTING_CENTRES, max_iterations: int = 20) -> DataFrame:
+def cluster_days(
+    shares: DataFrame, scratch: Scratch, centres: Centres = STARTING_CENTRES, max_iterations: int = 20
+) -> DataFrame:
     """Each row of `category_shares` with the number of its cluster, from 1, and that cluster's centre.
 
     Lloyd's algorithm from fixed centres, which MLlib cannot be given, so the numbers mean the same in every
     run. Ties go to the lowest number and a centre without points stays. An iteration is one aggregate over
     the stored points that returns a row per cluster; its plan does not grow.
     """
-    points = Scratch(shares.sparkSession).keep(shares.select(*SERIES_DAY, *CATEGORY_SHARES))
+    points = scratch.keep(shares.select(*SERIES_DAY, *CATEGORY_SHARES))
     assignment = F.lit(0)
     for _ in range(max_iterations):
         before, assignment = assignment, _nearest(centres)

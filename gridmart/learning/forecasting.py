@@ -26,7 +26,7 @@ _HISTORY_DAYS = 84
 _STARTING_POINT_WEIGHT = 10_000.0
 
 
-def correct_forecasts(national: DataFrame, cutoff: date) -> DataFrame:
+def correct_forecasts(national: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
     """Learn each grid's forecast error before ``cutoff``, and predict the actuals from then on.
 
     The error is modelled from the forecast's level, the time of day and the kind of day. A grid without
@@ -48,12 +48,12 @@ def correct_forecasts(national: DataFrame, cutoff: date) -> DataFrame:
     )
 
     training = past.where(if_plausible(actual) > 0).withColumn("error", actual - forecast)
-    sums = Scratch(national.sparkSession).keep(model.sums(training, "grid_id"))
+    sums = scratch.keep(model.sums(training, "grid_id"))
     pooled = model.fit_pooled(sums)
-    own = sums.select("grid_id", model.fit_each(pooled).alias("weights"))
+    own = scratch.keep(sums.select("grid_id", model.fit_each(pooled).alias("weights")))
 
     prediction = forecast + model.predict(F.coalesce("weights", F.lit(pooled)))
-    return join_lookup(new, own, ["grid_id"], "left", sums.count()).select(
+    return join_lookup(new, own, ["grid_id"], "left").select(
         "grid_id", "period_from", forecast, actual, _as_intensity(prediction)
     )
 

@@ -20,7 +20,7 @@ _NEVER = MAX_INTENSITY + 1.0
 _MIN_EVIDENCE = 5
 
 
-def predict_labels(national: DataFrame, cutoff: date) -> DataFrame:
+def predict_labels(national: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
     """Learn four thresholds from the well-spelled labels before ``cutoff``, and label all later readings.
 
     A label follows the actual, or else the forecast. Each threshold is the one that puts the most training
@@ -33,7 +33,6 @@ def predict_labels(national: DataFrame, cutoff: date) -> DataFrame:
         for days in (DateRange.before(cutoff), DateRange(cutoff))
     )
 
-    scratch = Scratch(national.sparkSession)
     votes = scratch.keep(_votes(past))
     all_grids = votes.groupBy("step", "value").agg(F.sum("votes").alias("votes"))
     learned = {row.step: row.threshold for row in _best_thresholds(all_grids, ["step"]).collect()}

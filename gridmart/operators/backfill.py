@@ -31,6 +31,20 @@ def request_windows(requests: DataFrame, default: DateRange = DEFAULT_BACKFILL)
     )
 
 
+def requested_files(landed: DataFrame, requests: DataFrame, default: DateRange = DEFAULT_BACKFILL) -> DataFrame:
+    """The ``file_id`` of each fetched file whose date a request of its grid covers.
+
+    A day is covered if the requests that began by then reach it. That takes one row per grid and date, however many
+    requests overlap.
+    """
+    starts = _requested_ranges(requests, default).select("grid_id", F.col("from_date").alias("file_date"), "to_date")
+    files = landed.select("file_id", "grid_id", "file_date")
+    dates = union_all([starts, files]).groupBy("grid_id", "file_date").agg(F.max("to_date").alias("to_date"))
+    reach = F.max("to_date").over(Window.partitionBy("grid_id").orderBy("file_date"))
+    covered = dates.withColumn("reach", reach).where(F.col("reach") >= F.col("file_date"))
+    return files.join(covered, ["grid_id", "file_date"], "left_semi").select("file_id")
+
+
 def outstanding_days(requests: DataFrame, national: DataFrame, default: DateRange = DEFAULT_BACKFILL) -> DataFrame:
     """Per grid, the longest runs of days that some request covers and that are not yet fully loaded.
 

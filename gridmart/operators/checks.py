@@ -54,22 +54,15 @@ def null_counts(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def repeated_keys(conformed: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """The surrogate keys that repeat in the region dimension and the facts.
-
-    Rows are counted by the natural columns behind each key, so only the repeats are ever hashed.
-    """
+    """The surrogate keys that repeat in the region dimension and the facts."""
     national, generation, regional = conformed[INTENSITY], conformed[GENERATION], conformed[REGIONAL]
     models = {
-        "dim_region": (region_dimension(national, generation, regional), SERIES),
-        "fct_half_hourly_intensity": (intensity_rows(national, regional), keys.INTENSITY_GRAIN),
-        "fct_half_hourly_generation": (mix_rows(generation, regional), keys.GENERATION_GRAIN),
+        "dim_region": (region_dimension(national, generation, regional), F.col("region_key")),
+        "fct_half_hourly_intensity": (intensity_rows(national, regional), keys.intensity_key()),
+        "fct_half_hourly_generation": (mix_rows(generation, regional), keys.generation_key()),
     }
-    return union_all(
-        repeated(rows, grain).select(
-            F.lit(model).alias("model"), keys.surrogate_key(*grain).alias("key_value"), "n_records"
-        )
-        for model, (rows, grain) in models.items()
-    )
+    keyed = (rows.select(F.lit(model).alias("model"), key.alias("key_value")) for model, (rows, key) in models.items())
+    return repeated(union_all(keyed), ["model", "key_value"])
 
 
 def repeated_shares(generation: DataFrame, regional: DataFrame) -> DataFrame:

@@ -19,6 +19,15 @@ _INTENSITY_FIGURES = {
     "max_actual_intensity": "max_actual",
 }
 
+# Staged shares are doubles and raw ones floats, so whole marts are compared less strictly.
+MART_TOLERANCE = 0.00001
+# For each mart, the count and the value that a comparison shows.
+_SHOWN = {
+    "mart_daily_intensity": ("periods_count", "avg_forecast_intensity"),
+    "mart_daily_generation_mix": ("periods_count", "avg_percentage"),
+    "mart_forecast_accuracy": ("periods_with_actual", "avg_error"),
+}
+
 
 def compare_tables(
     versions: Mapping[str, DataFrame], keys: Sequence[str], figures: Sequence[str], tolerance: float = TOLERANCE
@@ -26,7 +35,7 @@ def compare_tables(
     """One row per key of either of two named versions, with each one's figures as ``<version>_<figure>``.
 
     ``status`` is ``only_<version>``, ``differs`` or ``equal``, and ``differing_metrics`` names the figures
-    that are further apart than the tolerance. Null equals only null.
+    that are further apart than the tolerance. Texts must be equal, and null equals only null.
     """
     left, right = versions
     sides = [
@@ -36,6 +45,8 @@ def compare_tables(
 
     def differs(name: str) -> Column:
         one, other = F.col(f"{left}_{name}"), F.col(f"{right}_{name}")
+        if dict(versions[left].dtypes)[name] == "string":
+            return ~one.eqNullSafe(other)
         return ~one.eqNullSafe(other) & ~(F.abs(F.try_subtract(one, other)) <= tolerance).eqNullSafe(True)
 
     in_left, in_right = F.col(f"in_{left}").isNotNull(), F.col(f"in_{right}").isNotNull()
@@ -51,6 +62,30 @@ def compare_tables(
     return paired.select(*keys, status.alias("status"), differing.alias("differing_metrics"), *values)
 
 
+def compare_marts(name: str, warehouse: DataFrame, lake: DataFrame) -> DataFrame:
+    """Each row of two versions of a mart, on the dates that both span for its grid, with its status.
+
+    All columns but the hashed keys are compared.
+    """
+    versions = {"lake": lake, "warehouse": warehouse}
+    keys = [key for key in ("grid_id", "period_date", "region_id", "fuel_type") if key in lake.columns]
+    figures = [column for column in lake.columns if column not in keys and not column.endswith("_key")]
+    compared = compare_tables(versions, keys, figures, MART_TOLERANCE)
+
+    days = [F.when(F.col("status") != f"only_{other}", F.col("period_date")) for other in versions]
+    first, last = F.greatest(*map(F.min, days)), F.least(*map(F.max, days))
+    has_both = F.least(*map(F.count, days)) > 0
+    spans = compared.groupBy("grid_id").agg(F.when(has_both, first).alias("first"), last.alias("last"))
+    shown = zip(("periods", "value"), _SHOWN[name])
+    return compared.join(spans, "grid_id").where("period_date BETWEEN first AND last").select(
+        F.lit(name).alias("mart"),
+        *keys[:3],
+        (F.col("fuel_type") if "fuel_type" in keys else F.lit("")).alias("fuel_type"),
+        "status",
+        *(F.col(f"{side}_{figure}").alias(f"{side}_{label}") for label, figure in shown for side in versions),
+    )
+
+
 def compare_intensity_marts(warehouse: DataFrame, lake: DataFrame) -> DataFrame:
     """`compare_tables` for the national rows of the two daily intensity marts, by grid and day."""
     versions = {"warehouse": warehouse, "lake": lake}

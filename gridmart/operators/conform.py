@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmart.domain import GENERATION, INTENSITY, NATIONAL_REGION_ID, REGIONAL, Dataset
 from gridmart.functions.fuels import fuel_type
-from gridmart.functions.periods import parse_period
+from gridmart.functions.periods import parse_period, parse_period_sql
 from gridmart.operators.frames import evaluate_once, union_all
 
 VIEW_NAMES = {INTENSITY: "stg_national_intensity", GENERATION: "stg_generation", REGIONAL: "stg_regional"}
@@ -65,6 +65,17 @@ def staging_view(rows: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def staging_view_sql(raw_table: str, dataset: Dataset) -> str:
+    """`staging_view` as a SQL query over a raw table."""
+    sources = _MEASURES[dataset] | ({} if dataset == INTENSITY else {"fuel_type": "lower(trim(fuel))"})
+    measures = ", ".join(f"{source} AS {name}" for name, source in sources.items())
+    period_from, period_to = parse_period_sql("from_date"), parse_period_sql("to_date")
+    return (
+        f"SELECT id, grid_id, {period_from} AS period_from, {period_to} AS period_to, {measures}, "
+        f"CAST({period_from} AS DATE) AS period_date, loaded_at FROM {raw_table}"
+    )
+
+
 def expose_views(conformed: Mapping[Dataset, DataFrame]) -> None:
     """Make the staging views available to SQL under their model names."""
     for dataset, rows in conformed.items():

@@ -17,10 +17,13 @@ from typing import ClassVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridmart.domain import FUEL_CATEGORIES, MAX_INTENSITY, MIN_INTENSITY
 from gridmart.functions.keys import GENERATION_GRAIN, INTENSITY_GRAIN
 from gridmart.operators.frames import union_all
+from gridmart.sources.schemas import TEST_FAILURES
+from gridmart.sources.table import no_rows
 
 Models = Mapping[str, DataFrame]
 TEST_COLUMNS = ("model", "test", "column_name")
@@ -38,10 +41,20 @@ class DataTest(ABC):
         """How reports name the test. One that looks at several columns has an empty column name."""
         return dict(zip(TEST_COLUMNS, (self.model, self.kind, getattr(self, "column", ""))))
 
+    @property
+    def models(self) -> set[str]:
+        """The models that the test reads."""
+        return {self.model}
+
     @abstractmethod
     def failing(self, models: Models) -> DataFrame:
         """One row per offence, for looking into a failure."""
 
+    def tally(self, models: Models) -> DataFrame:
+        """Rows of ``grid_id, failures`` that add up to the offences."""
+        offences = self.failing(models)
+        return offences.select(_grid_of(offences), F.lit(1).alias("failures"))
+
 
 class RowTest(DataTest):
     """A rule that each row passes or fails by itself."""
@@ -123,6 +136,16 @@ class Relationship(ValueTest):
     def failing(self, models: Models) -> DataFrame:
         return models[self.model].where(self.concerns()).join(models[self.parent], self.column, "left_anti")
 
+    @property
+    def models(self) -> set[str]:
+        return {self.model, self.parent}
+
+    def tally(self, models: Models) -> DataFrame:
+        """Many rows of a fact have the same key of a dimension, so these collapse before they meet the parent."""
+        counted = _count_values(models[self.model].where(self.concerns()), [self.column])
+        orphans = counted.join(models[self.parent].select(self.column), self.column, "left_anti")
+        return orphans.select(_grid_of(orphans), F.col("n_records").alias("failures"))
+
 
 @dataclass(frozen=True)
 class UniqueCombination(DataTest):
@@ -135,17 +158,6 @@ class UniqueCombination(DataTest):
         return repeated(models[self.model], self.columns)
 
 
-@dataclass(frozen=True)
-class UniqueKey(UniqueCombination):
-    """`Unique` for a key ``column`` that hashes the ``columns``, and so repeats when they do.
-
-    Counting those instead spares a fact the shuffle of its keys, which do not compress.
-    """
-
-    column: str
-    kind = "unique"
-
-
 def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of some columns that more than one row has, with their number ``n_records``."""
     return _count_values(rows, columns).where(F.col("n_records") > 1)
@@ -154,29 +166,21 @@ def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_failures(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per failed test and grid with its number of ``failures``, as a single Spark plan.
 
-    A model is scanned once for each combination of columns that must be unique, and once for all of its
-    other tests together. ``grid_id`` is null for a model without one.
+    All tests of single rows share one scan of their model. Any other test reads just its own columns.
+    ``grid_id`` is null for a model without one.
     """
-    combinations: dict[tuple[str, tuple[str, ...]], list[int]] = defaultdict(list)
-    others: dict[str, dict[int, DataTest]] = defaultdict(dict)
+    if not tests:
+        return no_rows(next(iter(models.values())).sparkSession, StructType.fromDDL(TEST_FAILURES))
+    row_tests: dict[str, dict[int, RowTest]] = defaultdict(dict)
+    offences = []
     for number, test in enumerate(tests):
-        if isinstance(test, UniqueCombination):
-            combinations[test.model, test.columns].append(number)
+        if isinstance(test, RowTest):
+            row_tests[test.model][number] = test
         else:
-            others[test.model][number] = test
-
-    offences = [
-        repeated(models[model], columns).select(
-            _grid_of(models[model]), F.explode(F.lit(numbers)).alias("test_no"), F.lit(1).alias("failures")
-        )
-        for (model, columns), numbers in combinations.items()
-    ]
-    if others:
-        notes = union_all(_notes(models[model], own) for model, own in others.items())
-        offences.append(_judge(notes, tests, models))
+            offences.append(test.tally(models).withColumn("test_no", F.lit(number)))
+    offences += [_offending_rows(models[model], own) for model, own in row_tests.items()]
     return (
         union_all(offences)
-        .where(F.col("failures") > 0)
         .groupBy("test_no", "grid_id")
         .agg(F.sum("failures").alias("failures"))
         .select(*(_label(tests, name).alias(name) for name in TEST_COLUMNS), "grid_id", "failures")
@@ -191,37 +195,12 @@ def summarise_failures(tests: Sequence[DataTest], failures: DataFrame) -> DataFr
     return per_test.agg(total.alias("failures"), (total == 0).alias("passed"))
 
 
-def _notes(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
-    """What each test has to know of a model: a ``value`` for a `ValueTest`, an empty one for a failed row."""
-    conditions, values = [], {}
-    for number, test in tests.items():
-        condition, value = (test.offends(), "") if isinstance(test, RowTest) else (test.concerns(), F.col(test.column))
-        conditions.append(condition)
-        values[str(number)] = F.when(condition, value).cast("string")
-    # As a filter, the tests let the scan skip row groups whose statistics show no offence.
-    noted = rows.where(reduce(or_, conditions)).select(_grid_of(rows), *(values[name].alias(name) for name in values))
-    if any(isinstance(test, Relationship) for test in tests.values()):
-        # The keys of its dimensions are the same for many rows of a fact, so these collapse first.
-        noted = noted.groupBy(noted.columns).count()
-    else:
-        noted = noted.withColumn("count", F.lit(1).cast("bigint"))
-    return noted.unpivot(["grid_id", "count"], list(values), "test_no", "value").where(F.col("value").isNotNull())
-
-
-def _judge(notes: DataFrame, tests: Sequence[DataTest], models: Models) -> DataFrame:
-    """Count the `_notes` per test, grid and value, and give each count its number of ``failures``."""
-    test_no = F.col("test_no").cast("int").alias("test_no")
-    counted = notes.groupBy(test_no, "grid_id", "value").agg(F.sum("count").alias("rows"))
-    parents = [
-        models[test.parent].select(F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("value"))
-        for number, test in enumerate(tests)
-        if isinstance(test, Relationship)
-    ]
-    if parents:
-        counted = counted.join(union_all(parents), ["test_no", "value"], "left_anti")
-    kind, rows = _label(tests, "test"), F.col("rows")
-    failures = F.when(kind == Unique.kind, (rows > 1).cast("int")).when(kind == AcceptedValues.kind, 1).otherwise(rows)
-    return counted.select("grid_id", "test_no", failures.alias("failures"))
+def _offending_rows(rows: DataFrame, tests: Mapping[int, RowTest]) -> DataFrame:
+    """One failure per row and test. As a filter, the tests let the scan skip row groups that hold no offence."""
+    offends = {number: test.offends() for number, test in tests.items()}
+    failed = F.array_compact(F.array(*(F.when(condition, number) for number, condition in offends.items())))
+    offenders = rows.where(reduce(or_, offends.values()))
+    return offenders.select(_grid_of(rows), F.explode(failed).alias("test_no"), F.lit(1).alias("failures"))
 
 
 def _label(tests: Sequence[DataTest], part: str) -> Column:
@@ -262,11 +241,11 @@ WAREHOUSE_TESTS: tuple[DataTest, ...] = (
     *_identifying("dim_fuel", "fuel_key", "fuel_type"),
     AcceptedValues("dim_fuel", "fuel_category", FUEL_CATEGORIES),
     *_identifying("dim_region", "region_key", "region_id"),
-    UniqueKey("fct_half_hourly_intensity", INTENSITY_GRAIN, "intensity_key"),
+    Unique("fct_half_hourly_intensity", "intensity_key"),
     *_referring("fct_half_hourly_intensity", date_key="dim_date", region_key="dim_region"),
     *_required("fct_half_hourly_intensity", "intensity_key", "period_from", "region_id"),
     UniqueCombination("fct_half_hourly_intensity", INTENSITY_GRAIN),
-    UniqueKey("fct_half_hourly_generation", GENERATION_GRAIN, "generation_key"),
+    Unique("fct_half_hourly_generation", "generation_key"),
     *_referring("fct_half_hourly_generation", date_key="dim_date", region_key="dim_region", fuel_key="dim_fuel"),
     *_required("fct_half_hourly_generation", "generation_key", "period_from", "fuel_type"),
     UniqueCombination("fct_half_hourly_generation", GENERATION_GRAIN),

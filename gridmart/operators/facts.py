@@ -7,7 +7,7 @@ hashes of columns that the facts have anyway, so computing them gives the same k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.domain import CALENDAR, DateRange
@@ -20,25 +20,26 @@ _PERIOD = ("grid_id", "period_from", "period_to", "period_date", "region_id")
 _INTENSITY = ("forecast_intensity", "actual_intensity", "intensity_index")
 
 
-def intensity_rows(national: DataFrame, regional: DataFrame) -> DataFrame:
+def intensity_rows(national: DataFrame, regional: DataFrame, tie_break: Column | None = None) -> DataFrame:
     """Every national row that has a period, repeats included, and one row per region and period."""
     columns = (*_PERIOD, *_INTENSITY)
-    return readable(national).select(*columns).unionByName(regional_readings(regional).select(*columns))
+    return readable(national).select(*columns).unionByName(regional_readings(regional, tie_break).select(*columns))
 
 
-def intensity_fact(rows: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
-    """`intensity_rows` with their own key and those of the dimensions."""
+def intensity_fact(rows: DataFrame, calendar: DateRange = CALENDAR, *carried: str) -> DataFrame:
+    """`intensity_rows` with their own key and those of the dimensions, and any ``carried`` columns."""
     return _with_date_key(rows, calendar).select(
         keys.intensity_key().alias("intensity_key"),
         "date_key",
         keys.region_key().alias("region_key"),
         *_PERIOD,
         *_INTENSITY,
+        *carried,
     )
 
 
-def generation_fact(rows: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
-    """`mix_rows` with their own key and those of the dimensions."""
+def generation_fact(rows: DataFrame, calendar: DateRange = CALENDAR, *carried: str) -> DataFrame:
+    """`mix_rows` with their own key and those of the dimensions, and any ``carried`` columns."""
     return _with_date_key(rows, calendar).select(
         keys.generation_key().alias("generation_key"),
         "date_key",
@@ -47,6 +48,7 @@ def generation_fact(rows: DataFrame, calendar: DateRange = CALENDAR) -> DataFram
         *_PERIOD,
         "fuel_type",
         "fuel_percentage",
+        *carried,
     )
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -35,16 +34,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between the actions in a block. Lineage stays, so lost blocks are computed again."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def days_in(rows: DataFrame, column: str) -> set[date]:
     """The distinct dates of a column. The calendar bounds their number, however many rows there are."""
     return {day for (day,) in rows.select(column).distinct().collect() if day is not None}
@@ -59,7 +48,7 @@ def join_lookup(
     the ``lookup_rows`` of a table of bare keys. Otherwise the keys of ``rows`` are counted, and only the hot ones are
     salted, with a hash of the row, so filters still reach the scan. ``how`` is inner, left, left_semi or left_anti.
     """
-    if _fits_broadcast(lookup, lookup_rows):
+    if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), keys, how)
     salts = _salts_of_hot_keys(rows, keys)
     if salts is None:
@@ -73,7 +62,8 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def _fits_broadcast(lookup: DataFrame, counted: int | None) -> bool:
+def fits_broadcast(lookup: DataFrame, counted: int | None = None) -> bool:
+    """Whether a table is small enough. It is measured, unless it holds bare keys that have been ``counted``."""
     if counted is not None:
         return counted <= MAX_BROADCAST_ROWS
     count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

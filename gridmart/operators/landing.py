@@ -6,6 +6,8 @@ unreadable) and the ``unreadable_body``. All work here happens within the row, w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,15 @@ from gridmart.sources.schemas import FILE_COLUMNS
 WHOLE_FILE = -1
 
 
-def parse_day_files(landed: DataFrame) -> DataFrame:
-    """Split each body into records. If an object repeats a member, the last one counts."""
+def parse_day_files(landed: DataFrame, *carried: str) -> DataFrame:
+    """Split each body into records, keeping any ``carried`` columns. Of repeated members, the last one counts."""
     landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     records = F.transform(
         array_elements("body"),
         lambda record, position: F.struct(position.alias("record_pos"), record.alias("record")),
     )
     return evaluate_once(landed, records=records).select(
-        *FILE_COLUMNS, "records", F.when(F.col("records").isNull(), F.col("body")).alias("unreadable_body")
+        *FILE_COLUMNS, *carried, "records", F.when(F.col("records").isNull(), F.col("body")).alias("unreadable_body")
     )
 
 
@@ -56,23 +58,33 @@ def payload() -> Column:
     return F.coalesce("unreadable_body", F.to_json("record"), F.lit("null"))
 
 
-def keep_requested_day(day_files: DataFrame) -> DataFrame:
-    """Each file with its fetch status and only the records whose ``from`` starts with its date.
+def keep_requested_day(landed: DataFrame) -> DataFrame:
+    """Each fetched file with its status, and the positions of the records whose ``from`` starts with its date.
 
-    The source answers with a 24-hour window that reaches into the neighbouring days, whose records are
-    dropped. Elements without a ``from`` text belong to no other file either, so they are set aside as
-    ``undated``, for validation to quarantine.
+    The source answers with a 24-hour window that reaches into the neighbouring days, whose records are not ``kept``.
+    Elements without a ``from`` text belong to no other file either, so they are noted as ``undated``, for validation
+    to quarantine. The ``body`` stays as it is: parsed JSON that is written out again does not keep every number.
     """
+
+    def positions(is_wanted: Callable[[Column], Column]) -> Column:
+        return F.filter("records", lambda item: is_wanted(_from_text(item["record"])))["record_pos"]
+
     fetched = F.array_size("records")
-    return day_files.select(
+    return parse_day_files(landed, "body").select(
         *FILE_COLUMNS,
         F.when(fetched.isNull(), "failed").when(fetched == 0, "empty").otherwise("ok").alias("status"),
         F.coalesce(fetched, F.lit(0)).cast("bigint").alias("records_fetched"),
-        F.filter("records", lambda item: ~is_stray(_from_text(item["record"]))).alias("records"),
-        F.filter("records", lambda item: _from_text(item["record"]).isNull()).alias("undated"),
-        "unreadable_body",
+        positions(lambda from_text: ~is_stray(from_text)).alias("kept"),
+        positions(F.isnull).alias("undated"),
+        "body",
     )
 
 
+def parse_kept_records(kept_files: DataFrame) -> DataFrame:
+    """The rows of `keep_requested_day` as day files that have only the kept and the undated records."""
+    wanted = F.transform(F.concat("kept", "undated"), lambda position: F.col("records")[position])
+    return parse_day_files(kept_files, "kept", "undated").withColumn("records", wanted).drop("kept", "undated")
+
+
 def _from_text(record: Column) -> Column:
     return as_string(F.try_variant_get(record, "$.from", "variant"))

@@ -7,7 +7,7 @@ column, the grid's day is rolled back in every dataset.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from gridmart.functions.periods import is_stray, leading_day
 from gridmart.operators.conform import stack_by_table
 from gridmart.operators.frames import union_all
 from gridmart.sources.schemas import POSITIONS
+from gridmart.sources.table import cluster_by
 
 COMMITTED, ROLLED_BACK = "committed", "rolled_back"
 
@@ -55,16 +56,16 @@ def rows_to_insert(staged: DataFrame) -> DataFrame:
     return _in_raw_types(under_raw_names(staged.where(~is_stray()))).withColumnRenamed("file_date", "day")
 
 
-def numbered_by_day(rows: DataFrame, dataset: Dataset, first_id: int) -> DataFrame:
-    """Give `rows_to_insert` ids from ``first_id`` on, and cluster them by day, splitting a day of any size.
+def numbered(rows: DataFrame, dataset: Dataset, first_id: int, levels: Sequence[str], n_rows: int) -> DataFrame:
+    """Give `rows_to_insert` ids from ``first_id`` on, and cluster them by the ``levels`` of their table.
 
     Each task numbers its rows by itself, so ids have holes. They ascend in document order if the rows know
     their place in the document, and else in the order of the files that the rows are read from.
     """
     new_id = F.monotonically_increasing_id() + first_id
     if not set(POSITIONS[dataset]) <= set(rows.columns):
-        return rows.withColumn("id", new_id).hint("rebalance", "day")
-    order = ["day", "grid_id", *POSITIONS[dataset]]
+        return cluster_by(rows.withColumn("id", new_id), levels, n_rows)
+    order = [*levels, "grid_id", *POSITIONS[dataset]]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", new_id)
 
 

@@ -50,12 +50,13 @@ def national_readings(national: DataFrame, days: DateRange = ALL_DAYS) -> DataFr
     return with_period_date(readings).withColumn("region_id", F.lit(NATIONAL_REGION_ID).cast("bigint"))
 
 
-def regional_readings(regional: DataFrame) -> DataFrame:
+def regional_readings(regional: DataFrame, tie_break: Column | None = None) -> DataFrame:
     """The intensity of each region and period, which all of its fuel rows repeat.
 
-    It is taken from the first row by fuel type, and of several such rows from the one loaded last.
+    It is taken from the first row by fuel type, and of several such rows from the one loaded last or, for
+    rows without ids, the one with the least ``tie_break``.
     """
-    rows = regional.withColumn("place", F.struct("fuel_type", F.bitwise_not("id")))
+    rows = regional.withColumn("place", F.struct("fuel_type", F.bitwise_not("id") if tie_break is None else tie_break))
     values = ("to_text", "forecast_intensity", "intensity_index")
     first = rows.groupBy(*UNPARSED_READING).agg(*(F.min_by(name, "place").alias(name) for name in values))
     return readable(first).withColumn("actual_intensity", F.lit(None).cast("int"))

@@ -23,13 +23,12 @@ _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NAME_OR_STRING_OR_NUMBER = rf'("{_REST_OF_STRING}:)|("){_REST_OF_STRING}|[-\d][-+.\dEe]*+'
 
 
-def member_paths(day_files: DataFrame) -> DataFrame:
+def member_paths(day_files: DataFrame, scratch: Scratch) -> DataFrame:
     """Per dataset, path and JSON type: how many values and files have it, and from when to when.
 
     Most records of a file differ only in their values, so one of each shape is opened, level by level, and
     stands for the others. Whatever lies deeper than one pass reaches is carried into another, without limit.
     """
-    scratch = Scratch(day_files.sparkSession)
     top = F.array(_value(F.lit("$"), F.col("record")))
     values = _one_record_per_shape(day_files).select(*_FILE, "copies", F.inline(top))
     passes = []

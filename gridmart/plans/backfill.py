@@ -3,53 +3,40 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.domain import DEFAULT_BACKFILL, DateRange
 from gridmart.operators.backfill import window_of
-from gridmart.operators.landing import parse_day_files
 from gridmart.plans import intake
 from gridmart.plans.load import load_staged_zone
 from gridmart.plans.store import Store
+from gridmart.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
-# Consecutive windows share a pass while they hold no more files than this together.
-FILES_PER_PASS = 100_000
 
+def backfill(store: Store, landed: DataFrame, days: DateRange = DEFAULT_BACKFILL) -> DataFrame:
+    """Land, validate, stage and load every window of the range; report per raw table, grid and window.
 
-def backfill(
-    store: Store, landed: DataFrame, days: DateRange = DEFAULT_BACKFILL, files_per_pass: int = FILES_PER_PASS
-) -> DataFrame:
-    """Validate, stage and load every window of the range; report per raw table, grid and window.
-
-    Windows bound the size of a pass and the work that a stop can lose. Sparse ones share a pass, since each
-    has a fixed cost. A pass is committed with a token of its days and a digest of its files, so a second
-    run skips the passes that are done, and repeats one only if a file of it has been fetched since.
+    Each window is committed by itself, with a token of its days and a digest of its files. So a stop loses at most
+    one window, and a second run repeats a window only if a file of it has been fetched since. Grids and datasets
+    that ``landed`` has no file for stay as they are, in every zone and in the raw tables.
     """
     days = DateRange(days.first or DEFAULT_BACKFILL.first, days.last or DEFAULT_BACKFILL.last)
     zones, raw_tables = store.zones, store.raw_tables
-    windows = (
-        landed.where(days.covers("file_date"))
-        .groupBy(*_window_bounds(days))
-        .agg(F.count("*").alias("files"), F.bit_xor(F.xxhash64("file_id", "fetched_at")).alias("digest"))
-        .collect()
-    )
+    by_window = landed.where(days.covers("file_date")).groupBy(*_window_bounds(days))
     loads = []
-    for together in _passes(sorted(windows), files_per_pass):
-        span = DateRange(together[0].window_start, together[-1].window_end)
-        digest = sha256(repr([window.digest for window in together]).encode()).hexdigest()[:16]
-        token = (f"backfill of {span}", digest)
+    for first, last, digest in sorted(by_window.agg(F.bit_xor(F.xxhash64("file_id", "fetched_at"))).collect()):
+        window = DateRange(first, last)
+        token = (f"backfill of {window}", str(digest))
         load = raw_tables.find(token)
-        logger.info("Backfill of %s: %s", span, "already loaded" if load else "starting")
+        logger.info("Backfill of %s: %s", window, "already loaded" if load else "starting")
         if not load:
-            intake.validate(zones, parse_day_files(landed), span)
-            intake.stage(zones, span, keep_strays=False)
-            load = load_staged_zone(zones, raw_tables, span, token)
+            with Scratch(store.spark) as scratch:
+                files = intake.take_in(zones, landed, window, scratch)
+                load = load_staged_zone(zones, raw_tables, window, files, token)
         loads.append(load)
 
     return (
@@ -65,14 +52,3 @@ def backfill(
 def _window_bounds(days: DateRange) -> list[Column]:
     window = window_of(F.col("file_date"), F.lit(days.first), F.lit(days.last))
     return [window[name].alias(name) for name in ("window_start", "window_end")]
-
-
-def _passes(windows: Sequence[Row], files_per_pass: int) -> Iterator[list[Row]]:
-    together: list[Row] = []
-    for window in windows:
-        if together and sum(other.files for other in together) + window.files > files_per_pass:
-            yield together
-            together = []
-        together.append(window)
-    if together:
-        yield together

@@ -1,4 +1,4 @@
-"""The lake: staged files published as they are, and a daily mart that is built from them alone."""
+"""The lake: staged files published as they are, and daily marts that are built from them alone."""
 
 from __future__ import annotations
 
@@ -7,18 +7,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.domain import DATASETS, INTENSITY, Dataset
-from gridmart.operators.compare import compare_intensity_marts, equivalence_by_grid
+from gridmart.domain import DATASETS, INDEX_LABELS, INTENSITY, Dataset
+from gridmart.operators.compare import compare_intensity_marts, compare_marts, equivalence_by_grid
 from gridmart.operators.conform import conform, readable
+from gridmart.operators.facts import intensity_rows
 from gridmart.operators.frames import union_all
 from gridmart.operators.loading import under_raw_names, value_sums
 from gridmart.operators.marts import daily_intensity, national_daily_intensity, staged_readings
+from gridmart.operators.readings import mix_rows
+from gridmart.operators.subsets import FileSet
+from gridmart.plans.candidate import MART_OF_FACT
+from gridmart.plans.holds import GENERATION_FACT, INTENSITY_FACT, MARTS, PARENTS
 from gridmart.session import run_together
 from gridmart.sources import schemas
-from gridmart.sources.table import Table
+from gridmart.sources.table import Table, cluster_by
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +50,16 @@ class Lake:
         path = f"{self.root}/curated/mart_daily_intensity"
         return Table(self.spark, path, schemas.LAKE_DAILY_INTENSITY, ("period_date",))
 
+    def mart(self, name: str) -> Table:
+        """One of the warehouse's marts for all regions, in the wider number types of staged files."""
+        schema = schemas.MODELS[name].replace(" int,", " bigint,").replace(" float,", " double,")
+        return Table(self.spark, f"{self.root}/curated/all_regions/{name}", schema, ("period_date",))
+
+    @property
+    def comparison(self) -> Table:
+        """The last comparison of all three marts with the warehouse's, row by row."""
+        return Table(self.spark, f"{self.root}/reports/mart_comparison", schemas.MART_COMPARISON)
+
     @property
     def equivalence(self) -> Table:
         """The last comparison with the warehouse."""
@@ -52,14 +67,28 @@ class Lake:
 
 
 def publish(lake: Lake, staged: Mapping[Dataset, DataFrame]) -> None:
-    """Copy the staged rows of one or more datasets unchanged. Their days are replaced and others kept.
+    """Copy the staged rows of one or more datasets unchanged. Each staged file replaces its grid's day.
 
     If any of the datasets has no rows, nothing is published and `NothingStagedError` is raised.
     """
     is_empty = run_together(lake.spark, [rows.isEmpty for rows in staged.values()])
     if missing := [dataset.name for dataset, empty in zip(staged, is_empty) if empty]:
         raise NothingStagedError(f"No staged rows for {', '.join(missing)}")
-    run_together(lake.spark, [partial(lake.raw(dataset).replace_days, rows) for dataset, rows in staged.items()])
+    copy_files(lake, staged)
+
+
+def copy_files(lake: Lake, staged: Mapping[Dataset, DataFrame]) -> None:
+    """`publish` for a caller to whom a dataset without rows is no error."""
+
+    def copy(dataset: Dataset) -> None:
+        table, rows = lake.raw(dataset), staged[dataset]
+        if table.exists():
+            files = rows.select("grid_id", F.lit(dataset.name).alias("dataset"), "file_date").distinct()
+            FileSet.of(files).replace_in(table, rows, dataset)
+        else:
+            table.overwrite(rows)
+
+    run_together(lake.spark, [partial(copy, dataset) for dataset in staged])
 
 
 def inventory(lake: Lake) -> DataFrame:
@@ -83,11 +112,27 @@ def curate_daily_intensity(lake: Lake) -> int:
     published = lake.raw(INTENSITY)
     if not published.exists():
         raise NothingStagedError(f"Nothing has been published to {published.path}")
-    written = Observation()
-    mart = national_daily_intensity(staged_readings(published.read())).hint("rebalance", "period_date")
-    lake.daily_intensity.overwrite(mart.observe(written, F.count("*").alias("rows")), clustered=True)
-    logger.info("Wrote %d rows to %s", written.get["rows"], lake.daily_intensity.path)
-    return written.get["rows"]
+    return _write_mart(lake.daily_intensity, national_daily_intensity(staged_readings(published.read())))
+
+
+def curate_marts(lake: Lake) -> dict[str, int]:
+    """Rebuild all three marts, for every region, from the lake's files alone; return the rows written to each.
+
+    Staged rows have no id, so of a region's equal rows the one with the greatest forecast and last label counts.
+    """
+    unknown = {"id": F.lit(None), "loaded_at": F.lit(None)}
+    rows = {dataset: under_raw_names(lake.raw(dataset).read()).withColumns(unknown) for dataset in DATASETS}
+    label_no = F.array_position(F.lit(sorted(INDEX_LABELS)), F.col("intensity_index"))
+    made = _marts_of(rows, tie_break=F.struct(F.bitwise_not("forecast_intensity"), -label_no))
+    return dict(zip(made, run_together(lake.spark, [partial(_write_mart, lake.mart(one), made[one]) for one in made])))
+
+
+def verify_marts(lake: Lake, raw: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Compare the curated marts with those of the raw tables, holding nothing back; write and return the report."""
+    warehouse = _marts_of(raw)
+    compared = union_all(compare_marts(name, warehouse[name], lake.mart(name).read()) for name in MARTS)
+    lake.comparison.overwrite(compared, clustered=True)
+    return lake.comparison.read()
 
 
 def compare_versions(raw_national: DataFrame, staged_national: DataFrame) -> DataFrame:
@@ -100,3 +145,20 @@ def verify_equivalence(lake: Lake, raw_national: DataFrame, staged_national: Dat
     """Write and return the report on whether both ways agree, per grid."""
     lake.equivalence.overwrite(equivalence_by_grid(compare_versions(raw_national, staged_national)), clustered=True)
     return lake.equivalence.read()
+
+
+def _marts_of(raw: Mapping[Dataset, DataFrame], tie_break: Column | None = None) -> dict[str, DataFrame]:
+    national, generation, regional = (conform(raw[dataset], dataset) for dataset in DATASETS)
+    facts = {
+        INTENSITY_FACT: intensity_rows(national, regional, tie_break),
+        GENERATION_FACT: mix_rows(generation, regional),
+    }
+    return {name: make(facts[PARENTS[name][0]]) for name, make in MART_OF_FACT.items()}
+
+
+def _write_mart(table: Table, rows: DataFrame) -> int:
+    written = Observation()
+    table.overwrite(cluster_by(rows, table.partition_by).observe(written, F.count("*").alias("rows")), clustered=True)
+    count = written.get.get("rows", 0)
+    logger.info("Wrote %d rows to %s", count, table.path)
+    return count

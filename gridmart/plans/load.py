@@ -1,31 +1,36 @@
 """Loads staged files into the three raw tables, all or nothing.
 
 Parquet has no transactions, and a day's folder also holds rows of other grids that exist nowhere else. So a
-load never changes a file. It writes the days that it changes into folders of its own, and then commits by
-creating one small record that says which folders now make up each day of the three tables. A load that
-stops before that has changed nothing, and readers never see part of one.
+load never changes a file. It writes what it changes into folders of its own, and then commits by creating
+one small record that says which folders now make up the three tables. A load that stops before that has
+changed nothing, and readers never see part of one.
+
+A large day is stored in buckets of grids, and a load rewrites only the buckets that lose rows.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
-from collections.abc import Container, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.domain import ALL_DAYS, DATASETS, Dataset, DateRange
+from gridmart.functions.keys import grid_bucket
+from gridmart.operators.conform import stack_by_table
 from gridmart.operators.frames import days_in, join_lookup, union_all
-from gridmart.operators.loading import ROLLED_BACK, numbered_by_day, plan_load, rows_to_insert, with_day
+from gridmart.operators.loading import ROLLED_BACK, numbered, plan_load, rows_to_insert, with_day
+from gridmart.operators.subsets import FileSet
 from gridmart.session import run_together
 from gridmart.sources import files, schemas
-from gridmart.sources.table import Table, day_of_folder
+from gridmart.sources.table import Table, cluster_by, day_of_folder
 from gridmart.sources.zones import Zones
 
 logger = logging.getLogger(__name__)
@@ -33,8 +38,12 @@ logger = logging.getLogger(__name__)
 # What a load is for, and which version of it: a backfill window and its files, or a stream and its batch.
 Token = tuple[str, str]
 
-# A day that many small loads have added to is written anew as one folder.
+# A day's bucket that many small loads have added to is written anew as one folder.
 MAX_FOLDERS_PER_DAY = 16
+# A day has one bucket for so many rows, which is about what reloading one grid's day has to rewrite.
+ROWS_PER_BUCKET = 2_000_000
+
+_LEVELS = ("bucket", "day")
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,10 @@ class Load:
 
 @dataclass(frozen=True)
 class _Change:
-    """What a load does to one table. Days that lose rows or are crowded are ``rewritten``; others gain a folder."""
+    """What a load does to one table. The folders of buckets that lose rows or are crowded are ``rewritten``."""
 
-    rewritten: set[date]
+    rewritten: list[str]
+    rows_by_day: Counter[date]
     replacing_files: int
     rolled_back_files: int
     rows_inserted: int
@@ -75,7 +85,13 @@ class RawTables:
     ) -> dict[Dataset, DataFrame]:
         """The tables, or some days of them, as the last load left them."""
         last = self.last_load()
-        return {dataset: self._read(dataset, last, days) for dataset in datasets}
+        return {dataset: self._read(dataset, last, days).drop("bucket") for dataset in datasets}
+
+    def locations(self) -> dict[Dataset, str | None]:
+        """For each table a glob pattern of the folders that it now consists of; None if it is empty."""
+        folders = {dataset: ",".join(self.last_load().folders.get(dataset.raw_table, ())) for dataset in DATASETS}
+        roots = {dataset: files.escape_glob(self._table(dataset).path) for dataset in DATASETS}
+        return {dataset: f"{roots[dataset]}/{{{own}}}" if own else None for dataset, own in folders.items()}
 
     def last_load(self) -> Load:
         """The latest record, or that of empty tables."""
@@ -106,11 +122,14 @@ class RawTables:
         if self.last_load().number:
             raise FileExistsError(f"The raw tables in {self.root} are already in use")
         load = self._begin()
-        contents = {
-            dataset: with_day(rows).withColumn("load_no", F.lit(load.number)).hint("rebalance", "day")
-            for dataset, rows in existing.items()
-        }
-        return self._commit(load, contents, rewritten={})
+
+        def laid_out(raw: DataFrame) -> DataFrame:
+            rows = with_day(raw).withColumn("load_no", F.lit(load.number))
+            rows_by_day = Counter(dict(rows.groupBy("day").count().collect()))
+            return cluster_by(_with_bucket(rows, rows_by_day), _LEVELS, rows_by_day.total())
+
+        contents = run_together(self.spark, [partial(laid_out, rows) for rows in existing.values()])
+        return self._commit(load, dict(zip(existing, contents)), rewritten={})
 
     def load(
         self,
@@ -119,17 +138,27 @@ class RawTables:
         *,
         listed_files: DataFrame | None = None,
         token: Token | None = None,
+        warn_of_gaps: bool = True,
     ) -> Load:
         """Let each staged file of the range replace its grid's day. Loading twice gives the same readings.
 
         ``listed_files`` names all staged files by dataset, grid and date, so that one without rows also
         counts. A ``token`` is committed with the rows, so that a job that is restarted can `find` the load.
+        A dataset and day of the range for which nothing is staged stays as it is, with a warning.
         """
         load = self._begin()
         in_range = days.covers("file_date")
         staged = {dataset: rows.where(in_range) for dataset, rows in staged.items()}
-        log = self._write_log(load, staged, None if listed_files is None else listed_files.where(in_range))
-        changes = _changes_in(log, load)
+        listed = None if listed_files is None else listed_files.where(in_range)
+        dated = union_all(rows.select("file_date") for rows in staged.values()) if listed is None else listed
+        staged_days = days_in(dated, "file_date") if load.folders else ()
+        stored = {dataset: self._read(dataset, load, staged_days) for dataset in staged}
+
+        plan_load(staged, stored, listed).write.parquet(f"{self.root}/logs/{load.attempt}")
+        log = self.log(load)
+        totals, buckets = run_together(self.spark, [_day_totals(log).collect, _bucket_totals(stored, log).collect])
+        changes = {dataset: _change_of(dataset, totals, buckets, load) for dataset in staged}
+        _report(totals, days, staged if warn_of_gaps else ())
 
         stamps = {
             "loaded_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
@@ -139,11 +168,12 @@ class RawTables:
         for dataset, change in changes.items():
             if change.rewritten or change.rows_inserted:
                 own = log.where(F.col("raw_table") == dataset.raw_table)
-                offered, stored = rows_to_insert(staged[dataset]), self._read(dataset, load, change.rewritten)
+                offered = _with_bucket(rows_to_insert(staged[dataset]), change.rows_by_day)
+                earlier = _with_bucket(self._read_folders(dataset, change.rewritten), change.rows_by_day)
                 inserted = _without(offered, own.where(F.col("status") == ROLLED_BACK), change.rolled_back_files)
-                survivors = _without(stored, own.where(F.col("rows_deleted") > 0), change.replacing_files)
-                new_rows = numbered_by_day(inserted, dataset, load.last_id + 1).withColumns(stamps)
-                contents[dataset] = survivors.unionByName(new_rows.select(survivors.columns))
+                survivors = _without(earlier, own.where(F.col("rows_deleted") > 0), change.replacing_files)
+                new_rows = numbered(inserted, dataset, load.last_id + 1, _LEVELS, change.rows_inserted)
+                contents[dataset] = survivors.unionByName(new_rows.withColumns(stamps).select(survivors.columns))
 
         tokens = load.tokens | ({token[0]: (token[1], load.number)} if token else {})
         load = replace(load, tokens=tokens, rolled_back_files=sum(one.rolled_back_files for one in changes.values()))
@@ -154,17 +184,10 @@ class RawTables:
         number = last.number + 1
         return replace(last, number=number, attempt=f"load={number:06d}-{uuid4().hex[:12]}", rolled_back_files=0)
 
-    def _write_log(self, load: Load, staged: Mapping[Dataset, DataFrame], listed: DataFrame | None) -> DataFrame:
-        dated = union_all(rows.select("file_date") for rows in staged.values()) if listed is None else listed
-        staged_days = days_in(dated, "file_date") if load.folders else ()
-        stored = {dataset: self._read(dataset, load, staged_days) for dataset in staged}
-        plan_load(staged, stored, listed).write.parquet(f"{self.root}/logs/{load.attempt}")
-        return self.log(load)
-
     def _commit(
-        self, load: Load, contents: Mapping[Dataset, DataFrame], rewritten: Mapping[Dataset, set[date]]
+        self, load: Load, contents: Mapping[Dataset, DataFrame], rewritten: Mapping[Dataset, list[str]]
     ) -> Load:
-        """Write rows that are clustered by day, then the record that adds them and retires the rewritten days."""
+        """Write clustered rows, then the record that adds them and retires the rewritten folders."""
 
         def write(dataset: Dataset) -> int:
             ids = Observation()
@@ -175,8 +198,8 @@ class RawTables:
         last_ids = run_together(self.spark, [partial(write, dataset) for dataset in contents])
         folders = dict(load.folders)
         for dataset in contents:
-            earlier, retired = folders.get(dataset.raw_table, ()), rewritten.get(dataset, ())
-            kept = [folder for folder in earlier if day_of_folder(folder) not in retired]
+            earlier, retired = folders.get(dataset.raw_table, ()), set(rewritten.get(dataset, ()))
+            kept = [folder for folder in earlier if folder not in retired]
             folders[dataset.raw_table] = kept + self._stored_folders(dataset, load.attempt)
         load = replace(load, last_id=max([load.last_id, *last_ids]), folders=folders)
         files.create_text(self.spark, self._record(load.number), json.dumps(asdict(load), indent=1))
@@ -184,55 +207,88 @@ class RawTables:
 
     def _read(self, dataset: Dataset, load: Load, days: Container[date]) -> DataFrame:
         """Rows whose ``from_date`` starts with no date lie in the folder of day null, which only all days include."""
-        table, folders = self._table(dataset), load.folders.get(dataset.raw_table, ())
+        folders = load.folders.get(dataset.raw_table, ())
         if days != ALL_DAYS:
             folders = [folder for folder in folders if (day := day_of_folder(folder)) and day in days]
+        return self._read_folders(dataset, folders)
+
+    def _read_folders(self, dataset: Dataset, folders: Sequence[str]) -> DataFrame:
+        table = self._table(dataset)
         return table.read_folders([f"{table.path}/{folder}" for folder in folders])
 
     def _table(self, dataset: Dataset) -> Table:
-        schema = f"{schemas.RAW[dataset]}, load_no int, day date"
-        return Table(self.spark, f"{self.root}/{dataset.raw_table}", schema, ("day",))
+        schema = f"{schemas.RAW[dataset]}, load_no int, bucket int, day date"
+        return Table(self.spark, f"{self.root}/{dataset.raw_table}", schema, _LEVELS)
 
     def _stored_folders(self, dataset: Dataset, attempt: str) -> list[str]:
-        paths = files.find(self.spark, self._table(dataset).path, f"{attempt}/day=*")
-        return ["/".join(path.split("/")[-2:]) for path in paths]
+        paths = files.find(self.spark, self._table(dataset).path, f"{attempt}/bucket=*/day=*")
+        return ["/".join(path.split("/")[-3:]) for path in paths]
 
     def _record(self, number: int) -> str:
         return f"{self.root}/loads/{number:09d}.json"
 
 
 def load_staged_zone(
-    zones: Zones, raw_tables: RawTables, days: DateRange = ALL_DAYS, token: Token | None = None
+    zones: Zones,
+    raw_tables: RawTables,
+    days: DateRange = ALL_DAYS,
+    chosen: FileSet | None = None,
+    token: Token | None = None,
 ) -> Load:
-    """Load a range of days from the staged zone."""
-    staged = {dataset: zones.staged(dataset).read(days) for dataset in DATASETS}
-    return raw_tables.load(staged, days, listed_files=zones.staged_files.read(days), token=token)
-
-
-def _changes_in(log: DataFrame, load: Load) -> dict[Dataset, _Change]:
-    """Sum up a load's log, which takes one row per table and day, and report what was rolled back."""
-    totals = (
-        log.groupBy("raw_table", "file_date")
-        .agg(
-            F.count_if(F.col("rows_deleted") > 0).alias("replacing"),
-            F.count_if(F.col("status") == ROLLED_BACK).alias("refused"),
-            F.sum("rows_inserted").alias("inserted"),
-        )
-        .collect()
+    """Load a range of days from the staged zone: all files, or some ``chosen`` ones."""
+    staged, listed = {dataset: zones.staged(dataset).read(days) for dataset in DATASETS}, zones.staged_files.read(days)
+    if chosen:
+        staged, listed = {dataset: chosen.only(rows, dataset) for dataset, rows in staged.items()}, chosen.only(listed)
+    return raw_tables.load(staged, days, listed_files=listed, token=token)
+
+
+def _day_totals(log: DataFrame) -> DataFrame:
+    """A load's log by table and day."""
+    return log.groupBy("raw_table", F.col("file_date").alias("day")).agg(
+        F.count_if(F.col("rows_deleted") > 0).alias("replacing"),
+        F.count_if(F.col("status") == ROLLED_BACK).alias("refused"),
+        F.sum("rows_inserted").alias("inserted"),
+        F.sum("rows_deleted").alias("deleted"),
     )
-    for day in sorted(day for day in totals if day.refused):
-        logger.error("%s %s: rolled back for %d grid(s)", day.raw_table, day.file_date, day.refused)
-    changes = {}
-    for dataset in DATASETS:
-        days = [day for day in totals if day.raw_table == dataset.raw_table]
-        folders = Counter(map(day_of_folder, load.folders.get(dataset.raw_table, ())))
-        changes[dataset] = _Change(
-            rewritten={day.file_date for day in days if day.replacing or folders[day.file_date] >= MAX_FOLDERS_PER_DAY},
-            replacing_files=sum(day.replacing for day in days),
-            rolled_back_files=sum(day.refused for day in days),
-            rows_inserted=sum(day.inserted for day in days),
-        )
-    return changes
+
+
+def _bucket_totals(stored: Mapping[Dataset, DataFrame], log: DataFrame) -> DataFrame:
+    """By table, day and bucket: the stored rows, and whether a load replaces any of them."""
+    grids = stack_by_table(stored).groupBy("raw_table", "grid_id", "day", "bucket").count()
+    logged = grids.join(log.withColumnRenamed("file_date", "day"), ["raw_table", "grid_id", "day"], "left")
+    loses_rows = (F.count_if(F.col("rows_deleted") > 0) > 0).alias("loses_rows")
+    return logged.groupBy("raw_table", "day", "bucket").agg(F.sum("count").alias("rows"), loses_rows)
+
+
+def _change_of(dataset: Dataset, totals: Sequence[Row], buckets: Sequence[Row], load: Load) -> _Change:
+    days = [total for total in totals if total.raw_table == dataset.raw_table]
+    rows_by_day = Counter({total.day: total.inserted - total.deleted for total in days})
+    folders_of, rewritten = defaultdict(list), []
+    for folder in load.folders.get(dataset.raw_table, ()):
+        folders_of[folder.split("/", 1)[1]].append(folder)
+    for stored in buckets:
+        if stored.raw_table == dataset.raw_table and stored.day in rows_by_day:
+            rows_by_day[stored.day] += stored.rows
+            folders = folders_of[f"bucket={stored.bucket}/day={stored.day}"]
+            rewritten += folders if stored.loses_rows or len(folders) >= MAX_FOLDERS_PER_DAY else []
+    sums = (sum(total[name] for total in days) for name in ("replacing", "refused", "inserted"))
+    return _Change(rewritten, rows_by_day, *sums)
+
+
+def _report(totals: Sequence[Row], days: DateRange, expected: Iterable[Dataset]) -> None:
+    for total in sorted(total for total in totals if total.refused):
+        logger.error("%s %s: rolled back for %d grid(s)", total.raw_table, total.day, total.refused)
+    for dataset in expected:
+        present = {total.day for total in totals if total.raw_table == dataset.raw_table}
+        if missing := days.lacking(present, {total.day for total in totals}):
+            logger.warning("Nothing is staged of %s for %s", dataset.name, missing)
+
+
+def _with_bucket(rows: DataFrame, rows_by_day: Mapping[date | None, int]) -> DataFrame:
+    """Loads find a grid's buckets by looking, so a day's number of buckets may change from one load to the next."""
+    large = {day: -(-count // ROWS_PER_BUCKET) for day, count in rows_by_day.items() if day and count > ROWS_PER_BUCKET}
+    by_day = F.from_json(F.lit(json.dumps({str(day): count for day, count in large.items()})), "map<string, int>")
+    return rows.withColumn("bucket", grid_bucket(F.coalesce(by_day.cast("map<date, int>")[F.col("day")], F.lit(1))))
 
 
 def _without(rows: DataFrame, logged_files: DataFrame, file_count: int) -> DataFrame:

@@ -2,56 +2,35 @@
 
 Nothing is published before every test has run. A failed test holds back the models downstream of it, and
 only for the grid at fault; a mart is also held by its own tests.
+
+Each fact is written once, to a draft folder in the warehouse. The tests read those files, and the very same files
+are then moved into place. Dimensions are switched in the same way, so a failed write leaves the earlier rows.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.domain import CALENDAR, GENERATION, INTENSITY, REGIONAL, Dataset, DateRange
-from gridmart.operators import dimensions, facts, marts
-from gridmart.operators.conform import VIEW_NAMES, conform_all, expose_views, staging_view, unreadable_rows
-from gridmart.operators.data_tests import (
-    TEST_COLUMNS,
-    WAREHOUSE_TESTS,
-    DataTest,
-    Models,
-    count_failures,
-    summarise_failures,
-)
-from gridmart.operators.frames import MAX_BROADCAST_ROWS, join_lookup, union_all
-from gridmart.operators.readings import mix_rows
+from gridmart.domain import ALL_DAYS, CALENDAR, Dataset, DateRange
+from gridmart.operators.conform import conform_all, expose_views, unreadable_rows
+from gridmart.operators.data_tests import TEST_COLUMNS, WAREHOUSE_TESTS, DataTest, summarise_failures
+from gridmart.operators.subsets import GridSplit
+from gridmart.plans.candidate import WITH_KEYS, Candidate
+from gridmart.plans.holds import DIMENSIONS, FACTS, MARTS, Verdict, blockers
 from gridmart.session import run_together
-from gridmart.sources import schemas
+from gridmart.sources import files, schemas
 from gridmart.sources.scratch import Scratch
-from gridmart.sources.table import Table
+from gridmart.sources.table import Table, cluster_by
 
 logger = logging.getLogger(__name__)
 
-DIMENSIONS = ("dim_date", "dim_fuel", "dim_region")
-FACTS = {"fct_half_hourly_intensity": facts.intensity_fact, "fct_half_hourly_generation": facts.generation_fact}
-MARTS = ("mart_daily_intensity", "mart_forecast_accuracy", "mart_daily_generation_mix")
-
-# The models whose values each model is made from.
-PARENTS = {
-    "stg_national_intensity": ("raw_national_intensity",),
-    "stg_generation": ("raw_generation",),
-    "stg_regional": ("raw_regional",),
-    "dim_fuel": ("stg_generation", "stg_regional"),
-    "dim_region": ("stg_regional",),
-    "fct_half_hourly_intensity": ("stg_national_intensity", "stg_regional", "dim_date", "dim_region"),
-    "fct_half_hourly_generation": ("stg_generation", "stg_regional", *DIMENSIONS),
-    "mart_daily_intensity": ("fct_half_hourly_intensity",),
-    "mart_forecast_accuracy": ("fct_half_hourly_intensity",),
-    "mart_daily_generation_mix": ("fct_half_hourly_generation",),
-}
-
 _ORDER = {
     "dim_date": ("full_date",),
     "dim_fuel": ("fuel_category", "fuel_type"),
@@ -83,8 +62,7 @@ class Warehouse:
     @property
     def test_failures(self) -> Table:
         """The failed tests of the last build, by grid."""
-        schema = "model string, test string, column_name string, grid_id bigint, failures bigint"
-        return Table(self.spark, f"{self.root}/audit/test_failures", schema)
+        return Table(self.spark, f"{self.root}/audit/test_failures", schemas.TEST_FAILURES)
 
     @property
     def mart_status(self) -> Table:
@@ -100,14 +78,29 @@ class Warehouse:
 
     def hold_reasons(self) -> DataFrame:
         """Each failed test of the last build or audit, once for every mart that it holds for its grid."""
-        held = F.array_compact(F.array(*(F.when(F.col("model").isin(_blockers(mart)), mart) for mart in MARTS)))
+        held = F.array_compact(F.array(*(F.when(F.col("model").isin(blockers(mart)), mart) for mart in MARTS)))
         return self.test_failures.read().select("grid_id", F.explode(held).alias("mart"), *TEST_COLUMNS, "failures")
 
-    def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR, *, clustered: bool = False) -> None:
-        """Replace a model's table. A fact gets its keys after any shuffle by day: they are most of its bytes."""
+    def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR) -> None:
+        """Replace a model's table. A fact gets its keys after the shuffle by day: they are most of its bytes."""
+        table = self.table(model)
         if model in FACTS:
-            rows = FACTS[model](rows if clustered else rows.hint("rebalance", "period_date"), calendar)
-        self.table(model).overwrite(rows, clustered=model in FACTS)
+            table.overwrite(WITH_KEYS[model](cluster_by(rows, table.partition_by), calendar), clustered=True)
+        elif model in MARTS:
+            table.overwrite(rows)
+        else:
+            with Scratch(self.spark, within=self.root) as drafts:
+                draft = replace(table, path=drafts.new_path())
+                draft.overwrite(rows)
+                self.switch(model, draft.path)
+
+    def switch(self, model: str, finished: str) -> None:
+        """Make a finished folder a model's table, and retire the earlier one."""
+        self.table(model).switch_to(finished, f"{self.root}/retired/{model}-{uuid4().hex[:12]}")
+
+    def unused_folders(self) -> list[str]:
+        """Retired tables and the drafts of builds that were killed. They may be removed once no job is running."""
+        return files.find(self.spark, self.root, "{retired/*,draft-*}")
 
     def expose(self) -> None:
         """Make the published models available to SQL under their names."""
@@ -115,47 +108,6 @@ class Warehouse:
             self.table(model).read().createOrReplaceTempView(model)
 
 
-def upstream_of(model: str) -> set[str]:
-    """All models that a model depends on, directly or not."""
-    return {ancestor for parent in PARENTS.get(model, ()) for ancestor in (parent, *upstream_of(parent))}
-
-
-def candidate_models(raw: Mapping[Dataset, DataFrame], scratch: Scratch, calendar: DateRange = CALENDAR) -> Models:
-    """Every model by name, from the raw tables to the marts, not yet published.
-
-    Whatever takes a shuffle and is read by several tests is computed once, into scratch space. The
-    generation fact is not: it is as large as the raw data and only a projection of it.
-    """
-    spark = raw[INTENSITY].sparkSession
-    conformed = conform_all(raw)
-    national, generation, regional = conformed[INTENSITY], conformed[GENERATION], conformed[REGIONAL]
-    shares = mix_rows(generation, regional)
-
-    def keep_all(models: Models) -> Models:
-        return dict(zip(models, run_together(spark, [partial(scratch.keep, rows) for rows in models.values()])))
-
-    def intensity_models() -> Models:
-        rows = scratch.keep(facts.intensity_rows(national, regional))
-        daily = {
-            "mart_daily_intensity": marts.daily_intensity(rows, calendar),
-            "mart_forecast_accuracy": marts.forecast_accuracy(rows, calendar),
-        }
-        return {"fct_half_hourly_intensity": facts.intensity_fact(rows, calendar), **keep_all(daily)}
-
-    models = {dataset.raw_table: rows for dataset, rows in raw.items()}
-    models |= {VIEW_NAMES[dataset]: staging_view(rows, dataset) for dataset, rows in conformed.items()}
-    models["dim_date"] = dimensions.date_dimension(spark, calendar)
-    models["fct_half_hourly_generation"] = facts.generation_fact(shares, calendar)
-    others = {
-        "mart_daily_generation_mix": marts.daily_generation_mix(shares, calendar),
-        "dim_fuel": dimensions.fuel_dimension(generation, regional),
-        "dim_region": dimensions.region_dimension(national, generation, regional),
-    }
-    for kept in run_together(spark, [intensity_models, partial(keep_all, others)]):
-        models |= kept
-    return models
-
-
 def audit(
     warehouse: Warehouse,
     raw: Mapping[Dataset, DataFrame],
@@ -165,8 +117,9 @@ def audit(
 ) -> DataFrame:
     """Test the models that the raw tables would give, without publishing any; write and return the report."""
     with Scratch(warehouse.spark) as scratch:
-        failures = count_failures(tests, candidate_models(raw, scratch, calendar))
-        warehouse.test_failures.overwrite(failures, clustered=True)
+        candidate = Candidate(raw, tests, calendar, scratch)
+        candidate.complete(lambda fact, rows: scratch.keep(WITH_KEYS[fact](rows, calendar)))
+        warehouse.test_failures.overwrite(candidate.failures, clustered=True)
     warehouse.test_report.overwrite(summarise_failures(tests, warehouse.test_failures.read()), clustered=True)
     return warehouse.test_report.read()
 
@@ -175,43 +128,53 @@ def build(
     warehouse: Warehouse,
     raw: Mapping[Dataset, DataFrame],
     *,
+    grids: GridSplit | None = None,
     keep_previous: bool = False,
     calendar: DateRange = CALENDAR,
     tests: Sequence[DataTest] = WAREHOUSE_TESTS,
 ) -> int:
-    """Build, test and publish the warehouse, and return the number of grids that have a mart held.
+    """Build, test and publish the warehouse for all grids or the chosen ``grids``; return how many have a mart held.
 
-    A build replaces the tables. With ``keep_previous``, a grid that is held or not in ``raw`` keeps the rows
-    that were published for it before.
+    A build replaces the tables. With ``keep_previous``, a grid that is held or not built keeps the rows that were
+    published for it before. The staging views always show all of ``raw``.
     """
     spark = warehouse.spark
-    with Scratch(spark) as scratch:
-        models = candidate_models(raw, scratch, calendar)
-        expose_views(conform_all(raw))
-        run_together(
-            spark,
-            [
-                lambda: warehouse.test_failures.overwrite(count_failures(tests, models), clustered=True),
-                lambda: warehouse.unreadable_rows.overwrite(unreadable_rows(raw)),
-            ],
-        )
+    expose_views(conform_all(raw))
+    previous = {model: warehouse.table(model).read(ALL_DAYS if keep_previous else ()) for model in schemas.MODELS}
+    with Scratch(spark) as scratch, Scratch(spark, within=warehouse.root) as drafts:
+        if grids:
+            raw = {dataset: grids.only(rows) for dataset, rows in raw.items()}
+            if grids.needs_shuffle:
+                raw = {dataset: scratch.keep(rows) for dataset, rows in raw.items()}
+        candidate, draft_of = Candidate(raw, tests, calendar, scratch), {fact: drafts.new_path() for fact in FACTS}
+        models = candidate.models
+
+        # Only tests upstream hold a fact, so its rows can be written apart by whether they will be released.
+        upstream = Verdict.of(candidate.failures, models["dim_region"], previous["dim_region"], scratch)
+
+        def write_draft(fact: str, rows: DataFrame) -> DataFrame:
+            schema = f"{schemas.MODELS[fact]}, released boolean"
+            draft = Table(spark, draft_of[fact], schema, ("released", "period_date"))
+            by_day = cluster_by(upstream.released[fact].mark(rows, "released"), ["period_date"], candidate.n_rows)
+            draft.overwrite(WITH_KEYS[fact](by_day, calendar, "released"), clustered=True)
+            return draft.read().drop("released")
+
+        quarantine = partial(warehouse.unreadable_rows.overwrite, unreadable_rows(candidate.suspects))
+        run_together(spark, [partial(candidate.complete, write_draft), quarantine])
+        warehouse.test_failures.overwrite(candidate.failures, clustered=True)
         failures = warehouse.test_failures.read()
-        verdict = _Verdict.of(failures, models["dim_region"].select("grid_id"), scratch)
-        # The generation fact is a projection. From raw tables stored by day it needs no shuffle, unless a join has one.
-        lies_by_day = "day" in raw[REGIONAL].columns and verdict.grid_count <= MAX_BROADCAST_ROWS
+        verdict = Verdict.of(failures, models["dim_region"], previous["dim_region"], scratch)
 
         def publish(model: str) -> None:
-            table = warehouse.table(model)
-            previous = table.read() if keep_previous and table.exists() else None
-            rows = verdict.release(model, models[model], previous)
-            if previous is not None and model in DIMENSIONS:
-                # Spark clears a table without partitions before writing it, so its rows are copied out first.
-                rows = scratch.keep(rows)
-            warehouse.publish(model, rows, calendar, clustered=lies_by_day and model == "fct_half_hourly_generation")
-
-        def report() -> None:
-            warehouse.test_report.overwrite(summarise_failures(tests, failures), clustered=True)
-
+            if model in FACTS:
+                released = replace(warehouse.table(model), path=f"{draft_of[model]}/released=true")
+                kept = ~upstream.released[model]
+                released.append(kept.only(previous[model]), clustered=not kept.needs_shuffle)
+                warehouse.switch(model, released.path)
+            else:
+                warehouse.publish(model, verdict.release(model, models[model], previous[model]))
+
+        report = partial(warehouse.test_report.overwrite, summarise_failures(tests, failures), clustered=True)
         run_together(spark, [report, *(partial(publish, model) for model in DIMENSIONS)])
         for layer in (FACTS, MARTS):
             run_together(spark, [partial(publish, model) for model in layer])
@@ -220,59 +183,3 @@ def build(
     if verdict.held_grids:
         logger.error("Marts are held for %d grid(s); see %s", verdict.held_grids, warehouse.test_failures.path)
     return verdict.held_grids
-
-
-@dataclass(frozen=True)
-class _Verdict:
-    """For each grid that was built, the models in which it failed a test."""
-
-    grids: DataFrame
-    grid_count: int
-    held_grids: int
-
-    @staticmethod
-    def of(failures: DataFrame, built: DataFrame, scratch: Scratch) -> _Verdict:
-        """A failure in a model that all grids share, such as the calendar, counts against each of them."""
-        shared = failures.where(F.col("grid_id").isNull()).agg(F.collect_set("model")).scalar()
-        grids = scratch.keep(
-            union_all([built, failures.where(F.col("grid_id").isNotNull())])
-            .groupBy("grid_id")
-            .agg(F.collect_set("model").alias("failed"))
-            .withColumn("failed", F.concat("failed", shared))
-        )
-        grid_count, held_grids = grids.agg(F.count("*"), F.count_if(_is_held(*MARTS))).first()
-        return _Verdict(grids, grid_count, held_grids)
-
-    def release(self, model: str, candidate: DataFrame, previous: DataFrame | None) -> DataFrame:
-        """The candidate's rows for the grids that may have them, and the previous rows for all others."""
-        if "grid_id" not in candidate.columns:
-            # Rows that other tables keep may still refer to a shared dimension's earlier rows.
-            own_key = candidate.columns[0]
-            kept = [] if previous is None else [previous.join(candidate, own_key, "left_anti")]
-            return union_all([candidate, *kept])
-        released = self.grids.where(~_is_held(model)).select("grid_id")
-        kept = [] if previous is None else [join_lookup(previous, released, ["grid_id"], "left_anti", self.grid_count)]
-        return union_all([join_lookup(candidate, released, ["grid_id"], "left_semi", self.grid_count), *kept])
-
-    def mart_status(self, models: Models) -> DataFrame:
-        entries = [F.struct(F.lit(mart).alias("mart"), _is_held(mart).alias("is_held")) for mart in MARTS]
-        decisions = self.grids.select("grid_id", F.inline(F.array(*entries)))
-        rows = [models[mart].select("grid_id", F.lit(mart).alias("mart"), F.lit(1).alias("row")) for mart in MARTS]
-        is_held = F.bool_or("is_held")
-        return (
-            union_all([decisions, *rows])
-            .groupBy("grid_id", "mart")
-            .agg(
-                F.when(is_held, "held").otherwise("published").alias("status"),
-                F.when(is_held, 0).otherwise(F.count("row")).alias("row_count"),
-            )
-        )
-
-
-def _blockers(*models: str) -> list[str]:
-    """The models in which a failed test holds back any of the given ones."""
-    return sorted({blocker for model in models for blocker in upstream_of(model)} | (set(models) & set(MARTS)))
-
-
-def _is_held(*models: str) -> Column:
-    return F.arrays_overlap("failed", F.lit(_blockers(*models)))

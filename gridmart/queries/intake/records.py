@@ -13,6 +13,7 @@ from gridmart.operators.monitoring import file_coverage
 from gridmart.operators.schema_drift import member_paths
 from gridmart.operators.validation import judge_records, valid_records, verdicts
 from gridmart.sources.inputs import read_landed_files, read_table
+from gridmart.sources.scratch import Scratch
 
 
 def validate_intensity_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def landed_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member path and JSON type that the source has sent, and from when to when."""
-    return member_paths(parse_day_files(read_landed_files(spark, data_dir)))
+    return member_paths(parse_day_files(read_landed_files(spark, data_dir)), Scratch(spark))
 
 
 def _judged(spark: SparkSession, data_dir: str, *datasets: Dataset) -> DataFrame:

@@ -7,9 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart.domain import DATASETS, INTENSITY, Dataset
-from gridmart.plans.lake import compare_versions, curate_daily_intensity, inventory, publish, verify_equivalence
+from gridmart.plans.lake import (
+    Lake,
+    compare_versions,
+    copy_files,
+    curate_daily_intensity,
+    curate_marts,
+    inventory,
+    publish,
+    verify_equivalence,
+    verify_marts,
+)
 from gridmart.plans.store import Store
-from gridmart.sources.inputs import read_staged_tables, read_table
+from gridmart.sources.inputs import read_raw_tables, read_staged_tables, read_table
 
 
 def publish_staged_to_lake(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS) -> DataFrame:
@@ -46,5 +56,13 @@ def verify_mart_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_equivalence(Store.in_scratch(spark).lake, *_both_sources(spark, data_dir))
 
 
+def lake_full_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish all staged data to a lake, curate all three marts there, and compare each row with the warehouse's."""
+    lake = Lake(spark, location) if location else Store.in_scratch(spark).lake
+    copy_files(lake, read_staged_tables(spark, data_dir))
+    curate_marts(lake)
+    return verify_marts(lake, read_raw_tables(spark, data_dir))
+
+
 def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, INTENSITY.raw_table), read_table(spark, data_dir, INTENSITY.staged_table)

@@ -10,6 +10,7 @@ from gridmart.learning import anomalies, clusters, emission_factors, forecasting
 from gridmart.operators.readings import all_readings, national_readings, period_mixes
 from gridmart.queries import conformed
 from gridmart.queries.analytics.mixes import daily_fuel_category_share
+from gridmart.sources.scratch import Scratch
 
 # By default, models are trained on the days before this one and applied from it on.
 TRAINING_CUTOFF = date(2026, 3, 29)
@@ -17,7 +18,7 @@ TRAINING_CUTOFF = date(2026, 3, 29)
 
 def cluster_daily_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of all regions, grouped into four types of generation mix."""
-    return clusters.cluster_days(daily_fuel_category_share(spark, data_dir))
+    return clusters.cluster_days(daily_fuel_category_share(spark, data_dir), Scratch(spark))
 
 
 def fit_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def fit_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_forecast_correction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The national forecasts from the cutoff on, improved by what each grid's past errors teach."""
-    return forecasting.correct_forecasts(conformed.national(spark, data_dir), cutoff)
+    return forecasting.correct_forecasts(conformed.national(spark, data_dir), cutoff, Scratch(spark))
 
 
 def learn_day_ahead_intensity(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -38,10 +39,10 @@ def learn_day_ahead_intensity(spark: SparkSession, data_dir: str, cutoff: date =
 
 def learn_index_labels(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The index label that each new reading should have, to repair missing and misspelt ones."""
-    return labels.predict_labels(conformed.national(spark, data_dir), cutoff)
+    return labels.predict_labels(conformed.national(spark, data_dir), cutoff, Scratch(spark))
 
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how implausible each region's day looks, with the main symptom."""
     national, generation, regional = conformed.by_dataset(spark, data_dir).values()
-    return anomalies.score_days(all_readings(national, regional), period_mixes(generation, regional))
+    return anomalies.score_days(all_readings(national, regional), period_mixes(generation, regional), Scratch(spark))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmart.domain import DEFAULT_BACKFILL, DateRange
-from gridmart.operators.backfill import outstanding_days, request_windows
+from gridmart.domain import ALL_DAYS, DEFAULT_BACKFILL, DateRange
+from gridmart.operators.backfill import outstanding_days, request_windows, requested_files
+from gridmart.operators.frames import join_lookup
+from gridmart.plans import intake, replay
 from gridmart.plans.backfill import backfill
+from gridmart.plans.store import Store
 from gridmart.queries import conformed
 from gridmart.queries.stores import store_with_raw_tables
 from gridmart.sources.inputs import read_landed_files, read_table
+from gridmart.sources.scratch import Scratch
 
 
 def backfill_history(spark: SparkSession, data_dir: str, days: DateRange = DEFAULT_BACKFILL) -> DataFrame:
@@ -25,3 +30,23 @@ def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_outstanding_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that a grid's requests ask for and that are not yet fully loaded."""
     return outstanding_days(read_table(spark, data_dir, "backfill_requests"), conformed.national(spark, data_dir))
+
+
+def replay_raw_zone(spark: SparkSession, data_dir: str, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Take in the files that came on time, then those that backfills ask for; rebuild raw tables from the raw zone.
+
+    Reports per file which run landed it last, what the zones held of it, and what the replay loaded.
+    """
+    store, landed = Store.in_scratch(spark), read_landed_files(spark, data_dir)
+    with Scratch(spark) as scratch:
+        requested = scratch.keep(requested_files(landed, read_table(spark, data_dir, "backfill_requests")))
+        on_time = landed.where(F.col("fetched_at").cast("date") <= F.date_add("file_date", 1))
+        for files in (on_time, join_lookup(landed, requested, ["file_id"], "left_semi")):
+            intake.take_in(store.zones, files, ALL_DAYS, scratch)
+
+        held = replay.zone_holdings(store.zones, days)
+        runs = held.join(requested.withColumn("landed_by", F.lit("backfill")), "file_id", "left")
+        columns = [*held.columns[:4], F.coalesce("landed_by", F.lit("nightly")).alias("landed_by"), *held.columns[4:]]
+        before = store.save("zone_holdings", runs.select(*columns))
+    replay.replay(store.zones, store.raw_tables, days)
+    return replay.with_loaded_totals(before, store.raw_tables, "rows_replayed")

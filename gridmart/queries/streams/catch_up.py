@@ -25,14 +25,14 @@ def stream_daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national daily intensity figures, kept up to date as readings and their revisions arrive."""
     job = DailyIntensityStream(spark, new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, INTENSITY.raw_table)).awaitTermination()
-    return job.table.read()
+    return job.table.read().drop("bucket")
 
 
 def stream_upsert_regional_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional mix with one row per period, region and fuel, upserted as rows arrive."""
     job = RegionalMixStream(spark, new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, REGIONAL.raw_table)).awaitTermination()
-    return job.table.read().drop("period_date")
+    return job.table.read().drop("period_date", "bucket")
 
 
 def stream_intensity_mix_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def stream_forecast_miss_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     """One alert per episode of three or more half hours in which the national forecast was badly off."""
     job = MissAlertStream(spark, new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, INTENSITY.raw_table)).awaitTermination()
-    return job.table.read().drop("episode_date")
+    return job.table.read().drop("episode_date", "bucket")

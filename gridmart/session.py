@@ -16,10 +16,11 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to a few days only, which needs no sort if it may keep their files open.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # A fetched file is one value of up to megabytes, and the usual 4,096 of them may not fit into one buffer.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# For jobs on the table of fetched files. A file is one value of up to megabytes, and 4,096 may not fit into a buffer.
+LANDED_FILE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
+
 LOCAL_DEFAULTS = {
     # Tasks and files are cheap on one machine, and a hot day or key is too small for a cluster's thresholds.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
@@ -45,23 +46,21 @@ _AT_START = {
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.conf.get("spark.master", "").startswith("local")
+    return spark.conf.get("spark.master", "").partition("[")[0] == "local"
+
 
+def build_session(app_name: str = "gridmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session, with the settings that the jobs are tuned for wherever it has none of its own.
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the settings that the jobs are tuned for. Whatever the session sets itself is kept."""
+    Master and sizing come from ``spark-submit`` or from ``settings``. Every job also runs in an untuned session.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
     for key, value in (DEFAULTS | LOCAL_DEFAULTS if is_local(spark) else DEFAULTS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def build_session(app_name: str = "gridmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and sizing come from ``spark-submit`` or from ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A pattern for the folders that are named after a grid.
+WHOLE_NUMBER = "{-,[0-9]}*"
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a location."""
@@ -38,6 +41,19 @@ def find(spark: SparkSession, folder: str, pattern: str, last: int | None = None
     return [found[position].getPath().toString() for position in range(len(found))[-(last or 0) :]]
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is not in use, on the same file system."""
+    (system, location), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if system.exists(target) or not system.mkdirs(target.getParent()) or not system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = resolve(spark, path)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmart.domain import ALL_DAYS, DATASETS, Dataset, DateRange
-from gridmart.session import apply_defaults
 from gridmart.sources import files, schemas
 from gridmart.sources.table import no_rows
 
@@ -19,7 +19,7 @@ _BYTES_PER_CORE = 32 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, in its declared schema."""
-    return apply_defaults(spark).read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_raw_tables(
@@ -29,6 +29,11 @@ def read_raw_tables(
     return {dataset: read_table(spark, data_dir, dataset.raw_table) for dataset in datasets}
 
 
+def raw_locations(data_dir: str) -> dict[Dataset, str]:
+    """Where `read_raw_tables` finds each table."""
+    return {dataset: f"{data_dir}/{dataset.raw_table}.parquet" for dataset in DATASETS}
+
+
 def read_staged_tables(
     spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS
 ) -> dict[Dataset, DataFrame]:
@@ -52,7 +57,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     By default a batch gives every core a few splits, so a long backlog is worked off in steps.
     """
     batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * 16 * _BYTES_PER_CORE
-    reader = apply_defaults(spark).readStream.schema(schemas.INPUT_TABLES[name])
+    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
     # A plain path has to be a folder; a pattern may match a single file as well.
     pattern = f"{files.escape_glob(data_dir)}/{{{name}.parquet}}"
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
@@ -64,30 +69,38 @@ def read_day_files(
     """JSON files at ``<root>/<grid id>/<dataset>/<yyyy-MM-dd>.json``, as a table of fetched day files.
 
     For the folder of a single grid, which lacks the first level, pass its ``grid_id``. Files of other
-    days are listed but not opened, and Spark treats a file of no bytes as missing.
+    days are listed but not opened, and a file of no bytes has the empty body and no time of fetching.
     """
     names = ",".join(dataset.name for dataset in DATASETS)
-    folders = f"{files.escape_glob(root)}/{'[0-9]*/' if grid_id is None else ''}{{{names}}}"
+    folders = f"{files.escape_glob(root)}/{f'{files.WHOLE_NUMBER}/' if grid_id is None else ''}{{{names}}}"
     is_closed = days.first is not None and days.last is not None
     stems = f"{{{','.join(map(str, days.days()))}}}" if is_closed else "????-??-??"
-    system, location = files.resolve(spark, folders)
-    if not system.globStatus(location):
+    if not files.matches_any(spark, folders):
         return no_rows(spark, StructType.fromDDL(schemas.LANDED_FILES))
 
-    found = spark.read.text(folders, wholetext=True, pathGlobFilter=f"{stems}.json")
-    levels = F.split("_metadata.file_path", "/")
+    found = _whole_files(spark, folders, f"{stems}.json")
+    levels = F.split("place", "/")
     grid = F.element_at(levels, -3) if grid_id is None else F.lit(grid_id)
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    modified = F.col("modificationTime").cast("timestamp_ntz")
     landed = found.select(
         grid.cast("bigint").alias("grid_id"),
         F.element_at(levels, -2).alias("dataset"),
         F.element_at(levels, -1).substr(1, 10).try_cast("date").alias("file_date"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
-        F.col("value").alias("body"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
     ).where(F.col("file_date").isNotNull() & days.covers("file_date"))
     return landed.select(F.xxhash64("grid_id", "dataset", "file_date").alias("file_id"), "*")
 
 
+def _whole_files(spark: SparkSession, folders: str, names: str) -> DataFrame:
+    """Each file's last three path levels as ``place``. Spark lists files of no bytes, but leaves them out of a scan."""
+    scan = spark.read.format("binaryFile").load(folders, pathGlobFilter=names)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    place = F.substring_index("path", "/", -3).alias("place")
+    empty = listed.select(place).join(scan.select(place), "place", "left_anti")
+    return scan.select(place, "modificationTime", "content").unionByName(empty, allowMissingColumns=True)
+
+
 def _spread_if_small(landed: DataFrame, data_dir: str) -> DataFrame:
     """JSON compresses so well that a few splits are a lot of parsing, so they are dealt out to all cores.
 

@@ -12,10 +12,7 @@ BACKFILL_REQUESTS = (
     "request_id bigint, grid_id bigint, from_date date, to_date date, requested_at timestamp_ntz"
 )
 
-_ELEMENTS = "array<struct<record_pos int, record variant>>"
-RAW_ZONE = (
-    f"{FILE}, status string, records_fetched bigint, records {_ELEMENTS}, undated {_ELEMENTS}, unreadable_body string"
-)
+RAW_ZONE = f"{FILE}, status string, records_fetched bigint, kept array<int>, undated array<int>, body string"
 REJECTS = (
     "file_id bigint, record_pos int, grid_id bigint, dataset string, file_date date, "
     "reason string, payload string"
@@ -126,3 +123,12 @@ MART_EQUIVALENCE = (
     "grid_id bigint, window_from date, window_to date, equal_days bigint, differing_days bigint, "
     "only_warehouse bigint, only_lake bigint, is_equivalent boolean"
 )
+MART_COMPARISON = (
+    f"mart string, {_REGION_DAY}, fuel_type string, status string, lake_periods bigint, warehouse_periods bigint, "
+    "lake_value double, warehouse_value double"
+)
+IMPORT_REPORT = (
+    "grid_id bigint, dataset string, file_date date, status string, row_count bigint, stray_rows bigint, "
+    "forecast_sum bigint, actual_sum bigint, perc_sum double"
+)
+TEST_FAILURES = "model string, test string, column_name string, grid_id bigint, failures bigint"

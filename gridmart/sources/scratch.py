@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +26,21 @@ class Scratch:
     """A folder of intermediate tables that belongs to one run.
 
     As a context manager it removes the folder on leaving. Without ``with`` the folder stays, which a
-    DataFrame that is handed back to the caller needs.
+    DataFrame that is handed back to the caller needs. It lies in the checkpoint folder, or ``within`` another.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, within: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{within}/draft-{uuid4().hex}" if within else new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid4().hex}"
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute rows once and read them back: lineage is cut, and the planner knows their true size."""
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        path = self.new_path()
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

@@ -1,68 +1,166 @@
 """Reads staged Parquet that another tool wrote with inferred types.
 
 pandas stores an integer column as doubles in every file where it holds a null. Spark refuses to read
-such files together, with or without a schema. So the files are sorted by the schema in their footers,
+such files together, with or without a schema. So executors sort the files by the schema in their footers,
 and each kind is scanned on its own and cast to the declared schema.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Iterator
+from datetime import date
+from functools import cache
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from gridmart.domain import ALL_DAYS, Dataset, DateRange
 from gridmart.functions.numbers import nan_as_null
 from gridmart.operators.frames import union_all
-from gridmart.sources import schemas
-from gridmart.sources.table import Table, no_rows
+from gridmart.sources import files, schemas
+from gridmart.sources.table import Table, day_of_folder, no_rows
 
+logger = logging.getLogger(__name__)
 
-def read_staged_files(spark: SparkSession, path: str, dataset: Dataset, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The rows in ``<path>/file_date=<day>/`` for the requested days, in the dataset's staged schema.
+_DAY_FILES = "????-??-??.parquet"
 
-    Days without files are skipped, and files of other days are not opened.
+
+class StagedFiles(NamedTuple):
+    """``grid_id, file_date`` of each file, also of one without rows; and the rows, each with its ``row_index``."""
+
+    files: DataFrame
+    rows: DataFrame
+
+
+def read_staged_files(
+    spark: SparkSession, path: str, dataset: Dataset, days: DateRange = ALL_DAYS, grid_id: int | None = None
+) -> DataFrame:
+    """The rows in ``<path>/file_date=<day>/`` and ``<path>/<day>.parquet``, in the dataset's staged schema.
+
+    Files without a column for the grid need a ``grid_id``; of other files, it picks that grid's rows. Days without
+    files are skipped with a warning, and files of days that are not asked for are not opened.
     """
     declared = StructType.fromDDL(schemas.STAGED[dataset])
     folders = Table(spark, path, declared, ("file_date",)).partitions(days)
-    scans = [no_rows(spark, declared)]
-    for paths in _files_by_schema(spark, folders) if folders else ():
-        stored = spark.read.option("basePath", path).parquet(*paths)
-        scans.append(stored.select(*(_as_declared(stored, column) for column in declared)))
-    return union_all(scans)
+    paths = [files.escape_glob(found) for found in folders + files.find(spark, path, _DAY_FILES)]
+    grid = None if grid_id is None else F.lit(grid_id)
+    rows, found_days = _read(_list(spark, paths, "*", days), dataset, grid)
+    if missing := days.lacking(found_days):
+        logger.warning("No staged %s files in %s for %s", dataset.name, path, missing)
+    return (rows if grid_id is None else rows.where(F.col("grid_id") == grid_id)).drop("row_index")
 
 
-def _as_declared(stored: DataFrame, column: StructField) -> Column:
-    name = schemas.STAGED_FILE_NAMES.get(column.name, column.name)
-    value = F.col(f"`{name}`")
-    if isinstance(column.dataType, IntegralType) and isinstance(stored.schema[name].dataType, FractionalType):
-        value = nan_as_null(value)
-    return value.cast(column.dataType).alias(column.name)
+def read_grid_folders(
+    spark: SparkSession, root: str, dataset: Dataset, days: DateRange = ALL_DAYS, grid_id: int | None = None
+) -> StagedFiles:
+    """The files ``<root>/<grid id>/<dataset>/<day>.parquet``. With a ``grid_id``, ``root`` is that grid's folder."""
+    pattern = f"{files.escape_glob(root)}/{f'{files.WHOLE_NUMBER}/' if grid_id is None else ''}{dataset.name}"
+    grid = (F.element_at(F.split("uri", "/"), -3) if grid_id is None else F.lit(grid_id)).cast("bigint")
+    listing = _list(spark, [pattern] if files.matches_any(spark, pattern) else [], _DAY_FILES, days)
+    rows, _ = _read(listing, dataset, grid)
+    return StagedFiles(listing.select(grid.alias("grid_id"), "file_date"), rows)
 
 
-def _files_by_schema(spark: SparkSession, folders: list[str]) -> list[list[str]]:
-    """Executors read the footers. Only file names come back, as they do for the planning of any scan."""
+def _list(spark: SparkSession, paths: list[str], names: str, days: DateRange) -> DataFrame:
+    """``uri, file_date, content`` per file. A file is opened only if its content is selected."""
+    if not paths:
+        return no_rows(spark, StructType.fromDDL("uri string, file_date date, content binary"))
+    found = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, pathGlobFilter=names)
+    dated = found.select(F.col("_metadata.file_path").alias("uri"), "content").withColumn("file_date", _day_in_uri())
+    return dated.where(F.col("file_date").isNotNull() & days.covers("file_date"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            footers = (pq.read_schema(pa.BufferReader(tail.as_buffer())) for tail in batch["footer"])
-            kinds = [", ".join(f"{column.name} {column.type}" for column in footer) for footer in footers]
-            yield pa.record_batch({"path": batch["path"], "kind": pa.array(kinds, pa.string())})
 
+def _read(listing: DataFrame, dataset: Dataset, grid: Column | None) -> tuple[DataFrame, set[date]]:
+    """The rows of the listed files, and their days."""
+    spark = listing.sparkSession
+    kinds = _kinds_by_folder(listing.withColumn("tail", F.lit(None).cast("binary")))
+    if any(kind.columns is None for kind in kinds):
+        kinds = _kinds_by_folder(listing.withColumn("tail", _footer_of_content()))
+    days = {day for kind in kinds for day in kind.days}
+
+    # A folder of day files may also hold days that are not asked for.
+    day_files, paths = f"{{{','.join(map(str, days))}}}.parquet", defaultdict(list)
+    for kind in kinds:
+        own = [f"{kind.folder}/{name}" for name in kind.names] if kind.names else [kind.folder]
+        paths[kind.columns, "*" if day_of_folder(kind.folder) else day_files] += own
+
+    declared = StructType.fromDDL(schemas.STAGED[dataset])
+    scans = [no_rows(spark, declared).withColumn("row_index", F.lit(0))]
+    for (_, names), locations in paths.items():
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        stored = reader.parquet(*(files.escape_glob(unquote(location)) for location in locations))
+        scans.append(_as_declared(stored, declared, grid))
+    return union_all(scans), days
+
+
+def _as_declared(stored: DataFrame, declared: StructType, grid: Column | None) -> DataFrame:
+    rows = stored.select("*", F.col("_metadata.file_path").alias("uri"), "_metadata.row_index")
+    if "grid_id" not in stored.columns:
+        if grid is None:
+            raise ValueError("The staged files have no column grid_id, so their grid must be given")
+        rows = rows.withColumn("grid_id", grid)
+    rows = rows.withColumn("file_date", _day_in_uri())
+
+    def converted(column: StructField) -> Column:
+        name = schemas.STAGED_FILE_NAMES.get(column.name, column.name)
+        value = F.col(f"`{name}`")
+        if isinstance(column.dataType, IntegralType) and isinstance(rows.schema[name].dataType, FractionalType):
+            value = nan_as_null(value)
+        return value.cast(column.dataType).alias(column.name)
+
+    return rows.select(*map(converted, declared), "row_index")
+
+
+def _day_in_uri() -> Column:
+    return F.regexp_extract("uri", r"(\d{4}-\d\d-\d\d)(/[^/]+|\.parquet)$", 1).try_cast("date")
+
+
+def _footer_of_content() -> Column:
     # A Parquet file ends with its footer, the footer's length in four bytes (lowest first) and "PAR1".
     length_bytes = F.concat(*(F.substring("content", position, 1) for position in (-5, -6, -7, -8)))
     tail_length = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
-    tails = (
-        spark.read.format("binaryFile")
-        .load(folders, recursiveFileLookup=True)
-        .select("path", F.col("content").substr(-tail_length, tail_length).alias("footer"))
+    return F.col("content").substr(-tail_length, tail_length)
+
+
+def _kinds_by_folder(listing: DataFrame) -> list[Row]:
+    """Per folder and schema: its ``columns``, its ``days``, and the files' ``names`` unless they are all of the folder.
+
+    Where no ``tail`` is given, executors read just the end of the file. ``columns`` is null on storage that only Spark
+    can open, which then has to supply the tails.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def open_folder(folder: str) -> tuple[FileSystem | None, str]:
+            try:
+                return FileSystem.from_uri(folder)
+            except (pa.ArrowException, OSError):
+                return None, folder
+
+        def columns_of(folder: str, name: str, tail: bytes | None) -> str | None:
+            system, path = (None, "") if tail else open_folder(folder)
+            if not tail and not system:
+                return None
+            with pa.BufferReader(tail) if tail else system.open_input_file(f"{path}/{unquote(name)}") as file:
+                return ", ".join(f"{column.name} {column.type}" for column in pq.read_schema(file))
+
+        for batch in batches:
+            found = map(columns_of, *(batch[name].to_pylist() for name in ("folder", "name", "tail")))
+            yield batch.drop_columns(["tail"]).append_column("columns", pa.array(found, pa.string()))
+
+    folder, name = F.regexp_replace("uri", "/[^/]+$", ""), F.substring_index("uri", "/", -1)
+    located = listing.select(folder.alias("folder"), name.alias("name"), "file_date", "tail")
+    described = located.mapInArrow(describe, "folder string, name string, file_date date, columns string")
+    kinds = described.groupBy("folder", "columns").agg(
+        F.collect_set("file_date").alias("days"), F.collect_list("name").alias("names")
     )
-    by_kind: dict[str, list[str]] = {}
-    for path, kind in tails.mapInArrow(describe, "path string, kind string").collect():
-        by_kind.setdefault(kind, []).append(unquote(path))
-    return list(by_kind.values())
+    is_mixed = F.count("*").over(Window.partitionBy("folder")) > 1
+    return kinds.withColumn("names", F.when(is_mixed, F.col("names"))).collect()

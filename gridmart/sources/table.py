@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Mapping, Set
+from collections.abc import Container, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridmart.domain import ALL_DAYS
@@ -16,6 +17,8 @@ from gridmart.session import run_together
 from gridmart.sources import files
 
 _DAY_FOLDER = re.compile(r"=(\d{4}-\d\d-\d\d)$")
+# If one partition holds a third of all rows, each of its lanes gets half a million.
+_ROWS_PER_LANE = 1_500_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,6 +33,20 @@ def day_of_folder(folder: str) -> date | None:
     return date.fromisoformat(match[1]) if match else None
 
 
+def cluster_by(rows: DataFrame, levels: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Shuffle rows for writing by partition: small partitions are gathered, and a large one is split between tasks.
+
+    Adaptive execution splits by compressed bytes only, so a hash of the row also deals each partition into lanes.
+    Every lane is a file, so there are no more than the ``n_rows``, if known, and the cluster call for.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = cores // 8 if n_rows is None else min(cores // 2, -(-n_rows // _ROWS_PER_LANE))
+    if not levels or lanes <= 1:
+        return rows.hint("rebalance", *levels)
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
+    return laned.hint("rebalance", *levels, "lane").drop("lane")
+
+
 @dataclass(frozen=True)
 class Table:
     """Reads and writes one table.
@@ -61,6 +78,13 @@ class Table:
         folders = files.find(self.spark, self.path, pattern)
         return [folder for folder in folders if (day := self._day_of(folder)) and day in days]
 
+    def folders_of(self, places: Set[tuple]) -> list[str]:
+        """The folders whose first levels, of which the very first is the day, have one of these sets of values."""
+        starts = {tuple(f"{name}={value}" for name, value in zip(self.partition_by, place)) for place in places}
+        n_given, n_levels = max(map(len, starts), default=0), len(self.partition_by)
+        of_days = self.partitions({place[0] for place in places})
+        return [folder for folder in of_days if tuple(folder.split("/")[-n_levels:][:n_given]) in starts]
+
     def days(self, **levels: object) -> set[date]:
         """The days that have such a folder."""
         return {self._day_of(folder) for folder in self.partitions(ALL_DAYS, **levels)}
@@ -92,12 +116,32 @@ class Table:
         Spark leaves a partition alone if it gets no rows. That would keep outdated rows of the days that
         the caller is ``covering``, so these partitions are replaced by empty ones.
         """
+        self.replace_folders(rows, self.partitions(covering), clustered=clustered)
+
+    def replace_folders(self, rows: DataFrame, covering: Sequence[str], *, clustered: bool = False) -> None:
+        """`replace_days` for a caller that is covering just some folders."""
         # Every write names its files anew, so a folder has been replaced if one of its old files is gone.
-        witnesses = {folder: files.find(self.spark, folder, "part-*", last=1) for folder in self.partitions(covering)}
+        witnesses = {folder: files.find(self.spark, folder, "part-*", last=1) for folder in covering}
         self._writer(rows, clustered).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
         outdated = [folder for folder, old in witnesses.items() if old and files.exists(self.spark, old[0])]
         run_together(self.spark, [partial(self._write_empty, folder) for folder in outdated])
 
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Add rows to those that the table has."""
+        self._writer(rows, clustered).mode("append").save(self.path)
+
+    def switch_to(self, finished: str, retired: str) -> None:
+        """Make a finished folder the table. Its old files are moved to ``retired``, and back if the switch fails."""
+        had_files = self.exists()
+        if had_files:
+            files.rename(self.spark, self.path, retired)
+        try:
+            files.rename(self.spark, finished, self.path)
+        except BaseException:
+            if had_files:
+                files.rename(self.spark, retired, self.path)
+            raise
+
     @cached_property
     def _columns(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -112,7 +156,7 @@ class Table:
         if not clustered and self.order_by:
             rows = rows.repartitionByRange(*self.order_by).sortWithinPartitions(*self.order_by)
         elif not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = cluster_by(rows, self.partition_by)
         declared = [
             f"cast(`{name}` as {column.dataType.simpleString()}) as `{column.name}`"
             for name, column in zip(self._columns.names, self._file_columns)

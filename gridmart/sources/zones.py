@@ -23,7 +23,7 @@ class Zones:
 
     @property
     def raw(self) -> Table:
-        """One JSON line per fetched file, with the records of its own day as the source wrote them."""
+        """One JSON line per fetched file: its text as it was sent, and the positions of the records kept."""
         return Table(self.spark, f"{self.root}/raw", schemas.RAW_ZONE, _BY_DATASET_AND_DAY, format="json")
 
     def validated(self, dataset: Dataset) -> Table:
@@ -53,3 +53,8 @@ class Zones:
         """One row per staged file. A file whose lists are all empty has no rows, yet it replaces its day."""
         schema = f"{schemas.FILE}, records_staged bigint"
         return Table(self.spark, f"{self.root}/staged_files", schema, _BY_DAY)
+
+    @property
+    def last_import(self) -> Table:
+        """What the last import of staged folders found, and what it missed."""
+        return Table(self.spark, f"{self.root}/last_import", schemas.IMPORT_REPORT)

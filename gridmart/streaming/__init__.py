@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables up to date as files arrive.
 
 Readings come weeks late and none may be dropped, so no watermark can bound a state store. The jobs keep
-their state in a `Journal` on shared storage instead, and each batch touches only the days that it brings.
+their state in a `Journal` on shared storage instead, and each batch touches only the days and the buckets of
+grids that it brings.
 """

@@ -17,7 +17,7 @@ from gridmart.operators.readings import NATIONAL_READING, with_period_date
 from gridmart.operators.sequences import find_runs
 from gridmart.sources.scratch import Scratch
 from gridmart.sources.table import Table
-from gridmart.streaming.journal import Journal, start
+from gridmart.streaming.journal import Cell, Journal, is_in_cells, start
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class MissAlertStream:
         """The alerts, by the day on which their episode began."""
         schema = (
             "grid_id bigint, episode_from timestamp_ntz, episode_to timestamp_ntz, missed_periods bigint, "
-            "worst_error int, episode_date date"
+            "worst_error int, episode_date date, bucket int"
         )
-        return Table(self.spark, f"{self.root}/alerts", schema, ("episode_date",))
+        return Table(self.spark, f"{self.root}/alerts", schema, ("episode_date", "bucket"))
 
     def start(self, raw_national: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of raw national rows, from where the job last stopped."""
@@ -50,22 +50,24 @@ class MissAlertStream:
     def handle_batch(self, misses: DataFrame, batch: int) -> None:
         """Recompute the alerts that begin within ``reach`` days of a new miss, from the misses twice as far out.
 
-        That is exact if every episode found is shorter than the reach, which is doubled until they are.
+        That is exact if every episode found is shorter than the reach. A bucket with a longer one is done
+        again with twice the reach.
         """
         schema = "grid_id bigint, period_from timestamp_ntz, worst_error int"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
-        days = journal.record(_worst_per_period(misses), batch)
+        cells, _ = journal.fold(misses, batch, _worst_per_period)
         with Scratch(self.spark) as scratch:
             reach = 2
-            while True:
-                episodes = scratch.keep(self._episodes(journal.read(_days_around(days, 2 * reach))))
+            while cells:
+                nearby = journal.read(_cells_around(cells, 2 * reach), batch)
+                episodes = scratch.keep(journal.with_bucket(self._episodes(nearby)))
                 extent = F.col("last_minute") - F.col("first_minute") + self.max_gap_minutes
-                if episodes.where(extent >= reach * MINUTES_PER_DAY).isEmpty():
-                    break
-                reach *= 2
-            affected = _days_around(days, reach)
-            begins_in_reach = F.col("episode_date").isin(*map(str, affected))
-            self.table.replace_days(self._alerts(episodes).where(begins_in_reach), covering=affected)
+                too_long = episodes.where(extent >= reach * MINUTES_PER_DAY).select("bucket").distinct()
+                unsettled = {bucket for (bucket,) in too_long.collect()}
+                if affected := _cells_around({cell for cell in cells if cell[1] not in unsettled}, reach):
+                    alerts = journal.with_bucket(self._alerts(episodes)).where(is_in_cells("episode_date", affected))
+                    journal.publish(self.table, alerts, affected)
+                cells, reach = {cell for cell in cells if cell[1] in unsettled}, 2 * reach
 
     def _episodes(self, misses: DataFrame) -> DataFrame:
         return find_runs(
@@ -90,6 +92,6 @@ def _worst_per_period(misses: DataFrame) -> DataFrame:
     return with_period_date(misses.groupBy(*NATIONAL_READING).agg(F.max("worst_error").alias("worst_error")))
 
 
-def _days_around(days: set[date], reach: int) -> set[date]:
-    numbers = {day.toordinal() + offset for day in days for offset in range(-reach, reach + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+def _cells_around(cells: set[Cell], reach: int) -> set[Cell]:
+    near = {(day.toordinal() + offset, bucket) for day, bucket in cells for offset in range(-reach, reach + 1)}
+    return {(date.fromordinal(number), bucket) for number, bucket in near if 1 <= number <= date.max.toordinal()}

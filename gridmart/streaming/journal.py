@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+from collections.abc import Callable, Mapping, Set
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmart.functions.keys import grid_bucket
+from gridmart.operators.frames import union_all
+from gridmart.sources import files
 from gridmart.sources.table import Table
 
+# A day and a bucket of grids: the unit in which state is read and results are rewritten.
+Cell = tuple[date, int]
+
+_CELL = ("period_date", "bucket")
+
 
 def start(
     rows: DataFrame, root: str, handle_batch: Callable[[DataFrame, int], None], interval: str | None
@@ -26,27 +35,67 @@ def start(
     return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
+def is_in_cells(day: str, cells: Set[Cell]) -> Column:
+    """Whether a column of dates and the column ``bucket`` name one of the cells."""
+    names = ", ".join(f"'{own_day}/{bucket}'" for own_day, bucket in cells)
+    return F.expr(f"concat_ws('/', {day}, bucket) IN ({names})") if cells else F.lit(False)
+
+
 @dataclass(frozen=True)
 class Journal:
-    """Rows with a ``period_date``, stored by that day and by the batch that brought them.
+    """Rows with a ``grid_id`` and a ``period_date``, folded together batch by batch within each `Cell`.
 
-    A repeated batch overwrites just its own folders, so every row is there once. Tables that are derived
-    from a journal alone can be rewritten as often as it takes, wherever a job was stopped.
+    A cell has two folders. A batch reads the one that was written before it and overwrites the other. So a batch that
+    is repeated finds what it found the first time, wherever the job was stopped, and folders never pile up.
     """
 
     spark: SparkSession
     path: str
     schema: str
 
-    def record(self, rows: DataFrame, batch: int) -> set[date]:
-        """Store the rows of a batch and return their days."""
-        self._table.replace_days(rows.withColumn("batch", F.lit(batch)))
-        return self._table.days(batch=batch)
+    def fold(
+        self, rows: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[set[Cell], DataFrame]:
+        """``merge`` a batch with the earlier rows of its cells. Returns those cells and all that they now hold."""
+        cells = set(map(tuple, self.with_bucket(rows).select(*_CELL).distinct().collect()))
+        earlier = self._last_sides(cells, batch - 1)
+        side = is_in_cells("period_date", {cell for cell in earlier if earlier[cell] == 0}).cast("int")
+        merged = self.with_bucket(merge(union_all([self._read(earlier), rows])))
+        self._table.replace_days(merged.withColumns({"side": side, "batch": F.lit(batch)}))
+        return cells, self._read({cell: 1 - earlier.get(cell, 1) for cell in cells})
+
+    def read(self, cells: Set[Cell], batch: int) -> DataFrame:
+        """What some cells hold once the current batch has been folded in."""
+        return self._read(self._last_sides(cells, batch))
+
+    def publish(self, table: Table, rows: DataFrame, cells: Set[Cell], *, clustered: bool = False) -> None:
+        """Make ``rows`` all that these cells of a table, which is stored by day and ``bucket``, hold."""
+        table.replace_folders(self.with_bucket(rows), table.folders_of(cells), clustered=clustered)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` of each row's grid."""
+        return rows.withColumn("bucket", grid_bucket(F.lit(self._buckets)))
+
+    @cached_property
+    def _buckets(self) -> int:
+        """Chosen by the size of the cluster on which the job first runs, and kept from then on."""
+        record = f"{self.path}/_buckets"
+        if not files.exists(self.spark, record):
+            files.create_text(self.spark, record, str(max(4, self.spark.sparkContext.defaultParallelism // 8)))
+        return int(files.read_text(self.spark, record))
+
+    def _last_sides(self, cells: Set[Cell], batch: int) -> dict[Cell, int]:
+        """For each of the cells that has been written, its folder of the last batch up to the given one."""
+        if not (folders := self._table.folders_of(cells)):
+            return {}
+        written = self._table.read_folders(folders).where(F.col("batch") <= batch).groupBy(*_CELL)
+        return {(day, bucket): side for day, bucket, side in written.agg(F.max_by("side", "batch")).collect()}
 
-    def read(self, days: Container[date]) -> DataFrame:
-        """The rows of all batches for some days, with their ``batch``."""
-        return self._table.read(days)
+    def _read(self, sides: Mapping[Cell, int]) -> DataFrame:
+        folders = self._table.folders_of({(*cell, side) for cell, side in sides.items()})
+        return self._table.read_folders(folders).drop("bucket", "side", "batch")
 
-    @property
+    @cached_property
     def _table(self) -> Table:
-        return Table(self.spark, self.path, f"{self.schema}, period_date date, batch bigint", ("period_date", "batch"))
+        schema = f"{self.schema}, batch bigint, period_date date, bucket int, side int"
+        return Table(self.spark, self.path, schema, (*_CELL, "side"))

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart.domain import DATASETS
 from gridmart.functions.periods import is_stray
 from gridmart.operators.flatten import flatten
-from gridmart.operators.frames import union_all
 from gridmart.operators.landing import parse_day_files, rejects
-from gridmart.operators.loading import value_sums
+from gridmart.operators.subsets import FILE_KEY
 from gridmart.operators.validation import file_totals, judge_records, valid_records
 from gridmart.plans.load import RawTables, Token
+from gridmart.plans.replay import with_loaded_totals
 from gridmart.session import run_together
 from gridmart.sources import schemas
 from gridmart.sources.scratch import Scratch
@@ -75,17 +75,12 @@ class LandingStream:
 
     def report(self) -> DataFrame:
         """Per grid, dataset and day: what was refused of its last file, and what the raw table holds."""
-        key = ["grid_id", "dataset", "file_date"]
         verdict = ("is_readable", "rejected_records", "stray_records")
-        files = self.files.read().groupBy(*key).agg(*(F.max_by(name, "batch").alias(name) for name in verdict))
-        rows = union_all(
-            part.withColumns({"dataset": F.lit(dataset.name), "file_date": F.col("day")})
-            for dataset, part in self.raw_tables.read().items()
-        )
-        loaded = rows.groupBy(*key).agg(F.count("*").alias("rows_loaded"), *value_sums(rows, "forecast", "perc"))
-        return files.join(loaded, key, "left").fillna(0, ["rows_loaded"])
+        files = self.files.read().groupBy(*FILE_KEY).agg(*(F.max_by(name, "batch").alias(name) for name in verdict))
+        return with_loaded_totals(files, self.raw_tables, "rows_loaded")
 
     def _load_once(self, kept: DataFrame, token: Token) -> None:
         if not self.raw_tables.find(token):
             staged = {dataset: flatten(valid_records(kept, dataset), dataset) for dataset in DATASETS}
-            self.raw_tables.load(staged, listed_files=kept.select(*schemas.FILE_COLUMNS), token=token)
+            listed = kept.select(*schemas.FILE_COLUMNS)
+            self.raw_tables.load(staged, listed_files=listed, token=token, warn_of_gaps=False)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmart.domain import ALL_DAYS, GENERATION, INTENSITY
+from gridmart.domain import GENERATION, INTENSITY
 from gridmart.operators.conform import conform_all, stack_readable
-from gridmart.operators.frames import join_lookup, union_all
+from gridmart.operators.frames import join_lookup
 from gridmart.sources.scratch import Scratch
+from gridmart.sources.table import Table
 from gridmart.streaming.journal import Journal, start
 
 _FEEDS = {"intensity": INTENSITY.raw_table, "generation": GENERATION.raw_table}
@@ -28,7 +29,7 @@ class IntensityMixStream:
     """Pairs every intensity row with the mix rows of its half hour that were loaded about the same time.
 
     Spark's own stream join would either keep both feeds in its state for ever or lose the pairs of a file
-    that arrives out of order. Here a pair is written by the batch that brings the later of its two rows.
+    that arrives out of order. Here a batch pairs anew the rows of the cells that it adds to.
 
     Repeated rows each form their own pairs. If a feed has more than ``block_rows`` for one half hour, they
     are dealt into blocks, which meet the other feed's rows in different tasks.
@@ -41,7 +42,7 @@ class IntensityMixStream:
 
     def read(self) -> DataFrame:
         """All pairs so far."""
-        return self._pairs.read(ALL_DAYS).drop("period_date", "batch")
+        return self._pairs.read().drop("period_date", "bucket")
 
     def start(self, raw_national: DataFrame, raw_generation: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on the streams of both raw tables, from where the job last stopped."""
@@ -49,25 +50,22 @@ class IntensityMixStream:
         return start(rows.where(F.col("loaded_at").isNotNull()), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
-        """Pair the new readings with all mix rows of their days, and the new mix rows with the earlier readings."""
+        """Remember the batch's rows and pair all rows of their cells."""
         schema = f"raw_table string, id bigint, loaded_at timestamp_ntz, {_VALUES}"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
-        days = journal.record(rows, batch)
+        cells, seen = journal.fold(rows, batch)
         with Scratch(self.spark) as scratch:
-            seen = self._with_block_counts(journal.read(days), scratch)
+            seen = self._with_block_counts(seen, scratch)
             readings = _in_blocks(seen, "intensity", "forecast_intensity", "actual_intensity")
-            shares = _in_blocks(seen, "generation", "fuel_type", "fuel_percentage")
-            is_new = F.col("batch") == batch
-            sides = [(readings.where(is_new), shares)]
-            if batch > 0:
-                sides.append((readings.where(~is_new), shares.where(is_new)))
-            pairs = union_all(left.drop("batch").join(right.drop("batch"), _BLOCK) for left, right in sides)
+            pairs = readings.join(_in_blocks(seen, "generation", "fuel_type", "fuel_percentage"), _BLOCK)
             apart = F.abs(F.col("intensity_loaded_at") - F.col("generation_loaded_at"))
-            self._pairs.record(pairs.where(apart <= F.make_dt_interval(hours=F.lit(self.max_hours_apart))), batch)
+            is_close = apart <= F.make_dt_interval(hours=F.lit(self.max_hours_apart))
+            journal.publish(self._pairs, pairs.where(is_close), cells)
 
     @property
-    def _pairs(self) -> Journal:
-        return Journal(self.spark, f"{self.root}/pairs", f"intensity_id bigint, generation_id bigint, {_VALUES}")
+    def _pairs(self) -> Table:
+        schema = f"intensity_id bigint, generation_id bigint, {_VALUES}, period_date date, bucket int"
+        return Table(self.spark, f"{self.root}/pairs", schema, ("period_date", "bucket"))
 
     def _with_block_counts(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Add the number of the last block of each feed in the row's half hour, which is 0 unless it is hot."""
@@ -89,5 +87,4 @@ def _in_blocks(rows: DataFrame, feed: str, *values: str) -> DataFrame:
         F.explode(F.sequence(F.lit(0), f"last_{other}_block")).alias(f"{other}_block"),
         *(F.col(name).alias(f"{feed}_{name}") for name in ("id", "loaded_at")),
         *values,
-        "batch",
     )

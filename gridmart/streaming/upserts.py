@@ -15,7 +15,10 @@ from gridmart.operators.readings import NATIONAL_READING, READING, latest, with_
 from gridmart.sources.table import Table
 from gridmart.streaming.journal import Journal, start
 
-_MIX_KEY = "grid_id bigint, region_id bigint, period_from timestamp_ntz, fuel_type string"
+_MIX_ROW = (
+    "grid_id bigint, region_id bigint, period_from timestamp_ntz, fuel_type string, source_id bigint, "
+    "fuel_percentage float, version_count bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -31,21 +34,20 @@ class DailyIntensityStream:
         schema = (
             "grid_id bigint, period_date date, periods_count bigint, avg_forecast_intensity double, "
             "avg_actual_intensity double, min_actual_intensity int, max_actual_intensity int, "
-            "actual_completeness_pct double"
+            "actual_completeness_pct double, bucket int"
         )
-        return Table(self.spark, f"{self.root}/daily_intensity", schema, ("period_date",))
+        return Table(self.spark, f"{self.root}/daily_intensity", schema, ("period_date", "bucket"))
 
     def start(self, raw_national: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of raw national rows, from where the job last stopped."""
         return start(readable(conform(raw_national, INTENSITY)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
-        """Remember the batch's readings and recompute their days."""
+        """Remember the batch's readings and recompute their cells."""
         schema = "id bigint, grid_id bigint, period_from timestamp_ntz, forecast_intensity int, actual_intensity int"
         journal = Journal(self.spark, f"{self.root}/journal", schema)
-        days = journal.record(self._last_revisions(rows), batch)
-        readings = self._last_revisions(journal.read(days))
-        self.table.replace_days(readings.groupBy("grid_id", "period_date").agg(*intensity_figures()))
+        cells, readings = journal.fold(rows, batch, self._last_revisions)
+        journal.publish(self.table, readings.groupBy("grid_id", "period_date").agg(*intensity_figures()), cells)
 
     @staticmethod
     def _last_revisions(rows: DataFrame) -> DataFrame:
@@ -61,21 +63,26 @@ class RegionalMixStream:
 
     @property
     def table(self) -> Table:
-        """The upserted rows, by day."""
-        schema = f"{_MIX_KEY}, source_id bigint, fuel_percentage float, version_count bigint, period_date date"
-        return Table(self.spark, f"{self.root}/regional_mix", schema, ("period_date",))
+        """The upserted rows, by day and bucket of grids."""
+        schema = f"{_MIX_ROW}, period_date date, bucket int"
+        return Table(self.spark, f"{self.root}/regional_mix", schema, ("period_date", "bucket"))
 
     def start(self, raw_regional: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of raw regional rows, from where the job last stopped."""
         return start(readable(conform(raw_regional, REGIONAL)), self.root, self.handle_batch, interval)
 
     def handle_batch(self, rows: DataFrame, batch: int) -> None:
-        """Remember the batch's rows and merge all versions of their days."""
-        journal = Journal(self.spark, f"{self.root}/journal", f"{_MIX_KEY}, id bigint, fuel_percentage float")
-        versions = journal.read(journal.record(rows, batch))
+        """Merge the batch's rows with the upserted rows of their cells."""
+        journal = Journal(self.spark, f"{self.root}/journal", _MIX_ROW)
+        versions = rows.withColumns({"source_id": F.col("id"), "version_count": F.lit(1)})
+        cells, merged = journal.fold(versions, batch, self._last_versions)
+        journal.publish(self.table, merged, cells, clustered=True)
+
+    @staticmethod
+    def _last_versions(versions: DataFrame) -> DataFrame:
         merged = versions.groupBy(*READING, "fuel_type").agg(
-            F.max("id").alias("source_id"),
-            F.max_by("fuel_percentage", "id").alias("fuel_percentage"),
-            F.count("*").alias("version_count"),
+            F.max("source_id").alias("source_id"),
+            F.max_by("fuel_percentage", "source_id").alias("fuel_percentage"),
+            F.sum("version_count").alias("version_count"),
         )
-        self.table.replace_days(with_period_date(merged))
+        return with_period_date(merged)

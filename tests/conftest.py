@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from gridmart.plans.store import Store
+from gridmart.sources.scratch import Scratch
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
 from tests.support.session import start_session
@@ -18,6 +19,12 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

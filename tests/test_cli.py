@@ -76,6 +76,12 @@ def test_the_nightly_load_a_backfill_and_the_stream_all_replace_the_same_day(run
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_a_grid_id_picks_one_grid_of_the_input_tables(run, store, tmp_path):
+    landed = [rows.landed(INTENSITY, [rows.intensity_record()], grid_id=grid) for grid in (1, 2)]
+    assert run("ingest", "--inputs", write_tables(tmp_path, landed_files=landed), "--grid-id", 2) == 0
+    assert values(store.zones.raw.read(), "grid_id") == [2]
+
+
 def test_a_query_can_be_run_by_name(spark, odd_dir, tmp_path):
     assert main(["query", "backfill_windows", "--inputs", odd_dir, "--output", str(tmp_path / "result")]) == 0
     assert "window_start" in spark.read.parquet(str(tmp_path / "result")).columns

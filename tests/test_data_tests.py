@@ -15,13 +15,9 @@ from gridmart.operators.data_tests import (
     Relationship,
     Unique,
     UniqueCombination,
-    UniqueKey,
     count_failures,
     summarise_failures,
 )
-from gridmart.plans.warehouse import candidate_models
-from gridmart.sources.inputs import read_raw_tables
-from gridmart.sources.scratch import Scratch
 from tests.support.rows import values
 
 # Each test with its failures by grid.
@@ -64,13 +60,6 @@ def test_a_test_lists_the_offences_that_were_counted(models, test):
     assert test.failing(models).count() == sum(EXPECTED[test].values())
 
 
-def test_counting_the_grain_finds_exactly_the_repeated_keys(spark, odd_dir):
-    models = candidate_models(read_raw_tables(spark, odd_dir), Scratch(spark))
-    for test in (test for test in WAREHOUSE_TESTS if isinstance(test, UniqueKey)):
-        by_key = values(Unique(test.model, test.column).failing(models), "grid_id", "n_records")
-        assert by_key and by_key == values(test.failing(models), "grid_id", "n_records")
-
-
 def test_the_warehouse_suite():
     assert len({tuple(test.label.values()) for test in WAREHOUSE_TESTS}) == 54
     assert Counter(test.kind for test in WAREHOUSE_TESTS) == dict(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.domain import GENERATION, INDEX_LABELS, INTENSITY, REGIONAL
-from gridmart.learning.anomalies import score_days
+from gridmart.learning.anomalies import UNJUDGED, score_days
 from gridmart.learning.forecasting import correct_forecasts, predict_day_ahead
 from gridmart.learning.labels import predict_labels
 from gridmart.learning.solvers import non_negative_ridge
@@ -51,6 +51,11 @@ def test_accuracy_on_held_out_days(spark, scale, day_ahead_limit):
     assert (labels.given_index == labels.predicted_index).mean() >= 0.95
 
 
+def test_the_day_ahead_model_also_holds_at_an_earlier_cutoff(spark):
+    predictions = training.learn_day_ahead_intensity(spark, shared_tables("sf0.1"), date(2026, 3, 10))
+    assert error_ratio(predictions.where("period_from < '2026-03-17'").toPandas(), "previous_actual") <= 0.95
+
+
 def test_every_eligible_reading_gets_a_plausible_prediction(spark, odd_dir):
     readings = run_sql(definition("national_readings"), odd_dir).to_pandas().set_index(["grid_id", "period_from"])
     has_forecast, has_actual = readings.forecast.between(0, 1000), readings.actual.between(0, 1000)
@@ -72,21 +77,24 @@ def test_every_eligible_reading_gets_a_plausible_prediction(spark, odd_dir):
     [
         (correct_forecasts, {"actual_intensity": TRAINING_CUTOFF, "intensity_index": TRAINING_CUTOFF}),
         (predict_labels, {"intensity_index": TRAINING_CUTOFF}),
-        (predict_day_ahead, {"actual_intensity": DAY, "forecast_intensity": LONG_AGO, "intensity_index": LONG_AGO}),
+        (
+            lambda rows, cutoff, scratch: predict_day_ahead(rows, cutoff),
+            {"actual_intensity": DAY, "forecast_intensity": LONG_AGO, "intensity_index": LONG_AGO},
+        ),
     ],
 )
-def test_predictions_do_not_depend_on_what_was_not_known(spark, predict, hidden_from):
+def test_predictions_do_not_depend_on_what_was_not_known(spark, scratch, predict, hidden_from):
     readings = conformed.national(spark, shared_tables("sf0.01"))
     blanked = {name: F.when(F.col("from_text") < str(day), F.col(name)) for name, day in hidden_from.items()}
 
     def predictions(rows):
-        result = predict(rows, TRAINING_CUTOFF).where(F.col("period_from").cast("date") <= DAY)
+        result = predict(rows, TRAINING_CUTOFF, scratch).where(F.col("period_from").cast("date") <= DAY)
         return result.select("grid_id", "period_from", result.columns[-1]).toArrow()
 
     assert_same_rows(predictions(readings.withColumns(blanked)), predictions(readings))
 
 
-def test_each_grid_has_its_own_bias_corrected_whatever_junk_it_has_reported(spark):
+def test_each_grid_has_its_own_bias_corrected_whatever_junk_it_has_reported(scratch):
     def error(grid, slot):
         return 20 * grid + round(10 * sin(slot * pi / 24))
 
@@ -96,7 +104,7 @@ def test_each_grid_has_its_own_bias_corrected_whatever_junk_it_has_reported(spar
     ]
     junk = [(200, 0), (9999, 200), (200, -1), (None, 5)]
     rows += [national(at(-100 - slot), *reading) for slot, reading in enumerate(junk)]
-    result = correct_forecasts(conform_all(raw_tables(rows))[INTENSITY], DAY).toPandas()
+    result = correct_forecasts(conform_all(raw_tables(rows))[INTENSITY], DAY, scratch).toPandas()
     assert len(result) == 96 and (result.predicted_actual - result.actual_intensity).abs().max() < 1.5
 
 
@@ -109,14 +117,14 @@ def test_a_day_ahead_the_usual_value_is_that_of_recent_weeks(spark):
     assert values(result, "previous_actual", "predicted_actual")[-1] == (182, (182 + usual) / 2)
 
 
-def test_a_grid_with_its_own_thresholds_gets_them_and_a_new_grid_gets_the_shared_ones(spark):
+def test_a_grid_with_its_own_thresholds_gets_them_and_a_new_grid_gets_the_shared_ones(scratch):
     history = [
         national(at(-200 - value), actual=value, intensity_index=INDEX_LABELS[min(value // step, 4)], grid_id=grid)
         for grid, step in ((1, 100), (2, 100), (3, 50))
         for value in range(0, 500, 5)
     ]
     new = [national(at(0), 170, None, intensity_index="hgih", grid_id=grid) for grid in (1, 3, 4)]
-    labels = predict_labels(conform_all(raw_tables(history + new))[INTENSITY], TRAINING_CUTOFF)
+    labels = predict_labels(conform_all(raw_tables(history + new))[INTENSITY], TRAINING_CUTOFF, scratch)
     assert values(labels, "grid_id", "predicted_index") == [(1, "low"), (3, "high"), (4, "low")]
 
 
@@ -149,7 +157,7 @@ def test_emission_factors_are_the_constrained_optimum(spark, data_dir):
         assert np.linalg.norm(slope.where((factors > 0) | (slope < 0), 0)) / 0.001 < 0.01
 
 
-def test_faulty_days_are_flagged_with_their_symptom_and_sound_ones_are_not(spark):
+def test_faulty_days_are_flagged_with_their_symptom_and_sound_ones_are_not(scratch):
     faults = {
         "far_above_usual": lambda slot, gas: {"gas": gas + 55, "forecast": 9 * (gas + 55)},
         "far_below_usual": lambda slot, gas: {"gas": gas / 8, "forecast": 9 * gas / 8},
@@ -174,12 +182,14 @@ def test_faulty_days_are_flagged_with_their_symptom_and_sound_ones_are_not(spark
 
     tables = conform_all(raw_tables([], [], rows))
     readings = all_readings(tables[INTENSITY], tables[REGIONAL])
-    scores = score_days(readings, period_mixes(tables[GENERATION], tables[REGIONAL]))
+    scores = score_days(readings, period_mixes(tables[GENERATION], tables[REGIONAL]), scratch)
     flagged = values(scores.where("needs_review"), "region_id", "period_date", "main_signal")
     assert flagged == [(region, DAY, name) for (region, _), name in planted.items()]
 
 
-def test_every_day_gets_one_finite_anomaly_score(spark, data_dir):
+def test_every_day_gets_one_finite_anomaly_score_or_is_marked_as_unjudged(spark, data_dir):
     scores = training.learn_feed_anomalies(spark, data_dir).toPandas()
     assert not scores.duplicated(["grid_id", "region_id", "period_date"]).any()
-    assert np.isfinite(scores.anomaly_score).all() and scores.needs_review.mean() < 0.1
+    unjudged = scores.main_signal == UNJUDGED
+    assert unjudged[scores.periods_count < 12].all() and scores.anomaly_score[unjudged].isna().all() and unjudged.any()
+    assert np.isfinite(scores.anomaly_score[~unjudged]).all() and scores.needs_review.eq(True).mean() < 0.1

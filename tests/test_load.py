@@ -84,6 +84,23 @@ def test_a_day_that_keeps_gaining_folders_is_compacted(raw_tables, monkeypatch):
     assert forecasts(raw_tables) == [*BEFORE, (3, at(0), 200), (4, at(0), 200)]
 
 
+def test_reloading_one_grid_rewrites_only_its_bucket_of_a_large_day(store, monkeypatch):
+    monkeypatch.setattr("gridmart.plans.load.ROWS_PER_BUCKET", 10)
+    store.raw_tables.adopt(rows.raw_tables([national(at(0), 1, grid_id=grid) for grid in range(40)]))
+    before = set(store.raw_tables.read()[INTENSITY].inputFiles())
+    store.raw_tables.load(staged_tables([staged(at(0), grid_id=7)]))
+    assert len(before) == 4 and len(before - set(store.raw_tables.read()[INTENSITY].inputFiles())) == 1
+    assert forecasts(store.raw_tables) == [(grid, at(0), 200 if grid == 7 else 1) for grid in range(40)]
+
+
+def test_a_load_warns_of_each_dataset_and_day_that_has_nothing_staged(store, caplog):
+    store.raw_tables.load(staged_tables([staged(at(0))]), DateRange(DAY, NEXT_DAY))
+    assert [record.message for record in caplog.records if record.levelname == "WARNING"] == [
+        f"Nothing is staged of {INTENSITY.name} for {NEXT_DAY}",
+        *(f"Nothing is staged of {dataset.name} for {DAY}, {NEXT_DAY}" for dataset in (GENERATION, REGIONAL)),
+    ]
+
+
 def test_tasks_that_fail_halfway_lose_and_double_nothing(spark, raw_tables):
     def fail_once(batches):
         for batch in batches:
@@ -151,7 +168,7 @@ def test_a_backfill_resumes_with_the_window_that_it_stopped_in(store, raw_tables
     landed = [rows.landed(INTENSITY, [rows.intensity_record(at(1, day))], day) for day in (early, DAY, NEXT_DAY)]
 
     def run():
-        report = backfill(store, frame("landed_files", landed), days, files_per_pass=1)
+        report = backfill(store, frame("landed_files", landed), days)
         return values(report, "window_start", "window_end", "rows_deleted", "rows_inserted")
 
     stop_at_commit(commits_away=1)

@@ -7,8 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart.operators.frames import MAX_BROADCAST_ROWS, join_lookup
+from gridmart.operators import frames
+from gridmart.operators.subsets import GridSplit
 from gridmart.queries.catalog import all_queries
+from gridmart.queries.definitions import definition
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import values
 from tests.support.session import shared_tables
 
@@ -75,10 +78,33 @@ def test_a_body_is_parsed_once(plan_of):
     assert plan_of("flatten_regional_mix").count("parseJson") == 1
 
 
+@pytest.fixture
+def no_lookup_is_small(monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", 100)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_that_is_too_large_to_broadcast_is_salted(spark, plan_of, how):
-    rows = spark.range(0, 60, numPartitions=6).withColumn("grid_id", F.col("id") % 3)
+def test_a_large_lookup_repeats_only_hot_keys_and_keeps_filters(spark, scratch, plan_of, no_lookup_is_small, how):
+    rows = scratch.keep(spark.range(300).withColumn("grid_id", F.least(F.col("id") % 30, F.lit(3))))
     lookup = spark.range(1, 5).toDF("grid_id")
-    salted = join_lookup(rows, lookup, ["grid_id"], how, MAX_BROADCAST_ROWS + 1)
-    assert "Broadcast" not in plan_of(salted)
+    assert frames._salts_of_hot_keys(rows, ["grid_id"]).collect() == [(3, 3)]
+    salted = frames.join_lookup(rows, lookup, ["grid_id"], how)
     assert values(salted, *salted.columns) == values(rows.join(lookup, "grid_id", how), "grid_id", "id")
+    assert re.search(r"SortMergeJoin(?s:.*)PushedFilters: .*GreaterThan\(id,7\)", plan_of(salted.where("id > 7")))
+    without_hot_keys = frames.join_lookup(rows.where("id < 9"), lookup, ["grid_id"], how)
+    assert not re.search("Broadcast|Generate", plan_of(without_hot_keys))
+
+
+@pytest.mark.parametrize("name", ["warehouse_build", "daily_transform", "load_staged_days"])
+def test_jobs_give_the_same_rows_when_no_lookup_can_be_broadcast(spark, odd_dir, no_lookup_is_small, name):
+    assert_same_rows(all_queries()[name](spark, odd_dir), run_sql(definition(name), odd_dir))
+
+
+@pytest.mark.parametrize("chosen, join", [(0, None), (1, "LeftSemi"), (3, "LeftAnti"), (4, None)])
+def test_rows_meet_the_smaller_set_of_grids_or_none(spark, plan_of, chosen, join):
+    grids = spark.range(4).toDF("grid_id")
+    split = GridSplit.of(grids, F.col("grid_id") < chosen)
+    assert re.findall("LeftSemi|LeftAnti", plan_of(split.only(grids))) == ([join] if join else [])
+    assert values(split.only(grids), "grid_id") == list(range(chosen))
+    assert values(split.mark(grids, "chosen"), "grid_id", "chosen") == [(grid, grid < chosen) for grid in range(4)]

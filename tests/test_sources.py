@@ -8,13 +8,17 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridmart.domain import GENERATION, INTENSITY, DateRange
+from gridmart.operators.landing import keep_requested_day
+from gridmart.plans.importing import import_folders
+from gridmart.plans.load import load_staged_zone
 from gridmart.sources import files, scratch
-from gridmart.sources.inputs import read_day_files
+from gridmart.sources.inputs import read_day_files, read_table
 from gridmart.sources.staged_files import read_staged_files
-from gridmart.sources.table import Table
-from tests.support.rows import DAY, NEXT_DAY, values
+from gridmart.sources.table import Table, cluster_by
+from tests.support.rows import DAY, NEXT_DAY, at, values
 
 
 @pytest.fixture
@@ -90,7 +94,63 @@ def test_json_day_files_are_read_by_grid_dataset_and_day(spark, tmp_path):
     assert read_day_files(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
-def test_staged_files_with_inferred_types_are_read_into_one_schema(spark, tmp_path):
+def test_a_day_file_of_no_bytes_is_a_failed_fetch(spark, tmp_path):
+    (tmp_path / INTENSITY.name).mkdir()
+    (tmp_path / INTENSITY.name / f"{DAY}.json").touch()
+    (tmp_path / INTENSITY.name / f"{NEXT_DAY}.json").write_text("[]")
+    landed = keep_requested_day(read_day_files(spark, str(tmp_path), grid_id=1))
+    assert values(landed, "file_date", "status") == [(DAY, "failed"), (NEXT_DAY, "empty")]
+
+
+def test_reading_changes_no_setting_of_the_session(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, odd_dir, INTENSITY.raw_table)
+    assert session.conf.getAll == before
+
+
+def test_a_day_of_many_rows_is_dealt_to_several_tasks(spark):
+    rows = spark.range(0, 20_000, numPartitions=1).withColumn("day", F.lit(DAY))
+    tasks = [cluster_by(rows, ["day"], n_rows).select("id", F.spark_partition_id()).collect() for n_rows in (1, 10**9)]
+    is_split = [len({task for _, task in found}) > 1 for found in tasks]
+    assert is_split == [False, spark.sparkContext.defaultParallelism > 3]
+
+
+def write_day_file(folder, day, *actuals):
+    row = {"from": at(0, day), "to": at(1, day), "intensity.forecast": 1, "intensity.index": "low"}
+    folder.mkdir(parents=True, exist_ok=True)
+    pd.DataFrame([row | {"intensity.actual": actual} for actual in actuals]).to_parquet(folder / f"{day}.parquet")
+
+
+def test_day_files_without_a_grid_column_are_read_for_a_given_grid(spark, tmp_path, caplog):
+    for day, actuals in [(date(2026, 3, 1), [5]), (DAY, [7, None]), (NEXT_DAY, [9])]:
+        write_day_file(tmp_path, day, *actuals)
+    # Only Spark can open a mount table, so there the footers have to come through it.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.staged.link./days", tmp_path.as_uri())
+    for path in (str(tmp_path), "viewfs://staged/days"):
+        rows = read_staged_files(spark, path, INTENSITY, DateRange(date(2026, 3, 29)), grid_id=4)
+        found = values(rows, "grid_id", "file_date", "intensity_actual")
+        assert found == [(4, DAY, 7), (4, DAY, None), (4, NEXT_DAY, 9)]
+        assert f"{path} for 2026-03-29" in caplog.text
+    with pytest.raises(ValueError, match="grid"):
+        read_staged_files(spark, str(tmp_path), INTENSITY)
+
+
+def test_importing_one_grid_s_folder_again_keeps_the_other_grids(store, tmp_path, caplog):
+    for grid, day in [(1, date(2026, 3, 29)), (1, NEXT_DAY), (2, NEXT_DAY)]:
+        write_day_file(tmp_path / "grids" / str(grid) / INTENSITY.name, day, grid)
+    report = import_folders(store.zones, str(tmp_path / "grids")).where(F.col("dataset") == INTENSITY.name)
+    assert [row[-1] for row in values(report, "grid_id", "file_date", "row_count")] == [1, 0, 1, 1]
+    assert f"Nothing is staged of {INTENSITY.name} for {DAY} in 1 grid(s), such as 1" in caplog.text
+
+    write_day_file(tmp_path / "grids" / "2" / INTENSITY.name, NEXT_DAY, 20, None)
+    import_folders(store.zones, str(tmp_path / "grids" / "2"), grid_id=2)
+    load_staged_zone(store.zones, store.raw_tables)
+    assert values(store.raw_tables.read()[INTENSITY], "grid_id", "actual") == [(1, 1), (1, 1), (2, 20), (2, None)]
+
+
+def test_staged_files_with_inferred_types_are_read_into_one_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("gridmart.sources.staged_files._footer_of_content")
     for grid, day, actuals in [(1, DAY, [2**53 + 1]), (2, DAY, [7, None]), (3, DAY, [None]), (1, NEXT_DAY, [9])]:
         folder = tmp_path / "staged files" / f"file_date={day}"
         folder.mkdir(parents=True, exist_ok=True)

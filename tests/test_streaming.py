@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridmart.domain import INTENSITY
+from gridmart.domain import INTENSITY, REGIONAL
+from gridmart.operators.conform import conform, readable
 from gridmart.plans.load import RawTables
 from gridmart.queries.definitions import definition
 from gridmart.sources.inputs import stream_table
@@ -18,7 +19,18 @@ from gridmart.streaming.landing import LandingStream
 from gridmart.streaming.pairs import IntensityMixStream
 from gridmart.streaming.upserts import DailyIntensityStream, RegionalMixStream
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import NEXT_DAY, arrow_table, at, intensity_record, landed, national, values
+from tests.support.rows import (
+    NEXT_DAY,
+    arrow_table,
+    at,
+    data_files,
+    frame,
+    intensity_record,
+    landed,
+    national,
+    regional,
+    values,
+)
 
 NATIONAL = INTENSITY.raw_table
 
@@ -103,6 +115,21 @@ def test_a_revision_replaces_its_reading_and_leaves_other_days_unwritten(spark,
     assert job.table.read({NEXT_DAY}).inputFiles() == other_day
 
 
+def test_late_rows_rewrite_only_their_bucket_and_folders_do_not_pile_up(spark, tmp_path):
+    job = RegionalMixStream(spark, str(tmp_path))
+
+    def deliver(batch, grids):
+        rows = frame(REGIONAL.raw_table, [regional(at(0), perc=batch, grid_id=grid) for grid in grids])
+        job.handle_batch(readable(conform(rows, REGIONAL)), batch)
+        return data_files(job.root)
+
+    first = deliver(0, range(20))
+    later = [deliver(batch, [7]) for batch in range(1, 6)]
+    assert {len({path.parent for path in files}) for files in later} == {len(first) + 1}
+    assert len(first) >= 8 and len(first - later[-1]) == 2, "one cell of the journal and one of the table"
+    assert values(job.table.read(), "version_count", "fuel_percentage") == [(1, 0)] * 19 + [(6, 5)]
+
+
 def test_one_late_miss_joins_two_episodes_that_last_for_days(spark, feed, tmp_path):
     job = MissAlertStream(spark, str(tmp_path / "job"))
     misses = [national(at(slot), 100, 140) for slot in range(-240, 241, 2) if slot]

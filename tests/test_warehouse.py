@@ -6,14 +6,33 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from gridmart.operators.conform import conform_all
+from gridmart.domain import REGIONAL
+from gridmart.operators.conform import VIEW_NAMES, conform_all
+from gridmart.operators.facts import generation_fact
 from gridmart.operators.monitoring import StaleDataError, require_fresh
+from gridmart.plans import candidate, catalog
+from gridmart.plans.holds import GENERATION_FACT
 from gridmart.plans.runs import nightly_transform
 from gridmart.plans.warehouse import Warehouse, build
 from gridmart.queries.definitions import definition
+from gridmart.sources.inputs import raw_locations
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import DAY, NEXT_DAY, at, data_files, generation, national, raw_tables, regional, values
+from tests.support.rows import (
+    DAY,
+    NEXT_DAY,
+    at,
+    data_files,
+    generation,
+    national,
+    raw_tables,
+    regional,
+    staged,
+    staged_tables,
+    values,
+)
 
 CLEAN, OUT_OF_RANGE, REPEATED_FUEL, RENAMED_REGION = GRIDS = (4, 3, 2, 1)
 
@@ -99,12 +118,55 @@ def test_the_nightly_transform_keeps_what_a_rebuild_replaces(store, caplog):
     assert published() == [(1, DAY, 1), (2, DAY, 1), (3, NEXT_DAY, 2)]
     assert values(warehouse.table("dim_fuel").read(), "fuel_type") == ["wind"]
     assert [record.levelname for record in caplog.records].count("ERROR") == 2
+    assert [store.spark.table(view).count() for view in VIEW_NAMES.values()] == [4, 0, 0]
+    assert values(warehouse.table("fct_half_hourly_intensity").read(), "grid_id", "actual_intensity")[0] == (1, 1)
 
     build(warehouse, raw_tables(later[1:]))
     assert published() == [(3, NEXT_DAY, 2)]
     assert warehouse.table("dim_fuel").read().isEmpty()
 
 
+def test_a_failed_write_of_a_dimension_leaves_its_earlier_rows(built):
+    table = built.table("dim_region")
+    before = table.read().collect()
+    with pytest.raises(PySparkException):
+        built.publish("dim_region", table.read().withColumn("dno_region", F.raise_error(F.col("region_key"))))
+    assert table.read().collect() == before and built.unused_folders() == []
+
+
+def test_the_stored_keys_are_tested_and_the_regional_table_is_scanned_three_times(spark, store, monkeypatch):
+    def with_one_key(*arguments):
+        return generation_fact(*arguments).withColumn("generation_key", F.lit("corrupted for the test"))
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    monkeypatch.setitem(candidate.WITH_KEYS, GENERATION_FACT, with_one_key)
+    raw, scans = raw_tables([], [], [regional(at(0)), regional(at(1))]), spark.sparkContext.accumulator(0)
+    raw[REGIONAL] = raw[REGIONAL].coalesce(1).mapInArrow(counted, raw[REGIONAL].schema)
+    assert build(store.warehouse, raw) == 1
+    assert values(store.warehouse.test_failures.read(), "test", "column_name") == [("unique", "generation_key")]
+    assert scans.value == 3
+
+
+def test_registered_views_have_the_rows_of_their_definitions(spark, built, odd_dir):
+    catalog.register(built, raw_locations(odd_dir), "odd_views")
+    for view in VIEW_NAMES.values():
+        assert not spark.catalog.getTable(f"odd_views.{view}").isTemporary
+        assert_same_rows(spark.newSession().table(f"odd_views.{view}"), run_sql(definition(view), odd_dir))
+
+
+def test_registered_names_give_the_rows_of_the_last_build(spark, store):
+    for days in ([DAY], [DAY, NEXT_DAY]):
+        store.raw_tables.load(staged_tables([staged(at(0, days[-1]), days[-1])]))
+        build(store.warehouse, store.raw_tables.read())
+        catalog.register(store.warehouse, store.raw_tables.locations(), "rebuilt")
+        for model in ("stg_national_intensity", "fct_half_hourly_intensity", "mart_daily_intensity"):
+            assert values(spark.table(f"rebuilt.{model}"), "period_date") == days
+    assert spark.table("rebuilt.stg_regional").isEmpty() and len(store.warehouse.unused_folders()) == 5
+
+
 def test_the_freshness_gate_raises_for_a_grid_without_national_rows_of_the_day(spark):
     readings = [national(at(48)), national(at(47), grid_id=2)]
     conformed = conform_all(raw_tables(readings, [generation(at(48), grid_id=3)]))
