@@ -26,10 +26,10 @@ TEMPLATES = (
     Template("apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
     Template("apache-2.0", "[SPDX-License-Identifier: Apache-2.0]"),
     Template("gpl-2.0", "GNU [General Public License, version 2]"),
-    Template("gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template("gpl-2.0", "[General Public License] as published by the Free Software Foundation; either [version 2]"),
     Template("gpl-2.0", "[SPDX-License-Identifier: GPL-2.0]"),
     Template("gpl-3.0", "GNU [General Public License, version 3]"),
-    Template("gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template("gpl-3.0", "[General Public License] as published by the Free Software Foundation, either [version 3]"),
     Template("gpl-3.0", "[SPDX-License-Identifier: GPL-3.0]"),
     Template("lgpl", "GNU [Lesser General Public License]"),
     Template("agpl", "GNU [Affero General Public License]"),

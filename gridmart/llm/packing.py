@@ -64,7 +64,9 @@ def cut_pieces(
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def place_pieces(pieces: DataFrame, scratch: Scratch, capacity: int = 2048, lane_pieces: int = LANE_PIECES) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, scratch: Scratch, capacity: int = 2048, lane_pieces: int = LANE_PIECES
+) -> DataFrame:
     """Adds each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps, and reruns agree."""
     stored = scratch.keep(pieces)
     histogram = np.zeros(capacity + 1, np.int64)

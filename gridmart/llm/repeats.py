@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from gridmart.llm import batches
 from gridmart.llm.documents import let, row_key, whole_text
 from gridmart.llm.suffix_array import Segments, cut_segments, find_occurrences
+from gridmart.llm.whole_repeats import whole_repeats
 from gridmart.sources.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -58,13 +59,14 @@ class Repeats:
         return marked.mapInArrow(_cut_out, schema)
 
     def groups(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
-        """``repeat_id, length, n_occurrences, doc_id, start`` for every occurrence of every maximal repeat.
+        """``repeat_id, length, n_occurrences, doc_id, start`` for maximal repeats and all of their occurrences.
 
-        Repeats are maximal within their segments, so one that is longer appears as a chain of overlapping groups.
-        ``repeat_id`` is a hash of the bytes. Repeated rows all count, but are listed once.
+        The groups cover every repeated byte. A maximal repeat is left out only if each of its parts within one segment
+        occurs in further places too, so that larger groups cover it. Repeated rows all count, but are listed once.
         """
-        found = self._search(_texts(docs), self._anchor_lengths(), True, scratch).distinct()
-        return found.select("repeat_id", "length", "n_occurrences", "key.doc_id", "start")
+        texts = _texts(docs)
+        parts = scratch.keep(self._search(texts, self._anchor_lengths(), True, scratch).distinct())
+        return whole_repeats(parts, texts.dropDuplicates(["key"]), scratch)
 
     def _anchor_lengths(self) -> list[int]:
         return [-(-self.min_length // 3), self.min_length - self.min_length // 16, self.min_length, self.min_length]

@@ -12,7 +12,8 @@ WITH split AS MATERIALIZED (
     FROM placed
     WINDOW later AS (PARTITION BY row_no ORDER BY start)
 ), windows AS (
-    SELECT row_no, start FROM shingled WHERE shingle IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, shingle) > 1
+    SELECT row_no, start FROM shingled WHERE shingle IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY row_no, shingle) > 1
 ), repeated AS (
     SELECT row_no, count(DISTINCT start + step) AS n FROM windows, range(5) AS steps(step) GROUP BY row_no
 )

@@ -24,8 +24,8 @@ def sum_product(
 ) -> TreePosterior:
     """Exact marginals. The nodes of one depth pass their messages together, across all trees.
 
-    A node scores ``own`` if it is on. Its edge scores ``enter`` if only the node is on, and ``leave`` if only its parent
-    is. A root has the parent -1, which is always off.
+    A node scores ``own`` if it is on. Its edge scores ``enter`` if only the node is on, and ``leave`` if only its
+    parent is. A root has the parent -1, which is always off.
     """
     order = np.argsort(depth, kind="stable")
     levels = np.split(order, np.flatnonzero(differs_from_previous(depth[order]))[1:])

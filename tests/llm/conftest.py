@@ -2,16 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from gridmart.sources.scratch import Scratch
 from tests.support.session import shared_tables
 
 
-@pytest.fixture
-def scratch(spark):
-    with Scratch(spark) as folder:
-        yield folder
-
-
 @pytest.fixture(scope="session")
 def corpus_dir():
     return shared_tables("sf0.01")

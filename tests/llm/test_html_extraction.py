@@ -25,12 +25,12 @@ LAYOUTS = {
         <div><p>{NOISE}</div></main><aside><article><p>{NOISE}</article></aside><footer>{NOISE}</footer>""": [
         "Title", A, "Part", "one", "two three", B,
     ],
-    f"""<body class="with-sidebar"><div>{LINKS}</div><div><div><h1>Title</h1><div>{A}</div><div>Short.</div><div>{B}</div>
-        </div><div><h3>More</h3>{LINKS}</div></div><div>&copy; Site</div>""": ["Title", A, "Short.", B],
+    f"""<body class="with-sidebar"><div>{LINKS}</div><div><div><h1>Title</h1><div>{A}</div><div>Short.</div>
+        <div>{B}</div></div><div><h3>More</h3>{LINKS}</div></div><div>&copy; Site</div>""": ["Title", A, "Short.", B],
     f"""<form id="all"><table><tr><td>{LINKS}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}<tr><td>Imprint</table></form>""": [
         "Title", A, B, C,
     ],
-    f"""<div class="menu">{LINKS}</div><div id="c"><p>{A}</p><p>{B}</p></div><div class="footer">{NOISE}</div>""": [A, B],
+    f"""<div class="menu">{LINKS}</div><div><p>{A}</p><p>{B}</p></div><div class="footer">{NOISE}</div>""": [A, B],
     """<ARTICLE><script>x = "</article>"</script><P> a &lt;b&gt; &amp;amp;&#x1F642; <!-- <p>no -->
        un<i>broken</i><br>1 < 2<style>p{}</style></P></div></ARTICLE>""": ["a <b> &amp;🙂 unbroken 1 < 2"],
 }
@@ -59,7 +59,8 @@ def test_every_page_gives_its_article(spark, corpus_dir):
 
 
 def test_held_out_pages_without_any_hint_in_their_markup(spark, corpus_dir, weights):
-    pages = [row.html for row in queries.read_corpus_table(spark, corpus_dir, "pages").where("page_id % 2 = 1").collect()]
+    held_out = queries.read_corpus_table(spark, corpus_dir, "pages").where("page_id % 2 = 1")
+    pages = [row.html for row in held_out.collect()]
     bare = [re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
     assert np.mean([text == article_of(page) for text, page in zip(extracted(spark, bare, weights), pages)]) > 0.93
 

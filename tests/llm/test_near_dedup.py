@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     """``doc_id, n_shingles, component_id`` from the true shingles of all pairs that share one."""
     split = [(row[1] or "").encode().lower().split() for row in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
     holders, groups = defaultdict(list), [{number} for number in range(len(rows))]
     for number, own in enumerate(sets):
         for other, overlap in Counter(other for shingle in own for other in holders[shingle]).items():

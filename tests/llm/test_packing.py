@@ -24,7 +24,8 @@ def expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]])):
-            pieces.append((doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4")), ids[start:end]))
+            own = ids[start:end]
+            pieces.append((doc_id, piece, start, len(own), zlib.crc32(np.array(own, "<u4")), own))
     return pieces
 
 

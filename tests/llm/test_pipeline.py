@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, scratch, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = scratch.keep(stage(spark, docs, str(tmp_path)))
-        kept[name] = Counter(row.doc_id for row in (docs.where("piece = 0") if "piece" in docs.columns else docs).collect())
+        kept[name] = Counter(row.doc_id for row in docs.collect() if not row.asDict().get("piece"))
 
     planted, clean_ids = set(range(100, 400)), {row[0] for row in clean}
     assert kept["quality_classifier"].keys() & planted == clean_ids | {300, 301}

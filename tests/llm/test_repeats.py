@@ -39,7 +39,8 @@ def maximal_repeats(texts: list[bytes], length: int) -> dict[bytes, set[tuple[in
         for start in range(len(text)):
             for end in range(start + length, len(text) + 1):
                 places[text[start:end]].add((number, start))
-    extensible = {part for whole in places for part in (whole[1:], whole[:-1]) if part in places and len(places[part]) == len(places[whole])}
+    counts = Counter({string: len(found) for string, found in places.items()})
+    extensible = {part for whole in places for part in (whole[1:], whole[:-1]) if counts[part] == counts[whole]}
     return {string: found for string, found in places.items() if len(found) > 1 and string not in extensible}
 
 
@@ -86,15 +87,16 @@ def test_the_scan_reports_every_maximal_repeat_with_all_occurrences(seed):
     assert np.array_equal(found.count, np.bincount(found.group)[found.group])
 
 
-def test_groups_list_all_occurrences_of_their_string(spark, scratch):
-    texts = [f"{prose(number, 5)} {prose(50, 20 + number % 3)} {prose(-number - 9, 5)}" for number in range(9)]
-    groups = defaultdict(list)
-    for row in Repeats(min_length=30, crowd=5).groups(documents(spark, enumerate(texts)), scratch).collect():
-        groups[row.repeat_id, row.n_occurrences, texts[row.doc_id][row.start :][: row.length]].append(row.doc_id)
-    assert {count for _, count, _ in groups} >= {3, 6, 9}
-    for (_, count, string), holders in groups.items():
-        assert sorted(holders) == [number for number, text in enumerate(texts) if string in text]
-        assert count == len(holders)
+def test_groups_are_whole_maximal_repeats_with_all_occurrences(spark, scratch):
+    passage, inner = prose(50, 45), prose(50, 45)[90:150]
+    texts = [f"A{passage}B", f"C{passage}D", f"E{inner}F{inner}", passage[:120], "G" + "ab" * 20]
+    groups = defaultdict(set)
+    for row in Repeats(min_length=30).groups(documents(spark, enumerate(texts)), scratch).collect():
+        string = texts[row.doc_id][row.start :][: row.length].encode()
+        groups[string, row.repeat_id, row.n_occurrences].add((row.doc_id, row.start))
+    expected = maximal_repeats([text.encode() for text in texts], 30)
+    assert {string: found for (string, _, _), found in groups.items()} == expected and len(groups) == len(expected)
+    assert all(count == len(found) for (_, _, count), found in groups.items())
 
 
 def test_no_rows(spark, scratch):
