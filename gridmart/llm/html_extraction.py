@@ -11,11 +11,12 @@ decides wherever the sample has nothing to say. Extraction is one pass without a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridmart.llm import batches
@@ -32,7 +33,7 @@ _UNMARKED, _IN_FURNITURE, _IN_LANDMARK, _BESIDE_LANDMARK = range(4)
 
 # The prior log odds of content for each value of each feature. A node has one value of each.
 _PRIOR = {
-    "markup": (0, -8, 6, -6),
+    "markup": (0, -10, 10, -8),
     "kind": (0,) * len(KINDS),
     "kind_of_holder": (0,) * len(KINDS),
     "length": (0, -0.7, -0.3, 0.3, 1, 2),
@@ -52,27 +53,7 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 400, max_page_bytes:
     ignored. Without any page the weights are the prior.
     """
     usable = labelled.select("html", "main_text").dropna().where(F.octet_length("html") <= max_page_bytes)
-    sample = sample_pages(usable, max_pages).collect()
-    forest = parse(page.html for page in sample * 2)
-    features = _features(forest)
-    features[0, len(forest.texts) // 2 :] = _UNMARKED
-
-    wanted = [set(page.main_text.split(BLOCK_SEPARATOR)) - {""} for page in sample * 2]
-    truth = _label_nodes(forest, np.array([text in wanted[page] for text, page in zip(forest.texts, _page_of(forest))]))
-    above, is_text = np.append(truth, False)[forest.parent], (forest.kind == 0).astype(int)
-
-    def counts(on: np.ndarray, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
-        of_nodes = sum(np.bincount(values, on, sum(map(len, _PRIOR.values()))) for values in features)
-        return np.concatenate([of_nodes, np.bincount(is_text, entering, 2), np.bincount(is_text, leaving, 2)])
-
-    observed = counts(truth, truth & ~above, ~truth & above)
-
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        *expected, log_partition = _infer(forest, features, weights)
-        return log_partition - weights @ observed, counts(*expected) - observed
-
-    # Pages of one site are far from independent, so the prior keeps its say in a large sample too.
-    return minimize(loss, np.concatenate([*_PRIOR.values(), _EDGE_PRIOR], dtype=float), 1 + len(sample) / 20, 60)
+    return _fit(sample_pages(usable, max_pages).collect())
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -116,6 +97,28 @@ def sample_pages(pages: DataFrame, most: int) -> DataFrame:
     return pages.where(may_be_sampled(draw, most, F.lit(pages.count()))).distinct().orderBy(draw).limit(most)
 
 
+def _fit(sample: list[Row]) -> np.ndarray:
+    forest = parse(page.html for page in sample * 2)
+    features = _features(forest)
+    features[0, len(forest.texts) // 2 :] = _UNMARKED
+
+    truth = _label_nodes(forest, _find_blocks(forest, [page.main_text for page in sample * 2]))
+    above, is_text = np.append(truth, False)[forest.parent], (forest.kind == 0).astype(int)
+
+    def counts(on: np.ndarray, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        of_nodes = sum(np.bincount(values, on, sum(map(len, _PRIOR.values()))) for values in features)
+        return np.concatenate([of_nodes, np.bincount(is_text, entering, 2), np.bincount(is_text, leaving, 2)])
+
+    observed = counts(truth, truth & ~above, ~truth & above)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        *expected, log_partition = _infer(forest, features, weights)
+        return log_partition - weights @ observed, counts(*expected) - observed
+
+    # Pages of one site are far from independent, so the prior keeps its say in a large sample too.
+    return minimize(loss, np.concatenate([*_PRIOR.values(), _EDGE_PRIOR], dtype=float), 1 + len(sample) / 20, 60)
+
+
 def _infer(forest: Forest, features: np.ndarray, weights: np.ndarray) -> TreePosterior:
     enter, leave = weights[-4:].reshape(2, 2)[:, (forest.kind == 0).astype(int)]
     return sum_product(forest.parent, forest.depth, weights[features].sum(axis=0), enter, leave)
@@ -125,7 +128,7 @@ def _features(forest: Forest) -> np.ndarray:
     """Per feature and node, the position of its value among the weights. Value 0 of a text feature means no text."""
     chars, is_text = _chars(forest), forest.kind == 0
     ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in forest.texts], int)
-    in_story = _within(forest, _stories(forest))
+    in_story = _in_story(forest)
     values = {
         "markup": _markup(forest),
         "kind": forest.kind,
@@ -141,31 +144,53 @@ def _features(forest: Forest) -> np.ndarray:
 
 def _markup(forest: Forest) -> np.ndarray:
     """Where each node lies with regard to the elements that are marked as furniture or as main content."""
+    in_furniture = _in_furniture(forest)
+    landmarks, titles = (forest.mark > 0) & ~in_furniture, _is(forest, "title") & ~in_furniture
+    # An article says more than the main column around it, and one with a title more than the teasers beside it.
+    for is_better in (_is(forest, "article"), _below(forest, titles) > 0):
+        landmarks &= is_better | (_on_page(forest, landmarks & is_better) == 0)
+    has_landmark = _on_page(forest, landmarks) > 0
+    in_landmark = _within(forest, landmarks | has_landmark & titles & _in_story(forest))
+    return np.select([in_furniture, in_landmark, has_landmark], [_IN_FURNITURE, _IN_LANDMARK, _BESIDE_LANDMARK])
+
+
+def _in_furniture(forest: Forest) -> np.ndarray:
+    """A mark on an element that wraps the whole story, such as ``class="with-sidebar"``, does not count."""
     prose = _chars(forest) - forest.link_chars
-    # A mark on an element that wraps the whole story, such as class="with-sidebar", is not about that element.
     holds_story = (_below(forest, _is(forest, "title")) > 0) & (2 * _below(forest, prose) > _on_page(forest, prose))
     wraps = (_below(forest, _is(forest, "main")) > 0) | _is(forest, "page")
     wraps |= holds_story & (_below(forest, _is(forest, "paragraph")) > 1)
-    in_furniture = _within(forest, (forest.mark < 0) & ~wraps)
-    landmarks = (forest.mark > 0) & ~in_furniture
-    # A landmark around an article is the page's main column, which may hold more.
-    in_landmark = _within(forest, landmarks & (_below(forest, landmarks & _is(forest, "article")) == 0))
-    in_landmark |= _within(forest, landmarks & _is(forest, "article"))
-    places = [in_furniture, in_landmark, _on_page(forest, landmarks) > 0]
-    return np.select(places, [_IN_FURNITURE, _IN_LANDMARK, _BESIDE_LANDMARK], _UNMARKED)
-
-
-def _stories(forest: Forest) -> np.ndarray:
-    """The smallest elements that hold a title together with a fair share of the page's other prose."""
-    is_free, is_title = _markup(forest) != _IN_FURNITURE, _is(forest, "title")
+    return _within(forest, (forest.mark < 0) & ~wraps)
+
+
+def _in_story(forest: Forest) -> np.ndarray:
+    """A story is a smallest element that holds a title and a fair share of the page's other prose.
+
+    Where there is none, it is the smallest that holds several blocks and most of the prose.
+    """
+    is_free, is_title = ~_in_furniture(forest), _is(forest, "title")
     prose = (_chars(forest) - forest.link_chars) * is_free * ~_within(forest, is_title)
-    holders = (_below(forest, is_title & is_free) > 0) & (4 * _below(forest, prose) > _on_page(forest, prose))
-    return holders & (_below(forest, holders) == 1)
+    share = _below(forest, prose) / _on_page(forest, prose).clip(1)
+    titled = (share > 0.2) & (_below(forest, is_title & is_free) > 0)
+    holders = titled | (_on_page(forest, titled) == 0) & (share > 0.5) & (_below(forest, prose > 0) > 1)
+    return _within(forest, holders & (_below(forest, holders) == 1))
+
+
+def _find_blocks(forest: Forest, main_texts: list[str]) -> np.ndarray:
+    """The leaves that spell each page's main text. They are matched in order, since furniture may quote a block."""
+    found = np.zeros(len(forest.texts), bool)
+    for root, main_text in zip(np.flatnonzero(forest.parent < 0), main_texts):
+        place = root
+        for block in filter(None, main_text.split(BLOCK_SEPARATOR)):
+            with suppress(ValueError):
+                place = forest.texts.index(block, place + 1, forest.end[root])
+                found[place] = True
+    return found
 
 
 def _label_nodes(forest: Forest, is_wanted: np.ndarray) -> np.ndarray:
     """Content are the wanted blocks and their ancestors, up to the lowest element that holds them all."""
-    held = _below(forest, is_wanted.astype(bool))
+    held = _below(forest, is_wanted)
     holds_all = (held == _on_page(forest, is_wanted)) & (forest.kind != 0)
     return (held > 0) & (_below(forest, holds_all) <= 1)
 
