@@ -7,8 +7,8 @@
    can be similar only if they share one of their rarest shingles. That clears at once the crowds of documents
    that have only boilerplate in common.
 
-No bucket is capped, expanded into pairs or sent to one task. Comparisons run in tiles of bounded size, and the joins
-on a bucket, set or component are plain ones that adaptive execution splits.
+No bucket is capped, expanded into pairs or sent to one task. Comparisons run in tiles of bounded size. Every aggregate
+is stored before it is joined back, because only then can adaptive execution split a hot bucket, shingle or component.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from gridmart.llm.batches import differs_from_previous, slices, whole_groups
 from gridmart.llm.components import merge_components
 from gridmart.llm.documents import ROW_KEY_TYPE, keep_rows, row_key
 from gridmart.llm.minmax import are_similar, band_keys, shingle_sets
+from gridmart.llm.shuffles import releasing_shuffles
 from gridmart.sources.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -54,7 +55,9 @@ class NearDuplicates:
 
     def components(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
         """``doc_id, n_shingles, component_id, kept`` for every row. A component is named by its smallest id."""
-        return self._leaders(docs, scratch).select(
+        with releasing_shuffles(docs.sparkSession):
+            led = self._leaders(docs, scratch)
+        return led.select(
             "key.doc_id",
             "n_shingles",
             F.col("leader.doc_id").alias("component_id"),
@@ -63,7 +66,8 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
         """Exactly one row of each component, with all of its columns."""
-        return keep_rows(docs, scratch.keep(self._leaders(docs, scratch).where("key = leader").select("key")))
+        with releasing_shuffles(docs.sparkSession):
+            return keep_rows(docs, scratch.keep(self._leaders(docs, scratch).where("key = leader").select("key")))
 
     def _leaders(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
         """``key, n_shingles`` of every row, with the key of the row that leads its component."""
@@ -80,7 +84,7 @@ class NearDuplicates:
 
         linked = nodes.join(self._link(nodes, keyed, scratch), "node", "left")
         linked = linked.withColumn("component", F.coalesce("component", "node"))
-        leaders = linked.groupBy("component").agg(F.min("first")["key"].alias("leader"))
+        leaders = scratch.keep(linked.groupBy("component").agg(F.min("first")["key"].alias("leader")))
         led = worded.join(linked.join(leaders, "component").select("digest", "leader"), "digest")
         rows = led.unionByName(sketches.where("n_shingles = 0"), allowMissingColumns=True)
         return rows.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
@@ -89,9 +93,10 @@ class NearDuplicates:
         """``node, component`` for the nodes that share a bucket with another."""
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
         ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-        entries = scratch.keep(entries.join(ends.where("pivot < last").drop("last"), "bucket").where("node != pivot"))
+        pivots = scratch.keep(ends.where("pivot < last").drop("last"))
+        entries = scratch.keep(entries.join(pivots, "bucket").where("node != pivot"))
 
-        involved = nodes.join(entries.select(F.explode(F.array("node", "pivot")).alias("node")), "node", "left_semi")
+        involved = nodes.join(entries.select(F.explode(F.array("node", "pivot")).alias("node")).distinct(), "node")
         texts = keyed.dropDuplicates(["key"]).join(involved.select("node", "n_shingles", "first.key"), "key")
         texts = scratch.keep(texts.drop("key"))
 
@@ -100,7 +105,7 @@ class NearDuplicates:
         members = merge_components(members, self._confirm(stars, members, texts, scratch), scratch)
 
         spans = entries.join(members, "node").groupBy("bucket")
-        divided = spans.agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
+        divided = scratch.keep(spans.agg((F.min("component") < F.max("component")).alias("divided")).where("divided"))
         unsettled = scratch.keep(members.join(entries.join(divided, "bucket").select("node"), "node", "left_semi"))
         rest = scratch.keep(self._share_rare_shingles(unsettled, texts, scratch))
         members = merge_components(members, self._confirm(rest, unsettled, texts, scratch), scratch)
@@ -111,7 +116,7 @@ class NearDuplicates:
         sets = members.join(texts.select("node", "text"), "node")
         listed = sets.mapInArrow(self._list_shingles, "node long, n_shingles long, component long, set array<long>")
         held = scratch.keep(listed).withColumn("shingle", F.explode("set")).drop("set")
-        common = held.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+        common = scratch.keep(held.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
 
         # If a shingle is the rarest that two sets share, only the more frequent ones can add to their overlap. That
         # limits the size of the other set to ``reach``. Shingles that no other set has are the rarest of all.
@@ -128,7 +133,7 @@ class NearDuplicates:
         )
 
         sizes = members.groupBy("component").agg(F.struct(F.count("*"), F.col("component").alias("id")).alias("rank"))
-        postings = postings.join(sizes, "component")
+        postings = postings.join(scratch.keep(sizes), "component")
         meetings = postings.where("may_be_smaller").alias("a").join(postings.alias("b"), "shingle")
         meetings = meetings.where("a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
         host, guest = F.greatest("a.rank", "b.rank")["id"], F.least("a.rank", "b.rank")["id"]
@@ -149,7 +154,7 @@ class NearDuplicates:
         facing = F.sequence(F.lit(0), F.when(is_guest, F.col("host_blocks")).otherwise(F.col("guest_blocks")) - 1)
         row = F.when(is_guest, F.col("facing")).otherwise(F.pmod("node", "host_blocks"))
         column = F.when(is_guest, F.pmod("node", "guest_blocks")).otherwise(F.col("facing"))
-        tiled = seats.join(blocks, "host").withColumn("facing", F.explode(facing))
+        tiled = seats.join(scratch.keep(blocks), "host").withColumn("facing", F.explode(facing))
         tiled = tiled.select("node", "host", "component", F.xxhash64("host", row, column).alias("tile"))
         tiles = tiled.join(texts.select("node", "text"), "node").drop("node").repartition("tile")
         return tiles.sortWithinPartitions("tile", "host", is_guest).mapInArrow(self._compare, "host long, guest long")
