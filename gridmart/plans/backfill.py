@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,14 @@ from gridmart.operators.backfill import window_of
 from gridmart.plans import intake
 from gridmart.plans.load import load_staged_zone
 from gridmart.plans.store import Store
+from gridmart.session import running_ahead
 from gridmart.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
+# Windows share no folder of any zone, so some are staged side by side. They are still committed one by one, in order.
+_WINDOWS_AT_ONCE = 3
+
 
 def backfill(store: Store, landed: DataFrame, days: DateRange = DEFAULT_BACKFILL) -> DataFrame:
     """Land, validate, stage and load every window of the range; report per raw table, grid and window.
@@ -27,20 +32,21 @@ def backfill(store: Store, landed: DataFrame, days: DateRange = DEFAULT_BACKFILL
     days = DateRange(days.first or DEFAULT_BACKFILL.first, days.last or DEFAULT_BACKFILL.last)
     zones, raw_tables = store.zones, store.raw_tables
     by_window = landed.where(days.covers("file_date")).groupBy(*_window_bounds(days))
-    loads = []
-    for first, last, digest in sorted(by_window.agg(F.bit_xor(F.xxhash64("file_id", "fetched_at"))).collect()):
-        window = DateRange(first, last)
-        token = (f"backfill of {window}", str(digest))
-        load = raw_tables.find(token)
-        logger.info("Backfill of %s: %s", window, "already loaded" if load else "starting")
-        if not load:
-            with Scratch(store.spark) as scratch:
-                files = intake.take_in(zones, landed, window, scratch)
-                load = load_staged_zone(zones, raw_tables, window, files, token)
-        loads.append(load)
+    digests = sorted(by_window.agg(F.bit_xor(F.xxhash64("file_id", "fetched_at"))).collect())
+    tokens = {DateRange(*ends): (f"backfill of {DateRange(*ends)}", str(digest)) for *ends, digest in digests}
+    loads = {window: raw_tables.find(token) for window, token in tokens.items()}
+    pending = [window for window, load in loads.items() if not load]
+    logger.info("Backfill of %s: %d of %d windows are still to be loaded", days, len(pending), len(loads))
+
+    with Scratch(store.spark) as scratch:
+        intakes = [partial(intake.take_in, zones, landed, window, scratch) for window in pending]
+        with running_ahead(store.spark, intakes, _WINDOWS_AT_ONCE) as staged:
+            for window, files in zip(pending, staged):
+                loads[window] = load_staged_zone(zones, raw_tables, window, files, tokens[window])
+                logger.info("Backfill of %s: committed", window)
 
     return (
-        raw_tables.log(*loads)
+        raw_tables.log(*loads.values())
         .groupBy("raw_table", "grid_id", *_window_bounds(days))
         .agg(
             F.count("*").alias("days_replaced"),

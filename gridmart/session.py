@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,3 +70,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=12) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def running_ahead(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int) -> Iterator[Iterator[T]]:
+    """Gives the results of independent actions in order, while the next few are already running.
+
+    On leaving the block, those that are running finish and the others never start.
+    """
+    pool = ThreadPoolExecutor(max_workers=at_once)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)

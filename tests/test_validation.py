@@ -88,11 +88,12 @@ def test_the_quarantine_holds_every_reject_as_it_was_sent(spark, odd_dir):
     assert by_record(quarantine_rejected_records(spark, odd_dir).toArrow()) == expected
 
 
-def test_schema_drift_tells_records_apart_by_names_and_types_only(spark):
+def test_schema_drift_tells_records_apart_by_names_and_types_only(scratch):
     long_text = json.dumps('"\n' * 50_000)
     items = [r'"x\\"', r'"b\": 2"', long_text, '"Infinity"', "1e999", "-1.5e-9", "7", "true", "null", ""]
     records = [rf'{{"a {number}\":": [{item}]}}' for number in (1, 2) for item in items]
-    paths = member_paths(parse_day_files(frame("landed_files", [landed(INTENSITY, f"[{','.join(records)}]")])))
+    files = frame("landed_files", [landed(INTENSITY, f"[{','.join(records)}]")])
+    paths = member_paths(parse_day_files(files), scratch)
     assert values(paths.where("path like '%[]'"), "path", "json_type", "value_count") == [
         (f'$.a {number}":[]', *count)
         for number in (1, 2)
