@@ -7,7 +7,7 @@ divided by their inclusion odds, and taken in that order. The sample's size is f
 its target by at most half a document.
 
 The result of planning is one row per source, from which each document works out its own number of copies. No text
-is shuffled and no source is sorted: a histogram of the ranks finds the narrow slice in which its sample ends.
+is shuffled and no source is sorted: histograms of the ranks find the narrow slice in which its sample ends.
 
 Sizes are words, and documents without any get no copy. Null is a source like any other. Draws are hashes of id and
 text, so reruns agree, and rows that repeat both are taken or left together, like one document.
@@ -29,8 +29,8 @@ Weigher = Callable[[DataFrame, Scratch], DataFrame]
 
 # Measures are rounded to this many steps per doubling, which bounds a source's histogram of them.
 _MEASURE_STEPS = 16
-# Slices per unit of log odds. One slice holds at most about 1/16,000 of a source.
-_SLICES = 4096
+# Slices per unit of log odds, coarse and then fine. A fine one holds at most about 1/250,000 of a source.
+_SLICES = (64, 65_536)
 _RANK_OF_CERTAIN = -1000.0
 
 
@@ -131,21 +131,22 @@ def _inclusion_rates(histogram: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _cutoffs(units: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
     """Per source, the rank from which documents are left out."""
-    ranked = join_lookup(units, rates, ["group"], "inner").select("group", "remainder", "size", _rank().alias("rank"))
-    ranked = ranked.where("rank IS NOT NULL").withColumn("slice", F.floor(F.col("rank") * _SLICES))
-
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy("group").orderBy(order)) - F.col("words")
-
-    slices = ranked.groupBy("group", "remainder", "slice").agg(F.sum("size").alias("words"))
-    slices = slices.withColumn("wanted", F.col("remainder") - words_before("slice"))
-    last = scratch.keep(slices.where("wanted >= 0 AND wanted < words").select("group", "slice", "wanted"))
-
-    closing = join_lookup(ranked, last, ["group", "slice"], "inner")
-    closing = closing.groupBy("group", "slice", "wanted", "rank").agg(F.sum("size").alias("words"))
-    overshoots = words_before("rank") + F.col("words") / 2 > F.col("wanted")
-    bounds = closing.withColumn("bound", F.when(overshoots, F.col("rank")).otherwise((F.col("slice") + 1) / _SLICES))
-    return bounds.groupBy("group").agg(F.min("bound").alias("cutoff"))
+    ranked = join_lookup(units, rates, ["group"], "inner").withColumn("rank", _rank()).where("rank IS NOT NULL")
+    ranked = ranked.select("group", "size", "rank", F.col("remainder").alias("wanted"))
+
+    def still_wanted(order: str) -> Column:
+        return F.col("wanted") - (F.sum("words").over(Window.partitionBy("group").orderBy(order)) - F.col("words"))
+
+    for per_unit in _SLICES:
+        ranked = ranked.withColumn("slice", F.floor(F.col("rank") * per_unit))
+        slices = ranked.groupBy("group", "wanted", "slice").agg(F.sum("size").alias("words"))
+        last = scratch.keep(slices.withColumn("wanted", still_wanted("slice")).where("wanted >= 0 AND wanted < words"))
+        ranked = scratch.keep(join_lookup(ranked.drop("wanted"), last.drop("words"), ["group", "slice"], "inner"))
+
+    closing = ranked.groupBy("group", "wanted", "slice", "rank").agg(F.sum("size").alias("words"))
+    overshoots = F.col("words") / 2 > still_wanted("rank")
+    bound = F.when(overshoots, F.col("rank")).otherwise((F.col("slice") + 1) / _SLICES[-1])
+    return closing.withColumn("bound", bound).groupBy("group").agg(F.min("bound").alias("cutoff"))
 
 
 def _probability() -> Column:
