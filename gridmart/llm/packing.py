@@ -25,8 +25,10 @@ from gridmart.llm.configuration_lp import Configuration, plan_bins
 from gridmart.llm.tokens import Encoder
 from gridmart.sources.scratch import Scratch
 
-# The pieces of a length are numbered in lanes of about this many, so that a frequent length needs no large task.
+# The pieces of a length are numbered in lanes, so that a frequent length needs no large task. A lane has at most
+# about so many pieces, and about this share of all.
 LANE_PIECES = 250_000
+_LANE_SHARE = 0.001
 
 
 def cut_pieces(
@@ -98,6 +100,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def _number_by_length(pieces: DataFrame, histogram: np.ndarray, lane_pieces: int) -> DataFrame:
     """Adds a ``number`` that counts all pieces from 0, in order of length."""
     length, identity = F.col("length").cast("int"), ["doc_id", "piece", "start", "ids_crc32"]
+    lane_pieces = min(lane_pieces, int(histogram.sum() * _LANE_SHARE) + 1)
     n_lanes = F.from_json(F.lit(str((histogram // lane_pieces + 1).tolist())), "array<long>")[length]
     shorter = F.from_json(F.lit(str(batches.offsets_of(histogram).tolist())), "array<long>")[length]
     laned = pieces.withColumn("lane", F.pmod(F.xxhash64(*identity), n_lanes))
