@@ -15,10 +15,11 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-_PRICING_ROUNDS = 12
+_PRICING_ROUNDS = 24
 _UPDATES_PER_PRICING = 40
 _ROUNDING_PASSES = 6
-_FIRST_TEMPERATURE, _LAST_TEMPERATURE = 0.05, 0.01
+# A configuration that is worth this share of a bin too much or too little has its use changed by a factor of e.
+_FIRST_TEMPERATURE, _LAST_TEMPERATURE = 0.01, 0.002
 
 
 def plan_bins(histogram: np.ndarray) -> Counter[Configuration]:
