@@ -45,7 +45,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its statistics and whether it passes the rules, with cutoffs certified for each language."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return apply_rules(docs, labels, Scratch(spark))
+    judged = apply_rules(docs, labels, Scratch(spark))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "stratum", "tolerance")
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, scratch, tmp_path):
 
     docs, kept = documents(spark, odd_rows() + clean + junk + copies), {}
     columns = docs.columns
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = scratch.keep(stage(spark, docs, str(tmp_path)))
