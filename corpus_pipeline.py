@@ -18,8 +18,9 @@ from gridmart.sources.scratch import Scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a classifier, trained on the table ``labels``, rejects. Without labels all stay."""
-    return drop_poor_documents(docs, fit_classifier(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drops what a classifier, trained on the labelled input tables, rejects. Without labels all stay."""
+    labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_poor_documents(docs, fit_classifier(labelled, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
