@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import batches
 from gridmart.llm.documents import let, row_key, whole_text
+from gridmart.llm.shuffles import releasing_shuffles
 from gridmart.llm.suffix_array import Segments, cut_segments, find_occurrences
 from gridmart.llm.whole_repeats import whole_repeats
 from gridmart.sources.scratch import Scratch
@@ -52,8 +53,9 @@ class Repeats:
         Every occurrence goes, the first too. ``kept`` is binary, because a span may end within a character.
         """
         texts = _texts(docs)
-        found = self._search(texts, self._anchor_lengths(), False, scratch)
-        covered = found.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("covered"))
+        with releasing_shuffles(docs.sparkSession):
+            found = self._search(texts, self._anchor_lengths(), False, scratch).groupBy("key")
+            covered = scratch.keep(found.agg(F.collect_set(F.struct("start", "length")).alias("covered")))
         marked = texts.join(covered, "key", "left").select("key.doc_id", "data", "covered")
         schema = "doc_id long, n_bytes long, spans array<struct<start long, length long>>, kept binary"
         return marked.mapInArrow(_cut_out, schema)
@@ -94,9 +96,10 @@ class Repeats:
         schema = f"{_key_of(strings)}, start long, length long, anchor long, recurs boolean"
         cuts = scratch.keep(strings.mapInArrow(partial(self._cut, anchor_length), schema))
         anchors = cuts.groupBy("anchor").agg(F.count("*").alias("n_segments"), F.bool_or("recurs").alias("recurs"))
-        shared = cuts.join(anchors.where("n_segments > 1 OR recurs").drop("recurs"), "anchor")
+        # Adaptive execution splits a hot key of a join with a stored table, but not of one with an aggregate.
+        shared = cuts.join(scratch.keep(anchors.where("n_segments > 1 OR recurs").drop("recurs")), "anchor")
         places = F.sort_array(F.collect_set(F.struct("start", "length", "anchor", "n_segments")))
-        wanted = shared.groupBy("key").agg(places.alias("places"))
+        wanted = scratch.keep(shared.groupBy("key").agg(places.alias("places")))
 
         def with_bytes(data: Column) -> Column:
             return F.transform("places", lambda at: at.withField("data", data.substr(at["start"] + 1, at["length"])))

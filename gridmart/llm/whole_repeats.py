@@ -14,7 +14,7 @@ def whole_repeats(parts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataF
     A part grows for as long as all of its occurrences agree. The prefix common to any number of strings is that of
     their least and greatest, so this is an aggregate and no group is gathered.
     """
-    heads = _with_spans(parts).join(scratch.keep(_first_parts(parts)), "repeat_id")
+    heads = _with_spans(parts).join(scratch.keep(_first_parts(parts, scratch)), "repeat_id")
     start, end = F.col("start"), F.col("start") + F.col("length")
     # In hex, because only text can be reversed.
     before = F.reverse(F.hex(F.col("data").substr(F.col("span_start") + 1, start - F.col("span_start"))))
@@ -26,7 +26,7 @@ def whole_repeats(parts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataF
         _common_prefix("least_after", "most_after").alias("right"),
     )
     length = F.col("left") + F.col("length") + F.col("right")
-    grown = heads.join(growth, "repeat_id").select(
+    grown = heads.join(scratch.keep(growth), "repeat_id").select(
         F.xxhash64("origin.key", F.col("origin.start") - F.col("left"), length).alias("repeat_id"),
         length.alias("length"),
         "n_occurrences",
@@ -36,9 +36,9 @@ def whole_repeats(parts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataF
     return grown.distinct().select("repeat_id", "length", "n_occurrences", "key.doc_id", "start")
 
 
-def _first_parts(parts: DataFrame) -> DataFrame:
+def _first_parts(parts: DataFrame, scratch: Scratch) -> DataFrame:
     """``repeat_id, origin`` (its first occurrence) of each part that does not just continue one in the same places."""
-    origins = parts.groupBy("repeat_id").agg(F.min(F.struct("key", "start")).alias("origin"))
+    origins = scratch.keep(parts.groupBy("repeat_id").agg(F.min(F.struct("key", "start")).alias("origin")))
     places = F.bit_xor(F.xxhash64("key", F.col("start") - F.col("origin.start"))).alias("places")
     described = parts.join(origins, "repeat_id").groupBy("repeat_id", "origin", "length").agg(places)
     alike = Window.partitionBy("origin.key", "places").orderBy("origin.start")
