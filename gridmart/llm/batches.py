@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some tens of times the size of the text that they describe.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 
 class Words(NamedTuple):

@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def label(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(rows, "text", 2 * batches.SLICE_BYTES):
+        for batch in batches.slices(rows, "text", 8 * batches.SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **_label(batch["text"], model)})
 
     text = F.col("text") if model.languages else F.lit("")
