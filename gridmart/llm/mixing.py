@@ -4,7 +4,7 @@ Every document of a source gets as many whole copies as fit into the source's ta
 sample without replacement, in which a document's inclusion probability is proportional to a measure, by default
 its size. Documents whose probability reaches 1 are certain. The others are ranked by the odds of a uniform draw
 divided by their inclusion odds, and taken in that order. The sample's size is fixed in words, so a source misses
-its target by at most half a document.
+its target by at most half a document. It can be fixed in documents instead, as in Rosén's own design.
 
 The result of planning is one row per source, from which each document works out its own number of copies. No text
 is shuffled and no source is sorted: histograms of the ranks find the narrow slice in which its sample ends.
@@ -57,12 +57,16 @@ def allocate_copies(
     max_copies: int = 3,
     measure: Column | None = None,
     seed: int = 0,
+    fixed_count: bool = False,
 ) -> DataFrame:
     """``row`` (the input row as a struct), ``size, source_size, target, probability, copies`` for every row.
 
     The sources share ``budget`` times all words by weight. No target exceeds ``max_copies`` times its source; the
     excess is shared again. ``probability`` is that of the one copy beyond the whole ones. A document whose
     ``measure`` is null or not positive gets only the whole copies.
+
+    With ``fixed_count`` a source's sample has as many documents as its probabilities add up to, rounded, whatever the
+    seed. Its words then meet the target only on average.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
@@ -79,7 +83,8 @@ def allocate_copies(
     sources = histogram.groupBy("group.source").agg(F.sum("words").alias("source_size"))
     targets = share_out(scratch.keep(weigh(sources, scratch)), budget, max_copies)
     rates = scratch.keep(_inclusion_rates(histogram, targets))
-    plan = scratch.keep(rates.join(_cutoffs(units, rates, scratch), "group", "left"))
+    units, wanted = _in_documents(units, rates, scratch) if fixed_count else (units, rates)
+    plan = scratch.keep(rates.join(_cutoffs(units, wanted, scratch), "group", "left"))
 
     sampled = _rank() < F.coalesce("cutoff", F.lit(float("inf")))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.when(sampled, 1).otherwise(0)).otherwise(0)
@@ -129,6 +134,14 @@ def _inclusion_rates(histogram: DataFrame, targets: DataFrame) -> DataFrame:
     return shares.join(boundaries, "group", "left").groupBy(*shares.columns).agg(rate.alias("rate"))
 
 
+def _in_documents(units: DataFrame, rates: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Units and rates restated, so that every document has size 1 and a source wants its expected number of them."""
+    worded = units.where("size > 0").withColumn("size", F.lit(1))
+    counts = worded.groupBy("group", "measure").count().join(rates, "group")
+    expected = F.round(F.sum(F.col("count") * _probability()))
+    return worded, scratch.keep(counts.groupBy("group", "rate").agg(expected.alias("remainder")))
+
+
 def _cutoffs(units: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
     """Per source, the rank from which documents are left out."""
     ranked = join_lookup(units, rates, ["group"], "inner").withColumn("rank", _rank()).where("rank IS NOT NULL")

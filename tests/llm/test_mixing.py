@@ -75,5 +75,16 @@ def test_inclusion_is_proportional_to_size_until_it_is_certain(spark, scratch):
     assert [row.taken for row in shares] == pytest.approx([2 * rate, 8 * rate, 1], abs=0.02)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_fixed_count_is_the_sum_of_the_probabilities(spark, scratch, seed):
+    rows = [(number, "w " * (number % 37), "en", ("a", "b", None)[number % 3]) for number in range(900)]
+    docs = documents(spark, [*rows, (900, "w " * 800, "en", "a"), (901, None, "en", "wordless")])
+    allocated = allocate_copies(docs, WEIGHTS, scratch, budget=0.3, seed=seed, fixed_count=True).collect()
+    for source in ("a", "b", None, "wordless"):
+        own = [row for row in allocated if row.row.source == source]
+        assert sum(row.copies for row in own) == round(sum(row.probability for row in own))
+    assert {(row.probability, row.copies) for row in allocated if row.probability in (0, 1)} == {(0, 0), (1, 1)}
+
+
 def test_no_rows(spark, scratch):
     assert repeat_rows(allocate_copies(documents(spark, []), WEIGHTS, scratch)).collect() == []
