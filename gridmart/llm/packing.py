@@ -2,7 +2,7 @@
 
 Only documents longer than a sequence are cut. The plan is made on the histogram of piece lengths, whose size is that
 of one sequence. Pieces are then numbered within their length, and the number says which place of the plan is theirs.
-Texts are read and tokenised once, and are never shuffled.
+Texts are read and tokenised once, and are never shuffled. Token ids are shuffled once, evenly, to meet their number.
 
 Null is the empty text, which is one end token. Every row is packed by itself, whether or not its id or text repeats.
 """
@@ -17,7 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm import batches
@@ -70,7 +70,7 @@ def place_pieces(
     pieces: DataFrame, scratch: Scratch, capacity: int = 2048, lane_pieces: int = LANE_PIECES
 ) -> DataFrame:
     """Adds each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps, and reruns agree."""
-    stored = scratch.keep(pieces)
+    stored = scratch.keep(pieces.withColumn("part", F.spark_partition_id()))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy("length").count().collect():
         histogram[length] = count
@@ -98,16 +98,27 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _number_by_length(pieces: DataFrame, histogram: np.ndarray, lane_pieces: int) -> DataFrame:
-    """Adds a ``number`` that counts all pieces from 0, in order of length."""
-    length, identity = F.col("length").cast("int"), ["doc_id", "piece", "start", "ids_crc32"]
+    """Adds a ``number`` that counts all pieces from 0, in order of length.
+
+    The equal pieces of one stored ``part`` are a run, and lanes hold only the counts of runs. So neither token ids nor
+    the copies of a row gather in a lane. Runs of equal pieces are adjacent, so the parts change no result.
+    """
+    length, identity = F.col("length").cast("int"), F.struct("doc_id", "piece", "start", "ids_crc32")
     lane_pieces = min(lane_pieces, int(histogram.sum() * _LANE_SHARE) + 1)
     n_lanes = F.from_json(F.lit(str((histogram // lane_pieces + 1).tolist())), "array<long>")[length]
     shorter = F.from_json(F.lit(str(batches.offsets_of(histogram).tolist())), "array<long>")[length]
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64(*identity), n_lanes))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    firsts = laned.groupBy("length", "lane").count().select("length", "lane", (shorter + earlier).alias("first"))
-    turn = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*identity))
-    return laned.join(firsts, ["length", "lane"]).withColumn("number", F.col("first") + turn - 1)
+
+    def earlier(order: str, *among: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*among).orderBy(order)) - F.col("count")
+
+    laned = pieces.withColumns(
+        {"lane": F.pmod(F.xxhash64(identity), n_lanes), "run": F.struct(identity.alias("identity"), "length", "part")}
+    )
+    lanes = laned.groupBy("length", "lane").count().withColumn("first", shorter + earlier("lane", "length"))
+    runs = laned.groupBy("length", "lane", "run").count().join(lanes.drop("count"), ["length", "lane"])
+    firsts = runs.select("run", (F.col("first") + earlier("run", "length", "lane")).alias("first"))
+    turns = laned.withColumn("turn", F.row_number().over(Window.partitionBy("run").orderBy("part")))
+    return turns.join(firsts.hint("merge"), "run").withColumn("number", F.col("first") + F.col("turn") - 1)
 
 
 def _places(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,3 +8,12 @@ from tests.support.session import shared_tables
 @pytest.fixture(scope="session")
 def corpus_dir():
     return shared_tables("sf0.01")
+
+
+@pytest.fixture
+def separate_tasks(spark):
+    """Keeps small shuffle partitions apart, so that a test can see how rows are spread."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridmart.llm import queries
@@ -66,6 +67,14 @@ def test_odd_rows_make_the_round_trip(spark, scratch):
     assert in_any_order(unpacked) == in_any_order((piece[0], piece[5]) for piece in expected)
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(spark, scratch, separate_tasks):
+    docs = documents(spark, [(None, "the same")] * 2000)
+    pieces = cut_pieces(docs, queries.tokenizer_file(), capacity=30).repartition(20)
+    placed = place_pieces(pieces, scratch, 30).withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 2000 and count_sequences(placed, 30) == 200
+    assert max(Counter(row.task for row in placed).values()) < 1000
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     parts = [*" " * 8, *"\n\t\r\x00\x1c\x85\xa0 　'’.é漢🙂٣", "the", "'s", "'ll", "12", "ing", "<|endoftext|>"]
