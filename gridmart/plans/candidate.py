@@ -69,7 +69,7 @@ class Candidate:
         self.failures = scratch.keep(count_failures(screened, suspects).union(count_failures(others, self.models)))
 
     def complete(self, store_fact: Callable[[str, DataFrame], DataFrame]) -> None:
-        """Make facts and marts, and add their tests to ``failures``.
+        """Make facts and marts, and add their tests to ``failures``. A fact is tested while its marts are made.
 
         ``store_fact`` is given a fact's name and its rows without keys. It returns the fact as read back.
         """
@@ -78,15 +78,23 @@ class Candidate:
             INTENSITY_FACT: facts.intensity_rows(national, regional),
             GENERATION_FACT: mix_rows(generation, regional),
         }
+        tests_of = {fact: [test for test in self._untested if test.models <= {fact, *self.models}] for fact in rows}
 
-        def with_marts(fact: str) -> Models:
+        def with_marts(fact: str) -> tuple[Models, DataFrame]:
             stored = store_fact(fact, rows[fact])
-            own = {mart: make for mart, make in MART_OF_FACT.items() if fact in PARENTS[mart]}
-            return {fact: stored, **self._keep_all({mart: make(stored, self._calendar) for mart, make in own.items()})}
+            own = {mart: make(stored, self._calendar) for mart, make in MART_OF_FACT.items() if fact in PARENTS[mart]}
+            test = partial(self._keep_failures, tests_of[fact], self.models | {fact: stored})
+            made, failures = run_together(self._spark, [partial(self._keep_all, own), test])
+            return {fact: stored, **made}, failures
 
-        for made in run_together(self._spark, [partial(with_marts, fact) for fact in rows]):
+        for made, failures in run_together(self._spark, [partial(with_marts, fact) for fact in rows]):
             self.models |= made
-        self.failures = self.failures.union(count_failures(self._untested, self.models))
+            self.failures = self.failures.union(failures)
+        rest = [test for test in self._untested if not any(test in own for own in tests_of.values())]
+        self.failures = self.failures.union(count_failures(rest, self.models))
+
+    def _keep_failures(self, tests: Sequence[DataTest], models: Models) -> DataFrame:
+        return self._scratch.keep(count_failures(tests, models))
 
     def _keep_all(self, frames: Mapping) -> dict:
         writes = [partial(self._scratch.keep, rows) for rows in frames.values()]
