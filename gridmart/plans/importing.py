@@ -60,13 +60,18 @@ def _coverage(zones: Zones, listed: DataFrame, files: FileSet, days: DateRange)
     expected = expected.withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
 
     def stored(dataset: Dataset) -> DataFrame:
-        rows = files.only(zones.staged(dataset).read(files.days(dataset)), dataset)
-        return under_raw_names(rows.withColumns({"dataset": F.lit(dataset.name), "is_stray": is_stray()}))
+        """Rows are summed up per file before they meet the list of files, which may be too long to broadcast."""
+        rows = under_raw_names(zones.staged(dataset).read(files.days(dataset)).withColumn("is_stray", is_stray()))
+        totals = rows.groupBy("grid_id", "file_date").agg(
+            F.count("record_pos").alias("row_count"),
+            F.count_if("is_stray").alias("stray_rows"),
+            *value_sums(rows, "forecast", "actual", "perc"),
+        )
+        return files.only(totals, dataset).withColumn("dataset", F.lit(dataset.name))
 
     rows = union_all([expected, listed, *map(stored, DATASETS)])
     return rows.groupBy(*FILE_KEY).agg(
         F.when(F.count("file_id") > 0, "imported").otherwise("missing").alias("status"),
-        F.count("record_pos").alias("row_count"),
-        F.count_if("is_stray").alias("stray_rows"),
-        *value_sums(rows, "forecast", "actual", "perc"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "stray_rows")),
+        *(F.sum(name).alias(name) for name in ("forecast_sum", "actual_sum", "perc_sum")),
     )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # A pattern for the folders that are named after a grid.
@@ -17,6 +20,18 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str | None:
+    """The URI by which PyArrow reaches what Spark finds at the path; None on storage that only Spark can open."""
+    system, location = resolve(spark, path)
+    qualified = system.makeQualified(location).toUri()
+    uri = f"{qualified.getScheme()}://{qualified.getRawAuthority() or ''}{quote(qualified.getPath())}"
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return None
+    return uri
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = resolve(spark, path)

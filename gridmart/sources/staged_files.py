@@ -25,7 +25,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 from gridmart.domain import ALL_DAYS, Dataset, DateRange
 from gridmart.functions.numbers import nan_as_null
 from gridmart.operators.frames import union_all
-from gridmart.sources import files, schemas
+from gridmart.sources import files, schemas, small_files
 from gridmart.sources.table import Table, day_of_folder, no_rows
 
 logger = logging.getLogger(__name__)
@@ -62,6 +62,9 @@ def read_grid_folders(
     spark: SparkSession, root: str, dataset: Dataset, days: DateRange = ALL_DAYS, grid_id: int | None = None
 ) -> StagedFiles:
     """The files ``<root>/<grid id>/<dataset>/<day>.parquet``. With a ``grid_id``, ``root`` is that grid's folder."""
+    if grid_id is None and (uri := files.arrow_uri(spark, root)):
+        listing = small_files.list_day_files(spark, uri, dataset, days)
+        return StagedFiles(listing.drop("path"), small_files.read_listed_files(listing, uri, dataset))
     pattern = f"{files.escape_glob(root)}/{f'{files.WHOLE_NUMBER}/' if grid_id is None else ''}{dataset.name}"
     grid = (F.element_at(F.split("uri", "/"), -3) if grid_id is None else F.lit(grid_id)).cast("bigint")
     listing = _list(spark, [pattern] if files.matches_any(spark, pattern) else [], _DAY_FILES, days)
