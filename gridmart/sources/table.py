@@ -20,6 +20,9 @@ _DAY_FOLDER = re.compile(r"=(\d{4}-\d\d-\d\d)$")
 # If one partition holds a third of all rows, each of its lanes gets half a million.
 _ROWS_PER_LANE = 1_500_000
 
+# For tables that are mostly hexadecimal keys, which Zstandard halves and the default codec cannot shrink at all.
+KEYED_FILE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "maxRecordsPerFile": "250000"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
@@ -52,7 +55,8 @@ class Table:
     """Reads and writes one table.
 
     ``partition_by`` names the folder levels, of which one is a date: the table's day. ``order_by`` is the
-    order of rows across and within files. ``file_names`` holds the columns that files spell differently.
+    order of rows across and within files. ``file_names`` holds the columns that files spell differently, and
+    ``write_options`` go to the writer.
     """
 
     spark: SparkSession
@@ -62,6 +66,7 @@ class Table:
     order_by: tuple[str, ...] = ()
     format: str = "parquet"
     file_names: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -161,7 +166,8 @@ class Table:
             f"cast(`{name}` as {column.dataType.simpleString()}) as `{column.name}`"
             for name, column in zip(self._columns.names, self._file_columns)
         ]
-        return rows.selectExpr(*declared).write.format(self.format).partitionBy(*self.partition_by)
+        writer = rows.selectExpr(*declared).write.format(self.format).options(**self.write_options)
+        return writer.partitionBy(*self.partition_by)
 
     def _day_of(self, folder: str) -> date | None:
         levels = folder.split("/")[-len(self.partition_by) :]
