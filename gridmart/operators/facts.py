@@ -53,6 +53,10 @@ def generation_fact(rows: DataFrame, calendar: DateRange = CALENDAR, *carried: s
 
 
 def _with_date_key(rows: DataFrame, calendar: DateRange) -> DataFrame:
-    """Rows outside the calendar stay, with a null key. The broadcast has one row per calendar day."""
-    days = date_dimension(rows.sparkSession, calendar).select("date_key", F.col("full_date").alias("period_date"))
-    return rows.drop("date_key").join(F.broadcast(days), "period_date", "left")
+    """Rows outside the calendar stay, with a null key.
+
+    The keys are looked up in an array with one entry per calendar day. A join would discard the order of the rows.
+    """
+    days = F.sort_array(F.collect_list(F.struct("full_date", "date_key")))
+    date_keys = date_dimension(rows.sparkSession, calendar).agg(days["date_key"]).scalar()
+    return rows.withColumn("date_key", F.get(date_keys, F.datediff("period_date", F.lit(calendar.first))))

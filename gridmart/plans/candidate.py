@@ -38,7 +38,8 @@ _DIMENSION_COLUMNS = ("grid_id", "regionid", "dnoregion", "shortname", "fuel")
 class Candidate:
     """Creating one makes and tests all models that come before the facts; `complete` does the others.
 
-    ``suspects`` are the raw rows that fail a test or have no readable time, and ``n_rows`` counts all raw rows.
+    ``suspects`` are the raw rows that fail a test or have no readable time. ``day_sizes`` tells for each fact about how
+    many rows each day will have.
     """
 
     def __init__(
@@ -57,10 +58,8 @@ class Candidate:
             "dim_fuel": dimensions.fuel_dimension(generation, regional),
             "dim_region": dimensions.region_dimension(national, generation, regional),
         }
-        total = union_all(profile.select("count") for profile in profiles.values()).agg(F.sum("count"))
-        derived, (n_rows,) = run_together(self._spark, [partial(self._keep_all, derived), total.first])
-        self.n_rows = n_rows or 0
-        self.models |= derived | {"dim_date": dimensions.date_dimension(self._spark, calendar)}
+        self.day_sizes = _day_sizes(profiles)
+        self.models |= self._keep_all(derived) | {"dim_date": dimensions.date_dimension(self._spark, calendar)}
         self.models |= {VIEW_NAMES[dataset]: staging_view(rows, dataset) for dataset, rows in self._conformed.items()}
 
         self._untested = [test for test in tests if not test.models <= self.models.keys()]
@@ -102,10 +101,25 @@ class Candidate:
 
 
 def _profile(raw: DataFrame, dataset: Dataset, tests: Sequence[RowTest]) -> DataFrame:
-    """The distinct values that dimensions need, and each ``suspect`` row whole, with the ``count`` of their rows."""
+    """Per day, the values that dimensions need and each ``suspect`` row whole, with the ``count`` of their rows."""
     offences = [test.offends() for test in tests if test.model == dataset.raw_table]
-    suspect = F.when(reduce(or_, offences, parse_period("from_date").isNull()), F.struct(*raw.columns))
-    return raw.groupBy(*(name for name in _DIMENSION_COLUMNS if name in raw.columns), suspect.alias("suspect")).count()
+    suspect = F.when(reduce(or_, offences, F.isnull("period_date")), F.struct(*raw.columns)).alias("suspect")
+    dated = raw.withColumn("period_date", parse_period("from_date").cast("date"))
+    return dated.groupBy(*(name for name in _DIMENSION_COLUMNS if name in raw.columns), "period_date", suspect).count()
+
+
+def _day_sizes(profiles: Mapping[Dataset, DataFrame]) -> dict[str, DataFrame]:
+    """A region has about as many intensity readings as its commonest fuel has rows."""
+    readings = profiles[REGIONAL].groupBy("grid_id", "regionid", "period_date").agg(F.max("count").alias("count"))
+
+    def by_day(*counted: DataFrame) -> DataFrame:
+        dated = union_all(rows.select("period_date", "count") for rows in counted).dropna()
+        return dated.groupBy("period_date").agg(F.sum("count").alias("count"))
+
+    return {
+        INTENSITY_FACT: by_day(profiles[INTENSITY], readings),
+        GENERATION_FACT: by_day(profiles[GENERATION], profiles[REGIONAL]),
+    }
 
 
 def _suspects(profile: DataFrame) -> DataFrame:

@@ -56,3 +56,9 @@ def draft_key_bytes(monkeypatch):
 def test_published_keys_take_little_more_than_half_their_length(store):
     build(store.warehouse, raw_tables([], MIXES))
     assert bytes_per_key(store.warehouse.table(GENERATION_FACT).read()) < 21
+
+
+def test_a_nightly_build_sorts_a_fact_before_it_has_keys(store, keyed_plan):
+    nightly_transform(store.warehouse, raw_tables([national(at(48))], MIXES), date(2026, 4, 1))
+    assert re.search(r"AS generation_key(?s:.*)Sort \[.*period_date", keyed_plan())
+    assert store.warehouse.table(GENERATION_FACT).read().count() == len(MIXES)
