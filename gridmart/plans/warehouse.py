@@ -28,7 +28,7 @@ from gridmart.session import run_together
 from gridmart.sources import files, schemas
 from gridmart.sources.dealing import deal_out
 from gridmart.sources.scratch import Scratch
-from gridmart.sources.table import KEYED_FILE_OPTIONS, Table, cluster_by
+from gridmart.sources.table import KEYED_FILE_OPTIONS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -84,10 +84,11 @@ class Warehouse:
         return self.test_failures.read().select("grid_id", F.explode(held).alias("mart"), *TEST_COLUMNS, "failures")
 
     def publish(self, model: str, rows: DataFrame, calendar: DateRange = CALENDAR) -> None:
-        """Replace a model's table. A fact gets its keys after the shuffle by day: they are most of its bytes."""
+        """Replace a model's table. A fact gets its keys after the shuffle and sort: they are most of its bytes."""
         table = self.table(model)
         if model in FACTS:
-            table.overwrite(WITH_KEYS[model](cluster_by(rows, table.partition_by), calendar), clustered=True)
+            by_day = deal_out(rows, table.partition_by).sortWithinPartitions(*table.partition_by)
+            table.overwrite(WITH_KEYS[model](by_day, calendar), clustered=True)
         elif model in MARTS:
             table.overwrite(rows)
         else:

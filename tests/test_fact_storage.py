@@ -62,3 +62,12 @@ def test_a_nightly_build_sorts_a_fact_before_it_has_keys(store, keyed_plan):
     nightly_transform(store.warehouse, raw_tables([national(at(48))], MIXES), date(2026, 4, 1))
     assert re.search(r"AS generation_key(?s:.*)Sort \[.*period_date", keyed_plan())
     assert store.warehouse.table(GENERATION_FACT).read().count() == len(MIXES)
+
+
+def test_a_fact_by_itself_is_sorted_before_it_has_keys(spark, tmp_path, keyed_plan):
+    days = [date(2021, 12, 31), date(2022, 1, 1), date(2026, 12, 31), date(2027, 1, 1)]
+    data_dir = write_tables(tmp_path, raw_generation=[generation(at(0, day)) for day in days])
+    fact = fct_half_hourly_generation(spark, data_dir)
+    assert re.search(r"AS generation_key(?s:.*)Sort \[period_date", keyed_plan())
+    assert values(fact.where("date_key = md5(period_date || ' 00:00:00')"), "period_date") == days[1:3]
+    assert values(fact.where("date_key IS NULL"), "period_date") == days[::3]
