@@ -121,7 +121,13 @@ def audit(
     """Test the models that the raw tables would give, without publishing any; write and return the report."""
     with Scratch(warehouse.spark) as scratch:
         candidate = Candidate(raw, tests, calendar, scratch)
-        candidate.complete(lambda fact, rows: scratch.keep(WITH_KEYS[fact](rows, calendar)))
+
+        def write_draft(fact: str, rows: DataFrame) -> DataFrame:
+            draft = replace(warehouse.table(fact), path=scratch.new_path(), partition_by=())
+            draft.overwrite(WITH_KEYS[fact](rows, calendar), clustered=True)
+            return draft.read()
+
+        candidate.complete(write_draft)
         warehouse.test_failures.overwrite(candidate.failures, clustered=True)
     warehouse.test_report.overwrite(summarise_failures(tests, warehouse.test_failures.read()), clustered=True)
     return warehouse.test_report.read()

@@ -71,3 +71,8 @@ def test_a_fact_by_itself_is_sorted_before_it_has_keys(spark, tmp_path, keyed_pl
     assert re.search(r"AS generation_key(?s:.*)Sort \[period_date", keyed_plan())
     assert values(fact.where("date_key = md5(period_date || ' 00:00:00')"), "period_date") == days[1:3]
     assert values(fact.where("date_key IS NULL"), "period_date") == days[::3]
+
+
+def test_an_audit_compresses_the_keys_of_its_drafts(store, draft_key_bytes):
+    assert values(audit(store.warehouse, raw_tables([], MIXES)), "passed") == [True] * 54
+    assert draft_key_bytes[0] < 21
