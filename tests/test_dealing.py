@@ -33,3 +33,12 @@ def test_dealing_keeps_the_rows_of_null_and_uncounted_partitions(spark, monkeypa
     rows = spark.range(90).withColumn("part", F.nullif(F.col("id") % 3, F.lit(0)))
     dealt = dealing.deal_out(rows, ["part"], rows.where("id % 3 < 2").groupBy("part").count())
     assert dealt.columns == rows.columns and values(dealt, "id", "part") == values(rows, "id", "part")
+
+
+def test_one_day_of_many_grids_is_staged_in_bounded_tasks(store, scratch, monkeypatch):
+    monkeypatch.setattr(dealing, "MAX_TASK_ROWS", 500)
+    body = [made.regional_record(*map(made.region, range(1, 21)))]
+    landed = frame("landed_files", [made.landed(REGIONAL, body, grid_id=grid) for grid in range(100)])
+    intake.take_in(store.zones, landed, ALL_DAYS, scratch)
+    sizes = file_sizes(store.zones.staged(REGIONAL).path)
+    assert sum(sizes) == 4_000 and max(sizes) < 1_000
