@@ -76,3 +76,12 @@ def test_a_fact_by_itself_is_sorted_before_it_has_keys(spark, tmp_path, keyed_pl
 def test_an_audit_compresses_the_keys_of_its_drafts(store, draft_key_bytes):
     assert values(audit(store.warehouse, raw_tables([], MIXES)), "passed") == [True] * 54
     assert draft_key_bytes[0] < 21
+
+
+def test_hold_reasons_come_from_compressed_drafts(spark, tmp_path, draft_key_bytes):
+    data_dir = write_tables(tmp_path, raw_generation=[*MIXES, generation(at(5), "Fuel 7")])
+    assert values(mart_hold_reasons(spark, data_dir), "mart", "test", "failures") == [
+        ("mart_daily_generation_mix", "unique", 1),
+        ("mart_daily_generation_mix", "unique_combination", 1),
+    ]
+    assert draft_key_bytes[0] < 21
