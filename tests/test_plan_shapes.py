@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gridmart.domain import INTENSITY, REGIONAL
 from gridmart.operators import frames
-from gridmart.operators.subsets import GridSplit
+from gridmart.operators.subsets import FileSet, GridSplit
 from gridmart.queries.catalog import all_queries
 from gridmart.queries.definitions import definition
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import values
+from tests.support.rows import at, frame, landed, staged, values
 from tests.support.session import shared_tables
 
 # The queries whose whole work is in the plan that they return.
@@ -108,3 +109,11 @@ def test_rows_meet_the_smaller_set_of_grids_or_none(spark, plan_of, chosen, join
     assert re.findall("LeftSemi|LeftAnti", plan_of(split.only(grids))) == ([join] if join else [])
     assert values(split.only(grids), "grid_id") == list(range(chosen))
     assert values(split.mark(grids, "chosen"), "grid_id", "chosen") == [(grid, grid < chosen) for grid in range(4)]
+
+
+def test_the_files_of_other_datasets_do_not_make_a_dataset_s_rows_shuffle(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 2)
+    fetched = [landed(REGIONAL, []), *(landed(INTENSITY, [], grid_id=grid) for grid in range(5))]
+    rows = frame(REGIONAL.staged_table, [staged(at(0), grid_id=grid) for grid in (1, 2)])
+    chosen = FileSet.of(frame("landed_files", fetched)).only(rows, REGIONAL)
+    assert "SortMergeJoin" not in plan_of(chosen) and values(chosen, "grid_id") == [1]
