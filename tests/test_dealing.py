@@ -1,4 +1,4 @@
-"""Writing tasks get a bounded number of rows, however well these compress."""
+"""Tasks get a bounded number of rows, however well these compress."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart.domain import ALL_DAYS, INTENSITY, REGIONAL
-from gridmart.plans import intake
+from gridmart.plans import candidate, intake
+from gridmart.queries.quality.checks import mart_hold_reasons
 from gridmart.sources import dealing
+from gridmart.sources.table import KEYED_FILE_OPTIONS
 from tests.support import rows as made
 from tests.support.rows import at, data_files, frame, values
 
@@ -17,6 +19,10 @@ def file_sizes(folder):
     return [pq.read_metadata(path).num_rows for path in data_files(folder)]
 
 
+def task_sizes(rows):
+    return values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+
+
 def test_a_large_day_is_adopted_and_rewritten_in_bounded_tasks(spark, store, monkeypatch):
     monkeypatch.setattr(dealing, "MAX_TASK_ROWS", 10_000)
     reading = frame(INTENSITY.raw_table, [made.national(at(0))]).drop("id", "grid_id")
@@ -42,3 +48,34 @@ def test_one_day_of_many_grids_is_staged_in_bounded_tasks(store, scratch, monkey
     intake.take_in(store.zones, landed, ALL_DAYS, scratch)
     sizes = file_sizes(store.zones.staged(REGIONAL).path)
     assert sum(sizes) == 4_000 and max(sizes) < 1_000
+
+
+def test_hold_reasons_scan_and_group_a_large_fact_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    def measuring(stored, calendar):
+        measured.extend([task_sizes(stored), task_sizes(stored.select(F.xxhash64("generation_key")).distinct())])
+        return make(stored, calendar)
+
+    measured, make = [], candidate.MART_OF_FACT["mart_daily_generation_mix"]
+    monkeypatch.setitem(candidate.MART_OF_FACT, "mart_daily_generation_mix", measuring)
+    monkeypatch.setitem(KEYED_FILE_OPTIONS, "maxRecordsPerFile", "1000")
+    monkeypatch.setattr(dealing, "MAX_TASK_ROWS", 1_000)
+    n_rows = 3_000 * max(8, spark.sparkContext.defaultParallelism)
+    mixes = [made.generation(at(number % 48), grid_id=number // 48) for number in [*range(n_rows), 5]]
+    reasons = mart_hold_reasons(spark, made.write_tables(tmp_path, raw_generation=mixes))
+    assert values(reasons, "test", "failures") == [("unique", 1), ("unique_combination", 1)]
+    scanned, grouped = measured
+    assert sum(scanned) == n_rows + 1 and max(scanned) < 2_000
+    assert sum(grouped) == n_rows and max(grouped) < 2_000
+
+
+@pytest.mark.parametrize("tasks, size, inside", [("7", "1GB", "8000000"), ("99999", "2m", "2m")])
+def test_bounded_tasks_keep_finer_settings_and_restore_all_after_a_failure(spark, tasks, size, inside):
+    session, size_key = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    session.conf.set(size_key, size)
+    before = session.conf.getAll
+    with pytest.raises(InterruptedError), dealing.bounded_tasks(session, 5_000 * dealing.MAX_TASK_ROWS):
+        assert int(session.conf.get("spark.sql.shuffle.partitions")) >= max(5_000, int(tasks))
+        assert session.conf.get(size_key) == inside
+        raise InterruptedError
+    assert session.conf.getAll == before

@@ -50,3 +50,9 @@ def test_screening_loses_and_invents_no_repeat(spark, monkeypatch, kind, words,
     columns = (*COMPARED[kind], "n_records")
     found = values(declared(kind).failing({GENERATION_FACT: rows}), *columns)
     assert len(found) == 30 and found == values(repeated(rows, COMPARED[kind]), *columns)
+
+
+def test_few_other_rows_pass_when_there_are_two_repeats_for_each_word(spark, monkeypatch):
+    monkeypatch.setattr(screening, "BITMAP_WORDS", 64)
+    passed = values(screening.sharing_a_hash(spark.range(50_000).union(spark.range(128)), ["id"]), "id")
+    assert passed[:256] == sorted([*range(128)] * 2) and len(passed[256:]) < 250
