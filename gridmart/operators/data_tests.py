@@ -150,11 +150,27 @@ class Relationship(ValueTest):
     def models(self) -> set[str]:
         return {self.model, self.parent}
 
-    def tally(self, models: Models) -> DataFrame:
-        """Many rows of a fact have the same key of a dimension, so these collapse before they meet the parent."""
-        counted = _count_values(models[self.model].where(self.concerns()), [self.column])
-        orphans = counted.join(models[self.parent].select(self.column), self.column, "left_anti")
-        return orphans.select(_grid_of(orphans), F.col("n_records").alias("failures"))
+    def tally(self, models: Models, together: Mapping[int, RowTest | Relationship] | None = None) -> DataFrame:
+        """Many rows of a fact have the same key of a dimension, so these collapse before they meet the parent.
+
+        ``together`` numbers this test and others of its model. They share the scan, and ``test_no`` tells their rows
+        apart. The offences of a row test are counted like orphans, since no parent has its number.
+        """
+        tests = together or {0: self}
+        numbers, keys, parents = [], {}, []
+        for number, test in tests.items():
+            if isinstance(test, RowTest):
+                numbers.append(F.when(test.offends(), number))
+            else:
+                key, name = F.col(test.column), f"key_{number}"
+                numbers.append(F.when(test.concerns(), number))
+                keys[name] = F.when(F.col("test_no") == number, key)
+                parents.append(models[test.parent].select(F.lit(number).alias("test_no"), key.alias(name)))
+
+        by_test = models[self.model].withColumn("test_no", F.explode(F.array(*numbers))).where("test_no IS NOT NULL")
+        counted, known = _count_values(by_test.withColumns(keys), ["test_no", *keys]), union_all(parents)
+        orphans = counted.join(known, [counted[name].eqNullSafe(known[name]) for name in known.columns], "left_anti")
+        return orphans.select(_grid_of(orphans), "test_no", F.col("n_records").alias("failures"))
 
 
 @dataclass(frozen=True)
@@ -185,19 +201,21 @@ def repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_failures(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """One row per failed test and grid with its number of ``failures``, as a single Spark plan.
 
-    All tests of single rows share one scan of their model. Any other test reads just its own columns.
+    A model's tests of single rows and of relationships share one scan. Any other test reads just its own columns.
     ``grid_id`` is null for a model without one.
     """
     if not tests:
         return no_rows(next(iter(models.values())).sparkSession, StructType.fromDDL(TEST_FAILURES))
-    row_tests: dict[str, dict[int, RowTest]] = defaultdict(dict)
+    sharing: dict[str, dict[int, RowTest | Relationship]] = defaultdict(dict)
     offences = []
     for number, test in enumerate(tests):
-        if isinstance(test, RowTest):
-            row_tests[test.model][number] = test
+        if isinstance(test, RowTest | Relationship):
+            sharing[test.model][number] = test
         else:
             offences.append(test.tally(models).withColumn("test_no", F.lit(number)))
-    offences += [_offending_rows(models[model], own) for model, own in row_tests.items()]
+    for model, own in sharing.items():
+        relationship = next((test for test in own.values() if isinstance(test, Relationship)), None)
+        offences.append(relationship.tally(models, own) if relationship else _offending_rows(models[model], own))
     return (
         union_all(offences)
         .groupBy("test_no", "grid_id")

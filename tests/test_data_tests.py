@@ -60,6 +60,34 @@ def test_a_test_lists_the_offences_that_were_counted(models, test):
     assert test.failing(models).count() == sum(EXPECTED[test].values())
 
 
+def test_relationships_and_row_tests_share_one_scan(models, scratch, capsys):
+    stored = models | {"child": scratch.keep(models["child"]), "shares": models["child"].select("share")}
+    relationships = [Relationship("child", "fuel", "parent"), Relationship("child", "share", "shares")]
+    count_failures([NotNull("child", "fuel"), *relationships], stored).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_shared_scan_counts_what_each_test_finds_alone(spark, copies):
+    rows = [(1, "a", "b", 1), (1, "b", "a", 0), (2, "", "", 7), (2, None, None, None), (None, "c", None, 1)]
+    child = pa.table(dict(zip(("grid_id", "first", "second", "number"), zip(*rows))))
+    tables = {
+        "child": pa.concat_tables([child.slice(0, 0), *[child] * copies]),
+        "firsts": pa.table({"first": ["a", "a", None, "z"]}),
+        "seconds": pa.table({"second": ["b", ""]}),
+        "numbers": pa.table({"number": pa.array([], pa.int32())}),
+    }
+    models = {name: spark.createDataFrame(table) for name, table in tables.items()}
+    tests = [Relationship("child", column, f"{column}s") for column in ("first", "second", "number")]
+    tests += [NotNull("child", "second"), InRange("child", ("number",), 1, 5)]
+    tests += [Relationship("firsts", "first", "child"), NotNull("firsts", "first")]
+
+    offences = [(test, row.asDict()) for test in tests for row in test.failing(models).collect()]
+    alone = Counter((*test.label.values(), row.get("grid_id")) for test, row in offences)
+    assert {row[:-1]: row.failures for row in count_failures(tests, models).collect()} == alone
+    assert alone.total() == (26 if copies else 4)
+
+
 def test_the_warehouse_suite():
     assert len({tuple(test.label.values()) for test in WAREHOUSE_TESTS}) == 54
     assert Counter(test.kind for test in WAREHOUSE_TESTS) == dict(
