daily_transform: find the grids in the scan that the build makes anyway

Symptom: The freshness check read all three raw tables only to list their grids, and the build then read them again for its summary by grid and day.
Evidence: At ten times sf0.1 the freshness step read 12.7 million rows, in 4 of the job's 12 scans of raw tables.
Fix: The summary is made first and names the grids; stale grids are taken out of it before anything is built. Freshness reads only the national table, filtered by date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1800 -> 1673 s, shuffle 4.75 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 7.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11300 -> 8189 s, shuffle 32.27 -> 32.40 GB, spill 0.00 -> 0.00 GB, read 49.27 -> 47.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 2996 -> 2204 s, shuffle 4.58 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.74 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,10 +76,16 @@ def freshness(conformed: Mapping[Dataset, DataFrame], target: date) -> DataFrame
     )
 
 
-def fresh_national_rows(conformed: Mapping[Dataset, DataFrame], target: date) -> DataFrame:
-    """For every grid of any raw table, its ``fresh_rows``: national readings of the target day or later."""
+def fresh_national_rows(
+    conformed: Mapping[Dataset, DataFrame], target: date, summaries: Iterable[DataFrame] | None = None
+) -> DataFrame:
+    """For every grid of any raw table, its ``fresh_rows``: national readings of the target day or later.
+
+    Given ``summaries`` of the tables that name all their grids, only the recent national rows are read.
+    """
     fresh = readable(conformed[INTENSITY].where(DateRange(target).covers_text("from_text")))
-    rows = union_all([fresh.select("grid_id", "period_from"), *(part.select("grid_id") for part in conformed.values())])
+    naming_grids = conformed.values() if summaries is None else summaries
+    rows = union_all([fresh.select("grid_id", "period_from"), *(part.select("grid_id") for part in naming_grids)])
     return rows.groupBy("grid_id").agg(F.count("period_from").alias("fresh_rows"))
 
 

@@ -40,18 +40,23 @@ class Candidate:
     """Creating one makes and tests all models that come before the facts; `complete` does the others.
 
     ``suspects`` are the raw rows that fail a test or have no readable time. ``day_sizes`` tells for each fact about how
-    many rows each day will have.
+    many rows each day will have. ``profiles`` are the `profile_tables` of these very rows and tests, if they are known.
     """
 
     def __init__(
-        self, raw: Mapping[Dataset, DataFrame], tests: Sequence[DataTest], calendar: DateRange, scratch: Scratch
+        self,
+        raw: Mapping[Dataset, DataFrame],
+        tests: Sequence[DataTest],
+        calendar: DateRange,
+        scratch: Scratch,
+        profiles: Mapping[Dataset, DataFrame] | None = None,
     ):
         self._spark, self._calendar, self._scratch = raw[INTENSITY].sparkSession, calendar, scratch
         self._conformed = conform_all(raw)
         self.models = {dataset.raw_table: rows for dataset, rows in raw.items()}
         screened = [test for test in tests if isinstance(test, RowTest) and test.model in self.models]
-        profiles = self._keep_all({dataset: _profile(rows, dataset, screened) for dataset, rows in raw.items()})
-        self.suspects = {dataset: _suspects(profile) for dataset, profile in profiles.items()}
+        profiles = profiles or profile_tables(raw, tests, scratch)
+        self.suspects = {dataset: _suspects(profiles[dataset]).select(rows.columns) for dataset, rows in raw.items()}
 
         described = conform_all({one: union_all([raw[one].limit(0), profiles[one]]) for one in DATASETS})
         national, generation, regional = described.values()
@@ -104,6 +109,15 @@ class Candidate:
         return dict(zip(frames, run_together(self._spark, writes)))
 
 
+def profile_tables(
+    raw: Mapping[Dataset, DataFrame], tests: Sequence[DataTest], scratch: Scratch
+) -> dict[Dataset, DataFrame]:
+    """Scan each raw table once, and keep by grid and day all that a build needs of it apart from the facts."""
+    row_tests = [test for test in tests if isinstance(test, RowTest)]
+    writes = [partial(scratch.keep, _profile(rows, dataset, row_tests)) for dataset, rows in raw.items()]
+    return dict(zip(raw, run_together(raw[INTENSITY].sparkSession, writes)))
+
+
 def _profile(raw: DataFrame, dataset: Dataset, tests: Sequence[RowTest]) -> DataFrame:
     """Per day, the values that dimensions need and each ``suspect`` row whole, with the ``count`` of their rows."""
     offences = [test.offends() for test in tests if test.model == dataset.raw_table]

@@ -141,11 +141,13 @@ def build(
     keep_previous: bool = False,
     calendar: DateRange = CALENDAR,
     tests: Sequence[DataTest] = WAREHOUSE_TESTS,
+    profiles: Mapping[Dataset, DataFrame] | None = None,
 ) -> int:
     """Build, test and publish the warehouse for all grids or the chosen ``grids``; return how many have a mart held.
 
     A build replaces the tables. With ``keep_previous``, a grid that is held or not built keeps the rows that were
-    published for it before. The staging views always show all of ``raw``.
+    published for it before. The staging views always show all of ``raw``. A caller that has the `profile_tables` of
+    ``raw`` and ``tests`` already passes them as ``profiles``, which saves a scan of each table.
     """
     spark = warehouse.spark
     expose_views(conform_all(raw))
@@ -155,8 +157,10 @@ def build(
             raw = {dataset: grids.only(rows) for dataset, rows in raw.items()}
             if grids.needs_shuffle:
                 raw = {dataset: scratch.keep(rows) for dataset, rows in raw.items()}
-        candidate, draft_of = Candidate(raw, tests, calendar, scratch), {fact: drafts.new_path() for fact in FACTS}
-        models = candidate.models
+            if profiles and grids.n_others:
+                profiles = {dataset: scratch.keep(grids.only(rows)) for dataset, rows in profiles.items()}
+        candidate = Candidate(raw, tests, calendar, scratch, profiles)
+        models, draft_of = candidate.models, {fact: drafts.new_path() for fact in FACTS}
 
         # Only tests upstream hold a fact, so its rows can be written apart by whether they will be released.
         upstream = Verdict.of(candidate.failures, models["dim_region"], previous["dim_region"], scratch)

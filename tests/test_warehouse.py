@@ -33,6 +33,7 @@ from tests.support.rows import (
     staged_tables,
     values,
 )
+from tests.support.scans import counting_reads
 
 CLEAN, OUT_OF_RANGE, REPEATED_FUEL, RENAMED_REGION = GRIDS = (4, 3, 2, 1)
 
@@ -150,6 +151,27 @@ def test_the_stored_keys_are_tested_and_the_regional_table_is_scanned_three_time
     assert scans.value == 3
 
 
+def test_the_freshness_check_adds_no_scan_of_the_regional_table(spark, store):
+    raw, rows_read = raw_tables([national(at(48))], [], [regional(at(0))]), spark.sparkContext.accumulator(0)
+    raw[REGIONAL] = counting_reads(raw[REGIONAL], rows_read)
+    assert values(nightly_transform(store.warehouse, raw, date(2026, 4, 1)), "status") == ["ok"]
+    assert rows_read.value == 3
+
+
+def test_odd_rows_of_stale_grids_reach_no_dimension_test_or_quarantine(store):
+    readings = [*(national(at(48), grid_id=grid) for grid in (1, 2)), national(None, 1001, grid_id=3)]
+    mixes = [generation(at(0)), *[generation("n/a")] * 2, generation("n/a", "peat", grid_id=4)]
+    regions = [regional(at(0), None, grid_id=3), regional(at(0), "oil", grid_id=None)]
+    warehouse = store.warehouse
+    report = nightly_transform(warehouse, raw_tables(readings, mixes, regions), date(2026, 4, 1))
+    assert values(report, "grid_id", "status") == [(1, "ok"), (2, "ok"), (3, "stale"), (4, "stale"), (None, "stale")]
+    assert values(warehouse.table("dim_fuel").read(), "fuel_type") == ["wind"]
+    assert values(warehouse.table("dim_region").read(), "grid_id") == [1, 2]
+    assert warehouse.test_failures.read().isEmpty()
+    first, second = values(warehouse.unreadable_rows.read(), "payload")
+    assert first == second and first.startswith('{"grid_id":1,"id":')
+
+
 def test_registered_views_have_the_rows_of_their_definitions(spark, built, odd_dir):
     catalog.register(built, raw_locations(odd_dir), "odd_views")
     for view in VIEW_NAMES.values():
